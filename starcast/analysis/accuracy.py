@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from starcast.defaults import RATING_SCALE, SEED, TARGET_RMSE
 from starcast.functions.numeric import array, double, named, root_mean_square, rounded, seeded_hash
 from starcast.models.additive import AGE, HOUR, MONTH, AdditiveModel, Term
-from starcast.operators.lookup import EVEN, Dimension, lookup
+from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.skew import EVEN
 
 RESAMPLES = 200
 # Errors are pooled into this many random groups, which are then resampled in place of the rows.

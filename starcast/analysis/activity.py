@@ -1,7 +1,9 @@
 """The most active users and most rated movies, and the rating matrix between them."""
 
 import math
+from dataclasses import replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 from starcast.defaults import LAMBDA, SEED
 from starcast.functions.numeric import array, double, named
 from starcast.models.additive import MOVIE, USER, fit_additive_model
-from starcast.operators.lookup import EVEN, Dimension, Skew, lookup
+from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.matrix import SparseMatrix
-from starcast.operators.members import KINDS, as_members, of_kind, per_member, stage_by_kind
+from starcast.operators.members import KINDS, of_kind, per_member
 from starcast.operators.ranking import with_position
+from starcast.operators.skew import EVEN
 from starcast.operators.solvers import leading_eigenvectors
+from starcast.session import shuffle_partitions
 from starcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 ACTIVE_SHARE = 0.1
@@ -32,14 +36,15 @@ def noticeable_members(ratings: DataFrame, share: float = NOTICEABLE_SHARE) -> D
     those. So the shuffle doesn't grow with the number of users and movies.
     """
     ids = ratings.selectExpr("user_id", "movie_id")
-    one_sketch_per_core = ids.coalesce(ratings.sparkSession.sparkContext.defaultParallelism)
-    candidates = one_sketch_per_core.freqItems(["user_id", "movie_id"], share).collect()[0]
-    suspects = ids.selectExpr(
-        *(
-            f"IF({kind}_id IN ({', '.join(f'{i}L' for i in found if i is not None) or 'NULL'}), {kind}_id, NULL) AS {kind}_id"
-            for kind, found in zip(KINDS, candidates)
-        )
-    )
+    # The sketches are merged in one task, so their number is kept from growing with the input.
+    few_tasks = ids.coalesce(shuffle_partitions(ratings.sparkSession))
+    candidates = few_tasks.freqItems(ids.columns, share).collect()[0]
+
+    def if_candidate(column: str, found: list[int | None]) -> str:
+        listed = ", ".join(f"{member}L" for member in found if member is not None) or "NULL"
+        return f"IF({column} IN ({listed}), {column}, NULL) AS {column}"
+
+    suspects = ids.selectExpr(*map(if_candidate, ids.columns, candidates))
     counts, seen = checkpoint_with_totals(per_member(suspects, n="count(*)"), both_kinds="coalesce(sum(n), 0)")
     least = math.ceil(seen["both_kinds"] // len(KINDS) * Fraction(str(share)))
     return counts.where(f"id IS NOT NULL AND n >= {least}L")
@@ -86,11 +91,10 @@ def taste_patterns(
     users, movies = most_active(identified, share)
     kept = model.score(identified, beside=(users, movies)).where("user_rank IS NOT NULL AND movie_rank IS NOT NULL")
     cells = checkpoint(kept.groupBy("user_id", "movie_id").agg(*named(value="avg(resid)")))
-    matrix = SparseMatrix(cells, "user_id", "movie_id")
-    filled = Dimension(cells.selectExpr("movie_id").distinct(), movies.keys, movies.size)
-    values, vectors = leading_eigenvectors(
-        filled, lambda block: matrix.gram_times(block, users.size.rows), count, PATTERN_TOLERANCE, seed
-    )
+    filled = cells.selectExpr("movie_id").distinct()
+    with SparseMatrix(cells, "user_id", "movie_id") as matrix:
+        product = partial(matrix.gram_times, rows=users.size.rows)
+        values, vectors = leading_eigenvectors(filled, product, count, PATTERN_TOLERANCE, seed)
     singular_values = f"CAST({array(double(math.sqrt(value)) for value in values)} AS ARRAY<DOUBLE>)"
     loadings = lookup(movies.frame, vectors, skew=EVEN).selectExpr(
         "movie_id", "vector", f"posexplode({singular_values}) AS (index, singular_value)"
@@ -104,20 +108,27 @@ def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
     """The largest set of users and movies that all have ``degree`` partners within the set.
 
     One row per member: ``kind``, ``id`` and ``degree``. Members with too few partners are peeled
-    off, users and movies in turn, until a turn removes nobody.
+    off, users and movies in turn, until none is left. A turn handles only the pairs of those who
+    have just dropped out, so the later turns shuffle next to nothing.
     """
     pairs = checkpoint(ratings.where(_IDENTIFIED).selectExpr("user_id", "movie_id").distinct())
-    matrix = SparseMatrix(pairs, "user_id", "movie_id")
-
-    def connected(cells: DataFrame, kind: str) -> Dimension:
-        counts = cells.groupBy(f"{kind}_id").agg(*named(degree="count(*)"))
-        return Dimension.stage(counts.where(f"degree >= {degree}"), f"{kind}_id")
-
-    users = connected(pairs, "user")
-    while True:
-        movies = connected(matrix.attach(users.select()), "movie")
-        before, users = users, connected(matrix.attach(movies.select()), "user")
-        if users.size.rows == before.size.rows:
-            return users.frame.selectExpr("'user' AS kind", "user_id AS id", "degree").union(
-                movies.frame.selectExpr("'movie'", "movie_id", "degree")
-            )
+    weak = f"degree < {degree}"
+
+    def tallied(changes: DataFrame, key: str) -> Dimension:
+        # Those who left in an earlier turn have only losses, and must not be peeled again.
+        remaining = changes.groupBy(key).agg(*named(degree="sum(degree)")).where("degree > 0")
+        return Dimension.stage(remaining, key, weak=f"count_if({weak})")
+
+    peeled, others = (tallied(pairs.selectExpr(key, "1L AS degree"), key) for key in pairs.columns)
+    while peeled.totals["weak"] or others.totals["weak"]:
+        if peeled.totals["weak"]:
+            lost = lookup(pairs, peeled.where(weak, peeled.totals["weak"]).select(), how="left_semi")
+            others = tallied(others.frame.union(lost.selectExpr(*others.keys, "-1L")), *others.keys)
+            peeled = replace(peeled.where(f"NOT {weak}"), totals={"weak": 0})
+        peeled, others = others, peeled
+
+    def members(side: Dimension) -> DataFrame:
+        (key,) = side.keys
+        return side.frame.selectExpr(f"'{key.removesuffix('_id')}' AS kind", f"{key} AS id", "degree")
+
+    return members(peeled).union(members(others))

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from starcast.defaults import RATING_STEP
 from starcast.functions.numeric import array, double, named, on_scale
 from starcast.models.features import with_features
-from starcast.operators.lookup import Dimension
+from starcast.operators.lookup import Dimension, lookup
+from starcast.sources.scratch import checkpoint
 
 _MISSING_RATING = "(rating IS NULL OR isnan(rating))"
 
-# Each rule's name, and the condition under which a row breaks it.
-RULES = {
+# The rules about a single row, each with the condition under which the row breaks it.
+ROW_RULES = {
     "null_user": "user_id IS NULL",
     "null_movie": "movie_id IS NULL",
     "null_ts": "ts IS NULL",
@@ -20,19 +21,31 @@ RULES = {
     "unlisted_movie": "movie_id IS NOT NULL AND listed IS NULL",
     "no_release_year": "listed AND release_year IS NULL",
     "before_release": "years_old < 0",
-    "repeated_pair": "rating_id > first_of_pair",
-    "repeated_row": "rating_id > first_of_row",
 }
+RULES = (*ROW_RULES, "repeated_pair", "repeated_row")
+
+_PAIR = ("user_id", "movie_id")
+_CONTENT = (*_PAIR, "rating", "ts")
 
 
 def find_offenders(ratings: DataFrame, catalogue: Dimension) -> DataFrame:
-    """Each ``rating_id`` that breaks a rule, with the names of the ``rules`` it breaks."""
-    pairs = _repeated(ratings, ("user_id", "movie_id"), "first_of_pair")
-    copies = _repeated(ratings, ("user_id", "movie_id", "rating", "ts"), "first_of_row")
-    rows = with_features(ratings, catalogue.select("release_year", listed="true"), pairs, copies)
-    broken = array(f"IF({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
-    offenders = rows.where(" OR ".join(f"({condition})" for condition in RULES.values()))
-    return offenders.selectExpr("rating_id", f"array_compact({broken}) AS rules")
+    """Each ``rating_id`` that breaks a rule, with the sorted names of the ``rules`` it breaks.
+
+    A row is a repeat if one with a lower id has the same user and movie, or the same content.
+    """
+    rows = with_features(ratings, catalogue.select("release_year", listed="true"))
+    faulty = rows.where(" OR ".join(f"({condition})" for condition in ROW_RULES.values()))
+    broken = array(f"IF({condition}, '{rule}', NULL)" for rule, condition in ROW_RULES.items())
+
+    # Copies share their pair, so they are sought only among the rows of repeated pairs.
+    again = checkpoint(_rows_of_repeated(ratings, _PAIR))
+    copies = _rows_of_repeated(again.drop("first_id"), _CONTENT)
+    offences = (
+        faulty.selectExpr("rating_id", f"explode({broken}) AS rule")
+        .union(again.where("rating_id > first_id").selectExpr("rating_id", "'repeated_pair'"))
+        .union(copies.where("rating_id > first_id").selectExpr("rating_id", "'repeated_row'"))
+    )
+    return offences.where("rule IS NOT NULL").groupBy("rating_id").agg(*named(rules="sort_array(collect_list(rule))"))
 
 
 def count_offences(offenders: DataFrame, audited_rows: int) -> DataFrame:
@@ -42,7 +55,7 @@ def count_offences(offenders: DataFrame, audited_rows: int) -> DataFrame:
     return rows.selectExpr("*", f"try_divide(n, {audited_rows}L) AS share")
 
 
-def _repeated(ratings: DataFrame, keys: tuple[str, ...], name: str) -> Dimension:
-    """The lowest id of each group with several rows. A window would put a group in one task."""
-    groups = ratings.groupBy(*keys).agg(*named(**{name: "min(rating_id)"}, n="count(*)"))
-    return Dimension.stage(groups.where("n > 1").drop("n"), *keys)
+def _rows_of_repeated(ratings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows of groups with several, with their group's ``first_id``. A window would give a group to one task."""
+    groups = ratings.groupBy(*keys).agg(*named(first_id="min(rating_id)", n="count(*)"))
+    return lookup(ratings, Dimension.stage(groups.where("n > 1").drop("n"), *keys), how="inner")

@@ -7,8 +7,9 @@ from starcast.functions.calendar import utc_year
 from starcast.functions.catalogue import genre_pieces
 from starcast.functions.numeric import double, named
 from starcast.models.features import with_features
-from starcast.operators.lookup import EVEN, Dimension, lookup
+from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.quantiles import exact_quantiles
+from starcast.operators.skew import EVEN
 
 # Sketches of 2^14 registers count distinct ids with a standard error below 1%.
 SKETCH_BITS = 14

@@ -15,6 +15,7 @@ from starcast.defaults import LAMBDA, RATING_SCALE
 from starcast.functions.numeric import array, clamped, double, named, on_scale, rounded, shrunk
 from starcast.models.features import YEARS_OLD, with_features, with_movie_details, with_time_features
 from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.skew import EVEN, Skew
 from starcast.sources.sizes import Size
 from starcast.sources.store import Store, Version
 
@@ -76,10 +77,11 @@ class AdditiveModel:
         ]
         # Users come first, so that titles and genres are attached after the last shuffle.
         by_id = sorted([*by_id, *beside], key=lambda table: table.keys != (USER.key,))
-        by_feature = [table.select(term.effect) for term, table in list(self.effects.items())[2:]]
-        if not by_feature:
-            return lookup(rows, *by_id)
-        return lookup(with_features(rows, catalogue, *by_id), *by_feature)
+        by_feature = list(self.effects.items())[2:]
+        joined = with_features(rows, catalogue, *by_id) if by_feature else lookup(rows, *by_id)
+        for term, table in by_feature:
+            joined = _lookup_as_trained(joined, table, self.n, term.effect)
+        return joined
 
     def predict(self, rows: DataFrame, catalogue: Dimension | None = None, **lookups) -> DataFrame:
         """Add the effects and the predictions for rows of ``user_id``, ``movie_id`` and ``ts``.
@@ -129,10 +131,8 @@ class AdditiveModel:
     def load(cls, version: Version) -> "AdditiveModel":
         """Read a saved model. It scores without the rows it was fitted on."""
         saved = version.read("parameters").collect()[0]
-        effects = {}
-        for name in saved.terms:
-            term, table = TERMS_BY_NAME[name], f"{name}_effects"
-            effects[term] = Dimension(version.read(table), (term.key,), version.size(table))
+        terms = [TERMS_BY_NAME[name] for name in saved.terms]
+        effects = {term: Dimension.stored(version, f"{term.name}_effects", term.key) for term in terms}
         return cls(saved.mu, saved.n, saved.lam, (saved.min_rating, saved.max_rating), effects)
 
     def _parameters(self) -> DataFrame:
@@ -157,24 +157,15 @@ def fit_additive_model(
     """
     _check_settings(tuple(terms), lam)
     ratings = ratings.where(on_scale(scale=scale))
-    movies = Dimension.stage(
-        ratings.groupBy("movie_id").agg(*named(n="count(*)", total="sum(rating)")),
-        "movie_id",
-        n="coalesce(sum(n), 0)",
-        mu="sum(total) / sum(n)",
-    )
-    mu = movies.totals["mu"]
-    above_mean = f"total / n - {double(mu)}"
-    effects = {
-        MOVIE: movies.select("n", avg_rating="total / n", plain=above_mean, b_i=shrunk(above_mean, "n", lam))
-    }
+    model = _fit_movies(ratings, lam, scale)
     if USER in terms:
-        effects[USER] = _fit_users(ratings, effects[MOVIE], mu, lam)
+        model = replace(model, effects={**model.effects, USER: _fit_users(ratings, model)})
     if GENRES in terms:
         time = terms[3] if len(terms) > 3 else None
-        left = _unexplained(ratings, catalogue, effects, mu, time)
-        effects |= _fit_genres_and_time(left, time) if time else {GENRES: _fit_genres(left)}
-    return AdditiveModel(mu, movies.totals["n"], lam, scale, effects)
+        left = _unexplained(ratings, catalogue, model, time)
+        fitted = _fit_genres_and_time(left, time) if time else {GENRES: _fit_genres(left)}
+        model = replace(model, effects={**model.effects, **fitted})
+    return model
 
 
 def _check_settings(terms: tuple[Term, ...], lam: float) -> None:
@@ -185,45 +176,53 @@ def _check_settings(terms: tuple[Term, ...], lam: float) -> None:
         raise ValueError(f"The shrinkage must be at least 0, not {lam}")
 
 
-def _fit_users(ratings: DataFrame, movies: Dimension, mu: float | None, lam: float) -> Dimension:
-    rows = lookup(
-        ratings.selectExpr("user_id", "movie_id", "rating"), movies.select("b_i", movie_mean="avg_rating")
-    )
+def _lookup_as_trained(rows: DataFrame, table: Dimension, total: int, *columns: str) -> DataFrame:
+    """Look up effects for rows that are spread like the training rows, whose counts the table holds."""
+    values = table.select(*columns)
+    return lookup(rows, values, skew=EVEN if values.fits_broadcast else Skew.from_counts(table.frame, table.keys, total))
+
+
+def _fit_movies(ratings: DataFrame, lam: float, scale: tuple[float, float]) -> AdditiveModel:
+    sums = ratings.groupBy("movie_id").agg(*named(n="count(*)", total="sum(rating)"))
+    movies = Dimension.stage(sums, "movie_id", n="coalesce(sum(n), 0)", mu="sum(total) / sum(n)")
+    mu = movies.totals["mu"]
+    above_mean = f"total / n - {double(mu)}"
+    table = movies.select("n", avg_rating="total / n", plain=above_mean, b_i=shrunk(above_mean, "n", lam))
+    return AdditiveModel(mu, movies.totals["n"], lam, scale, {MOVIE: table})
+
+
+def _fit_users(ratings: DataFrame, model: AdditiveModel) -> Dimension:
+    narrow = ratings.selectExpr("user_id", "movie_id", "rating")
+    rows = _lookup_as_trained(narrow, model.effects[MOVIE], model.n, "b_i", "avg_rating")
     users = rows.groupBy("user_id").agg(
         *named(
             n="count(*)",
             avg_rating="sum(rating) / count(*)",
-            plain="sum(rating - movie_mean) / count(*)",
-            b_u=shrunk(f"sum(rating - b_i) / count(*) - {double(mu)}", "count(*)", lam),
+            plain="sum(rating - avg_rating) / count(*)",
+            b_u=shrunk(f"sum(rating - b_i) / count(*) - {double(model.mu)}", "count(*)", model.lam),
         )
     )
     return Dimension.stage(users, "user_id")
 
 
-def _unexplained(
-    ratings: DataFrame,
-    catalogue: Dimension | None,
-    effects: Mapping[Term, Dimension],
-    mu: float | None,
-    time: Term | None,
-) -> DataFrame:
+def _unexplained(ratings: DataFrame, catalogue: Dimension | None, model: AdditiveModel, time: Term | None) -> DataFrame:
     """What movie and user effects leave of the ratings: a ``total`` for every ``n`` of them."""
-    users, movies = effects[USER].select("b_u"), effects[MOVIE].select("b_i")
-    calendar = [] if time is None else ["rating_year" if time is AGE else time.key]
-    own_details = [] if catalogue else ["title", "genres"]
-    rows = (with_time_features(ratings) if time else ratings).selectExpr(
-        "user_id", "movie_id", "rating", *calendar, *own_details
-    )
-    if catalogue and not (catalogue.fits_broadcast and movies.fits_broadcast) or not movies.fits_broadcast:
-        # Summing per movie first spares the ratings a second shuffle, to meet the movie tables.
-        per_movie = lookup(rows, users).groupBy("movie_id", *calendar, *own_details)
-        sums = per_movie.agg(*named(n="count(*)", total="sum(rating - b_u)"))
-        sums = with_movie_details(sums, catalogue, movies)
+    calendar = [] if time is None else [YEAR.key if time == AGE else time.key]
+    cell = ["movie_id", *calendar, *([] if catalogue else ["title", "genres"])]
+    narrow = (with_time_features(ratings) if time else ratings).selectExpr(*cell, "user_id", "rating")
+    rows = _lookup_as_trained(narrow, model.effects[USER], model.n, "b_u")
+
+    movies = model.effects[MOVIE].select("b_i")
+    details = catalogue and catalogue.select("genres", "release_year")
+    if movies.fits_broadcast and (details is None or details.fits_broadcast):
+        sums = rows.selectExpr(*cell, "1L AS n", "rating - b_u AS total")
     else:
-        sums = with_movie_details(rows, catalogue, users, movies)
-        sums = sums.selectExpr("*", "1L AS n", "rating - b_u AS total")
-    time_key = [f"{YEARS_OLD} AS {AGE.key}"] if time is AGE else calendar
-    return sums.selectExpr("genres", *time_key, "n", f"total - n * ({double(mu)} + b_i) AS total")
+        # Summing per movie first spares the ratings a second shuffle, to meet the movie tables.
+        sums = rows.groupBy(*cell).agg(*named(n="count(*)", total="sum(rating - b_u)"))
+    time_key = [f"{YEARS_OLD} AS {AGE.key}"] if time == AGE else calendar
+    return with_movie_details(sums, details, movies, skew=EVEN).selectExpr(
+        "genres", *time_key, "n", f"total - n * ({double(model.mu)} + b_i) AS total"
+    )
 
 
 def _fit_genres(left: DataFrame) -> Dimension:

@@ -2,14 +2,13 @@
 
 The plan follows from measured sizes:
 
-* a table within the broadcast limit is broadcast, and the rows don't move;
-* a larger table is cut down to the wanted keys first if the rows are few, as in a micro-batch;
+* a table within the session's broadcast threshold is broadcast, and the rows don't move;
+* a larger table is first cut down to the wanted keys if the rows are few, as in a micro-batch;
 * otherwise both sides are shuffled, and the rows of each hot key are spread over several tasks.
 
 Null is a key like any other in all three.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -18,23 +17,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import StringType
 
-from starcast.functions.numeric import double, named
+from starcast.functions.numeric import named
+from starcast.operators.skew import SALT, Skew
 from starcast.session import broadcast_limit, shuffle_partitions
 from starcast.sources.scratch import checkpoint_with_totals
 from starcast.sources.sizes import Size
+from starcast.sources.store import Version
 
-# Hot keys are spotted in this share of the rows. It decides only where rows go; all are joined.
-PROBE_SHARE = 0.01
-# Fewer sightings than this in the probe say nothing about a key.
-MIN_SIGHTINGS = 10
-# A hot key is cut into pieces of at most this part of an average shuffle partition.
-PIECE_SHARE = 0.25
 # Rows are "few" when the table has at least this many times more.
 FEW_ROWS_RATIO = 10
 # A shuffled table is hashed instead of sorted while a partition's share of it stays below this.
-MAX_HASHED_PARTITION_BYTES = 64 * 2**20
+MAX_HASHED_PARTITION_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,7 +43,7 @@ class Dimension:
 
     @classmethod
     def stage(cls, frame: DataFrame, *keys: str, **totals: str) -> "Dimension":
-        """Checkpoint a computed table. Its size and ``totals`` come from the same pass."""
+        """Checkpoint a computed table. Its size and the SQL aggregates ``totals`` come from the same pass."""
         stored, seen = checkpoint_with_totals(frame, **Size.aggregates(frame), **totals)
         return cls(stored, keys, Size.from_totals(seen), {name: seen[name] for name in totals})
 
@@ -58,19 +53,28 @@ class Dimension:
         seen = frame.agg(*named(**Size.aggregates(frame))).collect()[0].asDict()
         return cls(frame, keys, Size.from_totals(seen))
 
+    @classmethod
+    def stored(cls, version: Version, table: str, *keys: str) -> "Dimension":
+        """A published table, which was measured as it was written."""
+        return cls(version.read(table), keys, version.size(table))
+
     def select(self, *columns: str, **numbers: str) -> "Dimension":
         """Keep the keys and ``columns``, and add fixed-width values computed by SQL expressions."""
         computed = (f"{expression} AS {name}" for name, expression in numbers.items())
         return replace(self, frame=self.frame.selectExpr(*self.keys, *columns, *computed))
 
     def where(self, condition: str, rows: int | None = None) -> "Dimension":
-        """Keep some rows. Pass ``rows`` if their number is known, to tighten the size bound."""
+        """Keep some rows. Pass ``rows`` if at most that many can remain, to tighten the size bound."""
         size = self.size if rows is None else replace(self.size, rows=rows)
         return replace(self, frame=self.frame.where(condition), size=size)
 
+    def keyed_by(self, *keys: str) -> "Dimension":
+        """The same table, joined on other columns."""
+        return replace(self, keys=keys)
+
     @cached_property
     def bytes(self) -> int:
-        """The memory that the whole table needs in a join."""
+        """The size of the whole table in a join."""
         return self.size.in_memory(self.frame.columns)
 
     @cached_property
@@ -79,63 +83,11 @@ class Dimension:
         return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
 
-@dataclass(frozen=True)
-class Skew:
-    """How rows are spread over their keys.
-
-    ``hot`` lists the hashes of the keys that would overload a task, each with the number of pieces
-    to cut it into. It has at most ``1 / PIECE_SHARE`` rows per shuffle partition, whatever the
-    data, and is None if no key is hot.
-    """
-
-    hot: DataFrame | None = None
-    estimated_rows: float = math.inf
-
-    @classmethod
-    def probe(cls, rows: DataFrame, keys: Sequence[str]) -> "Skew":
-        """Find the hot keys of ``rows``."""
-        sighted = rows.selectExpr(f"{_key_hash(keys)} AS _hash").sample(PROBE_SHARE, seed=0)
-        counts, seen = checkpoint_with_totals(
-            sighted.groupBy("_hash").agg(*named(n="count(*)")),
-            total="coalesce(sum(n), 0)",
-            most="coalesce(max(n), 0)",
-        )
-        piece = max(seen["total"] * PIECE_SHARE / shuffle_partitions(rows.sparkSession), MIN_SIGHTINGS)
-        hot = counts.where(f"n > {double(piece)}").selectExpr(
-            "_hash", f"ceil(n / {double(piece)}) AS _pieces"
-        )
-        return cls(hot if seen["most"] > piece else None, seen["total"] / PROBE_SHARE)
-
-    def salt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``_salt``, the piece of its key that each row belongs to.
-
-        It depends on a row's values and input partition, never on row order. So even identical
-        rows are spread, and a retried task sends every row the same way as before.
-        """
-        numbers = [f"`{c.name}`" for c in rows.schema if isinstance(c.dataType, NumericType)]
-        scatter = _key_hash(["spark_partition_id()", *numbers])
-        return self._with_salt(rows, keys, f"IF(_pieces IS NULL, 0, pmod({scatter}, _pieces))")
-
-    def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Repeat a table's rows once for each ``_salt`` of their key."""
-        return self._with_salt(table, keys, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
-
-    def _with_salt(self, frame: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-        marked = frame.join(self.hot.hint("broadcast"), F.expr(f"{_key_hash(keys)} = _hash"), "left")
-        return marked.selectExpr("*", f"{salt} AS _salt").drop("_hash", "_pieces")
-
-
-# For rows whose keys are known to be unique, which needs no probe.
-EVEN = Skew()
-
-
-def lookup(
-    rows: DataFrame, *tables: Dimension, how: str = "left", skew: Skew | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: Skew | None = None) -> DataFrame:
     """Join each table to ``rows`` on that table's keys, which ``rows`` must already have.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Neighbouring tables with the same keys
-    share one shuffle of the rows. Pass ``skew`` if it is known, to save the probe.
+    share one shuffle of the rows. Pass ``skew`` if it is known, to save a look at the rows.
     """
     joined = rows
     small = [table for table in tables if table.fits_broadcast]
@@ -145,13 +97,33 @@ def lookup(
         needed = _cut_to_wanted_keys(list(group), rows, spread)
         small += [table for table in needed if table.fits_broadcast]
         if shuffled := [table for table in needed if not table.fits_broadcast]:
-            joined = _shuffle_join(joined, shuffled, how, spread)
+            joined = join_salted(spread.salt(joined, keys), shuffled, how, spread)
     # Broadcast values are attached last, so that they never travel through a shuffle.
     for table in small:
-        joined = _join(joined, table.frame, table.keys, how, "broadcast")
+        joined = _join(joined, table.frame.hint("broadcast"), table.keys, how)
     return joined
 
 
+def join_salted(salted: DataFrame, tables: Sequence[Dimension], how: str, skew: Skew) -> DataFrame:
+    """Join tables with the same keys to rows from ``skew.salt``, by shuffling both sides."""
+    hashed_bytes = MAX_HASHED_PARTITION_BYTES * shuffle_partitions(salted.sparkSession)
+    for table in tables:
+        side = skew.replicate(table.frame, table.keys).hint("shuffle_hash" if table.bytes <= hashed_bytes else "merge")
+        salted = _join(salted, side, _salted_keys(table.keys, skew), how)
+    return salted.drop(SALT)
+
+
+def partition_for_joins(rows: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
+    """Salt and partition rows so that, once they are cached, ``join_salted`` moves only the tables."""
+    salted = skew.salt(rows, keys)
+    parts = []
+    for key in _salted_keys(keys, skew):
+        # Spark joins on these two expressions when null has to match null.
+        blank = "''" if isinstance(salted.schema[key].dataType, StringType) else "0"
+        parts += [F.expr(f"coalesce({key}, {blank})"), F.expr(f"isnull({key})")]
+    return salted.repartition(shuffle_partitions(rows.sparkSession), *parts)
+
+
 def _cut_to_wanted_keys(tables: list[Dimension], rows: DataFrame, skew: Skew) -> list[Dimension]:
     """For few rows, filter the tables in place by the rows' keys instead of shuffling them."""
     keys = tables[0].keys
@@ -165,24 +137,12 @@ def _cut_to_wanted_keys(tables: list[Dimension], rows: DataFrame, skew: Skew) ->
     return [Dimension.stage(lookup(table.frame, wanted, how="left_semi"), *keys) for table in tables]
 
 
-def _shuffle_join(rows: DataFrame, tables: list[Dimension], how: str, skew: Skew) -> DataFrame:
-    keys = tables[0].keys
-    hashed_bytes = MAX_HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession)
-    salted = skew.hot is not None
-    joined = skew.salt(rows, keys) if salted else rows
-    for table in tables:
-        side = skew.replicate(table.frame, keys) if salted else table.frame
-        strategy = "shuffle_hash" if table.bytes <= hashed_bytes else "merge"
-        joined = _join(joined, side, (*keys, "_salt") if salted else keys, how, strategy)
-    return joined.drop("_salt")
+def _salted_keys(keys: Sequence[str], skew: Skew) -> Sequence[str]:
+    return keys if skew.hot is None else (*keys, SALT)
 
 
-def _join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, hint: str) -> DataFrame:
+def _join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     for key in keys:
         side = side.withColumnRenamed(key, f"_their_{key}")
     matches = F.expr(" AND ".join(f"{key} <=> _their_{key}" for key in keys))
-    return rows.join(side.hint(hint), matches, how).drop(*(f"_their_{key}" for key in keys))
-
-
-def _key_hash(values: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(values)})"
+    return rows.join(side, matches, how).drop(*(f"_their_{key}" for key in keys))

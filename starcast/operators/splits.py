@@ -10,6 +10,7 @@ from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.defaults import FOLDS, HOLDOUT_SHARE, RATING_SCALE, SEED
 from starcast.functions.numeric import double, seeded_hash
@@ -26,7 +27,7 @@ def with_stratum(ratings: DataFrame) -> DataFrame:
     """Add ``stratum``: how many distinct quartiles lie between the lowest rating and the row's."""
     lowest, *quartiles = exact_quantiles(ratings, "rating", (0, 0.25, 0.5, 0.75), RATING_SCALE)
     passed = (f"int(rating > {double(cut)})" for cut in sorted(set(quartiles) - {lowest}))
-    return ratings.selectExpr("*", f"{' + '.join(passed) or '0'} AS stratum")
+    return ratings.withColumn("stratum", F.expr(" + ".join(passed) or "0"))
 
 
 def draw_holdout(
@@ -40,7 +41,7 @@ def draw_holdout(
         raise ValueError(f"The holdout share must be above 0 and at most 1, not {share}")
     stratified = with_stratum(ratings)
     part = _part_of_stratum(stratified, purpose, seed, lambda n: [math.ceil(n * Fraction(str(share)))])
-    return stratified.selectExpr("*", f"{part} = 0 AS drawn")
+    return stratified.withColumn("drawn", F.expr(f"{part} = 0"))
 
 
 def draw_folds(ratings: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -50,14 +51,14 @@ def draw_folds(ratings: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
     part = _part_of_stratum(
         stratified, "fold", seed, lambda n: [math.ceil(Fraction(n * i, folds)) for i in range(1, folds)]
     )
-    return stratified.selectExpr("*", f"{part} + 1 AS fold")
+    return stratified.withColumn("fold", F.expr(f"{part} + 1"))
 
 
 def deal_folds(ratings: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold`` by dealing the rows in turn, ordered by rating and id. It needs no seed."""
     _check_folds(folds)
     ordered = with_position(ratings, "rating", "rating_id")
-    return ordered.selectExpr("*", f"int(pmod(position - 1, {folds})) + 1 AS fold").drop("position")
+    return ordered.withColumn("fold", F.expr(f"int(pmod(position - 1, {folds})) + 1")).drop("position")
 
 
 def repair_cold_start(ratings: DataFrame, drawn: str = "drawn") -> DataFrame:
@@ -72,7 +73,7 @@ def repair_cold_start(ratings: DataFrame, drawn: str = "drawn") -> DataFrame:
     if all(table.fits_broadcast for table in tables):
         return lookup(ratings, *tables).selectExpr(*ratings.columns, held_out)
     # Only drawn rows need the lookups, so the others stay out of the shuffles.
-    checked = lookup(ratings.where(drawn), *tables).selectExpr(*ratings.columns, held_out)
+    checked = checkpoint(lookup(ratings.where(drawn), *tables).selectExpr(*ratings.columns, held_out))
     return checked.unionByName(ratings.where(f"NOT {drawn}").selectExpr("*", "false AS held_out"))
 
 

@@ -41,7 +41,7 @@ def run_from_text(
     source = f"data_sets {data_sets.name} of {source}"
     training = training_store.made_from(source)
     if training is None:
-        working, validation = (data_sets.read(name).drop("stratum", "drawn") for name in ("working", "validation"))
+        working, validation = data_sets.read("working"), data_sets.read("validation")
         training = train_and_validate(working, validation, None, training_store, seed=seed, tag=source).version
 
     source = f"training {training.name} of {source}"

@@ -1,5 +1,7 @@
 """From raw text dumps to a working set for modelling and a validation set for the final test."""
 
+from pyspark.sql import DataFrame
+
 from starcast.defaults import HOLDOUT_SHARE, SEED
 from starcast.functions.numeric import named
 from starcast.operators.lookup import Dimension, lookup
@@ -28,19 +30,16 @@ def prepare_data_sets(
     parsed = parse_rating_lines(rating_dump.read(store.spark))
     movies = parse_movie_lines(movie_dump.read(store.spark)).where("movie_id IS NOT NULL")
     # Rows are split while they carry only a digest of their catalogue entry, not its text.
-    entries = Dimension.stage(
-        movies.groupBy("movie_id", "title", "genres").agg(*named(entry="xxhash64(title, genres)", lines="count(*)")),
-        "movie_id",
-        "entry",
-    )
-    listings = Dimension(entries.select("lines").frame, ("movie_id",), entries.size)
-    matched = lookup(usable_ratings(parsed).selectExpr(*_RATING), listings)
+    distinct = movies.groupBy("movie_id", "title", "genres")
+    entries = Dimension.stage(distinct.agg(*named(entry="xxhash64(title, genres)", lines="count(*)")), "movie_id")
+    matched = lookup(usable_ratings(parsed).selectExpr(*_RATING), entries.select("entry", "lines"))
     rows = with_content_ids(matched, "rating_id", [*_RATING, "entry"], copies="coalesce(lines, 1)")
-    divided = lookup(hold_out(rows, share, seed), entries.select("title", "genres"))
-    columns = ["rating_id", *_RATING, "title", "genres", "stratum", "drawn"]
-    tables = {
-        "working": divided.where("NOT held_out").selectExpr(*columns),
-        "validation": divided.where("held_out").selectExpr(*columns),
-        "quarantine": unusable_lines(parsed),
-    }
-    return store.publish(tables, tag)
+    divided = hold_out(rows, share, seed)
+    texts = entries.keyed_by("movie_id", "entry").select("title", "genres")
+
+    def with_texts(side: str) -> DataFrame:
+        columns = ("rating_id", *_RATING, "title", "genres", "stratum", "drawn")
+        return lookup(divided.where(side), texts).selectExpr(*columns)
+
+    sets = {"working": with_texts("NOT held_out"), "validation": with_texts("held_out")}
+    return store.publish({**sets, "quarantine": unusable_lines(parsed)}, tag)

@@ -2,7 +2,7 @@
 
 from starcast.queries.model_sql import FITTED
 
-TOP_UNRATED_MOVIES = f"""{FITTED},
+RANKED_MOVIES = f"""{FITTED},
 offered AS (
     SELECT DISTINCT movie_id, b_i + b_g AS timeless,
            (SELECT max(rating_year) FROM train) - release_year AS age_now
@@ -10,7 +10,9 @@ offered AS (
 ranked AS (
     SELECT movie_id, timeless + coalesce(b_t, 0) AS appeal,
            row_number() OVER (ORDER BY round(appeal, 9) DESC, movie_id) AS position
-    FROM offered LEFT JOIN by_age ON years_old IS NOT DISTINCT FROM age_now)
+    FROM offered LEFT JOIN by_age ON years_old IS NOT DISTINCT FROM age_now)"""
+
+TOP_UNRATED_MOVIES = f"""{RANKED_MOVIES}
 SELECT u.user_id, row_number() OVER (PARTITION BY u.user_id ORDER BY position)::INTEGER AS place,
        m.movie_id, least(greatest((FROM overall) + u.b_u + appeal, 0.5), 5) AS pred
 FROM by_user u JOIN ranked m ON m.position <= u.n + 10

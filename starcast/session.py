@@ -1,5 +1,6 @@
 """Starting a session, reading its limits and running independent Spark jobs side by side."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,15 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-BROADCAST_SETTING = "spark.starcast.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
 MAX_CONCURRENT_JOBS = 8
 
-# The library works under any settings; these only make its jobs leaner.
+# The library gives the same results under any settings; these only make its jobs leaner.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,11 +25,26 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def single_machine_settings(cores: int, memory: str = "8g") -> dict[str, str]:
+    """Settings for ``start_session`` on one machine, where Spark's defaults are sized for a cluster."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes a measured table may have to be broadcast; -1 where broadcasts are off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The session's broadcast threshold in bytes; negative where broadcasts are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,7 +57,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order."""
     if len(actions) <= 1:
         return [action() for action in actions]
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Wrapping each action anew gives every thread its own copy of the job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]

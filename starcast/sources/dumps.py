@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.numeric import on_scale
+from starcast.sources.tables import file_stream
 
 # A field is a number that fits 64 bits, with any spaces around it. Ratings may have decimals.
 _INTEGER = " *-?[0-9]{1,18} *"
@@ -44,10 +45,7 @@ class TextDump:
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The lines of a folder's files as they arrive."""
-        reader = spark.readStream.schema(self._schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_file_name(reader.text(self.path))
+        return self._with_file_name(file_stream(spark, self._schema, files_per_batch).text(self.path))
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A digest of the files' names, sizes and times. It reads none of their content."""

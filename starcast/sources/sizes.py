@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType
 
 WORD_BYTES = 8
-ROW_OVERHEAD_BYTES = 32
 
 _ROWS = "size_in_rows"
 _PAYLOAD = "payload_of_"
@@ -43,6 +42,6 @@ class Size:
         return cls(totals[_ROWS], payload)
 
     def in_memory(self, columns: Sequence[str]) -> int:
-        """The bytes that these columns take in a join's hash table."""
-        fixed = self.rows * (ROW_OVERHEAD_BYTES + WORD_BYTES * len(columns))
+        """The bytes of these columns as Spark rows: a word per field, one for the nulls, and the payload."""
+        fixed = self.rows * WORD_BYTES * (len(columns) + 1)
         return fixed + sum(self.payload.get(column, 0) for column in columns)

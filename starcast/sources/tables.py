@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, each read into a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 RATING_FIELDS = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
 MOVIE_FIELDS = "movie_id BIGINT, title STRING, genres STRING"
@@ -22,12 +23,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the same table as a stream, which also picks up files that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but accepts a pattern matching it.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{folder}/{{{name}}}.parquet")
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for arriving files. By default Spark would skip files dated a week before the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
