@@ -119,20 +119,26 @@ def rmse_interval(scored: DataFrame, resamples: int = RESAMPLES, seed: int = SEE
     """
     group = f"pmod({seeded_hash('group', seed, 'rating_id')}, {RESAMPLING_GROUPS}L)"
     pooled = scored.groupBy(*named(grp=group)).agg(*named(n="count(error)", squares="sum(pow(error, 2))"))
-    groups = Dimension.stage(pooled, "grp", n="coalesce(sum(n), 0)", rmse="sqrt(try_divide(sum(squares), sum(n)))")
+    pooled_rmse = "sqrt(try_divide(sum(squares), sum(n)))"
+    groups = Dimension.stage(pooled, "grp", n="coalesce(sum(n), 0)", rmse=pooled_rmse)
     draws = scored.sparkSession.range(resamples * RESAMPLING_GROUPS).selectExpr(
         f"id DIV {RESAMPLING_GROUPS} AS resample",
         f"pmod({seeded_hash('resample', seed, 'id')}, {RESAMPLING_GROUPS}L) AS grp",
     )
-    resampled = lookup(draws, groups, how="inner", skew=EVEN).groupBy("resample")
-    spread = resampled.agg(*named(rmse="sqrt(try_divide(sum(squares), sum(n)))")).selectExpr("stddev(rmse) AS std_error")
-    rmse, margin = double(groups.totals["rmse"]), f"{double(INTERVAL_WIDTH)} * std_error"
-    return spread.selectExpr(
-        f"{groups.totals['n']}L AS n", f"{rmse} AS rmse", "std_error", f"{rmse} - {margin} AS low", f"{rmse} + {margin} AS high"
+    resampled = lookup(draws, groups, how="inner", skew=EVEN).groupBy("resample").agg(*named(outcome=pooled_rmse))
+    rmse, margin = double(groups.totals["rmse"]), f"{double(INTERVAL_WIDTH)} * stddev(outcome)"
+    return resampled.selectExpr(
+        f"{groups.totals['n']}L AS n",
+        f"{rmse} AS rmse",
+        "stddev(outcome) AS std_error",
+        f"{rmse} - {margin} AS low",
+        f"{rmse} + {margin} AS high",
     )
 
 
-def screen_time_terms(training: DataFrame, holdout: DataFrame, candidates: Sequence[Term] = (HOUR, MONTH, AGE)) -> DataFrame:
+def screen_time_terms(
+    training: DataFrame, holdout: DataFrame, candidates: Sequence[Term] = (HOUR, MONTH, AGE)
+) -> DataFrame:
     """Try each time term as the next effect: ``candidate``, ``n_levels``, ``n`` and ``rmse``.
 
     Both inputs are scored by the same model, which has no time term; candidate 'none' is that model

@@ -79,7 +79,8 @@ def key_coverage(training: DataFrame, holdout: DataFrame, catalogue: Dimension)
     kind = " ".join(
         f"WHEN {' AND '.join(f'grouping({key}) = 0' for key in keys)} THEN '{name}'" for name, keys in kinds.items()
     )
-    keys = with_features(both, catalogue).groupingSets(list(kinds.values()), "user_id", "movie_id", "genres", "years_old")
+    featured = with_features(both, catalogue.select("genres", "release_year"))
+    keys = featured.groupingSets(list(kinds.values()), "user_id", "movie_id", "genres", "years_old")
     uses = keys.agg(*named(kind=f"CASE {kind} END", seen="bool_or(trains)", n="count_if(NOT trains)")).where("n > 0")
     rows = ", ".join(
         f"""('{name}' AS kind,
@@ -127,7 +128,7 @@ def approximate_yearly_profile(ratings: DataFrame) -> DataFrame:
             movies=f"hll_sketch_agg(movie_id, {SKETCH_BITS})",
         )
     )
-    periods = years.selectExpr("explode(array(coalesce(string(year), 'unknown'), 'all')) AS period", "n", "users", "movies")
+    periods = years.selectExpr("explode(array(coalesce(string(year), 'unknown'), 'all')) AS period", "*")
     always = ratings.sparkSession.sql("SELECT 'all' AS period, 0L AS n")
     return periods.unionByName(always, allowMissingColumns=True).groupBy("period").agg(
         *named(

@@ -179,7 +179,9 @@ def _check_settings(terms: tuple[Term, ...], lam: float) -> None:
 def _lookup_as_trained(rows: DataFrame, table: Dimension, total: int, *columns: str) -> DataFrame:
     """Look up effects for rows that are spread like the training rows, whose counts the table holds."""
     values = table.select(*columns)
-    return lookup(rows, values, skew=EVEN if values.fits_broadcast else Skew.from_counts(table.frame, table.keys, total))
+    if values.fits_broadcast:
+        return lookup(rows, values)
+    return lookup(rows, values, skew=Skew.from_counts(table.frame, table.keys, total))
 
 
 def _fit_movies(ratings: DataFrame, lam: float, scale: tuple[float, float]) -> AdditiveModel:

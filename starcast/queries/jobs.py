@@ -1,5 +1,7 @@
 """Queries that run a whole batch job and return what it stored."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.numeric import double
@@ -25,13 +27,14 @@ def train_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     run = train.train_and_validate(data.ratings, data.holdout, data.catalogue, data.new_store("training"))
 
-    def part(rows: DataFrame, origin: str, drawn: str, split: str, fold: str, *outcome: str) -> DataFrame:
-        role = (f"{drawn} AS drawn", f"'{split}' AS split", f"{fold} AS fold", f"{double(run.lam)} AS lam")
-        return rows.selectExpr(f"'{origin}' AS origin", "rating_id", "rating", *role, *outcome)
-
-    test = part(run.version.read("scored_test"), "ratings", "true", "test", "NULL", "pred", "error")
-    validation = part(run.version.read("scored_validation"), "holdout_ratings", "NULL", "validation", "NULL", "pred", "error")
-    return test.union(validation).union(part(run.training_rows, "ratings", "drawn", "train", "fold", "NULL", "NULL"))
+    parts = (
+        run.training_rows.selectExpr("*", "'ratings' AS origin", "'train' AS split"),
+        run.version.read("scored_test").selectExpr("*", "'ratings' AS origin", "'test' AS split", "true AS drawn"),
+        run.version.read("scored_validation").selectExpr("*", "'holdout_ratings' AS origin", "'validation' AS split"),
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).selectExpr(
+        "origin", "rating_id", "rating", "drawn", "split", "fold", f"{double(run.lam)} AS lam", "pred", "error"
+    )
 
 
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,24 +59,20 @@ def full_run_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unrated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's prediction for each requested pair, with a fallback for unseen keys."""
     data = DataFolder(spark, data_dir)
-    store = data.new_store("predictions")
-    return scoring.score_requests(data.saved_model(), data.table("score_requests"), data.catalogue, store).read("predictions")
+    requests, store = data.table("score_requests"), data.new_store("predictions")
+    return scoring.score_requests(data.saved_model(), requests, data.catalogue, store).read("predictions")
 
 
 def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each effect before and after the stored model catches up with the feed and the catalogue edits."""
     data = DataFolder(spark, data_dir)
     ratings, movies, models = map(data.new_store, ("ratings", "movies", "model"))
-
-    def merged_ratings() -> Version:
-        maintenance.store_ratings(data.table("ratings"), ratings)
-        return maintenance.merge_rating_feed(data.table("rating_feed"), ratings)
-
-    def merged_movies() -> Version:
-        maintenance.store_catalogue(data.table("movies"), movies)
-        return maintenance.merge_revisions(data.table("movie_revisions"), movies)
-
-    old, *merged = concurrently(spark, lambda: data.fit().save(models), merged_ratings, merged_movies)
+    old, *merged = concurrently(
+        spark,
+        lambda: data.fit().save(models),
+        lambda: maintenance.merge_rating_feed(data.table("rating_feed"), ratings, initial=data.table("ratings")),
+        lambda: maintenance.merge_revisions(data.table("movie_revisions"), movies, initial=data.table("movies")),
+    )
     new = maintenance.refresh_model(*merged, models)
     return maintenance.compare_models(AdditiveModel.load(old), AdditiveModel.load(new))
 

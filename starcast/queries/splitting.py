@@ -28,7 +28,8 @@ def cold_start_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rating value, how many holdout rows the cold-start repair removes, and so whether it biases the set."""
     holdout = _repaired_sets(DataFolder(spark, data_dir)).where("drawn").groupBy("rating")
-    return holdout.agg(*named(n_drawn="count(*)", n_removed="count_if(NOT held_out)", share_removed="avg(int(NOT held_out))"))
+    removed = "count_if(NOT held_out)"
+    return holdout.agg(*named(n_drawn="count(*)", n_removed=removed, share_removed=f"{removed} / count(*)"))
 
 
 def nested_split(spark: SparkSession, data_dir: str) -> DataFrame:

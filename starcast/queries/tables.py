@@ -48,15 +48,12 @@ def movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rating table after upserting the feed's new and corrected ratings."""
     data = DataFolder(spark, data_dir)
-    store = data.new_store("ratings")
-    maintenance.store_ratings(data.table("ratings"), store)
-    return maintenance.merge_rating_feed(data.table("rating_feed"), store).read("ratings")
+    merged = maintenance.merge_rating_feed(data.table("rating_feed"), data.new_store("ratings"), data.table("ratings"))
+    return merged.read("ratings")
 
 
 def upsert_movie_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after applying each movie's latest edit."""
     data = DataFolder(spark, data_dir)
-    store = data.new_store("movies")
-    maintenance.store_catalogue(data.table("movies"), store)
-    movies = maintenance.merge_revisions(data.table("movie_revisions"), store).read("movies")
-    return movies.selectExpr("movie_id", "title", "genres", "revision_id", "action")
+    merged = maintenance.merge_revisions(data.table("movie_revisions"), data.new_store("movies"), data.table("movies"))
+    return merged.read("movies").selectExpr("movie_id", "title", "genres", "revision_id", "action")

@@ -7,8 +7,10 @@ fields after a quote and drop blank lines.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.functions.numeric import on_scale
+from starcast.sources.files import Folder
 from starcast.sources.tables import file_stream
 
 # A field is a number that fits 64 bits, with any spaces around it. Ratings may have decimals.
@@ -32,12 +34,15 @@ class TextDump:
     @classmethod
     def restore(cls, archive: DataFrame, path: str) -> "TextDump":
         """Turn a table of archived lines back into text, with all tasks sharing each large file."""
+        # Readers drop a byte order mark at the start of a file, so lines that have one go last.
+        marked = F.expr(r"startswith(line, '\uFEFF')")
         if "file_name" not in archive.columns:
-            archive.write.text(path)
+            archive.sortWithinPartitions(marked).write.text(path)
             return cls(path)
         named_lines = archive.selectExpr("url_encode(file_name) AS file_name", "line")
-        named_lines.write.partitionBy("file_name").text(path)
-        return cls(path, in_parts=True)
+        named_lines.sortWithinPartitions("file_name", marked).write.partitionBy("file_name").text(path)
+        written = Folder(archive.sparkSession, path).names()
+        return cls(path, in_parts=any(name.startswith("file_name=") for name in written))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines that are there now."""
@@ -58,8 +63,8 @@ class TextDump:
         return "line STRING, file_name STRING" if self.in_parts else "line STRING"
 
     def _with_file_name(self, lines: DataFrame) -> DataFrame:
-        name = "coalesce(url_decode(file_name), '')" if self.in_parts else "_metadata.file_name"
-        return lines.selectExpr(f"{name} AS file_name", "line")
+        encoded = "coalesce(file_name, '')" if self.in_parts else "replace(_metadata.file_name, '+', '%2B')"
+        return lines.selectExpr(f"url_decode({encoded}) AS file_name", "line")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ class Store:
         version = self.latest()
         return self._read([f"{version.name}/{table}"] if version else [], schema)
 
-    def read_appended(self, table: str, schema: str) -> DataFrame:
+    def read_appended(self, table: str, schema: str | StructType) -> DataFrame:
         """Read the rows that all complete versions together have put in a table."""
         parts = [f"{name}/{table}" for name in self._started() if self._is_complete(name)]
         return self._read([part for part in parts if self._folder.contains(part)], schema)
@@ -121,7 +121,7 @@ class Store:
         version.write(tables)
         return self.commit(version)
 
-    def _read(self, parts: list[str], schema: str) -> DataFrame:
+    def _read(self, parts: list[str], schema: str | StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
     def _started(self) -> list[str]:

@@ -17,7 +17,7 @@ from starcast.sources.scratch import checkpoint_with_totals
 from starcast.sources.store import Store, Version
 from starcast.streaming.batches import add_to_totals, land, publish_batches
 
-_MESSAGE = {"rating_id": "BIGINT", "message_id": "BIGINT", "user_id": "BIGINT", "movie_id": "BIGINT", "rating": "DOUBLE"}
+_MESSAGE = ("rating_id", "message_id", "user_id", "movie_id", "rating")
 
 
 def start_movie_effects(
@@ -70,7 +70,7 @@ def new_user_effects(store: Store) -> DataFrame:
 
 def _signed_changes(messages: DataFrame, store: Store, ratings: DataFrame | None = None) -> DataFrame:
     """The ratings that a batch brings into force, with ``sign`` 1, and those it replaces, with -1."""
-    known = store.read_appended("received", ", ".join(map(" ".join, _MESSAGE.items())))
+    known = store.read_appended("received", messages.schema)
     if ratings is not None:
         known = known.union(ratings.selectExpr("rating_id", "NULL", "user_id", "movie_id", "rating"))
     winners = winning_changes(known, messages, key="rating_id", order=["message_id"])
