@@ -18,7 +18,7 @@ from starcast.operators.ranking import with_position
 from starcast.operators.skew import EVEN
 from starcast.operators.solvers import leading_eigenvectors
 from starcast.session import shuffle_partitions
-from starcast.sources.scratch import checkpoint, checkpoint_with_totals
+from starcast.sources.scratch import checkpoint_with_totals, materialise
 
 ACTIVE_SHARE = 0.1
 NOTICEABLE_SHARE = 0.001
@@ -90,7 +90,7 @@ def taste_patterns(
     model = fit_additive_model(identified, terms=(MOVIE, USER), lam=lam)
     users, movies = most_active(identified, share)
     kept = model.score(identified, beside=(users, movies)).where("user_rank IS NOT NULL AND movie_rank IS NOT NULL")
-    cells = checkpoint(kept.groupBy("user_id", "movie_id").agg(*named(value="avg(resid)")))
+    cells = materialise(kept.groupBy("user_id", "movie_id").agg(*named(value="avg(resid)")))
     filled = cells.selectExpr("movie_id").distinct()
     with SparseMatrix(cells, "user_id", "movie_id") as matrix:
         product = partial(matrix.gram_times, rows=users.size.rows)
@@ -111,7 +111,7 @@ def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
     off, users and movies in turn, until none is left. A turn handles only the pairs of those who
     have just dropped out, so the later turns shuffle next to nothing.
     """
-    pairs = checkpoint(ratings.where(_IDENTIFIED).selectExpr("user_id", "movie_id").distinct())
+    pairs = materialise(ratings.where(_IDENTIFIED).selectExpr("user_id", "movie_id").distinct())
     weak = f"degree < {degree}"
 
     def tallied(changes: DataFrame, key: str) -> Dimension:

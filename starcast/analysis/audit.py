@@ -6,7 +6,7 @@ from starcast.defaults import RATING_STEP
 from starcast.functions.numeric import array, double, named, on_scale
 from starcast.models.features import with_features
 from starcast.operators.lookup import Dimension, lookup
-from starcast.sources.scratch import checkpoint
+from starcast.sources.scratch import materialise
 
 _MISSING_RATING = "(rating IS NULL OR isnan(rating))"
 
@@ -38,7 +38,7 @@ def find_offenders(ratings: DataFrame, catalogue: Dimension) -> DataFrame:
     broken = array(f"IF({condition}, '{rule}', NULL)" for rule, condition in ROW_RULES.items())
 
     # Copies share their pair, so they are sought only among the rows of repeated pairs.
-    again = checkpoint(_rows_of_repeated(ratings, _PAIR))
+    again = materialise(_rows_of_repeated(ratings, _PAIR))
     copies = _rows_of_repeated(again.drop("first_id"), _CONTENT)
     offences = (
         faulty.selectExpr("rating_id", f"explode({broken}) AS rule")

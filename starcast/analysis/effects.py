@@ -58,14 +58,12 @@ def extreme_effects(model: AdditiveModel, term: Term, count: int = EXTREME_COUNT
     return highest.selectExpr("'highest' AS side", "*").union(lowest.selectExpr("'lowest' AS side", "*"))
 
 
-def residual_profile(sums: DataFrame, term: Term, mean: str = "resid", count: str = "1L") -> DataFrame:
+def residual_profile(cells: DataFrame, term: Term, mean: str) -> DataFrame:
     """The number ``n`` and ``avg_resid`` of residuals per time value, with a ``label`` if it has one.
 
-    Each input row stands for ``count`` residuals with that ``mean``.
+    Each cell stands for ``n`` residuals with that ``mean``.
     """
-    profile = sums.groupBy(term.key).agg(
-        *named(n=f"sum({count})", avg_resid=rounded(f"sum({count} * {mean}) / sum({count})"))
-    )
+    profile = cells.groupBy(term.key).agg(*named(n="sum(n)", avg_resid=rounded(f"sum(n * {mean}) / sum(n)")))
     label = [f"{_LABELS[term](term.key)} AS label"] if term in _LABELS else []
     return profile.selectExpr(term.key, *label, "n", "avg_resid")
 

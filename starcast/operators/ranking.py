@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import array, named
 from starcast.session import shuffle_partitions
-from starcast.sources.scratch import checkpoint, checkpoint_with_totals
+from starcast.sources.scratch import checkpoint_with_totals, materialise
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -35,7 +35,7 @@ def with_position(frame: DataFrame, *order: str | Column) -> DataFrame:
     Rows are sorted into ranges and counted within them. Only one count per range is collected,
     to find where each range starts.
     """
-    ranges = checkpoint(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _row"))
+    ranges = materialise(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _row"))
     range_of = f"int(shiftright(_row, {_ROW_BITS}))"
     counts = dict(ranges.groupBy(F.expr(range_of)).count().collect())
     starts = accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=1)

@@ -18,7 +18,7 @@ from starcast.operators.lookup import lookup
 from starcast.operators.members import per_member, stage_by_kind
 from starcast.operators.quantiles import exact_quantiles, order_statistics
 from starcast.operators.ranking import with_position
-from starcast.sources.scratch import checkpoint
+from starcast.sources.scratch import materialise
 
 _LOT_RANGE = (-(2**63), 2**63 - 1)
 
@@ -73,7 +73,7 @@ def repair_cold_start(ratings: DataFrame, drawn: str = "drawn") -> DataFrame:
     if all(table.fits_broadcast for table in tables):
         return lookup(ratings, *tables).selectExpr(*ratings.columns, held_out)
     # Only drawn rows need the lookups, so the others stay out of the shuffles.
-    checked = checkpoint(lookup(ratings.where(drawn), *tables).selectExpr(*ratings.columns, held_out))
+    checked = materialise(lookup(ratings.where(drawn), *tables).selectExpr(*ratings.columns, held_out))
     return checked.unionByName(ratings.where(f"NOT {drawn}").selectExpr("*", "false AS held_out"))
 
 
@@ -90,7 +90,7 @@ def split_three_ways(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int
     Rows keep their columns and gain ``outer_drawn`` and ``inner_drawn``.
     """
     columns = [*ratings.columns, "outer_drawn"]
-    outer = checkpoint(hold_out(ratings, share, seed).withColumnRenamed("drawn", "outer_drawn"))
+    outer = materialise(hold_out(ratings, share, seed).withColumnRenamed("drawn", "outer_drawn"))
     inner = hold_out(outer.where("NOT held_out").selectExpr(*columns), share, seed, "test")
     return {
         "train": inner.where("NOT held_out").selectExpr(*columns, "drawn AS inner_drawn"),

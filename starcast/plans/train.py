@@ -1,7 +1,7 @@
 """The modelling job: split the working set, tune the shrinkage, fit, and test twice."""
 
-from dataclasses import dataclass
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ from starcast.operators.lookup import Dimension
 from starcast.operators.splits import draw_folds, hold_out
 from starcast.plans.scoring import as_scored_table
 from starcast.session import concurrently
-from starcast.sources.scratch import checkpoint, checkpoint_with_totals
+from starcast.sources.scratch import checkpoint, checkpoint_with_totals, materialise
 from starcast.sources.store import Store, Version
 
 
@@ -50,36 +50,39 @@ def train_and_validate(
     divided = hold_out(working.where(on_scale()), share, seed, "test")
     train, test = (divided.where(side).selectExpr(*working.columns) for side in ("NOT held_out", "held_out"))
     narrow = divided.where("NOT held_out").selectExpr("rating_id", "user_id", "movie_id", "rating", "drawn")
-    folded = draw_folds(checkpoint(narrow), folds, seed)
+    folded = draw_folds(materialise(narrow), folds, seed)
     cv_errors, tuned = checkpoint_with_totals(
         with_winners(CrossValidation(folded, folds).errors(sorted(grid))), lam="max(chosen_lam)"
     )
     lam = LAMBDA if tuned["lam"] is None else tuned["lam"]
 
     model = fit_additive_model(train, catalogue, lam=lam)
-    scored_test, scored_validation, by_time = concurrently(
+    version = store.begin(tag)
+    scored_test, by_time, _ = concurrently(
         store.spark,
         lambda: checkpoint(score_by_stage(model, test, catalogue)),
-        lambda: checkpoint(as_scored_table(model.score(validation, catalogue))),
         lambda: checkpoint(_residuals_by_time(model, train, catalogue)),
+        lambda: version.write({"scored_validation": as_scored_table(model.score(validation, catalogue))}),
+    )
+    scored_validation = version.read("scored_validation")
+    final_test = stage_errors(scored_validation, {"validation": "pred"}, first_step=8)
+    version.write(
+        {
+            **model.tables(),
+            "cv_errors": cv_errors,
+            "comparison": model_ladder(model, scored_test).union(final_test),
+            "scored_test": as_scored_table(scored_test),
+            "chart_cv_curves": error_curves(cv_errors, grid, folds),
+            "chart_movie_means": effects.movie_mean_histogram(model),
+            "chart_user_effects": effects.user_effect_histogram(model),
+            "chart_genres_effects": effects.genres_effect_histogram(model),
+            "chart_residual_by_hour": effects.residual_profile(by_time, HOUR, mean="resid"),
+            "chart_residual_by_month": effects.residual_profile(by_time, MONTH, mean="resid"),
+            "chart_residual_by_age": effects.effect_table(model, AGE),
+            "chart_errors": error_histogram(scored_validation),
+        }
     )
-    ladder = model_ladder(model, scored_test)
-    tables = {
-        **model.tables(),
-        "cv_errors": cv_errors,
-        "comparison": ladder.union(stage_errors(scored_validation, {"validation": "pred"}, first_step=8)),
-        "scored_test": as_scored_table(scored_test),
-        "scored_validation": scored_validation,
-        "chart_cv_curves": error_curves(cv_errors, grid, folds),
-        "chart_movie_means": effects.movie_mean_histogram(model),
-        "chart_user_effects": effects.user_effect_histogram(model),
-        "chart_genres_effects": effects.genres_effect_histogram(model),
-        "chart_residual_by_hour": effects.residual_profile(by_time, HOUR, count="n"),
-        "chart_residual_by_month": effects.residual_profile(by_time, MONTH, count="n"),
-        "chart_residual_by_age": effects.effect_table(model, AGE),
-        "chart_errors": error_histogram(scored_validation),
-    }
-    return TrainingRun(store.publish(tables, tag), lam, folded)
+    return TrainingRun(store.commit(version), lam, folded)
 
 
 def _residuals_by_time(model: AdditiveModel, train: DataFrame, catalogue: Dimension | None) -> DataFrame:

@@ -96,4 +96,4 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _residual_by(data: DataFolder, time: Term) -> DataFrame:
     """A time value's mean residual is the effect that it would have as the model's fourth term."""
     model = data.fit([*BASE_TERMS, time])
-    return effects.residual_profile(model.effects[time].frame, time, mean=time.effect, count="n")
+    return effects.residual_profile(model.effects[time].frame, time, mean=time.effect)

@@ -64,7 +64,9 @@ class TextDump:
 
     def _with_file_name(self, lines: DataFrame) -> DataFrame:
         encoded = "coalesce(file_name, '')" if self.in_parts else "replace(_metadata.file_name, '+', '%2B')"
-        return lines.selectExpr(f"url_decode({encoded}) AS file_name", "line")
+        # Decoding costs more than parsing the line, and few names need it.
+        name = f"IF(contains({encoded}, '%') OR contains({encoded}, '+'), url_decode({encoded}), {encoded})"
+        return lines.selectExpr(f"{name} AS file_name", "line")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

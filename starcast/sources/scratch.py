@@ -33,6 +33,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and cut its lineage with a Parquet table in the shared folder.
+
+    For tables as long as the ratings, that is smaller and quicker to read again than a checkpoint.
+    """
+    path = new_folder(frame.sparkSession, "scratch")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
