@@ -67,17 +67,16 @@ def stage_errors(scored: DataFrame, stages: dict[str, str], first_step: int = 1)
 
 def ladder_gains(ladder: DataFrame, target: float = TARGET_RMSE) -> DataFrame:
     """Each step's relative ``gain`` on the one before, its ``total_gain`` and ``meets_target``."""
+    in_order = ladder.selectExpr("sort_array(collect_list(struct(step, method, rmse))) AS steps")
 
-    def gain_on(earlier: str) -> str:
-        return rounded(f"1 - try_divide(rmse, {earlier} OVER (ORDER BY step))")
+    def gain_on(position: str) -> str:
+        return rounded(f"1 - try_divide(col.rmse, get(steps, {position}).rmse)")
 
-    return ladder.selectExpr(
-        "step",
-        "method",
-        "rmse",
-        f"{gain_on('lag(rmse)')} AS gain",
-        f"{gain_on('first_value(rmse)')} AS total_gain",
-        f"coalesce(rmse < {double(target)}, false) AS meets_target",
+    return in_order.selectExpr("steps", "posexplode(steps)").selectExpr(
+        "col.*",
+        f"{gain_on('pos - 1')} AS gain",
+        f"{gain_on('0')} AS total_gain",
+        f"coalesce(col.rmse < {double(target)}, false) AS meets_target",
     )
 
 
@@ -99,6 +98,17 @@ def accuracy(scored: DataFrame, target: float = TARGET_RMSE) -> DataFrame:
     )
 
 
+def generalization_gap(model: AdditiveModel, training: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Per ladder step, ``train_rmse``, ``holdout_rmse`` and the relative ``gap`` between them.
+
+    Both inputs come from ``score_by_stage``. A step that widens the gap has learned noise.
+    """
+    seen = model_ladder(model, training).withColumnRenamed("rmse", "train_rmse")
+    both = seen.unionByName(model_ladder(model, holdout), allowMissingColumns=True).groupBy("step", "method")
+    gap = "try_divide(max(rmse), max(train_rmse)) - 1"
+    return both.agg(*named(train_rmse="max(train_rmse)", holdout_rmse="max(rmse)", gap=gap))
+
+
 def prediction_range(scored: DataFrame, scale: tuple[float, float] = RATING_SCALE) -> DataFrame:
     """One row on unclamped predictions: their number, extremes, and how many leave the scale."""
     return scored.selectExpr(f"{rounded('raw_pred')} AS raw").selectExpr(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from starcast.defaults import RATING_SCALE, RATING_STEP
 from starcast.functions.numeric import array, double, named, root_mean_square, rounded
@@ -13,6 +13,7 @@ from starcast.operators.ranking import top_rows
 WORST_COUNT = 10
 ERROR_BIN_WIDTH = 0.25
 LARGEST_ERROR = RATING_SCALE[1] - RATING_SCALE[0]
+ERROR_BINS = round(LARGEST_ERROR / ERROR_BIN_WIDTH)
 TAIL_PERCENTILES = (25, 50, 75, 90, 95, 99)
 # The sketch misplaces a quantile by at most one part in this many rows.
 SKETCH_ACCURACY = 10_000
@@ -49,14 +50,15 @@ def approximate_error_quantiles(scored: DataFrame, percentiles: Sequence[int] =
 
 def error_histogram(scored: DataFrame) -> DataFrame:
     """The number and share of errors in each quarter-point bin."""
-    return share_histogram(scored, "error", ERROR_BIN_WIDTH, round(LARGEST_ERROR / ERROR_BIN_WIDTH))
+    return share_histogram(scored, "error", ERROR_BIN_WIDTH, ERROR_BINS)
 
 
 def errors_within(scored: DataFrame) -> DataFrame:
     """For each ``tolerance``, the number ``n``, ``share`` and percent ``label`` of errors up to it."""
-    running = error_histogram(scored).selectExpr(
-        "high AS tolerance", "sum(n) OVER (ORDER BY bin) AS n", "sum(n) OVER () AS total"
-    )
+    tolerances = (double(step * ERROR_BIN_WIDTH) for step in range(1, ERROR_BINS + 1))
+    counts = array(f"({tolerance} AS tolerance, count_if(miss <= {tolerance}) AS n)" for tolerance in tolerances)
+    misses = scored.selectExpr(f"{rounded('error')} AS miss")
+    running = misses.selectExpr(f"{counts} AS counts", "count(miss) AS total").selectExpr("inline(counts)", "total")
     percent = "int(floor(try_divide(100 * n, total) + 0.5D))"
     return running.selectExpr("tolerance", "n", "try_divide(n, total) AS share", f"concat({percent}, '%') AS label")
 
@@ -81,12 +83,31 @@ def error_by_support(scored: DataFrame) -> DataFrame:
 
     ``scored`` needs those counts as ``movie_n`` and ``user_n``.
     """
-    sides = array(f"('{side}' AS side, {side}_n AS support)" for side in ("movie", "user"))
-    rows = scored.where("error IS NOT NULL").selectExpr("error", f"inline({sides})")
-    bands = rows.groupBy("side", *named(band="shiftleft(1L, int(floor(log2(support + 0.5D))))"))
+    bands = _by_support(scored.where("error IS NOT NULL"))
     return bands.agg(*named(n="count(*)", avg_error="avg(error)", rmse=root_mean_square("error")))
 
 
+def shrinkage_by_support(scored: DataFrame, mu: float | None) -> DataFrame:
+    """For the same bands, the error of the movie and user model as ``rmse_plain`` and ``rmse_shrunk``.
+
+    ``scored`` needs the counts and the plain effects of the model whose mean is ``mu``.
+    """
+    miss = f"{double(mu)} - rating"
+    return _by_support(scored.where("b_i IS NOT NULL AND b_u IS NOT NULL")).agg(
+        *named(
+            n="count(*)",
+            rmse_plain=root_mean_square(f"{miss} + movie_plain + user_plain"),
+            rmse_shrunk=root_mean_square(f"{miss} + b_i + b_u"),
+        )
+    )
+
+
+def _by_support(scored: DataFrame) -> GroupedData:
+    sides = array(f"('{side}' AS side, {side}_n AS support)" for side in ("movie", "user"))
+    band = "shiftleft(1L, int(floor(log2(support + 0.5D))))"
+    return scored.selectExpr("*", f"inline({sides})").groupBy("side", *named(band=band))
+
+
 def prediction_confusion(scored: DataFrame) -> DataFrame:
     """Per ``rating`` and nearest predicted step ``pred_step``, the rows' ``n`` and ``share`` of that rating."""
     step = double(RATING_STEP)

@@ -10,6 +10,7 @@ from starcast.models.features import with_features
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.quantiles import exact_quantiles
 from starcast.operators.skew import EVEN
+from starcast.sources.scratch import checkpoint_with_totals
 
 # Sketches of 2^14 registers count distinct ids with a standard error below 1%.
 SKETCH_BITS = 14
@@ -17,24 +18,21 @@ SKETCH_BITS = 14
 
 def dataset_profile(ratings: DataFrame, catalogue: Dimension) -> DataFrame:
     """One row: exact numbers of ratings, users, movies and genres strings, and the value ranges."""
-    extremes = {"min_rating": "min", "max_rating": "max", "first_ts": "min", "last_ts": "max"}
     per_movie = ratings.groupBy("movie_id").agg(
-        *named(n="count(*)", total="sum(rating)"),
-        *named(min_rating="min(rating)", max_rating="max(rating)", first_ts="min(ts)", last_ts="max(ts)"),
+        *named(n="count(*)", total="sum(rating)", low="min(rating)", high="max(rating)", t0="min(ts)", t1="max(ts)")
     )
     movies = lookup(per_movie, catalogue.select("genres"), skew=EVEN)
     members = movies.unionByName(ratings.selectExpr("user_id").distinct(), allowMissingColumns=True)
-    overall = {name: f"{extreme}({name}) AS {name}" for name, extreme in extremes.items()}
     return members.selectExpr(
         "coalesce(sum(n), 0) AS n_ratings",
         "count(user_id) AS n_users",
         "count(movie_id) AS n_movies",
         "count(DISTINCT genres) AS n_genre_strings",
-        overall["min_rating"],
-        overall["max_rating"],
+        "min(low) AS min_rating",
+        "max(high) AS max_rating",
         "sum(total) / sum(n) AS avg_rating",
-        overall["first_ts"],
-        overall["last_ts"],
+        "min(t0) AS first_ts",
+        "max(t1) AS last_ts",
     )
 
 
@@ -56,13 +54,11 @@ def split_balance(working: DataFrame, holdout: DataFrame) -> DataFrame:
     """Per ``rating`` value, its number and share of rows in each of the two sets."""
     sides = ("working", "holdout")
     both = working.selectExpr("rating", "true AS working").union(holdout.selectExpr("rating", "false"))
-    counts = Dimension.stage(
+    counts, totals = checkpoint_with_totals(
         both.groupBy("rating").agg(*named(n_working="count_if(working)", n_holdout="count_if(NOT working)")),
-        "rating",
         **{side: f"coalesce(sum(n_{side}), 0)" for side in sides},
     )
-    shares = (f"try_divide(n_{side}, {counts.totals[side]}L) AS share_{side}" for side in sides)
-    return counts.frame.selectExpr("*", *shares)
+    return counts.selectExpr("*", *(f"try_divide(n_{side}, {totals[side]}L) AS share_{side}" for side in sides))
 
 
 def key_coverage(training: DataFrame, holdout: DataFrame, catalogue: Dimension) -> DataFrame:
@@ -104,8 +100,10 @@ def genre_vocabulary(ratings: DataFrame, catalogue: Dimension) -> DataFrame:
 def genres_per_movie(ratings: DataFrame, catalogue: Dimension) -> DataFrame:
     """Per ``n_tags``, the rated movies and distinct genres strings with that many, and ``is_max``."""
     strings = _rated_genres(ratings, catalogue).groupBy(*named(n_tags="regexp_count(genres, '[|]') + 1"))
-    counts = strings.agg(*named(n_movies="sum(n_movies)", n_genre_strings="count(*)"))
-    return counts.selectExpr("*", "n_tags = max(n_tags) OVER () AS is_max")
+    counts, seen = checkpoint_with_totals(
+        strings.agg(*named(n_movies="sum(n_movies)", n_genre_strings="count(*)")), most="coalesce(max(n_tags), 0)"
+    )
+    return counts.selectExpr("*", f"n_tags = {seen['most']} AS is_max")
 
 
 def _rated_genres(ratings: DataFrame, catalogue: Dimension) -> DataFrame:

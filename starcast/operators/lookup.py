@@ -84,7 +84,7 @@ class Dimension:
 
 
 def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: Skew | None = None) -> DataFrame:
-    """Join each table to ``rows`` on that table's keys, which ``rows`` must already have.
+    """Join each table to ``rows`` on that table's keys, numbers or strings that ``rows`` must already have.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Neighbouring tables with the same keys
     share one shuffle of the rows. Pass ``skew`` if it is known, to save a look at the rows.
@@ -100,7 +100,7 @@ def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: Skew |
             joined = join_salted(spread.salt(joined, keys), shuffled, how, spread)
     # Broadcast values are attached last, so that they never travel through a shuffle.
     for table in small:
-        joined = _join(joined, table.frame.hint("broadcast"), table.keys, how)
+        joined = _join(joined, table.frame, table.keys, how, "broadcast")
     return joined
 
 
@@ -108,19 +108,15 @@ def join_salted(salted: DataFrame, tables: Sequence[Dimension], how: str, skew:
     """Join tables with the same keys to rows from ``skew.salt``, by shuffling both sides."""
     hashed_bytes = MAX_HASHED_PARTITION_BYTES * shuffle_partitions(salted.sparkSession)
     for table in tables:
-        side = skew.replicate(table.frame, table.keys).hint("shuffle_hash" if table.bytes <= hashed_bytes else "merge")
-        salted = _join(salted, side, _salted_keys(table.keys, skew), how)
+        strategy = "shuffle_hash" if table.bytes <= hashed_bytes else "merge"
+        salted = _join(salted, skew.replicate(table.frame, table.keys), _salted_keys(table.keys, skew), how, strategy)
     return salted.drop(SALT)
 
 
 def partition_for_joins(rows: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
     """Salt and partition rows so that, once they are cached, ``join_salted`` moves only the tables."""
     salted = skew.salt(rows, keys)
-    parts = []
-    for key in _salted_keys(keys, skew):
-        # Spark joins on these two expressions when null has to match null.
-        blank = "''" if isinstance(salted.schema[key].dataType, StringType) else "0"
-        parts += [F.expr(f"coalesce({key}, {blank})"), F.expr(f"isnull({key})")]
+    parts = (F.expr(f"coalesce({key}, {_blank(salted, key)})") for key in _salted_keys(keys, skew))
     return salted.repartition(shuffle_partitions(rows.sparkSession), *parts)
 
 
@@ -141,8 +137,24 @@ def _salted_keys(keys: Sequence[str], skew: Skew) -> Sequence[str]:
     return keys if skew.hot is None else (*keys, SALT)
 
 
-def _join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    for key in keys:
-        side = side.withColumnRenamed(key, f"_their_{key}")
-    matches = F.expr(" AND ".join(f"{key} <=> _their_{key}" for key in keys))
-    return rows.join(side, matches, how).drop(*(f"_their_{key}" for key in keys))
+def _join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
+    """Join with null matching null.
+
+    Nulls are hashed as a blank value and told apart afterwards. ``<=>`` would add a second hash key,
+    and so rule out Spark's smaller and faster hash table for a single integer key.
+    """
+    blanks = {key: _blank(side, key) for key in keys}
+    conditions = []
+    for key, blank in blanks.items():
+        theirs = f"_their_{key}"
+        side = side.withColumnRenamed(key, theirs)
+        conditions += [
+            f"coalesce({key}, {blank}) = coalesce({theirs}, {blank})",
+            f"IF({key} IS NULL, {theirs} IS NULL, {theirs} IS NOT NULL)",
+        ]
+    joined = rows.join(side.hint(strategy), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*(f"_their_{key}" for key in keys))
+
+
+def _blank(frame: DataFrame, key: str) -> str:
+    return "''" if isinstance(frame.schema[key].dataType, StringType) else "0"

@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import array, named
@@ -19,14 +19,15 @@ COPIES_PER_CHUNK = 10_000
 
 
 def top_rows(frame: DataFrame, k: int, by: str, ties: str, largest: bool = True) -> DataFrame:
-    """The ``k`` rows with the largest or smallest ``by``, with their ``place`` from 1 in front.
+    """The ``k`` rows with the largest or smallest number ``by``, with their ``place`` from 1 in front.
 
     Ties go to the lower ``ties``, and nulls come last. Each task keeps only its best ``k`` rows,
-    and the window that numbers them sees only the final ``k``.
+    and only the final ``k`` are gathered to be numbered.
     """
-    order = [F.desc_nulls_last(by) if largest else F.asc_nulls_last(by), F.asc_nulls_last(ties)]
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    return frame.orderBy(*order).limit(k).select(place, "*")
+    order = [f"{by} IS NULL", f"-{by}" if largest else by, f"{ties} IS NULL", ties]
+    best = frame.orderBy(*map(F.expr, order)).limit(k)
+    listed = best.selectExpr(f"sort_array(collect_list(struct({', '.join(order)}, struct(*) AS entry))) AS entries")
+    return listed.selectExpr("posexplode(entries.entry)").selectExpr("pos + 1 AS place", "col.*")
 
 
 def with_position(frame: DataFrame, *order: str | Column) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
 from starcast.functions.numeric import double, named
 from starcast.session import shuffle_partitions
@@ -51,10 +51,10 @@ class Skew:
     def salt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """If any key is hot, add the salt: the piece of its key that each row belongs to.
 
-        The salt depends on a row's values and input partition, never on row order. So even
-        identical rows are spread, and a retried task sends every row the same way as before.
+        The salt depends on a row's integers and input partition, never on row order or rounding. So
+        even identical rows are spread, and a retried task sends every row the same way as before.
         """
-        numbers = [f"`{column.name}`" for column in rows.schema if isinstance(column.dataType, NumericType)]
+        numbers = [f"`{column.name}`" for column in rows.schema if isinstance(column.dataType, IntegralType)]
         scatter = _hash(["spark_partition_id()", *numbers])
         return self._with_salt(rows, keys, f"IF(_pieces IS NULL, 0, pmod({scatter}, _pieces))")
 

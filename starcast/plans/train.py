@@ -9,7 +9,7 @@ from starcast.analysis import effects
 from starcast.analysis.accuracy import model_ladder, score_by_stage, stage_errors
 from starcast.analysis.errors import error_histogram
 from starcast.defaults import FOLDS, HOLDOUT_SHARE, LAMBDA, LAMBDA_GRIDS, SEED
-from starcast.functions.numeric import named, on_scale
+from starcast.functions.numeric import named
 from starcast.models.additive import AGE, HOUR, MONTH, AdditiveModel, fit_additive_model
 from starcast.models.tuning import CrossValidation, error_curves, with_winners
 from starcast.operators.lookup import Dimension
@@ -47,7 +47,7 @@ def train_and_validate(
     without its test rows; the validation set influences nothing. If the data is too sparse for any
     fold to test a row, the default shrinkage is used.
     """
-    divided = hold_out(working.where(on_scale()), share, seed, "test")
+    divided = hold_out(working, share, seed, "test")
     train, test = (divided.where(side).selectExpr(*working.columns) for side in ("NOT held_out", "held_out"))
     narrow = divided.where("NOT held_out").selectExpr("rating_id", "user_id", "movie_id", "rating", "drawn")
     folded = draw_folds(materialise(narrow), folds, seed)

@@ -14,7 +14,7 @@ COARSE_GRID, *_, FINE_GRID = LAMBDA_GRIDS
 def cv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each of five folds at each shrinkage value of the finest grid."""
     errors = _cross_validation(spark, data_dir).errors(FINE_GRID)
-    return errors.selectExpr("concat_ws(' ', 'CV', string(fold)) AS iteration", "* EXCEPT (fold)")
+    return errors.selectExpr("concat_ws(' ', 'CV', string(fold)) AS iteration", "* EXCEPT (round_no, fold)")
 
 
 def select_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def cv_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors, winners and chosen shrinkage of three ever finer grids on the same folds."""
-    results = _cross_validation(spark, data_dir).refine(LAMBDA_GRIDS)
+    results = with_winners(_cross_validation(spark, data_dir).errors(*LAMBDA_GRIDS))
     return results.selectExpr("round_no", "fold", "grid_index", "lam", "rmse", "is_best", "chosen_lam")
 
 

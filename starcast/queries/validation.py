@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.analysis import accuracy, errors
 from starcast.functions.numeric import double, rounded
-from starcast.models.additive import BASE_TERMS
+from starcast.models.additive import BASE_TERMS, MOVIE, USER
 from starcast.queries.folder import DataFolder
 from starcast.sources.scratch import checkpoint
 
@@ -26,6 +26,21 @@ def ladder_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.ladder_gains(_ladder(DataFolder(spark, data_dir)))
 
 
+def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each model stage does on the validation set than on its own training rows."""
+    data = DataFolder(spark, data_dir)
+    model = data.fit()
+    scored = (accuracy.score_by_stage(model, rows, data.catalogue) for rows in (data.ratings, data.holdout))
+    return accuracy.generalization_gap(model, *scored)
+
+
+def shrinkage_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shrinkage pays: the error with and without it, by the movie's or user's number of ratings."""
+    data = DataFolder(spark, data_dir)
+    model = data.fit([MOVIE, USER])
+    return errors.shrinkage_by_support(model.score(data.holdout, details=["n", "plain"]), model.mu)
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final test against the target error, counting the rows that got no prediction."""
     return accuracy.accuracy(DataFolder(spark, data_dir).scored_holdout())

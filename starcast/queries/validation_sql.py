@@ -33,6 +33,12 @@ SELECT step, method, rmse,
        coalesce(rmse < {_TARGET}, false) AS meets_target
 FROM ({MODEL_LADDER})"""
 
+GENERALIZATION_GAP = f"""
+SELECT step, method, seen.rmse AS train_rmse, unseen.rmse AS holdout_rmse,
+       holdout_rmse / nullif(train_rmse, 0) - 1 AS gap
+FROM (WITH holdout_ratings AS (FROM ratings) FROM ({MODEL_LADDER})) seen
+JOIN ({MODEL_LADDER}) unseen USING (step, method)"""
+
 HOLDOUT_ACCURACY = f"""{SCORED}
 SELECT count(*) AS n, count(*) FILTER (pred IS NULL) AS n_missing,
        CASE WHEN n_missing = 0 THEN sqrt(avg(error ^ 2)) END AS rmse,
@@ -75,11 +81,19 @@ SELECT rating, round(round(pred, 9) * 2) / 2 AS pred_step, count(*) AS n,
        count(*) / sum(count(*)) OVER (PARTITION BY rating) AS share
 FROM scored GROUP BY 1, 2"""
 
-ERROR_BY_SUPPORT = f"""{SCORED}
-SELECT side, 1::BIGINT << (length(bin(support)) - 1) AS band, count(*) AS n,
-       avg(error) AS avg_error, sqrt(avg(error ^ 2)) AS rmse
-FROM (SELECT error, unnest(['movie', 'user']) AS side, unnest([movie_n, user_n]) AS support FROM scored)
-WHERE error IS NOT NULL GROUP BY 1, 2"""
+_BANDED = f"""{SCORED},
+banded AS (
+    SELECT *, 1::BIGINT << (length(bin(support)) - 1) AS band
+    FROM (SELECT *, unnest(['movie', 'user']) AS side, unnest([movie_n, user_n]) AS support FROM scored))"""
+
+ERROR_BY_SUPPORT = f"""{_BANDED}
+SELECT side, band, count(*) AS n, avg(error) AS avg_error, sqrt(avg(error ^ 2)) AS rmse
+FROM banded WHERE error IS NOT NULL GROUP BY side, band"""
+
+SHRINKAGE_BY_SUPPORT = f"""{_BANDED}
+SELECT side, band, count(*) AS n, sqrt(avg(({_STAGES["user"]} - rating) ^ 2)) AS rmse_plain,
+       sqrt(avg(({_STAGES["shrunk"]} - rating) ^ 2)) AS rmse_shrunk
+FROM banded WHERE movie_n > 0 AND user_n > 0 GROUP BY side, band"""
 
 ERROR_HISTOGRAM = f"""{SCORED},
 bins AS (

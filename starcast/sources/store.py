@@ -12,7 +12,7 @@ overwritten or removed. A store takes one writer at a time.
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -73,14 +73,12 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._numbers = {int(name[1:]) for name in self._folder.names() if _VERSION_NAME.fullmatch(name)}
+        self._complete: dict[int, Version] = {}
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        for name in reversed(self._started()):
-            if self._is_complete(name):
-                manifest = json.loads(self._folder.read_text(f"{name}/{MANIFEST}"))
-                return Version(self.spark, f"{self.path}/{name}", **manifest)
-        return None
+        return next(filter(None, map(self._if_complete, reversed(self._started()))), None)
 
     def current(self) -> Version:
         """The newest complete version, which must exist."""
@@ -96,18 +94,15 @@ class Store:
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """Read a table of the newest complete version; it is empty until there is one."""
-        version = self.latest()
-        return self._read([f"{version.name}/{table}"] if version else [], schema)
+        return self._read([self.latest()], table, schema)
 
     def read_appended(self, table: str, schema: str | StructType) -> DataFrame:
         """Read the rows that all complete versions together have put in a table."""
-        parts = [f"{name}/{table}" for name in self._started() if self._is_complete(name)]
-        return self._read([part for part in parts if self._folder.contains(part)], schema)
+        return self._read(map(self._if_complete, self._started()), table, schema)
 
     def begin(self, tag: str = "") -> Version:
         """Start a version in a fresh folder. Readers don't see it until it is committed."""
-        number = max((int(name[1:]) for name in self._started()), default=0) + 1
-        return Version(self.spark, f"{self.path}/v{number:08d}", tag)
+        return Version(self.spark, f"{self.path}/{_name(max(self._started(), default=0) + 1)}", tag)
 
     def commit(self, version: Version) -> Version:
         """Make a version the current one."""
@@ -121,11 +116,23 @@ class Store:
         version.write(tables)
         return self.commit(version)
 
-    def _read(self, parts: list[str], schema: str | StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
+    def _read(self, versions: Iterable[Version | None], table: str, schema: str | StructType) -> DataFrame:
+        paths = [f"{version.path}/{table}" for version in versions if version and table in version.tables]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _started(self) -> list[int]:
+        """The numbers of all version folders. They are consecutive, so new ones are found without listing."""
+        while self._folder.contains(_name(following := max(self._numbers, default=0) + 1)):
+            self._numbers.add(following)
+        return sorted(self._numbers)
+
+    def _if_complete(self, number: int) -> Version | None:
+        manifest = f"{_name(number)}/{MANIFEST}"
+        if number not in self._complete and self._folder.contains(manifest):
+            contents = json.loads(self._folder.read_text(manifest))
+            self._complete[number] = Version(self.spark, f"{self.path}/{_name(number)}", **contents)
+        return self._complete.get(number)
 
-    def _started(self) -> list[str]:
-        return sorted(filter(_VERSION_NAME.fullmatch, self._folder.names()))
 
-    def _is_complete(self, name: str) -> bool:
-        return self._folder.contains(f"{name}/{MANIFEST}")
+def _name(number: int) -> str:
+    return f"v{number:08d}"

@@ -1,10 +1,13 @@
 """The additive model on seven ratings whose effects were worked out by hand, as exact fractions."""
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
 
 from starcast.analysis.accuracy import accuracy
 from starcast.functions.numeric import clamped
 from starcast.models.additive import AGE, GENRES, MOVIE, USER, AdditiveModel, fit_additive_model
+from starcast.models.estimator import AdditiveRegressor
 from starcast.models.features import as_catalogue
 from starcast.queries.folder import DataFolder
 from starcast.sources.tables import MOVIE_FIELDS, RATING_FIELDS
@@ -88,6 +91,18 @@ def test_saved_model_keeps_its_parameters_and_scores_the_same(train, held_out, m
     assert_same_rows(loaded.score(held_out, catalogue), model.score(held_out, catalogue))
 
 
+def test_model_works_as_an_mllib_stage(train, held_out, movies):
+    regressor = AdditiveRegressor(lam=9)
+    fitted = Pipeline(stages=[regressor]).fit(train.join(movies, "movie_id"), {regressor.lam: 1})
+    rows = held_out.join(movies, "movie_id")
+    predicted = fitted.transform(rows)
+    assert predicted.columns == [*rows.columns, "prediction"]
+    assert RegressionEvaluator(labelCol="rating").evaluate(predicted.dropna()) == pytest.approx(RMSE[1])
+    stage = fitted.stages[0]
+    filled = stage.transform(rows, {stage.unseen: "zero"}).orderBy("user_id").collect()
+    assert [row.prediction for row in filled] == pytest.approx(PREDICTIONS[1])
+
+
 def test_clamping_keeps_null(spark):
     raw = spark.sql("VALUES (-0.5D), (0.5D), (5D), (5.9D), (NULL) AS t(x)")
     assert [row[0] for row in raw.selectExpr(clamped("x")).collect()] == [0.5, 0.5, 5, 5, None]
