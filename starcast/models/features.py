@@ -16,7 +16,7 @@ def as_catalogue(movies: DataFrame) -> Dimension:
 
     The release year is taken from the title here, once per movie instead of once per rating.
     """
-    entries = Dimension.measure(movies.selectExpr("movie_id", "title", "genres"), "movie_id")
+    entries = Dimension.measure(movies.selectExpr("bigint(movie_id) AS movie_id", "title", "genres"), "movie_id")
     return entries.select("title", "genres", release_year=release_year())
 
 

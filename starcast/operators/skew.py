@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 from starcast.functions.numeric import double, named
 from starcast.session import shuffle_partitions
@@ -37,12 +37,12 @@ class Skew:
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], total: int, most: float = math.inf) -> "Skew":
         """The skew of ``total`` rows whose number ``n`` per key is already known, and is at ``most`` that."""
-        return cls(_hot_keys(counts, _hash(keys), total, most))
+        return cls(_hot_keys(counts, _key_hash(counts, keys), total, most))
 
     @classmethod
     def probe(cls, rows: DataFrame, keys: Sequence[str]) -> "Skew":
         """Look at the rows themselves, reading only their keys."""
-        sighted = rows.selectExpr(f"{_hash(keys)} AS _hash").sample(PROBE_SHARE, seed=0)
+        sighted = rows.selectExpr(f"{_key_hash(rows, keys)} AS _hash").sample(PROBE_SHARE, seed=0)
         counts, seen = checkpoint_with_totals(
             sighted.groupBy("_hash").agg(*named(n="count(*)")), total="coalesce(sum(n), 0)", most="coalesce(max(n), 0)"
         )
@@ -55,7 +55,7 @@ class Skew:
         even identical rows are spread, and a retried task sends every row the same way as before.
         """
         numbers = [f"`{column.name}`" for column in rows.schema if isinstance(column.dataType, IntegralType)]
-        scatter = _hash(["spark_partition_id()", *numbers])
+        scatter = f"xxhash64({', '.join(['spark_partition_id()', *numbers])})"
         return self._with_salt(rows, keys, f"IF(_pieces IS NULL, 0, pmod({scatter}, _pieces))")
 
     def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,7 +70,7 @@ class Skew:
     def _with_salt(self, frame: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
         if self.hot is None:
             return frame
-        marked = frame.join(self.hot.hint("broadcast"), F.expr(f"{_hash(keys)} = _hash"), "left")
+        marked = frame.join(self.hot.hint("broadcast"), F.expr(f"{_key_hash(frame, keys)} = _hash"), "left")
         return marked.selectExpr("* EXCEPT (_hash, _pieces)", f"{salt} AS {SALT}")
 
 
@@ -86,5 +86,7 @@ def _hot_keys(counts: DataFrame, key_hash: str, total: int, most: float) -> Data
     return hot.selectExpr(f"{key_hash} AS _hash", f"ceil(n / {double(piece)}) AS _pieces")
 
 
-def _hash(values: Sequence[str]) -> str:
+def _key_hash(frame: DataFrame, keys: Sequence[str]) -> str:
+    """A hash on which both sides of a join agree, even if they hold a key in different numeric types."""
+    values = (f"double({key})" if isinstance(frame.schema[key].dataType, NumericType) else key for key in keys)
     return f"xxhash64({', '.join(values)})"

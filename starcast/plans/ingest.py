@@ -1,14 +1,33 @@
 """Jobs that bring ratings and movies into typed tables, and check them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.analysis.audit import count_offences, find_offenders
 from starcast.functions.numeric import named
 from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.skew import Skew
 from starcast.sources.dumps import TextDump, parse_movie_lines, parse_rating_lines, unusable_lines, usable_ratings
+from starcast.sources.files import Folder
 from starcast.sources.store import Store, Version
 
 
+def restore_dump(archive: DataFrame, path: str) -> TextDump:
+    """Turn a table of archived lines, with or without their ``file_name``, back into text at ``path``."""
+    # Readers drop a byte order mark at the start of a file, so lines that begin with one go last.
+    marked = F.expr(r"startswith(line, '\uFEFF')")
+    if "file_name" not in archive.columns:
+        archive.sortWithinPartitions(marked).write.text(path)
+        return TextDump(path)
+    # A small file is written by one task, and a large one in parts by several.
+    lines = archive.selectExpr("file_name", "line", "hash(line) AS scatter")
+    gathered = Skew.probe(lines, ["file_name"]).cluster(lines, ["file_name"])
+    encoded = gathered.selectExpr("url_encode(file_name) AS file_name", "line")
+    encoded.sortWithinPartitions("file_name", marked).write.partitionBy("file_name").text(path)
+    written = Folder(archive.sparkSession, path).names()
+    return TextDump(path, in_parts=any(name.startswith("file_name=") for name in written))
+
+
 def load_rating_dump(dump: TextDump, store: Store) -> Version:
     """Publish every line of a rating dump in either the typed ``ratings`` or the ``quarantine``."""
     parsed = parse_rating_lines(dump.read(store.spark))

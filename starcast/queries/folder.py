@@ -9,6 +9,7 @@ from starcast.functions.numeric import on_scale
 from starcast.models.additive import FULL_MODEL, GENRES, AdditiveModel, Term, fit_additive_model
 from starcast.models.features import as_catalogue
 from starcast.operators.lookup import Dimension
+from starcast.plans.ingest import restore_dump
 from starcast.sources.dumps import TextDump
 from starcast.sources.scratch import new_folder
 from starcast.sources.store import Store
@@ -31,7 +32,7 @@ class DataFolder:
 
     def dump(self, name: str) -> TextDump:
         """The text files that a table of raw lines archives."""
-        return TextDump.restore(self.table(name), new_folder(self.spark, name))
+        return restore_dump(self.table(name), new_folder(self.spark, name))
 
     def new_store(self, label: str) -> Store:
         """An empty store for a job's output."""

@@ -7,10 +7,8 @@ fields after a quote and drop blank lines.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.functions.numeric import on_scale
-from starcast.sources.files import Folder
 from starcast.sources.tables import file_stream
 
 # A field is a number that fits 64 bits, with any spaces around it. Ratings may have decimals.
@@ -25,25 +23,12 @@ class TextDump:
     """UTF-8 text at ``path``, read as rows of ``file_name`` and ``line``.
 
     The path is a file or a folder of files. With ``in_parts``, each file is instead a folder
-    ``file_name=<URL-encoded name>`` of parts, as ``restore`` writes them.
+    ``file_name=<URL-encoded name>`` of parts, which many tasks can write.
     """
 
     path: str
     in_parts: bool = False
 
-    @classmethod
-    def restore(cls, archive: DataFrame, path: str) -> "TextDump":
-        """Turn a table of archived lines back into text, with all tasks sharing each large file."""
-        # Readers drop a byte order mark at the start of a file, so lines that have one go last.
-        marked = F.expr(r"startswith(line, '\uFEFF')")
-        if "file_name" not in archive.columns:
-            archive.sortWithinPartitions(marked).write.text(path)
-            return cls(path)
-        named_lines = archive.selectExpr("url_encode(file_name) AS file_name", "line")
-        named_lines.sortWithinPartitions("file_name", marked).write.partitionBy("file_name").text(path)
-        written = Folder(archive.sparkSession, path).names()
-        return cls(path, in_parts=any(name.startswith("file_name=") for name in written))
-
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines that are there now."""
         return self._with_file_name(spark.read.schema(self._schema).text(self.path))

@@ -12,6 +12,18 @@ from starcast.sources.store import Store, Version
 BatchWriter = Callable[[DataFrame, Version], None]
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives, however late a repeat comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them within
+    each task first. It updates a row whenever a copy arrives, and the batch's own time tells the
+    first update from later ones.
+    """
+    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*stream.columns)
+    seen = stamped.agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    return seen.where("is_new").drop("is_new")
+
+
 def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, every: str | None = None) -> StreamingQuery:
     """Start a stream in which each batch becomes one version of the store.
 
@@ -33,8 +45,9 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, every:
         write(batch, version)
         store.commit(version)
 
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{store.path}/_progress")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{store.path}/_progress")
 
 
 def land(batch: DataFrame, version: Version) -> DataFrame:

@@ -1,7 +1,7 @@
 """Applying a fixed, saved model to streams of requests and of new ratings.
 
-Repeats are recognised however late they come, so these streams use no watermark and remember every
-id. On a cluster, keep that state in Spark's RocksDB state store.
+A retry repeats a whole row, and is recognised however late it comes. So these streams use no
+watermark and remember every row. On a cluster, keep that state in Spark's RocksDB state store.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from starcast.functions.numeric import on_scale
 from starcast.models.additive import AdditiveModel
 from starcast.operators.lookup import Dimension
 from starcast.sources.store import Store, Version
-from starcast.streaming.batches import add_to_totals, land, publish_batches
+from starcast.streaming.batches import add_to_totals, first_arrivals, land, publish_batches
 
 
 def start_answering(
@@ -26,7 +26,7 @@ def start_answering(
         )
         version.write({"answers": answers})
 
-    return publish_batches(requests.dropDuplicates(["request_id"]), store, write, every)
+    return publish_batches(first_arrivals(requests), store, write, every)
 
 
 def answers(store: Store) -> DataFrame:
@@ -48,7 +48,7 @@ def start_monitoring(
 
     dated = feed.where(f"ts IS NOT NULL AND {on_scale(scale=model.scale)}")
     messages = dated.selectExpr("message_id", "user_id", "movie_id", "rating", "ts")
-    return publish_batches(messages.dropDuplicates(["message_id"]), store, write, every)
+    return publish_batches(first_arrivals(messages), store, write, every)
 
 
 def daily_errors(store: Store) -> DataFrame:

@@ -63,6 +63,11 @@ def test_hot_key_is_spread_over_tasks(spark, without_broadcasts, squares, hot_ke
     assert largest_partition_share(joined) < 0.15
 
 
+def test_hot_key_still_matches_when_the_sides_differ_in_type(spark, without_broadcasts, squares):
+    joined = lookup(spark.range(30_000).selectExpr("id", "int(7) AS k"), squares)
+    assert_same_rows(joined.groupBy("square").count(), [(49, 30_000)])
+
+
 def test_identical_rows_are_spread_over_tasks(spark, without_broadcasts, squares):
     rows = spark.range(0, 300_000, numPartitions=64).selectExpr("IF(id % 3 = 0, 7, id % 5000) AS k")
     with spark_settings(spark, FIXED_PARTITIONS):
