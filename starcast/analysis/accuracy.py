@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starcast.defaults import RATING_SCALE, SEED, TARGET_RMSE
-from starcast.functions.numeric import array, double, named, root_mean_square, rounded, seeded_hash
+from starcast.functions.numeric import root_mean_square, rounded, seeded_hash
+from starcast.functions.sql import array, double, named, record
 from starcast.models.additive import AGE, HOUR, MONTH, AdditiveModel, Term
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN
+from starcast.operators.summary import summary_rows
+from starcast.sources.scratch import checkpoint_with_totals
+from starcast.sources.sizes import Size
 
 RESAMPLES = 200
 # Errors are pooled into this many random groups, which are then resampled in place of the rows.
@@ -57,12 +61,12 @@ def model_ladder(model: AdditiveModel, scored: DataFrame) -> DataFrame:
 
 def stage_errors(scored: DataFrame, stages: dict[str, str], first_step: int = 1) -> DataFrame:
     """One ladder row for each method name and the SQL of its prediction."""
-    steps = array(
-        f"""({step} AS step, '{method}' AS method, count({pred}) AS n, count(*) - count({pred}) AS n_missing,
-             {root_mean_square(f"{pred} - rating")} AS rmse)"""
-        for step, (method, pred) in enumerate(stages.items(), first_step)
-    )
-    return scored.selectExpr(f"{steps} AS steps").selectExpr("inline(steps)")
+
+    def row(step: int, method: str, pred: str) -> str:
+        counts = {"n": f"count({pred})", "n_missing": f"count(*) - count({pred})"}
+        return record(step=step, method=f"'{method}'", **counts, rmse=root_mean_square(f"{pred} - rating"))
+
+    return summary_rows(scored, (row(step, *stage) for step, stage in enumerate(stages.items(), first_step)))
 
 
 def ladder_gains(ladder: DataFrame, target: float = TARGET_RMSE) -> DataFrame:
@@ -154,21 +158,20 @@ def screen_time_terms(
     Both inputs are scored by the same model, which has no time term; candidate 'none' is that model
     as it is. One scan of the training rows fits all candidates, and one of the holdout tests them.
     """
-    levels = array(f"('{term.name}' AS candidate, {term.key} AS level)" for term in candidates)
+    levels = array(record(candidate=f"'{term.name}'", level=term.key) for term in candidates)
     means = training.selectExpr("resid", f"inline({levels})").groupBy("candidate", "level")
-    fitted = Dimension.stage(
+    fitted, n_levels = checkpoint_with_totals(
         means.agg(*named(effect="avg(resid)")),
-        "level",
         **{term.name: f"count_if(candidate = '{term.name}')" for term in candidates},
     )
-    tables = []
-    for term in candidates:
-        own = fitted.where(f"candidate = '{term.name}'").select(**{f"b_{term.name}": "effect"})
-        tables.append(Dimension(own.frame.withColumnRenamed("level", term.key), (term.key,), own.size))
-    added = {"none": "0", **{term.name: f"coalesce(b_{term.name}, 0)" for term in candidates}}
-    results = array(
-        f"""('{name}' AS candidate, {fitted.totals.get(name, 0)}L AS n_levels, count(*) AS n,
-             {root_mean_square(f"base_pred + {effect} - rating")} AS rmse)"""
-        for name, effect in added.items()
-    )
-    return lookup(holdout, *tables).selectExpr(f"{results} AS results").selectExpr("inline(results)")
+
+    def effects(term: Term) -> Dimension:
+        own = fitted.where(f"candidate = '{term.name}'").selectExpr(f"level AS {term.key}", f"effect AS b_{term.name}")
+        return Dimension(own, (term.key,), Size(n_levels[term.name]))
+
+    def row(name: str, effect: str) -> str:
+        rmse = root_mean_square(f"base_pred + {effect} - rating")
+        return record(candidate=f"'{name}'", n_levels=f"{n_levels.get(name, 0)}L", n="count(*)", rmse=rmse)
+
+    rows = [row("none", "0"), *(row(term.name, f"coalesce(b_{term.name}, 0)") for term in candidates)]
+    return summary_rows(lookup(holdout, *map(effects, candidates)), rows)

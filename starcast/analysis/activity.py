@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.defaults import LAMBDA, SEED
-from starcast.functions.numeric import array, double, named
+from starcast.functions.sql import array, double, named
 from starcast.models.additive import MOVIE, USER, fit_additive_model
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.matrix import SparseMatrix

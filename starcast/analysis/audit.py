@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from starcast.defaults import RATING_STEP
-from starcast.functions.numeric import array, double, named, on_scale
+from starcast.functions.numeric import on_scale
+from starcast.functions.sql import array, double, named, record
 from starcast.models.features import with_features
 from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.summary import summary_rows
 from starcast.sources.scratch import materialise
 
 _MISSING_RATING = "(rating IS NULL OR isnan(rating))"
@@ -50,9 +52,8 @@ def find_offenders(ratings: DataFrame, catalogue: Dimension) -> DataFrame:
 
 def count_offences(offenders: DataFrame, audited_rows: int) -> DataFrame:
     """One row per ``rule``, even if unbroken, with its ``n`` and ``share`` of the audited rows."""
-    counts = array(f"('{rule}' AS rule, count_if(array_contains(rules, '{rule}')) AS n)" for rule in RULES)
-    rows = offenders.selectExpr(f"{counts} AS counts").selectExpr("inline(counts)")
-    return rows.selectExpr("*", f"try_divide(n, {audited_rows}L) AS share")
+    counts = (record(rule=f"'{rule}'", n=f"count_if(array_contains(rules, '{rule}'))") for rule in RULES)
+    return summary_rows(offenders, counts).selectExpr("*", f"try_divide(n, {audited_rows}L) AS share")
 
 
 def _rows_of_repeated(ratings: DataFrame, keys: tuple[str, ...]) -> DataFrame:

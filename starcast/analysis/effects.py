@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from starcast.defaults import LAMBDA
 from starcast.functions.calendar import hour_label, month_label
 from starcast.functions.catalogue import genre_tags
-from starcast.functions.numeric import double, named, rounded
+from starcast.functions.numeric import rounded
+from starcast.functions.sql import double, named
 from starcast.models.additive import GENRES, HOUR, MONTH, MOVIE, USER, AdditiveModel, Term
 from starcast.operators.histogram import centred_histogram
 from starcast.operators.ranking import top_rows

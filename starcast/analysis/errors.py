@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 
 from starcast.defaults import RATING_SCALE, RATING_STEP
-from starcast.functions.numeric import array, double, named, root_mean_square, rounded
+from starcast.functions.numeric import root_mean_square, rounded
+from starcast.functions.sql import array, double, named, record
 from starcast.operators.histogram import share_histogram
 from starcast.operators.quantiles import exact_quantiles
 from starcast.operators.ranking import top_rows
+from starcast.operators.summary import summary_rows
 
 WORST_COUNT = 10
 ERROR_BIN_WIDTH = 0.25
@@ -43,9 +45,9 @@ def error_summary(scored: DataFrame) -> DataFrame:
 def approximate_error_quantiles(scored: DataFrame, percentiles: Sequence[int] = TAIL_PERCENTILES) -> DataFrame:
     """One row per ``pct`` with ``n`` and the ``estimate`` from a one-pass, mergeable sketch."""
     shares = array(double(pct / 100) for pct in percentiles)
-    sketch = scored.selectExpr("count(error) AS n", f"percentile_approx(error, {shares}, {SKETCH_ACCURACY}) AS found")
-    rows = array(f"({pct} AS pct, n, found[{i}] AS estimate)" for i, pct in enumerate(percentiles))
-    return sketch.selectExpr(f"inline({rows})")
+    sketch = f"percentile_approx(error, {shares}, {SKETCH_ACCURACY})"
+    rows = (record(pct=pct, n="count(error)", estimate=f"{sketch}[{i}]") for i, pct in enumerate(percentiles))
+    return summary_rows(scored, rows)
 
 
 def error_histogram(scored: DataFrame) -> DataFrame:
@@ -55,12 +57,12 @@ def error_histogram(scored: DataFrame) -> DataFrame:
 
 def errors_within(scored: DataFrame) -> DataFrame:
     """For each ``tolerance``, the number ``n``, ``share`` and percent ``label`` of errors up to it."""
-    tolerances = (double(step * ERROR_BIN_WIDTH) for step in range(1, ERROR_BINS + 1))
-    counts = array(f"({tolerance} AS tolerance, count_if(miss <= {tolerance}) AS n)" for tolerance in tolerances)
-    misses = scored.selectExpr(f"{rounded('error')} AS miss")
-    running = misses.selectExpr(f"{counts} AS counts", "count(miss) AS total").selectExpr("inline(counts)", "total")
+    limits = (double(step * ERROR_BIN_WIDTH) for step in range(1, ERROR_BINS + 1))
+    rows = (record(tolerance=limit, n=f"count_if(miss <= {limit})", total="count(miss)") for limit in limits)
     percent = "int(floor(try_divide(100 * n, total) + 0.5D))"
-    return running.selectExpr("tolerance", "n", "try_divide(n, total) AS share", f"concat({percent}, '%') AS label")
+    return summary_rows(scored.selectExpr(f"{rounded('error')} AS miss"), rows).selectExpr(
+        "tolerance", "n", "try_divide(n, total) AS share", f"concat({percent}, '%') AS label"
+    )
 
 
 def worst_predictions(scored: DataFrame, count: int = WORST_COUNT) -> DataFrame:
@@ -103,7 +105,7 @@ def shrinkage_by_support(scored: DataFrame, mu: float | None) -> DataFrame:
 
 
 def _by_support(scored: DataFrame) -> GroupedData:
-    sides = array(f"('{side}' AS side, {side}_n AS support)" for side in ("movie", "user"))
+    sides = array(record(side=f"'{side}'", support=f"{side}_n") for side in ("movie", "user"))
     band = "shiftleft(1L, int(floor(log2(support + 0.5D))))"
     return scored.selectExpr("*", f"inline({sides})").groupBy("side", *named(band=band))
 

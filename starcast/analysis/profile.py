@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from starcast.defaults import RATING_SCALE
 from starcast.functions.calendar import utc_year
 from starcast.functions.catalogue import genre_pieces
-from starcast.functions.numeric import double, named
+from starcast.functions.sql import double, named, record
 from starcast.models.features import with_features
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.quantiles import exact_quantiles
 from starcast.operators.skew import EVEN
+from starcast.operators.summary import summary_rows
 from starcast.sources.scratch import checkpoint_with_totals
 
 # Sketches of 2^14 registers count distinct ids with a standard error below 1%.
@@ -78,15 +79,18 @@ def key_coverage(training: DataFrame, holdout: DataFrame, catalogue: Dimension)
     featured = with_features(both, catalogue.select("genres", "release_year"))
     keys = featured.groupingSets(list(kinds.values()), "user_id", "movie_id", "genres", "years_old")
     uses = keys.agg(*named(kind=f"CASE {kind} END", seen="bool_or(trains)", n="count_if(NOT trains)")).where("n > 0")
-    rows = ", ".join(
-        f"""('{name}' AS kind,
-             coalesce(sum(IF(kind = '{name}' AND seen, n, 0)), 0) AS seen_rows,
-             coalesce(sum(IF(kind = '{name}' AND NOT seen, n, 0)), 0) AS unseen_rows,
-             count_if(kind = '{name}' AND seen) AS seen_keys,
-             count_if(kind = '{name}' AND NOT seen) AS unseen_keys)"""
-        for name in kinds
-    )
-    return uses.selectExpr(f"array({rows}) AS kinds").selectExpr("inline(kinds)")
+
+    def row(name: str) -> str:
+        seen, unseen = f"kind = '{name}' AND seen", f"kind = '{name}' AND NOT seen"
+        return record(
+            kind=f"'{name}'",
+            seen_rows=f"coalesce(sum(IF({seen}, n, 0)), 0)",
+            unseen_rows=f"coalesce(sum(IF({unseen}, n, 0)), 0)",
+            seen_keys=f"count_if({seen})",
+            unseen_keys=f"count_if({unseen})",
+        )
+
+    return summary_rows(uses, map(row, kinds))
 
 
 def genre_vocabulary(ratings: DataFrame, catalogue: Dimension) -> DataFrame:

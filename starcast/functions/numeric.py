@@ -2,31 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from starcast.defaults import RATING_SCALE
+from starcast.functions.sql import double
 
 # Sums of doubles differ in their last bits between partitionings, so values are rounded to this
 # many decimals before they are ranked, binned or published.
 DECIMALS = 9
 
 
-def named(**expressions: str) -> list[Column]:
-    """Turn ``name="SQL"`` pairs into columns, for ``agg`` and ``observe``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
-
-
-def double(value: float | None) -> str:
-    """A DOUBLE literal. Without the suffix, SQL would read ``4.83`` as a decimal."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
-
-
-def array(elements: Iterable[str]) -> str:
-    """An array of the given expressions."""
-    return f"array({', '.join(elements)})"
-
-
 def rounded(value: str) -> str:
     """The value without the digits that depend on the order of summation."""
     return f"round({value}, {DECIMALS})"

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from starcast.defaults import LAMBDA, RATING_SCALE
-from starcast.functions.numeric import array, clamped, double, named, on_scale, rounded, shrunk
+from starcast.functions.numeric import clamped, on_scale, rounded, shrunk
+from starcast.functions.sql import array, double, named
 from starcast.models.features import YEARS_OLD, with_features, with_movie_details, with_time_features
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN, Skew
@@ -77,9 +78,9 @@ class AdditiveModel:
         ]
         # Users come first, so that titles and genres are attached after the last shuffle.
         by_id = sorted([*by_id, *beside], key=lambda table: table.keys != (USER.key,))
-        by_feature = list(self.effects.items())[2:]
+        by_feature = {term: table for term, table in self.effects.items() if term not in (USER, MOVIE)}
         joined = with_features(rows, catalogue, *by_id) if by_feature else lookup(rows, *by_id)
-        for term, table in by_feature:
+        for term, table in by_feature.items():
             joined = _lookup_as_trained(joined, table, self.n, term.effect)
         return joined
 
@@ -87,7 +88,8 @@ class AdditiveModel:
         """Add the effects and the predictions for rows of ``user_id``, ``movie_id`` and ``ts``.
 
         ``raw_pred`` and its clamped form ``pred`` are null if any key is unseen. ``base_pred`` and
-        its clamped form ``pred_fallback`` take the ``n_unseen`` missing effects as zero.
+        its clamped form ``pred_fallback`` take the ``n_unseen`` missing effects as zero. ``lookups``
+        are passed on to ``with_effects``.
         """
         effects = [term.effect for term in self.effects]
         summed = self.with_effects(rows, catalogue, **lookups).selectExpr(
@@ -210,19 +212,21 @@ def _fit_users(ratings: DataFrame, model: AdditiveModel) -> Dimension:
 def _unexplained(ratings: DataFrame, catalogue: Dimension | None, model: AdditiveModel, time: Term | None) -> DataFrame:
     """What movie and user effects leave of the ratings: a ``total`` for every ``n`` of them."""
     calendar = [] if time is None else [YEAR.key if time == AGE else time.key]
-    cell = ["movie_id", *calendar, *([] if catalogue else ["title", "genres"])]
+    cell, movie_tables = ["movie_id", *calendar], [model.effects[MOVIE].select("b_i")]
+    if catalogue:
+        movie_tables.append(catalogue.select("genres", "release_year"))
+    else:
+        ratings, cell = with_movie_details(ratings, None), [*cell, "genres", "release_year"]
     narrow = (with_time_features(ratings) if time else ratings).selectExpr(*cell, "user_id", "rating")
     rows = _lookup_as_trained(narrow, model.effects[USER], model.n, "b_u")
 
-    movies = model.effects[MOVIE].select("b_i")
-    details = catalogue and catalogue.select("genres", "release_year")
-    if movies.fits_broadcast and (details is None or details.fits_broadcast):
+    if all(table.fits_broadcast for table in movie_tables):
         sums = rows.selectExpr(*cell, "1L AS n", "rating - b_u AS total")
     else:
         # Summing per movie first spares the ratings a second shuffle, to meet the movie tables.
         sums = rows.groupBy(*cell).agg(*named(n="count(*)", total="sum(rating - b_u)"))
     time_key = [f"{YEARS_OLD} AS {AGE.key}"] if time == AGE else calendar
-    return with_movie_details(sums, details, movies, skew=EVEN).selectExpr(
+    return lookup(sums, *movie_tables, skew=EVEN).selectExpr(
         "genres", *time_key, "n", f"total - n * ({double(model.mu)} + b_i) AS total"
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from starcast.defaults import LAMBDA
 from starcast.functions.calendar import utc_year
-from starcast.functions.numeric import array, clamped, double, named, root_mean_square
+from starcast.functions.numeric import clamped, root_mean_square
+from starcast.functions.sql import array, double, named
 from starcast.operators.lookup import Dimension, lookup
 from starcast.session import concurrently
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starcast.functions.calendar import utc_datetime, utc_hour, utc_month, utc_year
 from starcast.functions.catalogue import release_year
 from starcast.operators.lookup import Dimension, lookup
-from starcast.operators.skew import Skew
 
 YEARS_OLD = "rating_year - release_year"
 
@@ -31,16 +30,14 @@ def with_time_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_movie_details(
-    rows: DataFrame, catalogue: Dimension | None, *others: Dimension, skew: Skew | None = None
-) -> DataFrame:
+def with_movie_details(rows: DataFrame, catalogue: Dimension | None, *others: Dimension) -> DataFrame:
     """Give rows ``title``, ``genres`` and ``release_year``, and look up other tables on the way.
 
     Without a catalogue, the rows must carry their own title and genres.
     """
     if catalogue is None:
-        return lookup(rows, *others, skew=skew).withColumn("release_year", F.expr(release_year()))
-    return lookup(rows.drop("title", "genres"), *others, catalogue, skew=skew)
+        return lookup(rows, *others).withColumn("release_year", F.expr(release_year()))
+    return lookup(rows.drop("title", "genres"), *others, catalogue)
 
 
 def with_features(rows: DataFrame, catalogue: Dimension | None, *others: Dimension) -> DataFrame:

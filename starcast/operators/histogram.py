@@ -5,7 +5,8 @@ Rows are counted per bin in parallel. Only the bin counts meet in one row, to fi
 
 from pyspark.sql import DataFrame
 
-from starcast.functions.numeric import double, named, rounded
+from starcast.functions.numeric import rounded
+from starcast.functions.sql import double, named
 
 
 def centred_histogram(frame: DataFrame, value: str, width: float) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starcast.functions.numeric import named
+from starcast.functions.sql import named
 from starcast.operators.skew import SALT, Skew
 from starcast.session import broadcast_limit, shuffle_partitions
 from starcast.sources.scratch import checkpoint_with_totals

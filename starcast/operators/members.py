@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starcast.functions.numeric import named
+from starcast.functions.sql import array, named, record
 from starcast.operators.lookup import Dimension
 from starcast.sources.scratch import checkpoint_with_totals
 from starcast.sources.sizes import Size
@@ -12,9 +12,8 @@ KINDS = ("user", "movie")
 
 def as_members(ratings: DataFrame) -> DataFrame:
     """Each rating twice, with ``kind`` and ``id`` naming first its user and then its movie."""
-    return ratings.selectExpr(
-        "*", "inline(array(('user' AS kind, user_id AS id), ('movie' AS kind, movie_id AS id)))"
-    )
+    both = array(record(kind=f"'{kind}'", id=f"{kind}_id") for kind in KINDS)
+    return ratings.selectExpr("*", f"inline({both})")
 
 
 def per_member(ratings: DataFrame, **aggregates: str) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import array, named
+from starcast.functions.sql import array, named
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import checkpoint_with_totals, materialise
 

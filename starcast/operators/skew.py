@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from starcast.functions.numeric import double, named
+from starcast.functions.sql import double, named
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import checkpoint_with_totals
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.defaults import FOLDS, HOLDOUT_SHARE, RATING_SCALE, SEED
-from starcast.functions.numeric import double, on_scale, seeded_hash
+from starcast.functions.numeric import on_scale, seeded_hash
+from starcast.functions.sql import double
 from starcast.operators.lookup import lookup
 from starcast.operators.members import per_member, stage_by_kind
 from starcast.operators.quantiles import exact_quantiles, order_statistics

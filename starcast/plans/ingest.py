@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.analysis.audit import count_offences, find_offenders
-from starcast.functions.numeric import named
+from starcast.functions.sql import named
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import Skew
 from starcast.sources.dumps import TextDump, parse_movie_lines, parse_rating_lines, unusable_lines, usable_ratings

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starcast.defaults import HOLDOUT_SHARE, SEED
-from starcast.functions.numeric import named
+from starcast.functions.sql import named
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.ranking import with_content_ids
 from starcast.operators.splits import hold_out

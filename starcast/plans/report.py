@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from starcast.analysis.errors import error_summary, worst_groups, worst_predictions
-from starcast.functions.numeric import array, rounded
+from starcast.functions.numeric import rounded
+from starcast.functions.sql import array, record
 from starcast.sources.store import Store, Version
 
 REPORT_LENGTH = 6
@@ -23,7 +24,7 @@ def write_error_report(scored_version: Version, store: Store, length: int = REPO
     """
     scored = scored_version.read("scored_validation")
     statistics = array(
-        f"({place} AS place, '{label}' AS label, {column} AS error)"
+        record(place=place, label=f"'{label}'", error=column)
         for place, (label, column) in enumerate(_STATISTICS.items(), 1)
     )
     summary = error_summary(scored).where("n > 0")

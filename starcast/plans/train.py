@@ -9,7 +9,7 @@ from starcast.analysis import effects
 from starcast.analysis.accuracy import model_ladder, score_by_stage, stage_errors
 from starcast.analysis.errors import error_histogram
 from starcast.defaults import FOLDS, HOLDOUT_SHARE, LAMBDA, LAMBDA_GRIDS, SEED
-from starcast.functions.numeric import named
+from starcast.functions.sql import named
 from starcast.models.additive import AGE, HOUR, MONTH, AdditiveModel, fit_additive_model
 from starcast.models.tuning import CrossValidation, error_curves, with_winners
 from starcast.operators.lookup import Dimension

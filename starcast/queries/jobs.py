@@ -4,7 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.functions.numeric import double
+from starcast.functions.sql import double
 from starcast.models.additive import AdditiveModel
 from starcast.plans import maintenance, prepare, report, scoring, train
 from starcast.plans.full_run import run_from_text

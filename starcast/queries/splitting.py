@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.functions.numeric import named
+from starcast.functions.sql import named
 from starcast.operators import splits
 from starcast.queries.folder import DataFolder
 

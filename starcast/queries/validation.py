@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.analysis import accuracy, errors
-from starcast.functions.numeric import double, rounded
+from starcast.functions.numeric import rounded
+from starcast.functions.sql import double
 from starcast.models.additive import BASE_TERMS, MOVIE, USER
 from starcast.queries.folder import DataFolder
 from starcast.sources.scratch import checkpoint

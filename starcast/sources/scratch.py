@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from starcast.functions.numeric import named
+from starcast.functions.sql import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

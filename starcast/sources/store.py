@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from starcast.functions.numeric import named
+from starcast.functions.sql import named
 from starcast.session import concurrently
 from starcast.sources.files import Folder
 from starcast.sources.sizes import Size

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.functions.numeric import named
+from starcast.functions.sql import named
 from starcast.sources.store import Store, Version
 
 # Writes the tables that a batch gives into the version prepared for it.

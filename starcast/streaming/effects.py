@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.defaults import LAMBDA
-from starcast.functions.numeric import double, named, on_scale, rounded, shrunk
+from starcast.functions.numeric import on_scale, rounded, shrunk
+from starcast.functions.sql import array, double, named, record
 from starcast.models.additive import MOVIE, USER, AdditiveModel
 from starcast.operators.lookup import lookup
 from starcast.operators.upsert import winning_changes
@@ -74,8 +75,6 @@ def _signed_changes(messages: DataFrame, store: Store, ratings: DataFrame | None
     if ratings is not None:
         known = known.union(ratings.selectExpr("rating_id", "NULL", "user_id", "movie_id", "rating"))
     winners = winning_changes(known, messages, key="rating_id", order=["message_id"])
-    versions = winners.frame.selectExpr(
-        """inline(array((1L AS sign, user_id, movie_id, rating),
-                        (-1L AS sign, old_user_id AS user_id, old_movie_id AS movie_id, old_rating AS rating)))"""
-    )
-    return versions.where(on_scale())
+    new = record(sign="1L", user_id="user_id", movie_id="movie_id", rating="rating")
+    old = record(sign="-1L", user_id="old_user_id", movie_id="old_movie_id", rating="old_rating")
+    return winners.frame.selectExpr(f"inline({array([new, old])})").where(on_scale())
