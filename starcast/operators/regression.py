@@ -1,0 +1,121 @@
+"""Small ridge regressions, solved separately for each of very many keys.
+
+A key's rows are first reduced to its normal equations, which are plain sums. Only those are
+shuffled, so a key's rows may lie in any number of tasks. Per regression, the sums are the row
+count, the upper triangle of the left side, and the right side.
+
+The batch functions are nested and use only plain values, so that they travel with the job.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations_with_replacement
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from starcast.functions.sql import array, named
+
+# Spark's generated code is the fastest way to keep up to this many sums. Beyond, NumPy is.
+MAX_SQL_SUMS = 48
+
+
+class Regression(NamedTuple):
+    """A ridge regression of the column ``target`` on the ``slots`` of a feature array.
+
+    Rows count as much as their ``weight``; at zero they take no part, and their target may be null.
+    If ``n`` rows take part, the penalty on the squared coefficients is ``penalty + penalty_per_row * n``.
+    """
+
+    target: str
+    weight: str
+    slots: range
+    penalty: float
+    penalty_per_row: float
+
+
+def ridge_by_key(rows: DataFrame, key: str, features: str, regressions: Sequence[Regression]) -> DataFrame:
+    """Solve the regressions for every integer ``key``; ``solution`` joins up their coefficients.
+
+    Rows may come in any order, but far less is shuffled if they are clustered by key.
+    """
+    needed = dict.fromkeys(name for regression in regressions for name in (regression.target, regression.weight))
+    inputs = rows.selectExpr(f"bigint({key}) AS key", f"{features} AS vector", *needed)
+    problems = [tuple(regression) for regression in regressions]
+    sums = [aggregate for regression in regressions for aggregate in _sql_sums(regression)]
+    if len(sums) <= MAX_SQL_SUMS:
+        equations = inputs.groupBy("key").agg(*named(vector=array(sums)))
+    else:
+        equations = _sum_runs(inputs, terms=_products(problems)).repartition("key").sortWithinPartitions("key")
+    return _sum_runs(equations, finish=_solver(problems)).toDF(key, "solution")
+
+
+def _sql_sums(regression: Regression) -> list[str]:
+    target, weight, slots, *_ = regression
+    return [
+        f"count_if({weight} > 0)",
+        *(f"sum({weight} * vector[{a}] * vector[{b}])" for a, b in combinations_with_replacement(slots, 2)),
+        *(f"sum({weight} * vector[{a}] * coalesce({target}, 0))" for a in slots),
+    ]
+
+
+def _products(problems: list[tuple]) -> Callable:
+    def products(vectors: np.ndarray, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for target, weight, slots, *_ in problems:
+            x, y, w = vectors[slots], batch[target].fill_null(0).to_numpy(), batch[weight].to_numpy()
+            weighted, (a, b) = x * w, np.triu_indices(len(slots))
+            yield np.vstack([w > 0, weighted[a] * x[b], weighted * y])
+
+    return products
+
+
+def _solver(problems: list[tuple]) -> Callable:
+    def solve(sums: np.ndarray) -> np.ndarray:
+        solutions = []
+        for *_, slots, penalty, penalty_per_row in problems:
+            size, (a, b) = len(slots), np.triu_indices(len(slots))
+            count, triangle, right, sums = np.split(sums, np.cumsum([1, len(a), size]))
+            left = np.empty((count.size, size, size))
+            left[:, a, b] = left[:, b, a] = triangle.T
+            left += (penalty + penalty_per_row * count.reshape(-1, 1, 1)) * np.eye(size)
+            solutions.append(np.linalg.solve(left, right.T[..., None])[..., 0].T)
+        return np.vstack(solutions)
+
+    return solve
+
+
+def _sum_runs(frame: DataFrame, terms: Callable | None = None, finish: Callable | None = None) -> DataFrame:
+    """Sum ``vector`` over each run of rows with one ``key``. NumPy holds a row's numbers as a column.
+
+    ``terms`` gives the blocks of numbers to sum in place of the vectors, and ``finish`` converts
+    the sums.
+    """
+
+    def run_sums(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        runs = pc.run_end_encode(batch["key"])
+        starts = np.r_[0, runs.run_ends.to_numpy()[:-1]]
+        vectors = np.ascontiguousarray(batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T)
+        blocks = terms(vectors, batch) if terms else [vectors]
+        return runs.values, np.vstack([np.add.reduceat(block, starts, axis=1) for block in blocks])
+
+    def as_batch(keys: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+        vectors = finish(sums) if finish else sums
+        offsets = np.arange(len(keys) + 1) * len(vectors)
+        return pa.record_batch({"key": keys, "vector": pa.ListArray.from_arrays(offsets, vectors.T.ravel())})
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch's last run is held back, because the next batch may continue it.
+        open_key = open_sum = None
+        for keys, sums in map(run_sums, filter(len, batches)):
+            if open_key is not None and open_key.equals(keys[:1]):
+                sums[:, :1] += open_sum
+            elif open_key is not None:
+                keys, sums = pa.concat_arrays([open_key, keys]), np.hstack([open_sum, sums])
+            yield as_batch(keys[:-1], sums[:, :-1])
+            open_key, open_sum = keys[-1:], sums[:, -1:]
+        if open_key is not None:
+            yield as_batch(open_key, open_sum)
+
+    return frame.mapInArrow(sum_partition, "key BIGINT, vector ARRAY<DOUBLE>")

@@ -120,11 +120,12 @@ def _part_of_stratum(
     """SQL for a row's part, from 0, when each shuffled stratum is cut after the given ranks."""
     lot = seeded_hash(purpose, seed, "rating_id")
     strata = order_statistics(stratified, lot, last_ranks, _LOT_RANGE, group="stratum")
-    cases = []
-    for stratum, lots in sorted(strata.items()):
-        passed = " + ".join(f"int({lot} > {lots.at[rank]}L)" for rank in last_ranks(lots.count))
-        cases.append(f"WHEN {stratum} THEN {passed}")
-    return f"CASE stratum {' '.join(cases)} END" if cases else "0"
+    cuts = [[f"{lots.at[rank]}L" for rank in last_ranks(lots.count)] for lots in strata.values()]
+    passed = []
+    for last_lots in zip(*cuts):
+        per_stratum = ", ".join(f"{stratum}, {last}" for stratum, last in zip(strata, last_lots))
+        passed.append(f"int({lot} > map({per_stratum})[stratum])")
+    return f"({' + '.join(passed) or '0'})"
 
 
 def _check_folds(folds: int) -> None:
