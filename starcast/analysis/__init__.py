@@ -1 +1,4 @@
-"""Reports on the data and on a model: profiles, audits, accuracy and the tables behind the charts."""
+"""Reports on the data and on a model: profiles, audits, accuracy and the tables behind the charts.
+
+Profiles describe the rows they are given; filter with ``on_scale`` first to leave out bad ratings.
+"""

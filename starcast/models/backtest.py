@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starcast.defaults import LAMBDA
+from starcast.defaults import LAMBDA, RATING_SCALE
 from starcast.functions.calendar import utc_year
-from starcast.functions.numeric import clamped, root_mean_square
+from starcast.functions.numeric import clamped, on_scale, root_mean_square
 from starcast.functions.sql import array, double, named
 from starcast.operators.lookup import Dimension, lookup
 from starcast.session import concurrently
@@ -35,12 +35,13 @@ class _History:
         return history if history.years else cls([0], [0], [None])
 
 
-def yearly_backtest(ratings: DataFrame, lam: float = LAMBDA) -> DataFrame:
+def yearly_backtest(ratings: DataFrame, lam: float = LAMBDA, scale: tuple[float, float] = RATING_SCALE) -> DataFrame:
     """One row per ``test_year`` after the first: ``n_train``, ``n_test``, ``n_cold`` and ``rmse``.
 
     Unseen users and movies have an effect of zero; ``n_cold`` counts the rows that have either.
     """
-    dated = ratings.selectExpr("user_id", "movie_id", "rating", f"{utc_year()} AS year").where("year IS NOT NULL")
+    with_year = ratings.selectExpr("user_id", "movie_id", "rating", f"{utc_year()} AS year")
+    dated = with_year.where(f"year IS NOT NULL AND {on_scale(scale=scale)}")
     history = _History.of(dated)
     years = array(map(str, history.years))
     means = array(map(double, history.means))
@@ -70,9 +71,8 @@ def yearly_backtest(ratings: DataFrame, lam: float = LAMBDA) -> DataFrame:
         "b_i[period] IS NULL OR b_u IS NULL AS cold",
         f"{means}[period] + coalesce(b_i[period], 0) + coalesce(b_u, 0) AS raw_pred",
     )
-    errors = predicted.groupBy("period").agg(
-        *named(n_test="count(*)", n_cold="count_if(cold)", rmse=root_mean_square(f"{clamped('raw_pred')} - rating"))
-    )
+    rmse = root_mean_square(f"{clamped('raw_pred', scale)} - rating")
+    errors = predicted.groupBy("period").agg(*named(n_test="count(*)", n_cold="count_if(cold)", rmse=rmse))
     return errors.selectExpr(
         f"{years}[period] AS test_year",
         f"{array(f'{n}L' for n in history.counts)}[period] AS n_train",

@@ -2,7 +2,7 @@
 
 Each row's lot is a seeded hash of its unique ``rating_id``. A draw finds the lots at which each
 stratum must be cut and then is a plain comparison, so rows are neither sorted nor shuffled, and
-the result doesn't depend on their order or partitioning. Ratings off the scale are left out.
+the result doesn't depend on their order or partitioning. Rows without a finite rating are left out.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.defaults import FOLDS, HOLDOUT_SHARE, RATING_SCALE, SEED
-from starcast.functions.numeric import on_scale, seeded_hash
+from starcast.functions.numeric import seeded_hash
 from starcast.functions.sql import double
 from starcast.operators.lookup import lookup
 from starcast.operators.members import per_member, stage_by_kind
@@ -22,11 +22,12 @@ from starcast.operators.ranking import with_position
 from starcast.sources.scratch import materialise
 
 _LOT_RANGE = (-(2**63), 2**63 - 1)
+_HAS_RATING = "abs(rating) < double('infinity')"
 
 
 def with_stratum(ratings: DataFrame) -> DataFrame:
     """Add ``stratum``: how many distinct quartiles lie between the lowest rating and the row's."""
-    ratings = ratings.where(on_scale())
+    ratings = ratings.where(_HAS_RATING)
     lowest, *quartiles = exact_quantiles(ratings, "rating", (0, 0.25, 0.5, 0.75), RATING_SCALE)
     passed = (f"int(rating > {double(cut)})" for cut in sorted(set(quartiles) - {lowest}))
     return ratings.withColumn("stratum", F.expr(" + ".join(passed) or "0"))
@@ -59,7 +60,7 @@ def draw_folds(ratings: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
 def deal_folds(ratings: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold`` by dealing the rows in turn, ordered by rating and id. It needs no seed."""
     _check_folds(folds)
-    ordered = with_position(ratings.where(on_scale()), "rating", "rating_id")
+    ordered = with_position(ratings.where(_HAS_RATING), "rating", "rating_id")
     return ordered.withColumn("fold", F.expr(f"int(pmod(position - 1, {folds})) + 1")).drop("position")
 
 

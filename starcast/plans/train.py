@@ -9,6 +9,7 @@ from starcast.analysis import effects
 from starcast.analysis.accuracy import model_ladder, score_by_stage, stage_errors
 from starcast.analysis.errors import error_histogram
 from starcast.defaults import FOLDS, HOLDOUT_SHARE, LAMBDA, LAMBDA_GRIDS, SEED
+from starcast.functions.numeric import on_scale
 from starcast.functions.sql import named
 from starcast.models.additive import AGE, HOUR, MONTH, AdditiveModel, fit_additive_model
 from starcast.models.tuning import CrossValidation, error_curves, with_winners
@@ -40,19 +41,19 @@ def train_and_validate(
     seed: int = SEED,
     tag: str = "",
 ) -> TrainingRun:
-    """Publish the model with everything needed to judge it.
+    """Publish the model with everything needed to evaluate it.
 
     That is ``cv_errors``, the ``comparison`` of model stages, ``scored_test``,
     ``scored_validation`` and the ``chart_*`` tables. The model is fitted once, on the working set
     without its test rows; the validation set influences nothing. If the data is too sparse for any
     fold to test a row, the default shrinkage is used.
     """
-    divided = hold_out(working, share, seed, "test")
+    divided = hold_out(working.where(on_scale()), share, seed, "test")
     train, test = (divided.where(side).selectExpr(*working.columns) for side in ("NOT held_out", "held_out"))
     narrow = divided.where("NOT held_out").selectExpr("rating_id", "user_id", "movie_id", "rating", "drawn")
     folded = draw_folds(materialise(narrow), folds, seed)
     cv_errors, tuned = checkpoint_with_totals(
-        with_winners(CrossValidation(folded, folds).errors(sorted(grid))), lam="max(chosen_lam)"
+        with_winners(CrossValidation(folded, folds).errors(grid)), lam="max(chosen_lam)"
     )
     lam = LAMBDA if tuned["lam"] is None else tuned["lam"]
 
@@ -60,7 +61,7 @@ def train_and_validate(
     version = store.begin(tag)
     scored_test, by_time, _ = concurrently(
         store.spark,
-        lambda: checkpoint(score_by_stage(model, test, catalogue)),
+        lambda: materialise(score_by_stage(model, test, catalogue)),
         lambda: checkpoint(_residuals_by_time(model, train, catalogue)),
         lambda: version.write({"scored_validation": as_scored_table(model.score(validation, catalogue))}),
     )

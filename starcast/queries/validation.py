@@ -1,4 +1,4 @@
-"""Queries that judge the full model of the working set on the validation set."""
+"""Queries that evaluate the full model of the working set on the validation set."""
 
 from pyspark.sql import DataFrame, SparkSession
 

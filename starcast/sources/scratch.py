@@ -29,8 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder, next to the others of this application."""
+    return f"{shared_folder(spark)}/starcast-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialise(frame: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from starcast.analysis.accuracy import accuracy
 from starcast.functions.numeric import clamped
 from starcast.models.additive import AGE, GENRES, MOVIE, USER, AdditiveModel, fit_additive_model
 from starcast.models.estimator import AdditiveRegressor
-from starcast.models.features import as_catalogue
+from starcast.models.features import as_catalogue, with_time_features
 from starcast.queries.folder import DataFolder
 from starcast.sources.tables import MOVIE_FIELDS, RATING_FIELDS
 from tests.support import assert_same_rows, final_plan
@@ -103,6 +103,11 @@ def test_model_works_as_an_mllib_stage(train, held_out, movies):
     assert [row.prediction for row in filled] == pytest.approx(PREDICTIONS[1])
 
 
+def test_impossible_times_give_null_features_instead_of_an_error(spark):
+    times = spark.sql("VALUES (999999999999999999L), (-999999999999999999L), (NULL) AS t(ts)")
+    assert_same_rows(with_time_features(times).drop("ts"), [(None,) * 4] * 3)
+
+
 def test_clamping_keeps_null(spark):
     raw = spark.sql("VALUES (-0.5D), (0.5D), (5D), (5.9D), (NULL) AS t(x)")
     assert [row[0] for row in raw.selectExpr(clamped("x")).collect()] == [0.5, 0.5, 5, 5, None]
