@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from starcast.operators import skew
 from starcast.session import single_machine_settings, start_session
 from starcast.sources.store import Store
 from tests.awkward import awkward_tables
@@ -29,9 +30,11 @@ def without_broadcasts(spark) -> Iterator[None]:
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
-def either_join_plan(request) -> None:
+def either_join_plan(request, monkeypatch) -> None:
+    """Runs a test twice. The second run looks at all rows for hot keys, so that even small tables are salted."""
     if request.param == "shuffled":
         request.getfixturevalue("without_broadcasts")
+        monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
 
 
 @pytest.fixture

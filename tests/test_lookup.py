@@ -32,6 +32,14 @@ def test_null_is_a_key_like_any_other(spark, either_join_plan, how, expected):
     assert_same_rows(lookup(rows, Dimension.measure(names, "k"), how=how), expected * copies)
 
 
+def test_table_too_large_to_hash_is_merged_with_the_same_result(spark, without_broadcasts, squares, monkeypatch):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")
+    monkeypatch.setattr("starcast.operators.lookup.MAX_HASHED_PARTITION_BYTES", 0)
+    joined = lookup(rows, squares)
+    assert "SortMergeJoin" in final_plan(joined)
+    assert_same_rows(joined, rows.selectExpr("*", "IF(k < 5000, k * k, NULL)"))
+
+
 def test_size_counts_text_and_arrays(spark):
     wide = spark.range(100).selectExpr("id AS k", "repeat('é', 500) AS text", "array_repeat(1D, 50) AS numbers")
     table = Dimension.measure(wide, "k")
