@@ -82,8 +82,9 @@ def _hot_keys(counts: DataFrame, key_hash: str, total: int, most: float) -> Data
     piece = max(total * PIECE_SHARE / shuffle_partitions(counts.sparkSession), MIN_PIECE)
     if most <= piece:
         return None
-    hot = counts.where(f"n > {double(piece)}")
-    return hot.selectExpr(f"{key_hash} AS _hash", f"ceil(n / {double(piece)}) AS _pieces")
+    # Neighbouring ids beyond 2**53 share a hash, which must still be listed only once.
+    hot = counts.where(f"n > {double(piece)}").groupBy(*named(_hash=key_hash))
+    return hot.agg(*named(_pieces=f"ceil(max(n) / {double(piece)})"))
 
 
 def _key_hash(frame: DataFrame, keys: Sequence[str]) -> str:

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 WORD_BYTES = 8
 
@@ -15,7 +15,7 @@ _PAYLOAD = "payload_of_"
 
 @dataclass(frozen=True)
 class Size:
-    """An upper bound on a table's rows, and on the bytes in each string or array column."""
+    """An upper bound on a table's rows, and on the bytes in each string, binary or array column."""
 
     rows: int
     payload: Mapping[str, int] = field(default_factory=dict)
@@ -25,7 +25,7 @@ class Size:
         """The SQL aggregates that measure a frame of scalars and arrays of numbers."""
         measures = {_ROWS: "count(*)"}
         for column in frame.schema:
-            if isinstance(column.dataType, StringType):
+            if isinstance(column.dataType, StringType | BinaryType):
                 measures[_PAYLOAD + column.name] = f"sum(octet_length(`{column.name}`))"
             elif isinstance(column.dataType, ArrayType):
                 measures[_PAYLOAD + column.name] = f"sum(array_size(`{column.name}`)) * {WORD_BYTES}"
