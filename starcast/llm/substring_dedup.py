@@ -127,19 +127,22 @@ def _probe(texts: DataFrame, layout: _Layout) -> DataFrame:
 
 
 def _with_reference_words(hits: DataFrame, texts: Dimension, layout: _Layout) -> DataFrame:
-    """Per document, its seeds: a stretch of an indexed document, and the own word that it starts opposite."""
+    """Per document, its seeds: a range of own hits, the indexed words around them, and where these start opposite."""
     alignment = named(shift="word - ref_word", stretch=f"word DIV {SEED_WORDS}")
     seeds = hits.groupBy(*ROW_KEY, "ref_doc_id", "ref_checksum", *alignment).agg(
-        *named(ref_word="min(ref_word)", from_byte="min(ref_from_byte)", to_byte="max(ref_to_byte)")
+        *named(first_hit="min(word)", last_hit="max(word)", from_byte="min(ref_from_byte)", to_byte="max(ref_to_byte)")
     )
     references = replace(texts, frame=texts.frame.toDF("ref_doc_id", "ref_checksum", "body"))
     fetched = lookup(stored(seeds).frame, references.keyed_by("ref_doc_id", "ref_checksum"), how="inner").selectExpr(
         *ROW_KEY,
+        "first_hit",
+        "last_hit",
         "ref_doc_id < doc_id AS earlier",
-        f"greatest(ref_word - {layout.margin}, 0) + shift AS opposite",
+        f"greatest(first_hit - {layout.margin}, shift) AS opposite",
         "substring(body, from_byte + 1, to_byte - from_byte) AS words",
     )
-    return stored(fetched).frame.groupBy(*ROW_KEY).agg(*named(seeds="collect_list(struct(earlier, opposite, words))"))
+    listed = named(seeds="collect_list(struct(first_hit, last_hit, earlier, opposite, words))")
+    return stored(fetched).frame.groupBy(*ROW_KEY).agg(*listed)
 
 
 def _index_packs(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
@@ -271,12 +274,11 @@ def _extend(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.R
         inside = (opposite >= words.offsets[row]) & (opposite < words.offsets[row + 1])
         equal = pc.equal(words.to_arrow().take(np.where(inside, opposite, 0)), theirs.to_arrow())
 
-        reached = _window_starts(inside, theirs.offsets, layout.window)
-        matched = _window_starts(inside & equal.to_numpy(zero_copy_only=False), theirs.offsets, layout.window)
-        earlier = np.repeat(seeds.field("earlier").to_numpy(zero_copy_only=False), theirs.counts)
-        repeated, doubtful = np.zeros((2, len(words)), bool)
-        repeated[opposite[matched & earlier]] = True
-        doubtful[opposite[reached & ~matched]] = True
+        matched = _window_starts(inside & np.asarray(equal), theirs.offsets, layout.window)
+        earlier = np.repeat(np.asarray(seeds.field("earlier")), theirs.counts)
+        repeated = np.bincount(opposite[matched & earlier], minlength=len(words)) > 0
+        around = _windows_around_hits(seeds, owners(seed_counts), words, layout)
+        doubtful = np.bincount(around, minlength=len(words)) > np.bincount(opposite[matched], minlength=len(words))
 
         starts, stops = runs(repeated, words.offsets)
         no_fingerprints = [pa.nulls(len(starts), pa.int64())] * 2
@@ -287,6 +289,13 @@ def _extend(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.R
         yield _findings(piece, words, starts, stops, *halves)
 
 
+def _windows_around_hits(seeds: pa.StructArray, row: np.ndarray, words: Words, layout: _Layout) -> np.ndarray:
+    """For each seed, the starts of the document's windows that can hold one of its hits."""
+    first = np.maximum(seeds.field("first_hit").to_numpy() - layout.margin, 0)
+    last = np.minimum(seeds.field("last_hit").to_numpy(), words.counts[row] - layout.window)
+    return ranges(words.offsets[row] + first, np.maximum(last - first + 1, 0))
+
+
 def _window_starts(mask: np.ndarray, cuts: np.ndarray, width: int) -> np.ndarray:
     """Where a window starts that lies within one maximal run of ``mask``."""
     starts, stops = runs(mask, cuts)
