@@ -25,29 +25,34 @@ from starcast.operators.lookup import Dimension
 # Stems of these lengths in bytes let a model recognise forms of a word that it has never seen.
 STEM_BYTES = (4, 5, 6, 7, 8)
 # A term is considered only if it is this many times as common in toxic documents as in unlabelled ones.
-MIN_LIFT = 2
-L1_PENALTY = 2e-4
-TRAINING_STEPS = 400
+MIN_LIFT = 3
+# What a false alarm costs, compared with a toxic document that is missed.
+FALSE_ALARM_COST = 0.5
+L1_PENALTY = 5e-5
+TRAINING_STEPS = 300
 
 _VALID_TEXT = f"make_valid_utf8({TEXT})"
-_TERM_LISTS = "doc_id BIGINT, n_words BIGINT, terms ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+_TERM_LISTS = "doc_id BIGINT, terms ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 _LEARNING_RATE = 0.1
 _PIECE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
 class _Counts:
-    """How often each ``term`` occurs in each ``row``, as a sparse matrix, and how many words the rows have."""
+    """How often each ``term`` occurs in each ``row``, as a sparse matrix with ``n_rows`` rows."""
 
     row: np.ndarray
     term: np.ndarray
     count: np.ndarray
-    n_words: np.ndarray
+    n_rows: int
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Term hashes in ascending order, their weights, and the weights of a constant and of the text's length."""
+    """Term hashes in ascending order, their weights, and the log-odds of a text without any of them.
+
+    No weight is negative, so no amount of harmless text can hide a toxic passage.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
@@ -79,7 +84,7 @@ def fit_toxicity_model(
     present = confirmed.select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi")
     samples = [_sample(docs, present, sample_confirmed, seed), _sample(docs, docs, sample_unlabelled, seed)]
     bounded = np.clip(prior, 1e-6, 1 - 1e-6)
-    baseline = np.array([np.log(bounded / (1 - bounded)), 0])
+    baseline = np.log([bounded / (1 - bounded)])
     if not all(sample.size.rows for sample in samples):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), baseline)
     terms = _telling_terms(*samples, min(MIN_LIFT, (1 + 1 / bounded) / 2), max_terms)
@@ -115,7 +120,7 @@ def _count_terms(texts: pa.Array, only: np.ndarray | None = None) -> _Counts:
     listed = ranges((np.cumsum(per_form) - per_form)[occurrences], per_form[occurrences])
     pairs = np.repeat(owners(words.counts), per_form[occurrences]) << 32 | term[np.argsort(form)][listed]
     pairs, count = np.unique(pairs, return_counts=True)
-    return _Counts(pairs >> 32, names[pairs & 2**32 - 1], count, words.counts)
+    return _Counts(pairs >> 32, names[pairs & 2**32 - 1], count, len(texts))
 
 
 def _sample(docs: DataFrame, eligible: DataFrame, limit: int, seed: int) -> Dimension:
@@ -132,14 +137,13 @@ def _list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _as_lists(ids: pa.Array, counted: _Counts) -> pa.RecordBatch:
     offsets = np.searchsorted(counted.row, np.arange(len(ids) + 1))
     terms, counts = (pa.ListArray.from_arrays(offsets, values) for values in (counted.term, counted.count))
-    return pa.record_batch({"doc_id": ids, "n_words": counted.n_words, "terms": terms, "counts": counts})
+    return pa.record_batch({"doc_id": ids, "terms": terms, "counts": counts})
 
 
 def _from_lists(rows: pa.RecordBatch | pa.Table, only: np.ndarray) -> _Counts:
     (terms, lengths), (counts, _) = flattened(rows["terms"]), flattened(rows["counts"])
     known = np.flatnonzero(pc.is_in(terms, pa.array(only)))
-    entries = (values[known] for values in (owners(lengths), terms.to_numpy(), counts.to_numpy()))
-    return _Counts(*entries, rows["n_words"].to_numpy())
+    return _Counts(owners(lengths)[known], terms.to_numpy()[known], counts.to_numpy()[known], len(rows))
 
 
 def _telling_terms(confirmed: Dimension, unlabelled: Dimension, lift: float, limit: int) -> np.ndarray:
@@ -159,40 +163,38 @@ def _collect_counts(sample: DataFrame, terms: np.ndarray) -> _Counts:
         return (_as_lists(batch["doc_id"], _from_lists(batch, terms)) for batch in batches)
 
     counted = _from_lists(sample.mapInArrow(narrow, sample.schema).toArrow().sort_by("doc_id"), terms)
-    return _Counts(counted.row, np.searchsorted(terms, counted.term), counted.count, counted.n_words)
+    return _Counts(counted.row, np.searchsorted(terms, counted.term), counted.count, counted.n_rows)
 
 
 def _train(model: ToxicityModel, confirmed: _Counts, unlabelled: _Counts, prior: float) -> None:
-    """Minimise ``prior * toxic risk + max(0, harmless risk)`` with the logistic loss, in place."""
+    """Minimise ``prior * toxic risk + cost * max(0, harmless risk)``, in place.
+
+    The toxic risk takes the logistic loss, so that no confirmed example is given up on. The harmless
+    risk is a difference of two means and takes the sigmoid loss, which no single document can dominate.
+    """
     optimiser = Adam([model.weights, model.baseline], _LEARNING_RATE, TRAINING_STEPS)
     for _ in range(TRAINING_STEPS):
-        toxic, unknown = _logits(model, confirmed), _logits(model, unlabelled)
-        harmless_risk = np.logaddexp(0, unknown).mean() - prior * np.logaddexp(0, toxic).mean()
-        d_toxic, d_unknown = -prior * _sigmoid(toxic) / len(toxic), _sigmoid(unknown) / len(unknown)
-        if harmless_risk >= 0:
-            d_toxic -= prior * _sigmoid(-toxic) / len(toxic)
+        toxic, unknown = _sigmoid(_logits(model, confirmed)), _sigmoid(_logits(model, unlabelled))
+        d_toxic = -FALSE_ALARM_COST * prior * toxic * (1 - toxic) / len(toxic)
+        d_unknown = FALSE_ALARM_COST * unknown * (1 - unknown) / len(unknown)
+        if unknown.mean() >= prior * toxic.mean():
+            d_toxic -= prior * (1 - toxic) / len(toxic)
         else:
             d_toxic, d_unknown = -d_toxic, -d_unknown
         parts = zip(_gradients(model, confirmed, d_toxic), _gradients(model, unlabelled, d_unknown))
         d_weights, d_baseline = map(sum, parts)
         optimiser.step([d_weights + L1_PENALTY, d_baseline])
-        # No word excuses a text, and length alone doesn't condemn one.
         np.maximum(model.weights, 0, out=model.weights)
-        model.baseline[1] = min(model.baseline[1], 0)
-
-
-def _baseline_features(counted: _Counts) -> np.ndarray:
-    return np.stack([np.ones(len(counted.n_words)), np.log1p(counted.n_words / 100)])
 
 
 def _logits(model: ToxicityModel, counted: _Counts) -> np.ndarray:
-    evidence = np.bincount(counted.row, model.weights[counted.term] * np.log1p(counted.count), len(counted.n_words))
-    return evidence + model.baseline @ _baseline_features(counted)
+    evidence = np.bincount(counted.row, model.weights[counted.term] * np.log1p(counted.count), counted.n_rows)
+    return evidence + model.baseline
 
 
 def _gradients(model: ToxicityModel, counted: _Counts, d_logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     d_weights = np.bincount(counted.term, d_logits[counted.row] * np.log1p(counted.count), len(model.weights))
-    return d_weights, _baseline_features(counted) @ d_logits
+    return d_weights, d_logits.sum(keepdims=True)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
