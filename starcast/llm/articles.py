@@ -5,12 +5,14 @@ and which element holds the most changing prose across the host. Tags and class
 something to be page furniture are believed as well, so a host with a single page still works.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from starcast.llm.markup import HEADINGS, PROSE, Part
-from starcast.llm.wrappers import MAX_WITNESSES, Wrapper, text_key
+from starcast.llm.wrappers import MAX_VARIANTS, Wrapper, text_key
 
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role that mark an element as something other than the article.
@@ -22,8 +24,12 @@ FURNITURE_WORDS = frozenset(
     subscribe toolbar topbar widget
     """.split()
 )
-# Outside the article's own paragraphs, a text is template once it has stood beside this many different articles.
-MIN_WITNESSES = 2
+# A text is template once it has stood beside this many different articles. Near copies of an article share
+# paragraphs, so for the article's own paragraphs it takes MAX_VARIANTS.
+MIN_VARIANTS = 2
+# Prose counts this many times as much next to the headline, and this much in a list of records.
+HEADLINE_BONUS = 3
+RECORD_DISCOUNT = 0.5
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -47,37 +53,51 @@ class _Match:
         return [block for child in self.children for block in child.blocks()] if self.part.tag else [self]
 
     def container(self) -> "_Match":
-        return next(match for match in self.lineage() if match.part.tag and match.part.tag not in PROSE)
+        """The element that lays out this block's run of prose."""
+        return next(match for match in self.parent.lineage() if match.part.tag not in PROSE or match.is_record)
 
     def within(self, *tags: str) -> "_Match | None":
         return next((match for match in self.lineage() if match.part.tag in tags), None)
 
-    def is_template(self, witnesses: int) -> bool:
-        constants = self.node.constants
-        return bool(constants) and len(self.node.witnesses) >= witnesses and text_key(self.part.text) in constants
+    @cached_property
+    def is_record(self) -> bool:
+        """Whether this is one of a list of boxes with several fields, like a comment, and not a section of text."""
+        boxed = self.part.tag in ("article", "div", "li") and self.node.repeats and len(self.node.children) > 1
+        return boxed and not _has_tag(self.part, ("h1", "h2", "h3", "pre", "table", "figure"))
+
+    @property
+    def is_constant(self) -> bool:
+        """Whether this block's text stood in its slot on several pages, and on all that have the slot."""
+        return self.node.pages > 1 and bool(self.node.constants) and text_key(self.part.text) in self.node.constants
+
+
+@dataclass(frozen=True)
+class _Body:
+    """The element with the article's paragraphs, and the slot that holds most of them."""
+
+    element: _Match
+    slot: Wrapper
+
+    def is_template(self, block: _Match, variants: int = MIN_VARIANTS) -> bool:
+        beside_most = 2 * block.node.pages >= self.slot.pages
+        return beside_most and min(len(self.slot.variants), block.node.pages) >= variants and block.is_constant
 
 
 def article_text(page: Part, wrapper: Wrapper) -> str:
     """The article's blocks in page order, one per line. Parts that the wrapper doesn't know are judged alone."""
     blocks = _match(page, wrapper, None, _plain_chars(page)).blocks()
-    body = _main_container(blocks)
+    body = _find_body(blocks)
     if body is None:
         return ""
-    region = _region(body)
-    inside = region.blocks()
-    first = blocks.index(inside[0])
+    inside = _region(body.element).blocks()
     if not any(block.parent.part.tag == "h1" for block in inside):
-        headline = next((place for place in reversed(range(first)) if _is_headline(blocks[place])), first)
+        first = blocks.index(inside[0])
+        headline = next((place for place in reversed(range(first)) if _is_headline(blocks[place], body)), first)
         inside = blocks[headline:first] + inside
 
-    ancestry = {match.node for match in body.lineage()}
-    last = max(place for place, block in enumerate(inside) if block.container().node is body.node)
-    kept = [
-        block.part.text
-        for place, block in enumerate(inside)
-        if _is_content(block, body) and not (place > last and _in_record(block, ancestry))
-    ]
-    return "\n".join(kept)
+    last = next(place for place in reversed(range(len(inside))) if inside[place].container().node is body.element.node)
+    tail = [block for block in inside[last + 1 :] if not _in_foreign_record(block, body)]
+    return "\n".join(block.part.text for block in inside[: last + 1] + tail if _is_content(block, body))
 
 
 def _match(part: Part, node: Wrapper, parent: _Match | None, page_chars: int) -> _Match:
@@ -118,74 +138,80 @@ def _in_header(block: _Match) -> bool:
     )
 
 
-def _main_container(blocks: list[_Match]) -> _Match | None:
-    """The element whose slots hold the most changing prose per occurrence, over all pages of the host."""
-    slots: dict[_Match, set[Wrapper]] = {}
+def _find_body(blocks: list[_Match]) -> _Body | None:
+    """The element whose slots hold the most changing prose, over all pages of the host."""
+    slots: dict[_Match, dict[Wrapper, None]] = {}
     titled = set()
     for block in blocks:
-        if block.parent.part.tag == "h1" and not block.is_template(MIN_WITNESSES):
-            titled.update((block.container(), block.within("article")))
-        if not _in_header(block):
-            slots.setdefault(block.container(), set()).add(block.node)
-
-    def prose(container: _Match) -> float:
-        changing = everything = sum(slot.plain_chars for slot in slots[container])
-        for slot in slots[container]:
-            if len(slot.witnesses) >= MIN_WITNESSES:
-                changing -= slot.pages * sum(slot.constants.values())
-        declared = container.within("article", "main")
-        return (changing or (everything if declared else 0) / 1000) / container.node.instances
+        in_header = _in_header(block)
+        if block.parent.part.tag == "h1":
+            titled.add(block.within("article") or (None if in_header or block.is_constant else block.container()))
+        if not in_header:
+            slots.setdefault(block.container(), {})[block.node] = None
+
+    # Where nothing changes, the host's pages are copies, and all their prose counts.
+    all_alike = not any(_changing_chars(slot) for held in slots.values() for slot in held)
 
     def standing(container: _Match) -> tuple[int, float]:
-        article = container.within("article")
-        if article and (article in titled or not article.node.repeats):
-            rank = 3 if article in titled else 2
+        article, main = container.within("article"), container.within("main")
+        chars = sum(map(_changing_chars, slots[container]))
+        if not chars and (article or main or all_alike and _never_changes(blocks[0].within("body").node)):
+            chars = sum(slot.plain_chars for slot in slots[container]) / 1000
+        pages, instances = max(slot.pages for slot in slots[container]), container.node.instances
+        if any(match.is_record for match in container.lineage()):
+            weight = RECORD_DISCOUNT * chars / instances
         else:
-            rank = 1 if container.within("main") else 0
-        return rank, prose(container) * (3 if container in titled else 1) / (2 if container.node.repeats else 1)
+            weight = chars / math.sqrt(pages * instances)
+        if container in titled or (container.parent and container.parent in titled):
+            weight *= HEADLINE_BONUS
+        ranks = {3: article and article in titled, 2: article and not article.node.repeats, 1: main, 0: True}
+        return next(rank for rank, holds in ranks.items() if holds) if chars else -1, weight
+
+    standings = {container: standing(container) for container in slots}
+    best = max(standings, key=standings.get, default=None)
+    return _Body(best, max(slots[best], key=_changing_chars)) if best and standings[best][1] else None
 
-    return max((container for container in slots if prose(container) > 0), key=standing, default=None)
+
+def _changing_chars(slot: Wrapper) -> int:
+    return slot.plain_chars - (slot.pages * sum(slot.constants.values()) if slot.pages > 1 else 0)
+
+
+def _never_changes(node: Wrapper) -> bool:
+    return not _changing_chars(node) and all(map(_never_changes, node.children))
 
 
 def _region(body: _Match) -> _Match:
     """The element that holds the whole article: sections and repeated paragraphs belong to their parent."""
     region = body.within("article") or body
-    while region.parent and region.part.tag != "article":
-        if not (region.node.repeats or region.part.tag in ("section", "tbody") or region.parent.node.repeats):
+    while region.parent and region.part.tag not in ("article", "td"):
+        node, around = region.node, region.parent.node
+        boxed = around.repeats and node.holders > around.holders
+        if not (node.repeats or boxed or (region.part.tag == "section" and not _has_tag(region.part, ("h1",)))):
             break
         region = region.parent
     return region
 
 
-def _is_headline(block: _Match) -> bool:
-    if block.parent.part.tag != "h1" or block.is_template(MIN_WITNESSES):
+def _is_headline(block: _Match, body: _Body) -> bool:
+    if block.parent.part.tag != "h1" or body.is_template(block):
         return False
-    return not _in_header(block) or not block.node.constants or block.within("main") is not None
+    return not _in_header(block) or len(block.node.variants) > 1 or block.within("main") is not None
 
 
-def _is_content(block: _Match, body: _Match) -> bool:
+def _is_content(block: _Match, body: _Body) -> bool:
     parent, container = block.parent.part, block.container()
     if parent.tag == "h1":
         return True
     if _in_header(block) and parent.tag not in HEADINGS:
         return False
-    # Near copies of an article share paragraphs, so these need more proof before they count as template.
-    if container.node is body.node and not (parent.names and parent.tag in PROSE):
-        return not block.is_template(MAX_WITNESSES) and not (parent.tag == "li" and _is_link_list(block.parent.parent))
-    in_text = block.node.token == "#text" or container.part.tag in ("td", "th") or parent.tag in HEADINGS
-    return in_text and not block.is_template(MIN_WITNESSES)
+    is_link = block.node.token == "#link"
+    if container.node is body.element.node and not (parent.names and parent.tag in PROSE):
+        in_link_list = is_link and parent.tag == "li" and len(block.parent.node.children) == 1
+        return not in_link_list and not body.is_template(block, MAX_VARIANTS)
+    return (not is_link or container.part.tag in ("td", "th") or parent.tag in HEADINGS) and not body.is_template(block)
 
 
-def _is_link_list(listing: _Match) -> bool:
-    return all(block.node.token == "#link" for item in listing.children for block in item.blocks())
-
-
-def _in_record(block: _Match, ancestry: set[Wrapper]) -> bool:
-    """Whether the block is in a repeated box of several fields, like a comment, that isn't a section of text."""
-    for match in block.lineage():
-        if match.node in ancestry:
-            break
-        compound = len(match.node.children) > 1 and not _has_tag(match.part, ("h2", "h3", "pre", "table", "figure"))
-        if match.part.tag == "article" or (match.part.tag == "div" and match.node.repeats and compound):
-            return True
-    return False
+def _in_foreign_record(block: _Match, body: _Body) -> bool:
+    around_body = {match.node for match in body.element.lineage()}
+    outside = (match for match in block.lineage() if match.node not in around_body)
+    return any(match.part.tag == "article" or (match.is_record and len(match.blocks()) > 1) for match in outside)

@@ -18,8 +18,8 @@ from itertools import groupby
 
 from starcast.llm.markup import Part
 
-# A wrapper remembers up to this many different articles per slot, as proof that a text recurs across articles.
-MAX_WITNESSES = 5
+# A slot counts its different fillings up to this number, which tells different articles from copies of one.
+MAX_VARIANTS = 5
 
 
 @dataclass(eq=False)
@@ -28,8 +28,8 @@ class Wrapper:
 
     ``instances`` counts its occurrences, and ``holders`` the occurrences of its parent that had it.
     ``grouped`` ties it into one repeated group with the token before. A text token also has the
-    number of ``pages`` it was on, its characters outside links, and in ``constants`` the checksums and
-    lengths of the texts that stood in it on all those pages.
+    number of ``pages`` it was on, its characters outside links, in ``constants`` the checksums and
+    lengths of the texts that stood in it on all those pages, and in ``variants`` some of its longest texts.
     """
 
     token: str = "body"
@@ -39,7 +39,7 @@ class Wrapper:
     pages: int = 0
     plain_chars: int = 0
     constants: dict[str, int] = field(default_factory=dict)
-    witnesses: list[int] = field(default_factory=list)
+    variants: list[str] = field(default_factory=list)
     children: list["Wrapper"] = field(default_factory=list)
 
     @classmethod
@@ -85,18 +85,16 @@ class Wrapper:
         slots: dict[Wrapper, list[Part]] = {}
         self.holders += 1
         self._absorb(page, slots)
-        longest = max((block.text for blocks in slots.values() for block in blocks), key=len, default="")
-        witness = zlib.crc32(longest.encode())
         for slot, blocks in slots.items():
             plain = {text_key(block.text): len(block.text) - block.linked for block in blocks}
-            slot._note(1, sum(len(block.text) - block.linked for block in blocks), plain, [witness])
+            slot._note(1, sum(len(block.text) - block.linked for block in blocks), plain, [max(plain, key=plain.get)])
 
     def merge(self, other: "Wrapper") -> None:
         """Generalise the wrapper until it also matches the pages of another."""
         self.instances += other.instances
         self.holders += other.holders
         if other.pages:
-            self._note(other.pages, other.plain_chars, other.constants, other.witnesses)
+            self._note(other.pages, other.plain_chars, other.constants, other.variants)
         aligned = self._align([child.token for child in other.children])
         for place, (ours, theirs) in enumerate(zip(aligned, other.children)):
             ours.merge(theirs)
@@ -135,11 +133,11 @@ class Wrapper:
         for node in self.children[first + 1 : last + 1]:
             node.grouped = True
 
-    def _note(self, pages: int, plain_chars: int, texts: dict[str, int], witnesses: list[int]) -> None:
+    def _note(self, pages: int, plain_chars: int, texts: dict[str, int], variants: list[str]) -> None:
         if self.pages:
             texts = {key: min(length, texts[key]) for key, length in self.constants.items() if key in texts}
         self.constants = texts
-        self.witnesses = sorted({*self.witnesses, *witnesses})[:MAX_WITNESSES]
+        self.variants = sorted({*self.variants, *variants})[:MAX_VARIANTS]
         self.pages += pages
         self.plain_chars += plain_chars
 
