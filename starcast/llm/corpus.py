@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from starcast.functions.sql import named
 from starcast.llm.arrays import in_pieces
-from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.lookup import Dimension, join_salted, lookup
 from starcast.operators.skew import EVEN, Skew
 from starcast.sources.scratch import materialise
 from starcast.sources.sizes import Size
@@ -38,10 +38,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return with_row_key(docs, original="struct(*)")
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose row key is not in ``unwanted``, with all their columns."""
-    keys = stored(unwanted.select(*ROW_KEY), *ROW_KEY)
-    return lookup(keyed_rows(docs), keys, how="left_anti", skew=EVEN).select("original.*")
+def attach(rows: DataFrame, table: Dimension, how: str = "left", skew: Skew = EVEN) -> DataFrame:
+    """Join a table that grows with the corpus. Unlike ``lookup``, this shuffles both sides at every size."""
+    return join_salted(skew.salt(rows, table.keys), [table], how, skew)
+
+
+def without_rows(docs: DataFrame, unwanted: DataFrame, rare: bool = False) -> DataFrame:
+    """The documents whose row key is not in ``unwanted``, with all their columns.
+
+    If unwanted rows are ``rare`` and turn out few enough to broadcast, the documents stay in place.
+    """
+    keys, join = stored(unwanted.select(*ROW_KEY), *ROW_KEY), lookup if rare else attach
+    return join(keyed_rows(docs), keys, how="left_anti", skew=EVEN).select("original.*")
 
 
 def with_results(
@@ -93,4 +101,4 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], having: str = "true"
     Unlike a window, this never brings a whole group into one task. It reads ``rows`` twice.
     """
     groups, skew = stored_groups(rows.groupBy(*keys).agg(*named(n="count(*)", **aggregates)).where(having), *keys)
-    return lookup(rows, groups, how="inner", skew=skew)
+    return attach(rows, groups, "inner", skew)

@@ -99,7 +99,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The documents that ``flag_contamination`` finds clean, with all their columns."""
-    return without_rows(docs, find_leaks(docs, benchmark, rule).select(*ROW_KEY).distinct())
+    return without_rows(docs, find_leaks(docs, benchmark, rule).select(*ROW_KEY).distinct(), rare=True)
 
 
 def _union_of(arrays: str) -> str:

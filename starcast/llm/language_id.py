@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starcast.functions.sql import named
 from starcast.llm.adam import Adam
 from starcast.llm.arrays import owners, ranges
-from starcast.llm.corpus import TEXT, with_group_totals, with_results
+from starcast.llm.corpus import TEXT, stored_groups, with_results
 from starcast.llm.recurrent import ByteTagger
 from starcast.llm.words import Texts
 
@@ -66,7 +67,8 @@ def fit_language_model(
     place = f"int(lot % greatest(length(body) - {EXCERPT_BYTES - 1}, 1))"
     excerpts = usable.selectExpr("lang", "lot", f"substring(body, 1 + {place}, {EXCERPT_BYTES}) AS excerpt")
     # Scaling the lots by the size of their language gives rare languages the same share as common ones.
-    ranked = with_group_totals(excerpts, ["lang"]).selectExpr("double(lot) * n AS rank", "lang", "excerpt")
+    counts, skew = stored_groups(usable.groupBy("lang").agg(*named(n="count(*)")), "lang")
+    ranked = lookup(excerpts, counts, skew=skew).selectExpr("double(lot) * n AS rank", "lang", "excerpt")
     sample = ranked.orderBy("rank", "lang", "excerpt").limit(sample_documents).collect()
     if not sample:
         return LanguageModel((), None)

@@ -25,11 +25,10 @@ from pyspark.sql import DataFrame
 from starcast.functions.sql import named
 from starcast.llm.arrays import flattened, in_pieces
 from starcast.llm.components import LINKS, connected_components, stars
-from starcast.llm.corpus import ROW_KEY, keyed_texts, stored, stored_groups, with_group_totals, without_rows
+from starcast.llm.corpus import ROW_KEY, attach, keyed_texts, stored, stored_groups, with_group_totals, without_rows
 from starcast.llm.sketches import band_keys, intersection_sizes, shingle_sets, similarity_sketches
 from starcast.llm.words import Texts
-from starcast.operators.lookup import Dimension, lookup
-from starcast.operators.skew import EVEN
+from starcast.operators.lookup import Dimension
 
 BAND_WIDTH = 6
 # There are so many bands that a pair right at the threshold shares none with at most this chance.
@@ -61,19 +60,16 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     similarity = Fraction(threshold).limit_denominator(10_000)
     texts = keyed_texts(docs)
     sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, shingle_words, threshold), _SKETCHES)).frame
-    copies, distinct = _set_aside_copies(sketches)
+    classes = _with_first_equal_set(sketches)
 
-    banded = distinct.selectExpr(*ROW_KEY, "n_shingles", "explode(bands) AS band")
+    banded = classes.where("doc_id = root").selectExpr(*ROW_KEY, "n_shingles", "explode(bands) AS band")
     members = stored(with_group_totals(banded, ["band"], "n > 1", leader="min(doc_id)").drop("n")).frame
     sets = _sets_of(members, texts, shingle_words)
     components = connected_components(_verify(_blocks_around_leaders(members), sets, similarity))
 
-    undecided = stored(_in_open_groups(members, "band", components).select("doc_id").distinct(), "doc_id")
-    links = copies.unionByName(components.frame)
-    if undecided.size.rows:
-        rare = _rare_shingles(lookup(sets.frame, undecided, how="left_semi", skew=EVEN), similarity)
-        blocks = _blocks_of_open_groups(_in_open_groups(rare, "shingle", components))
-        links = links.unionByName(_verify(blocks, sets, similarity))
+    links = classes.select("doc_id", "root").union(components.frame)
+    if blocks := _blocks_left_to_compare(members, sets, components, similarity):
+        links = links.union(_verify(blocks, sets, similarity))
     labelled = _with_component(sketches.select(*ROW_KEY, "n_shingles"), connected_components(links))
     return labelled.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "checksum")
 
@@ -89,20 +85,17 @@ def banding(threshold: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_CHANCE) / math.log(max(1 - threshold**width, MISS_CHANCE))), width
 
 
-def _set_aside_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links from documents to the first one with the same set, and the sketches of those first ones."""
-    versions = sketches.where("doc_id IS NOT NULL").groupBy("doc_id")
-    chosen = versions.agg(*named(version="min_by(struct(checksum, n_shingles, set_digest, bands), checksum)"))
-    linkable = stored(chosen.select("doc_id", "version.*").where("n_shingles > 0")).frame
-    repeated = with_group_totals(linkable.select("doc_id", "set_digest"), ["set_digest"], "n > 1", root="min(doc_id)")
-    copies = stored(repeated.where("doc_id > root").select("doc_id", "root"), "doc_id")
-    return copies.frame, lookup(linkable, copies.select(), how="left_anti", skew=EVEN)
+def _with_first_equal_set(sketches: DataFrame) -> DataFrame:
+    """One sketch for each document that can be linked, with ``root``, the first document that has the same set."""
+    values = {name: f"min_by({name}, checksum)" for name in sketches.columns if name != "doc_id"}
+    linkable = sketches.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*named(**values)).where("n_shingles > 0")
+    return stored(with_group_totals(linkable, ["set_digest"], root="min(doc_id)").drop("set_digest", "n")).frame
 
 
 def _sets_of(members: DataFrame, texts: DataFrame, shingle_words: int) -> Dimension:
     """The full sets of the candidates. Those of all other documents are never stored."""
-    wanted = stored(members.select(*ROW_KEY).distinct(), *ROW_KEY)
-    chosen = lookup(texts, wanted, how="left_semi", skew=EVEN).dropDuplicates(["doc_id"])
+    wanted = members.select(*ROW_KEY).distinct().hint("merge")
+    chosen = texts.join(wanted, list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY))
     schema = "doc_id BIGINT, shingles ARRAY<BIGINT>"
     return stored(chosen.mapInArrow(lambda batches: _list_shingles(batches, shingle_words), schema), "doc_id")
 
@@ -116,14 +109,26 @@ def _blocks_around_leaders(members: DataFrame) -> DataFrame:
     return sized.selectExpr("leader AS family", "pmod(xxhash64(doc_id), blocks) AS block", ids).distinct()
 
 
-def _in_open_groups(members: DataFrame, key: str, components: Dimension) -> DataFrame:
-    """The members of groups that span several components, with ``component_id`` and the group's ``first_id``."""
-    labelled = stored(_with_component(members.select("doc_id", "n_shingles", key), components)).frame
+def _blocks_left_to_compare(
+    members: DataFrame, sets: Dimension, components: Dimension, similarity: Fraction
+) -> DataFrame | None:
+    """Blocks that hold every pair of candidates that could still join two components, if there is such a pair."""
+    in_open_bands = _in_open_groups(_with_component(members.select("doc_id", "band"), components), "band")
+    undecided = stored(sets.frame.join(in_open_bands.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"))
+    if not undecided.size.rows:
+        return None
+    rare = _rare_shingles(undecided.frame, components, similarity)
+    listed = stored(_in_open_groups(rare, "shingle").select("doc_id", "n_shingles", "component_id", "first_id").distinct())
+    return _blocks_of_open_groups(listed.frame) if listed.size.rows else None
+
+
+def _in_open_groups(members: DataFrame, key: str) -> DataFrame:
+    """The members of groups that span several components, with their group's ``first_id``."""
     spans_several = "min(component_id) < max(component_id)"
-    return with_group_totals(labelled, [key], "is_open", is_open=spans_several, first_id="min(doc_id)")
+    return with_group_totals(members, [key], "is_open", is_open=spans_several, first_id="min(doc_id)")
 
 
-def _rare_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _rare_shingles(sets: DataFrame, components: Dimension, similarity: Fraction) -> DataFrame:
     """A few shingles per document, such that any two similar documents have one of them in common.
 
     Order all shingles from rare to common. Similar sets of sizes x <= y overlap in at least
@@ -133,22 +138,20 @@ def _rare_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
     remaining = "bigint(row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, shingle DESC)) AS remaining"
     ranked = with_group_totals(shingles, ["shingle"], "n > 1").selectExpr("doc_id", "n_shingles", "shingle", remaining)
     part, whole = similarity.numerator, similarity.denominator
-    prefixes = stored(ranked.where(f"{whole} * remaining >= {part} * n_shingles")).frame
+    prefixes = stored(_with_component(ranked.where(f"{whole} * remaining >= {part} * n_shingles"), components)).frame
 
     def reaches(other_size: str) -> str:
         return f"{part + whole} * remaining >= {part} * (n_shingles + {other_size})"
 
     smallest = f"min(IF({reaches('n_shingles')}, n_shingles, NULL))"
-    return with_group_totals(prefixes, ["shingle"], "n > 1 AND smallest > 0", smallest=smallest).where(
-        reaches("smallest")
-    )
+    shared = with_group_totals(prefixes, ["shingle"], "n > 1 AND smallest > 0", smallest=smallest)
+    return shared.where(reaches("smallest")).drop("n")
 
 
-def _blocks_of_open_groups(members: DataFrame) -> DataFrame:
+def _blocks_of_open_groups(listed: DataFrame) -> DataFrame:
     """Merge overlapping groups into families, and let each block of a family's outsiders meet every other block."""
-    listed = stored(members.select("doc_id", "n_shingles", "component_id", "first_id").distinct()).frame
     families = connected_components(listed.select("doc_id", "first_id"))
-    documents = lookup(listed.drop("first_id").distinct(), families, skew=EVEN)
+    documents = attach(listed.drop("first_id").distinct(), families)
     documents = stored(documents.selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS family")).frame
 
     loads = documents.groupBy("family", "component_id").agg(*named(n="count(*)", load=_load()))
@@ -162,7 +165,7 @@ def _blocks_of_open_groups(members: DataFrame) -> DataFrame:
     scatter = "xxhash64(doc_id)"
     own = f"IF(component_id = core, outer_blocks + pmod({scatter}, core_blocks), pmod({scatter}, outer_blocks))"
     partners = "sequence(0, outer_blocks + IF(component_id = core, 0, core_blocks) - 1)"
-    met = lookup(documents, plans, skew=skew).selectExpr("*", f"{own} AS own", f"explode({partners}) AS other")
+    met = attach(documents, plans, skew=skew).selectExpr("*", f"{own} AS own", f"explode({partners}) AS other")
     meeting = "shiftleft(least(own, other), 32) + greatest(own, other) AS block"
     return met.where("own != other").selectExpr("family", meeting, "doc_id")
 
@@ -176,11 +179,11 @@ def _blocks_for(load: str) -> str:
 
 
 def _with_component(rows: DataFrame, components: Dimension) -> DataFrame:
-    return lookup(rows, components, skew=EVEN).selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS component_id")
+    return attach(rows, components).selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS component_id")
 
 
 def _verify(blocks: DataFrame, sets: Dimension, similarity: Fraction) -> DataFrame:
-    filled = lookup(blocks, sets, how="inner", skew=EVEN)
+    filled = attach(blocks, sets, "inner")
     return filled.groupBy("family", "block").applyInArrow(lambda block: _link(block, similarity), LINKS)
 
 
