@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starcast.functions.sql import named
-from starcast.llm.corpus import ROW_KEY, keyed_rows, keyed_texts, stored, stored_groups, with_group_totals
+from starcast.llm.corpus import ROW_KEY, attach, keyed_rows, keyed_texts, stored, stored_groups, with_group_totals
 from starcast.llm.perfect_hash import PerfectHash
 from starcast.llm.words import Texts
-from starcast.operators.lookup import Dimension, lookup
-from starcast.operators.skew import EVEN, SALT
+from starcast.operators.lookup import Dimension
+from starcast.operators.skew import SALT
 from starcast.session import shuffle_partitions
 from starcast.sources.store import Store, Version
 
@@ -131,15 +131,15 @@ def _byte_checked(answers: DataFrame, texts: DataFrame, index: DigestIndex, own:
     else:
         ours, theirs = _texts_of(claims.select(*ROW_KEY), texts), _texts_of(winners, index.texts)
 
-    originals = Dimension.measure(theirs.frame.toDF(*_LOCATOR, "original"), *_LOCATOR)
-    compared = lookup(lookup(claims, ours, skew=EVEN), originals, skew=skew)
-    checked = compared.selectExpr(*marked.columns, "body <=> original AS member")
+    originals = Dimension(theirs.frame.toDF(*_LOCATOR, "body"), _LOCATOR, theirs.size)
+    compared = attach(attach(claims, ours).withColumnRenamed("body", "claimed"), originals, skew=skew)
+    checked = compared.selectExpr(*marked.columns, "claimed <=> body AS member")
     unclaimed = marked.where("keep_id IS NULL OR kept").selectExpr("*", "kept AS member")
     return stored(checked.unionByName(unclaimed), strangers="count_if(NOT member)")
 
 
 def _texts_of(keys: DataFrame, texts: DataFrame) -> Dimension:
-    chosen = lookup(texts, Dimension.measure(keys, *ROW_KEY), how="left_semi", skew=EVEN)
+    chosen = texts.join(keys.hint("merge"), list(ROW_KEY), "left_semi")
     return stored(chosen.dropDuplicates(list(ROW_KEY)), *ROW_KEY)
 
 
