@@ -20,6 +20,7 @@ ROW_KEY = ("doc_id", "checksum")
 TEXT = "coalesce(string(text), '')"
 
 _KEY_COLUMNS = ("bigint(doc_id) AS doc_id", f"hash({TEXT}) AS checksum")
+_LARGE_GROUP = 100
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -100,5 +101,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], having: str = "true"
 
     Unlike a window, this never brings a whole group into one task. It reads ``rows`` twice.
     """
-    groups, skew = stored_groups(rows.groupBy(*keys).agg(*named(n="count(*)", **aggregates)).where(having), *keys)
-    return attach(rows, groups, "inner", skew)
+    totals = rows.groupBy(*keys).agg(*named(n="count(*)", **aggregates))
+    # The rows of an unwanted group are shuffled all the same, so a large one must be known as hot.
+    groups, skew = stored_groups(totals.where(f"({having}) OR n > {_LARGE_GROUP}"), *keys)
+    return attach(rows, groups.where(having), "inner", skew)
