@@ -36,7 +36,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     hosted = pages.select(*named(host=HOST, body=_HTML)).where("host != ''")
     partial = hosted.mapInArrow(_fold_pages, _WRAPPERS)
     grouped = partial.selectExpr("*", f"spark_partition_id() DIV {MERGE_GROUPS} % {MERGE_GROUPS} AS part")
-    return grouped.groupBy("host", "part").applyInArrow(_merge, _WRAPPERS).groupBy("host").applyInArrow(_merge, _WRAPPERS)
+    merged = grouped.groupBy("host", "part").applyInArrow(_merge, _WRAPPERS)
+    return merged.groupBy("host").applyInArrow(_merge, _WRAPPERS)
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

@@ -118,7 +118,8 @@ def _blocks_left_to_compare(
     if not undecided.size.rows:
         return None
     rare = _rare_shingles(undecided.frame, components, similarity)
-    listed = stored(_in_open_groups(rare, "shingle").select("doc_id", "n_shingles", "component_id", "first_id").distinct())
+    in_open_groups = _in_open_groups(rare, "shingle").select("doc_id", "n_shingles", "component_id", "first_id")
+    listed = stored(in_open_groups.distinct())
     return _blocks_of_open_groups(listed.frame) if listed.size.rows else None
 
 

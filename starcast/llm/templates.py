@@ -18,7 +18,8 @@ eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
 """.split()
 # Units of length, mass, volume, time, money and others. Each also counts with a final "s".
 UNITS = """
-mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet ft yard mile
+mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre
+inch inches foot feet ft yard mile
 mg g kg milligram gram kilogram ton tonne ounce oz pound lb
 ml l milliliter millilitre liter litre gallon pint quart cup
 ms sec second min minute h hr hour day week month year

@@ -98,7 +98,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
         rule = F.when(fits, str(stronger)).otherwise(rule)
         verdict = F.when(fits, stronger.verdict).otherwise(verdict)
 
-    parted = pages.drop("host", "path", "rule", "verdict", "block_probability").select("*", *named(host=HOST, path=PATH))
+    cleared = pages.drop("host", "path", "rule", "verdict", "block_probability")
+    parted = cleared.select("*", *named(host=HOST, path=PATH))
     scored = parted.withColumn("block_probability", model.block_probability())
     return scored.withColumns({"rule": rule, "verdict": verdict})
 

@@ -51,6 +51,7 @@ LAYOUTS = {
         "<li><b>reader</b><p>{}</p></li>",
     ),
 }
+SOUP = "<p> </p> <div> </div> <h1> <li> <ul> <td> <article> <header> <a ='\" > & x y".split()
 
 
 def page(layout: str, number: int) -> tuple[str, str]:
@@ -93,7 +94,8 @@ def test_only_the_article_is_extracted(layout):
 
 def test_markup_leaves_nothing_but_its_text():
     source = """<!DOCTYPE html><title>t</title><style>p{}</style><ARTICLE><h1> A &amp;\n B </h2>
-        <p title="a>b">un<b>broken<script>x="</p>"</script></b> <a href=x>li</a>nk<!-- <p>no --> 1 < 2 &#x41;&eacute;&amp
+        <p title="a>b">un<b>broken<script>x="</p>"</script></b> <a href=x>li</a>nk<!-- <p>no -->
+        1 < 2 &#x41;&eacute;&amp
         <ul><li>one<li>two</ul><p hidden>no</p><table><tr><td>c1<td>c2</table><p>&lt;p&gt; last"""
     assert alone(source) == "A & B\nunbroken link 1 < 2 Aé&\none\ntwo\nc1\nc2\n<p> last"
 
@@ -109,13 +111,14 @@ def test_deep_nesting_and_long_pages_lose_nothing():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <ul> <td> <article> <header> <a ='\" > & x y".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_survived(tokens):
     assert "\n\n" not in alone("".join(tokens))
 
 
 def test_hosts_are_wrapped_across_tasks_and_odd_rows_alone(spark, either_join_plan):
-    rows = [(n, f"https://{host}.example/{n}", *page(layout, n)) for host, layout in enumerate(LAYOUTS) for n in range(8)]
+    hosts = enumerate(LAYOUTS)
+    rows = [(n, f"https://{host}.example/{n}", *page(layout, n)) for host, layout in hosts for n in range(8)]
     single = page("semantic", 50)
     rows += [(None, None, *single), (1, "no scheme", *single), *[(2, "https://twice.example/", *single)] * 6]
     rows += [(3, "https://0.example/", None, ""), (4, "https://emoji.example/", "<p>🎬é", "🎬é")]

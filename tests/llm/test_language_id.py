@@ -44,7 +44,8 @@ def test_gradient_equals_finite_differences():
 
     for parameter, gradient in zip(tagger.parameters, tagger.gradients(symbols, labels, weights), strict=True):
         change = chance.normal(0, 1e-6, parameter.shape)
-        assert (gradient * change).sum() == pytest.approx((loss(parameter, change) - loss(parameter, -change)) / 2, 1e-4)
+        difference = (loss(parameter, change) - loss(parameter, -change)) / 2
+        assert (gradient * change).sum() == pytest.approx(difference, rel=1e-4)
 
 
 def test_unseen_texts_are_identified_and_rare_languages_learned(spark, model):
@@ -79,4 +80,5 @@ def test_without_labels_nothing_is_identified(spark):
     empty = table(spark, [], SCHEMA)
     blank = fit_language_model(empty)
     assert identify_languages(empty, blank).count() == 0
-    assert_same_rows(identify_languages(table(spark, [(1, "kato")]), blank).select("lang_pred", "score"), [("und", 0.0)])
+    identified = identify_languages(table(spark, [(1, "kato")]), blank)
+    assert_same_rows(identified.select("lang_pred", "score"), [("und", 0.0)])

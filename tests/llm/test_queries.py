@@ -30,7 +30,8 @@ def test_report_matches_sql(spark, small_dir, query):
 
 
 def test_copies_lose_all_their_bytes_and_untouched_texts_none(spark, small_dir):
-    docs = read_corpus_table(spark, small_dir, "documents").selectExpr("*", "count(*) OVER (PARTITION BY text) AS copies")
+    copies = "count(*) OVER (PARTITION BY text) AS copies"
+    docs = read_corpus_table(spark, small_dir, "documents").selectExpr("*", copies)
     rows = queries.suffix_array_dedup(spark, small_dir).join(docs, "doc_id").cache()
     assert {row.n_removed == row.n_bytes for row in rows.where("copies > 1 AND n_bytes >= 200").collect()} == {True}
     assert rows.where("(n_spans = 0) = (kept_sha256 = sha2(text, 256))").count() == docs.count()

@@ -17,7 +17,8 @@ def is_toxic(doc_id: int) -> bool:
 
 def document(doc_id: int) -> tuple[int, str]:
     chance = random.Random(doc_id)
-    words = prose(doc_id, chance.randint(10, 80), vocabulary=300).split() + chance.choices(INSULTS, k=2 * is_toxic(doc_id))
+    words = prose(doc_id, chance.randint(10, 80), vocabulary=300).split()
+    words += chance.choices(INSULTS, k=2 * is_toxic(doc_id))
     return doc_id, " ".join(chance.sample(words, len(words)))
 
 

@@ -9,7 +9,12 @@ from tests.llm.samples import table
 from tests.support import assert_same_rows, final_plan
 
 LABELLED = "url STRING, blocked BOOLEAN"
-RULES = [UrlRule(BLOCK, "test", "/"), UrlRule(ALLOW, "site.test", "/en/"), UrlRule(ALLOW, "a.test"), UrlRule(BLOCK, "test", "/x")]
+RULES = [
+    UrlRule(BLOCK, "test", "/"),
+    UrlRule(ALLOW, "site.test", "/en/"),
+    UrlRule(ALLOW, "a.test"),
+    UrlRule(BLOCK, "test", "/x"),
+]
 
 
 def urls(spark, *listed: str | None):
@@ -19,7 +24,7 @@ def urls(spark, *listed: str | None):
 @pytest.fixture(scope="module")
 def model(spark):
     topics = {"casino": True, "pills": True, "library": False, "garden": False, "weather": False, "museum": False}
-    shapes = ["https://{}.example/", "http://my-{}.example/home", "https://www.{}24.example/a", "https://x.example/{}/1"]
+    shapes = ["https://{}.example/", "http://my-{}.example/home", "http://www.{}24.example/a", "http://x.example/{}/1"]
     rows = [(shape.format(topic), topics[topic]) for topic, shape in product(topics, shapes)]
     return fit_url_model(table(spark, [*rows, (None, True), ("https://unlabelled.example", None)], LABELLED))
 
