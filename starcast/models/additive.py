@@ -7,16 +7,18 @@ of the ratings, each aggregated within its task before the shuffle.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from starcast.defaults import LAMBDA, RATING_SCALE
 from starcast.functions.numeric import clamped, on_scale, rounded, shrunk
-from starcast.functions.sql import array, double, named
+from starcast.functions.sql import array, double, named, record
 from starcast.models.features import YEARS_OLD, with_features, with_movie_details, with_time_features
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN, Skew
+from starcast.session import concurrently
+from starcast.sources.scratch import checkpoint
 from starcast.sources.sizes import Size
 from starcast.sources.store import Store, Version
 
@@ -64,12 +66,14 @@ class AdditiveModel:
         catalogue: Dimension | None = None,
         details: Sequence[str] = (),
         beside: Sequence[Dimension] = (),
+        as_trained: bool = False,
     ) -> DataFrame:
         """Add every term's key and effect; an unseen key has a null effect.
 
         ``details`` names further columns of the movie and user tables, which are added as
         ``movie_<name>`` and ``user_<name>``. Tables ``beside`` them, keyed by user or by movie,
-        are looked up in the same shuffles.
+        are looked up in the same shuffles. Rows that are spread over users and movies
+        ``as_trained`` need no look at their skew, since the model's counts tell it.
         """
         by_id = [
             self.effects[term].select(term.effect, **{f"{term.name}_{c}": c for c in details})
@@ -79,7 +83,8 @@ class AdditiveModel:
         # Users come first, so that titles and genres are attached after the last shuffle.
         by_id = sorted([*by_id, *beside], key=lambda table: table.keys != (USER.key,))
         by_feature = {term: table for term, table in self.effects.items() if term not in (USER, MOVIE)}
-        joined = with_features(rows, catalogue, *by_id) if by_feature else lookup(rows, *by_id)
+        skew = {table.keys: _skew_of(table, self.n) for table in self.effects.values()} if as_trained else None
+        joined = with_features(rows, catalogue, *by_id, skew=skew) if by_feature else lookup(rows, *by_id, skew=skew)
         for term, table in by_feature.items():
             joined = _lookup_as_trained(joined, table, self.n, term.effect)
         return joined
@@ -164,12 +169,30 @@ def fit_additive_model(
         model = replace(model, effects={**model.effects, USER: _fit_users(ratings, model)})
     if GENRES in terms:
         time = terms[3] if len(terms) > 3 else None
-        left = _unexplained(ratings, catalogue, model, time)
+        left = _unexplained(ratings, catalogue, model, terms[3:])
         fitted = _fit_genres_and_time(left, time) if time else {GENRES: _fit_genres(left)}
         model = replace(model, effects={**model.effects, **fitted})
     return model
 
 
+def fit_with_profiles(
+    ratings: DataFrame, catalogue: Dimension | None, others: Sequence[Term], lam: float = LAMBDA
+) -> tuple[AdditiveModel, dict[Term, Dimension]]:
+    """Fit the full model, and in the same scans the effects that ``others`` time terms would have in place of age."""
+    ratings, times = ratings.where(on_scale()), (AGE, *others)
+    model = fit_additive_model(ratings, terms=(MOVIE, USER), lam=lam)
+    levels = array(record(term=f"'{term.name}'", level=term.key) for term in times)
+    left = _unexplained(ratings, catalogue, model, times).selectExpr("genres", "n", "total", f"inline({levels})")
+    sums = checkpoint(left.groupBy("genres", "term", "level").agg(*named(n="sum(n)", total="sum(total)")))
+
+    def fit(time: Term) -> dict[Term, Dimension]:
+        return _fit_genres_and_time(sums.where(f"term = '{time.name}'").withColumnRenamed("level", time.key), time)
+
+    with_age, *alternatives = concurrently(ratings.sparkSession, *(partial(fit, time) for time in times))
+    profiles = {time: fitted[time] for time, fitted in zip(others, alternatives)}
+    return replace(model, effects={**model.effects, **with_age}), profiles
+
+
 def _check_settings(terms: tuple[Term, ...], lam: float) -> None:
     allowed = [BASE_TERMS[:1], BASE_TERMS[:2], BASE_TERMS, *((*BASE_TERMS, t) for t in TIME_TERMS)]
     if terms not in allowed:
@@ -183,7 +206,11 @@ def _lookup_as_trained(rows: DataFrame, table: Dimension, total: int, *columns:
     values = table.select(*columns)
     if values.fits_broadcast:
         return lookup(rows, values)
-    return lookup(rows, values, skew=Skew.from_counts(table.frame, table.keys, total))
+    return lookup(rows, values, skew=_skew_of(table, total))
+
+
+def _skew_of(table: Dimension, total: int) -> Skew:
+    return Skew.from_counts(table.frame, table.keys, total)
 
 
 def _fit_movies(ratings: DataFrame, lam: float, scale: tuple[float, float]) -> AdditiveModel:
@@ -209,15 +236,17 @@ def _fit_users(ratings: DataFrame, model: AdditiveModel) -> Dimension:
     return Dimension.stage(users, "user_id")
 
 
-def _unexplained(ratings: DataFrame, catalogue: Dimension | None, model: AdditiveModel, time: Term | None) -> DataFrame:
+def _unexplained(
+    ratings: DataFrame, catalogue: Dimension | None, model: AdditiveModel, times: Sequence[Term]
+) -> DataFrame:
     """What movie and user effects leave of the ratings: a ``total`` for every ``n`` of them."""
-    calendar = [] if time is None else [YEAR.key if time == AGE else time.key]
+    calendar = list(dict.fromkeys(YEAR.key if time == AGE else time.key for time in times))
     cell, movie_tables = ["movie_id", *calendar], [model.effects[MOVIE].select("b_i")]
     if catalogue:
         movie_tables.append(catalogue.select("genres", "release_year"))
     else:
         ratings, cell = with_movie_details(ratings, None), [*cell, "genres", "release_year"]
-    narrow = (with_time_features(ratings) if time else ratings).selectExpr(*cell, "user_id", "rating")
+    narrow = (with_time_features(ratings) if times else ratings).selectExpr(*cell, "user_id", "rating")
     rows = _lookup_as_trained(narrow, model.effects[USER], model.n, "b_u")
 
     if all(table.fits_broadcast for table in movie_tables):
@@ -225,9 +254,9 @@ def _unexplained(ratings: DataFrame, catalogue: Dimension | None, model: Additiv
     else:
         # Summing per movie first spares the ratings a second shuffle, to meet the movie tables.
         sums = rows.groupBy(*cell).agg(*named(n="count(*)", total="sum(rating - b_u)"))
-    time_key = [f"{YEARS_OLD} AS {AGE.key}"] if time == AGE else calendar
+    time_keys = [f"{YEARS_OLD} AS {AGE.key}" if time == AGE else time.key for time in times]
     return lookup(sums, *movie_tables, skew=EVEN).selectExpr(
-        "genres", *time_key, "n", f"total - n * ({double(model.mu)} + b_i) AS total"
+        "genres", *time_keys, "n", f"total - n * ({double(model.mu)} + b_i) AS total"
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_datetime, utc_hour, utc_month, utc_year
 from starcast.functions.catalogue import release_year
-from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.lookup import Dimension, KnownSkew, lookup
 
 YEARS_OLD = "rating_year - release_year"
 
@@ -30,16 +30,21 @@ def with_time_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_movie_details(rows: DataFrame, catalogue: Dimension | None, *others: Dimension) -> DataFrame:
+def with_movie_details(
+    rows: DataFrame, catalogue: Dimension | None, *others: Dimension, skew: KnownSkew = None
+) -> DataFrame:
     """Give rows ``title``, ``genres`` and ``release_year``, and look up other tables on the way.
 
     Without a catalogue, the rows must carry their own title and genres.
     """
     if catalogue is None:
-        return lookup(rows, *others).withColumn("release_year", F.expr(release_year()))
-    return lookup(rows.drop("title", "genres"), *others, catalogue)
+        return lookup(rows, *others, skew=skew).withColumn("release_year", F.expr(release_year()))
+    return lookup(rows.drop("title", "genres"), *others, catalogue, skew=skew)
 
 
-def with_features(rows: DataFrame, catalogue: Dimension | None, *others: Dimension) -> DataFrame:
+def with_features(
+    rows: DataFrame, catalogue: Dimension | None, *others: Dimension, skew: KnownSkew = None
+) -> DataFrame:
     """Add the movie details, the time features and ``years_old``, the movie's age when rated."""
-    return with_time_features(with_movie_details(rows, catalogue, *others)).withColumn("years_old", F.expr(YEARS_OLD))
+    detailed = with_movie_details(rows, catalogue, *others, skew=skew)
+    return with_time_features(detailed).withColumn("years_old", F.expr(YEARS_OLD))

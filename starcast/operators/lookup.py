@@ -31,6 +31,9 @@ FEW_ROWS_RATIO = 10
 # A shuffled table is hashed instead of sorted while a partition's share of it stays below this.
 MAX_HASHED_PARTITION_BYTES = 32 * 2**20
 
+# The skew of a join's rows: alike for all keys, by the keys that it is known for, or unknown.
+KnownSkew = Skew | Mapping[tuple[str, ...], Skew] | None
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -83,7 +86,7 @@ class Dimension:
         return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
 
-def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: Skew | None = None) -> DataFrame:
+def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: KnownSkew = None) -> DataFrame:
     """Join each table to ``rows`` on that table's keys, numbers or strings that ``rows`` must already have.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Neighbouring tables with the same keys
@@ -93,7 +96,7 @@ def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: Skew |
     small = [table for table in tables if table.fits_broadcast]
     large = [table for table in tables if not table.fits_broadcast]
     for keys, group in groupby(large, key=lambda table: table.keys):
-        spread = skew or Skew.probe(rows, keys)
+        spread = (skew.get(keys) if isinstance(skew, Mapping) else skew) or Skew.probe(rows, keys)
         needed = _cut_to_wanted_keys(list(group), rows, spread)
         small += [table for table in needed if table.fits_broadcast]
         if shuffled := [table for table in needed if not table.fits_broadcast]:

@@ -30,6 +30,17 @@ def top_rows(frame: DataFrame, k: int, by: str, ties: str, largest: bool = True)
     return listed.selectExpr("posexplode(entries.entry)").selectExpr("pos + 1 AS place", "col.*")
 
 
+def lowest_lots(frame: DataFrame, lot: str, count: int, rows: int) -> DataFrame:
+    """A repeatable sample: the ``count`` of a frame's ``rows`` with the lowest value of the 64-bit hash ``lot``.
+
+    A plain top-k would gather ``count`` rows from every task. Lots are uniform, so those far above
+    the expected cut are dropped first.
+    """
+    share = min((2 * count + 50) / max(rows, 1), 1)
+    likely = frame.where(f"{lot} <= {round(share * 2**64) - 2**63 - 1}L")
+    return likely.orderBy(F.expr(lot), *frame.columns).limit(count)
+
+
 def with_position(frame: DataFrame, *order: str | Column) -> DataFrame:
     """Add each row's ``position``, from 1, in a total order over the whole frame.
 
