@@ -1,5 +1,6 @@
 """Measured table sizes. File sizes and planner estimates can be far too low to trust a broadcast."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -41,6 +42,9 @@ class Size:
         }
         return cls(totals[_ROWS], payload)
 
+    def __add__(self, other: "Size") -> "Size":
+        return Size(self.rows + other.rows, dict(Counter(self.payload) + Counter(other.payload)))
+
     def in_memory(self, columns: Sequence[str]) -> int:
         """The bytes of these columns as Spark rows: a word per field, one for the nulls, and the payload."""
         fixed = self.rows * WORD_BYTES * (len(columns) + 1)

@@ -8,9 +8,13 @@
 The manifest is written last, and readers ignore folders without one. So a rerun replaces all of a
 job's tables at once, a stopped job leaves the previous version in force, and nothing is ever
 overwritten or removed. A store takes one writer at a time.
+
+A version can also *amend* a keyed table. It then holds only the changes, and its manifest lists the
+earlier versions whose layers lie beneath them.
 """
 
 import json
+import math
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -23,6 +27,7 @@ from pyspark.sql.types import StructType
 from starcast.functions.sql import named
 from starcast.session import concurrently
 from starcast.sources.files import Folder
+from starcast.sources.layers import MergeRule, layers_to_keep
 from starcast.sources.sizes import Size
 
 MANIFEST = "_manifest.json"
@@ -31,12 +36,13 @@ _VERSION_NAME = re.compile(r"v\d{8}")
 
 @dataclass(frozen=True)
 class Version:
-    """One set of tables that belong together. ``tag`` says what they were made from."""
+    """One set of tables that belong together. ``tag`` says what they were made from, and ``notes`` how."""
 
     spark: SparkSession
     path: str
     tag: str
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -47,13 +53,27 @@ class Version:
         """The schema that a table was written with."""
         return StructType.fromJson(self.tables[table]["schema"])
 
+    def layers(self, table: str) -> dict[str, Size]:
+        """The versions that hold a table's rows, oldest first, and the sizes measured while they were written."""
+        entry = self.tables[table]
+        return {name: Size(**size) for name, size in {**entry.get("beneath", {}), self.name: entry["size"]}.items()}
+
     def size(self, table: str) -> Size:
-        """The size measured while a table was written."""
-        return Size(**self.tables[table]["size"])
+        """A table's size. If it has several layers, that is an upper bound."""
+        return sum(self.layers(table).values(), Size(0))
 
     def read(self, table: str) -> DataFrame:
         """Read one of the tables."""
-        return self.spark.read.schema(self.schema(table)).parquet(f"{self.path}/{table}")
+        layers = self.layers(table)
+        frames = [self.read_layer(table, name) for name in layers]
+        if len(frames) == 1:
+            return frames[0]
+        changed_rows = sum(size.rows for size in list(layers.values())[1:])
+        return MergeRule(**self.tables[table]["rule"]).merge(frames, changed_rows)
+
+    def read_layer(self, table: str, name: str) -> DataFrame:
+        """Read the rows that the version of this name has put in a table."""
+        return self.spark.read.schema(self.schema(table)).parquet(f"{self.path.rpartition('/')[0]}/{name}/{table}")
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Add tables, side by side, to a version that isn't committed yet."""
@@ -94,7 +114,8 @@ class Store:
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """Read a table of the newest complete version; it is empty until there is one."""
-        return self._read([self.latest()], table, schema)
+        version = self.latest()
+        return version.read(table) if version and table in version.tables else self._read([], table, schema)
 
     def read_appended(self, table: str, schema: str | StructType) -> DataFrame:
         """Read the rows that all complete versions together have put in a table."""
@@ -104,9 +125,18 @@ class Store:
         """Start a version in a fresh folder. Readers don't see it until it is committed."""
         return Version(self.spark, f"{self.path}/{_name(max(self._started(), default=0) + 1)}", tag)
 
+    def amend(self, version: Version, table: str, changes: DataFrame, rule: MergeRule) -> None:
+        """Give a version that isn't committed yet the current table with ``changes``, one row per key, on top."""
+        current = self.latest()
+        layers = list(current.layers(table).items()) if current and table in current.tables else []
+        keep = layers_to_keep([size.rows for _, size in layers])
+        absorbed = [current.read_layer(table, name) for name, _ in layers[keep:]]
+        version.write({table: rule.merge([*absorbed, changes], math.inf)})
+        version.tables[table] |= {"rule": asdict(rule), "beneath": {name: asdict(size) for name, size in layers[:keep]}}
+
     def commit(self, version: Version) -> Version:
         """Make a version the current one."""
-        manifest = json.dumps({"tag": version.tag, "tables": version.tables}, indent=1)
+        manifest = json.dumps({"tag": version.tag, "notes": version.notes, "tables": version.tables}, indent=1)
         self._folder.create_text(f"{version.name}/{MANIFEST}", manifest)
         return version
 
