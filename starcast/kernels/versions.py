@@ -1,0 +1,63 @@
+"""The current version of every rating as stream state, kept in pages of neighbouring ids."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql.streaming.state import GroupState
+
+# A version is a row of these BIGINT fields, so that pandas never meets a null or rounds an id. ``is_message``
+# is 0 for a row of the fixed log, ``nulls`` has a bit for a null user and a null movie, and ``rating`` holds a double.
+FIELDS = ("rating_id", "is_message", "message_id", "nulls", "user_id", "movie_id", "rating")
+# One state row holds the versions of this many consecutive ids at most.
+PAGE_IDS = 256
+
+
+def first_of_each_id(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Drop the repeats within each batch, so that no id floods the task that has its state."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
+def into_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per page and batch, with the newest version of each of its ratings."""
+    for batch in filter(len, batches):
+        versions = _newest(np.column_stack([batch[name].to_numpy().view(np.int64) for name in FIELDS]))
+        pages, firsts = np.unique(versions[:, 0] // PAGE_IDS, return_index=True)
+        yield pa.record_batch({"page": pages, "versions": [part.tobytes() for part in np.split(versions, firsts[1:])]})
+
+
+def update_page(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring a page up to date, and emit the versions that come into force and those that they replace."""
+    before = _unpack(state.get[0] if state.exists else b"")
+    after = before
+    for frame in arrivals:
+        arrived = _unpack(b"".join(frame["versions"]))
+        # Rows of the log are in the totals from the start, so they count as known.
+        before = _newest(np.vstack([before, arrived[arrived[:, 1] == 0]]))
+        after = _newest(np.vstack([after, arrived]))
+    state.update((after.tobytes(),))
+    places = after[:, 0].searchsorted(before[:, 0])
+    same = (after[places] == before).all(axis=1)
+    if same.sum() < len(after):
+        yield pd.DataFrame({"added": [np.delete(after, places[same], 0).tobytes()], "gone": [before[~same].tobytes()]})
+
+
+def signed_versions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``update_page`` emits as plain rows, with a ``sign`` of 1 or -1."""
+    for batch in batches:
+        for sign, column in ((1, "added"), (-1, "gone")):
+            *_, nulls, user, movie, rating = _unpack(b"".join(batch[column].to_pylist())).T.copy()
+            ids = {"user_id": pa.array(user, mask=nulls & 1 > 0), "movie_id": pa.array(movie, mask=nulls & 2 > 0)}
+            yield pa.record_batch({"sign": np.full(len(nulls), sign), **ids, "rating": rating.view(float)})
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.int64).reshape(-1, len(FIELDS))
+
+
+def _newest(versions: np.ndarray) -> np.ndarray:
+    """The newest version of each rating, in order of their ids."""
+    newest_first = versions[np.lexsort(versions.T[2::-1])[::-1]]
+    return newest_first[np.unique(newest_first[:, 0], return_index=True)[1]]

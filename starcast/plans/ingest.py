@@ -1,31 +1,44 @@
 """Jobs that bring ratings and movies into typed tables, and check them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starcast.analysis.audit import count_offences, find_offenders
 from starcast.functions.sql import named
 from starcast.operators.lookup import Dimension, lookup
-from starcast.operators.skew import Skew
+from starcast.operators.skew import SALT, Skew
 from starcast.sources.dumps import TextDump, parse_movie_lines, parse_rating_lines, unusable_lines, usable_ratings
-from starcast.sources.files import Folder
 from starcast.sources.store import Store, Version
 
 
 def restore_dump(archive: DataFrame, path: str) -> TextDump:
-    """Turn a table of archived lines, with or without their ``file_name``, back into text at ``path``."""
-    # Readers drop a byte order mark at the start of a file, so lines that begin with one go last.
-    marked = F.expr(r"startswith(line, '\uFEFF')")
+    """Turn a table of archived lines, with or without their ``file_name``, back into text at ``path``.
+
+    Reading it gives the same names and lines, whatever they are. Names are kept in a table, since
+    not every one fits a path.
+    """
     if "file_name" not in archive.columns:
-        archive.sortWithinPartitions(marked).write.text(path)
+        _write_text(archive.selectExpr(_with_mark(f"monotonically_increasing_id() % {2**33}L = 0")), path)
         return TextDump(path)
+    digest = "sha2(to_json(array(file_name)), 256) AS digest"
+    counts = archive.groupBy("file_name").agg(*named(n="count(*)")).selectExpr("*", digest)
+    names = Dimension.stage(counts, "file_name", total="coalesce(sum(n), 0)", most="coalesce(max(n), 0)")
+
     # A small file is written by one task, and a large one in parts by several.
-    lines = archive.selectExpr("file_name", "line", "hash(line) AS scatter")
-    gathered = Skew.probe(lines, ["file_name"]).cluster(lines, ["file_name"])
-    encoded = gathered.selectExpr("url_encode(file_name) AS file_name", "line")
-    encoded.sortWithinPartitions("file_name", marked).write.partitionBy("file_name").text(path)
-    written = Folder(archive.sparkSession, path).names()
-    return TextDump(path, in_parts=any(name.startswith("file_name=") for name in written))
+    skew = Skew.from_counts(names.frame, names.keys, **names.totals)
+    lines = lookup(archive.selectExpr("file_name", "line", "hash(line) AS scatter"), names.select("digest"), skew=skew)
+    number = "0" if skew.hot is None else SALT
+    parts = skew.salt(lines, names.keys).selectExpr(f"concat(digest, '-', {number}) AS part", "line")
+    _write_text(parts.selectExpr("part", _with_mark("row_number() OVER (PARTITION BY part ORDER BY part) = 1")), path)
+    return TextDump(path, names.keyed_by("digest") if names.size.rows else None)
+
+
+def _with_mark(is_first: str) -> str:
+    """Readers drop a byte order mark at the start of a file. Each file gets one to spare, so no line loses its own."""
+    return rf"IF({is_first}, concat('\uFEFF', line), line) AS line"
+
+
+def _write_text(lines: DataFrame, path: str) -> None:
+    lines.write.option("maxRecordsPerFile", 0).partitionBy(*lines.columns[:-1]).text(path)
 
 
 def load_rating_dump(dump: TextDump, store: Store) -> Version:

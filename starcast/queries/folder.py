@@ -13,7 +13,7 @@ from starcast.plans.ingest import restore_dump
 from starcast.sources.dumps import TextDump
 from starcast.sources.scratch import new_folder
 from starcast.sources.store import Store
-from starcast.sources.tables import read_table, stream_table
+from starcast.sources.tables import BYTES_PER_BATCH, read_table, stream_table
 
 
 class DataFolder:
@@ -26,9 +26,9 @@ class DataFolder:
         """A table with all its rows."""
         return read_table(self.spark, self.path, name)
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """A table as a stream."""
-        return stream_table(self.spark, self.path, name)
+        return stream_table(self.spark, self.path, name, bytes_per_batch)
 
     def dump(self, name: str) -> TextDump:
         """The text files that a table of raw lines archives."""

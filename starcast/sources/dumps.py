@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.numeric import on_scale
-from starcast.sources.tables import file_stream
+from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.skew import Skew
+from starcast.sources.tables import BYTES_PER_BATCH, file_stream
 
 # A field is a number that fits 64 bits, with any spaces around it. Ratings may have decimals.
 _INTEGER = " *-?[0-9]{1,18} *"
@@ -22,20 +24,20 @@ _RATING_TYPES = {"user_id": "BIGINT", "movie_id": "BIGINT", "rating": "DOUBLE",
 class TextDump:
     """UTF-8 text at ``path``, read as rows of ``file_name`` and ``line``.
 
-    The path is a file or a folder of files. With ``in_parts``, each file is instead a folder
-    ``file_name=<URL-encoded name>`` of parts, which many tasks can write.
+    The path is a file or a folder of files. With ``names``, each file is instead written in parts, in
+    folders ``part=<digest>-<number>``. That table has the ``file_name`` and line count ``n`` of each ``digest``.
     """
 
     path: str
-    in_parts: bool = False
+    names: Dimension | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines that are there now."""
         return self._with_file_name(spark.read.schema(self._schema).text(self.path))
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The lines of a folder's files as they arrive."""
-        return self._with_file_name(file_stream(spark, self._schema, files_per_batch).text(self.path))
+        return self._with_file_name(file_stream(spark, self._schema, bytes_per_batch).text(self.path))
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A digest of the files' names, sizes and times. It reads none of their content."""
@@ -45,10 +47,14 @@ class TextDump:
 
     @property
     def _schema(self) -> str:
-        return "line STRING, file_name STRING" if self.in_parts else "line STRING"
+        return "line STRING, part STRING" if self.names else "line STRING"
 
     def _with_file_name(self, lines: DataFrame) -> DataFrame:
-        encoded = "coalesce(file_name, '')" if self.in_parts else "replace(_metadata.file_name, '+', '%2B')"
+        if self.names:
+            parts = lines.selectExpr("substring_index(part, '-', 1) AS digest", "line")
+            skew = Skew.from_counts(self.names.frame, self.names.keys, **self.names.totals)
+            return lookup(parts, self.names.select("file_name"), how="inner", skew=skew).select("file_name", "line")
+        encoded = "replace(_metadata.file_name, '+', '%2B')"
         # Decoding costs more than parsing the line, and few names need it.
         name = f"IF(contains({encoded}, '%') OR contains({encoded}, '+'), url_decode({encoded}), {encoded})"
         return lines.selectExpr(f"{name} AS file_name", "line")

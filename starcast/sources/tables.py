@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A backlog is worked off in batches of this size, so that a stop loses the work of only one.
+BYTES_PER_BATCH = 8 * 2**30
+
 RATING_FIELDS = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
 MOVIE_FIELDS = "movie_id BIGINT, title STRING, genres STRING"
 
@@ -23,13 +26,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Read the same table as a stream, which also picks up files that are added later."""
     # A file stream refuses the plain path of a single file, but accepts a pattern matching it.
-    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{folder}/{{{name}}}.parquet")
+    return file_stream(spark, SCHEMAS[name], bytes_per_batch).parquet(f"{folder}/{{{name}}}.parquet")
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for arriving files. By default Spark would skip files dated a week before the newest."""
+def file_stream(spark: SparkSession, schema: str, bytes_per_batch: int | None) -> DataStreamReader:
+    """A reader for arriving files. A batch takes whole files up to the given size, and always at least one."""
+    # By default Spark would skip files dated a week before the newest.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader

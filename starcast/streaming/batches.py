@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.functions.sql import named
+from starcast.kernels.versions import first_of_each_id
+from starcast.sources.layers import MergeRule
 from starcast.sources.store import Store, Version
 
+# Repeats may come however late, so state never expires. RocksDB keeps it on disk instead of the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Writes the tables that a batch gives into the version prepared for it.
 BatchWriter = Callable[[DataFrame, Version], None]
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives, however late a repeat comes.
-
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them within
-    each task first. It updates a row whenever a copy arrives, and the batch's own time tells the
-    first update from later ones.
-    """
-    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*stream.columns)
-    seen = stamped.agg(*named(is_new="min(batch_time) = max(batch_time)"))
-    return seen.where("is_new").drop("is_new")
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each id, which is never null, however late a repeat comes. Only the ids are remembered."""
+    return stream.mapInArrow(lambda batches: first_of_each_id(batches, key), stream.schema).dropDuplicates([key])
 
 
 def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, every: str | None = None) -> StreamingQuery:
@@ -32,7 +35,7 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, every:
     folder if not.
 
     The query ends once it has handled the input available at its start. With an interval such as
-    ``every="1 minute"`` it keeps running instead.
+    ``every="1 minute"`` it keeps running instead. Unless the session names a state store, this selects RocksDB.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -45,6 +48,8 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, every:
         write(batch, version)
         store.commit(version)
 
+    for setting, value in STATE_SETTINGS.items():
+        stream.sparkSession.conf.set(setting, stream.sparkSession.conf.get(setting, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.path}/_progress")
@@ -60,9 +65,8 @@ def land(batch: DataFrame, version: Version) -> DataFrame:
     return version.read("received")
 
 
-def add_to_totals(store: Store, table: str, changes: DataFrame, key: str) -> DataFrame:
-    """The store's running totals per ``key`` after adding ``changes``, whose other columns are summed."""
-    if previous := store.latest():
-        changes = changes.union(previous.read(table).selectExpr(*changes.columns))
-    sums = {column: f"sum({column})" for column in changes.columns if column != key}
-    return changes.groupBy(key).agg(*named(**sums))
+def add_to_totals(store: Store, version: Version, table: str, changes: DataFrame) -> None:
+    """Add to a table of running totals. The first column of ``changes`` is the key, and the others are summed."""
+    key, *values = changes.columns
+    sums = changes.groupBy(key).agg(*named(**{column: f"sum({column})" for column in values}))
+    store.amend(version, table, sums, MergeRule(key, summed=True))

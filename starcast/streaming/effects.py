@@ -1,50 +1,62 @@
 """Keeping movie and user effects current while ratings and corrections stream in.
 
-A message counts only if it is the newest version of its rating seen so far. It then adds its
-values to the running totals and takes back those of the version it replaces. Totals therefore
-don't depend on order, batching or repeats, and the rating log is never aggregated again.
+Keyed state holds the current version of every rating. A message counts only if it is newer. It then
+adds its values to the running totals and takes back those of the version it replaces. Totals therefore
+don't depend on order, batching or repeats, and a batch costs what it holds, however long the history.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starcast.defaults import LAMBDA
 from starcast.functions.numeric import on_scale, rounded, shrunk
-from starcast.functions.sql import array, double, named, record
+from starcast.functions.sql import double
+from starcast.kernels.versions import into_pages, signed_versions, update_page
 from starcast.models.additive import MOVIE, USER, AdditiveModel
 from starcast.operators.lookup import lookup
-from starcast.operators.upsert import winning_changes
-from starcast.sources.scratch import checkpoint_with_totals
 from starcast.sources.store import Store, Version
+from starcast.sources.tables import file_stream
 from starcast.streaming.batches import add_to_totals, land, publish_batches
 
-_MESSAGE = ("rating_id", "message_id", "user_id", "movie_id", "rating")
+_LOG = "rating_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE"
 
 
 def start_movie_effects(
     feed: DataFrame, ratings: DataFrame, store: Store, lam: float = LAMBDA, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every movie's mean rating and shrunk effect, starting from the fixed log ``ratings``."""
+    """Keep every movie's number and sum of ratings, starting from the fixed log ``ratings``.
 
-    def with_effects(totals: DataFrame) -> DataFrame:
-        movies, overall = checkpoint_with_totals(totals.where("n > 0"), mu="sum(total) / sum(n)")
-        effect = shrunk(f"total / n - {double(overall['mu'])}", "n", lam)
-        return movies.selectExpr("*", "total / n AS avg_rating", f"{rounded(effect)} AS b_i")
+    The log is read only when the store is new. Its copy there seeds the state in the first batch.
+    """
 
-    def write(batch: DataFrame, version: Version) -> None:
-        changes = _signed_changes(land(batch, version), store, ratings)
-        sums = changes.selectExpr("movie_id", "sign AS n", "sign * rating AS total")
-        version.write({"movies": with_effects(add_to_totals(store, "movies", sums, "movie_id"))})
+    def add(changes: DataFrame, version: Version) -> None:
+        version.notes.update(lam=lam, log=log)
+        add_to_totals(store, version, "movies", changes.selectExpr("movie_id", "sign AS n", "sign * rating AS total"))
+
+    if current := store.latest():
+        log = current.notes["log"]
+    else:
+        first = store.begin()
+        first.write({"log": ratings.where(on_scale()).to(StructType.fromDDL(_LOG))})
+        log = f"{first.name}/log"
+        add(first.read("log").selectExpr("*", "1L AS sign"), first)
+        store.commit(first)
 
-    if store.latest() is None:
-        logged = ratings.where(on_scale()).groupBy("movie_id").agg(*named(n="count(*)", total="sum(rating)"))
-        store.publish({"movies": with_effects(logged)})
-    return publish_batches(feed.selectExpr(*_MESSAGE), store, write, every)
+    seeds = file_stream(store.spark, _LOG, bytes_per_batch=None).parquet(f"{store.path}/{log}")
+    return publish_batches(_signed_changes(feed, seeds), store, add, every)
 
 
 def movie_effects(store: Store) -> DataFrame:
-    """Each ``movie_id`` with its current ``n``, ``avg_rating`` and ``b_i``."""
-    return store.current().read("movies").drop("total")
+    """Each ``movie_id`` with its current ``n``, ``avg_rating`` and ``b_i``.
+
+    Every rating moves the overall mean and with it all effects, so these are worked out on reading.
+    """
+    version = store.current()
+    movies = version.read("movies").where("n > 0")
+    (mu,) = movies.selectExpr("sum(total) / sum(n)").first()
+    effect = shrunk(f"total / n - {double(mu)}", "n", version.notes["lam"])
+    return movies.selectExpr("movie_id", "n", "total / n AS avg_rating", f"{rounded(effect)} AS b_i")
 
 
 def start_new_user_effects(
@@ -54,27 +66,44 @@ def start_new_user_effects(
     known_users, movies = model.effects[USER].select(), model.effects[MOVIE].select("b_i")
 
     def write(batch: DataFrame, version: Version) -> None:
-        changes = lookup(_signed_changes(land(batch, version), store), known_users, how="left_anti")
+        changes = lookup(land(batch, version), known_users, how="left_anti")
         sums = lookup(changes, movies).selectExpr(
             "user_id", "sign AS n", f"sign * (rating - {double(model.mu)} - coalesce(b_i, 0)) AS total"
         )
-        totals = add_to_totals(store, "users", sums, "user_id").where("n > 0")
-        version.write({"users": totals.selectExpr("*", f"{rounded(shrunk('total / n', 'n', model.lam))} AS b_u")})
+        version.notes["lam"] = model.lam
+        add_to_totals(store, version, "users", sums)
 
-    return publish_batches(feed.selectExpr(*_MESSAGE), store, write, every)
+    return publish_batches(_signed_changes(feed), store, write, every)
 
 
 def new_user_effects(store: Store) -> DataFrame:
     """Each new ``user_id`` with their current ``n`` and ``b_u``."""
-    return store.read_latest("users", "user_id BIGINT, n BIGINT, b_u DOUBLE")
-
-
-def _signed_changes(messages: DataFrame, store: Store, ratings: DataFrame | None = None) -> DataFrame:
-    """The ratings that a batch brings into force, with ``sign`` 1, and those it replaces, with -1."""
-    known = store.read_appended("received", messages.schema)
-    if ratings is not None:
-        known = known.union(ratings.selectExpr("rating_id", "NULL", "user_id", "movie_id", "rating"))
-    winners = winning_changes(known, messages, key="rating_id", order=["message_id"])
-    new = record(sign="1L", user_id="user_id", movie_id="movie_id", rating="rating")
-    old = record(sign="-1L", user_id="old_user_id", movie_id="old_movie_id", rating="old_rating")
-    return winners.frame.selectExpr(f"inline({array([new, old])})").where(on_scale())
+    users = store.read_latest("users", "user_id BIGINT, n BIGINT, total DOUBLE").where("n > 0")
+    lam = version.notes["lam"] if (version := store.latest()) else LAMBDA
+    return users.selectExpr("user_id", "n", f"{rounded(shrunk('total / n', 'n', lam))} AS b_u")
+
+
+def _signed_changes(feed: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """A stream of the ratings that come into force, with ``sign`` 1, and of those they replace, with -1."""
+    pages = _pages(feed, is_message=True)
+    if log is not None:
+        pages = pages.union(_pages(log, is_message=False))
+    updates = pages.groupBy("page").applyInPandasWithState(
+        update_page, "added BINARY, gone BINARY", "versions BINARY", "update", "NoTimeout"
+    )
+    return updates.mapInArrow(signed_versions, "sign BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE").where(
+        on_scale()
+    )
+
+
+def _pages(ratings: DataFrame, is_message: bool) -> DataFrame:
+    versions = ratings.selectExpr(
+        "bigint(rating_id) AS rating_id",
+        f"bigint({is_message}) AS is_message",
+        f"bigint({'message_id' if is_message else 0}) AS message_id",
+        "bigint(user_id IS NULL) + 2 * bigint(movie_id IS NULL) AS nulls",
+        "coalesce(user_id, 0L) AS user_id",
+        "coalesce(movie_id, 0L) AS movie_id",
+        "coalesce(rating, double('NaN')) AS rating",
+    )
+    return versions.mapInArrow(into_pages, "page BIGINT, versions BINARY")

@@ -1,7 +1,7 @@
 """Applying a fixed, saved model to streams of requests and of new ratings.
 
 A retry repeats a whole row, and is recognised however late it comes. So these streams use no
-watermark and remember every row. On a cluster, keep that state in Spark's RocksDB state store.
+watermark and remember every id.
 """
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ def start_answering(
         )
         version.write({"answers": answers})
 
-    return publish_batches(first_arrivals(requests), store, write, every)
+    return publish_batches(first_arrivals(requests, "request_id"), store, write, every)
 
 
 def answers(store: Store) -> DataFrame:
@@ -44,11 +44,11 @@ def start_monitoring(
         changes = model.score(land(batch, version), catalogue).selectExpr(
             f"{utc_date()} AS rating_date", "1L AS n", "bigint(error IS NULL) AS n_missing", "pow(error, 2) AS squares"
         )
-        version.write({"days": add_to_totals(store, "days", changes, "rating_date")})
+        add_to_totals(store, version, "days", changes)
 
     dated = feed.where(f"ts IS NOT NULL AND {on_scale(scale=model.scale)}")
     messages = dated.selectExpr("message_id", "user_id", "movie_id", "rating", "ts")
-    return publish_batches(first_arrivals(messages), store, write, every)
+    return publish_batches(first_arrivals(messages, "message_id"), store, write, every)
 
 
 def daily_errors(store: Store) -> DataFrame:

@@ -8,7 +8,7 @@ from starcast.models.features import as_catalogue
 from starcast.queries import streams_sql, tables_sql
 from starcast.queries.folder import DataFolder
 from starcast.sources.dumps import TextDump, parse_movie_lines
-from starcast.sources.store import Store
+from starcast.sources.store import Store, Version
 from starcast.sources.tables import stream_table
 from starcast.streaming import effects, ingest, scoring
 from tests.awkward import awkward_tables
@@ -111,7 +111,7 @@ def test_running_stream_keeps_its_table_current_after_each_batch(spark, tmp_path
     inbox, sent_at = str(tmp_path / "inbox"), awkward_tables()["rating_feed"][0][-1]
     log = spark.sql("VALUES (1L, 5L, 10L, 4D) AS t(rating_id, user_id, movie_id, rating)")
     add_file(inbox, "rating_feed", [(1, 2, 6, 10, 2.0, 0, sent_at)])
-    feed = stream_table(spark, inbox, "rating_feed", files_per_batch=1)
+    feed = stream_table(spark, inbox, "rating_feed", bytes_per_batch=1)
     query = effects.start_movie_effects(feed, log, store, lam=1, every="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -121,3 +121,32 @@ def test_running_stream_keeps_its_table_current_after_each_batch(spark, tmp_path
         assert_same_rows(effects.movie_effects(store), [(10, 1, 2.0, -0.75), (20, 1, 5.0, 0.75)])
     finally:
         query.stop()
+
+
+def test_twentieth_batch_reads_and_writes_no_more_than_the_second(spark, tmp_path, store, monkeypatch):
+    inbox, sent_at = str(tmp_path / "inbox"), awkward_tables()["rating_feed"][0][-1]
+    log = spark.range(2000).selectExpr("id AS rating_id", "id AS user_id", "id % 500 AS movie_id", "4D AS rating")
+    for batch in range(20):
+        corrections = [(batch + 100 * i, batch + 500 * i, 1, batch, 2.0, 0, sent_at) for i in range(4)]
+        add_file(inbox, "rating_feed", corrections)
+    read_layer, commit, stored_rows_read, written = Version.read_layer, Store.commit, [0], []
+
+    def counting_read(version, table, name):
+        stored_rows_read[-1] += version.layers(table)[name].rows
+        return read_layer(version, table, name)
+
+    def counting_commit(self, version):
+        stored_rows_read.append(0)
+        written.append(version.layers("movies")[version.name].rows)
+        return commit(self, version)
+
+    monkeypatch.setattr(Version, "read_layer", counting_read)
+    monkeypatch.setattr(Store, "commit", counting_commit)
+    query = effects.start_movie_effects(stream_table(spark, inbox, "rating_feed", bytes_per_batch=1), log, store)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2004] + [4] * 19
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert (stored_rows_read[20], written[20]) == (stored_rows_read[2], written[2]) == (0, 1)
+    assert max(stored_rows_read[1:]) < 20
+    expected = [(movie, 4, 2.0 if movie < 20 else 4.0) for movie in range(500)]
+    assert_same_rows(effects.movie_effects(store).drop("b_i"), expected)
