@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame
 from starcast.defaults import RATING_SCALE, SEED, TARGET_RMSE
 from starcast.functions.numeric import root_mean_square, rounded, seeded_hash
 from starcast.functions.sql import array, double, named, record
+from starcast.kernels.resampling import resampled_sums
 from starcast.models.additive import AGE, HOUR, MONTH, AdditiveModel, Term
 from starcast.operators.lookup import Dimension, lookup
-from starcast.operators.skew import EVEN
 from starcast.operators.summary import summary_rows
 from starcast.sources.scratch import checkpoint_with_totals
 from starcast.sources.sizes import Size
 
 RESAMPLES = 200
-# Errors are pooled into this many random groups, which are then resampled in place of the rows.
-RESAMPLING_GROUPS = 2048
 # Standard errors on each side of a 95% interval.
 INTERVAL_WIDTH = 1.96
 
@@ -127,27 +125,21 @@ def prediction_range(scored: DataFrame, scale: tuple[float, float] = RATING_SCAL
 def rmse_interval(scored: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
     """One row: ``n``, ``rmse``, its bootstrap ``std_error`` and the interval ``low`` to ``high``.
 
-    Rows fall at random into a fixed number of groups, and the groups are drawn with replacement
-    (Chamandy et al. 2012). That has the spread of resampling rows, but reads each row once instead
-    of once per resample.
+    Each row enters each resample a Poisson number of times, which is drawing with replacement
+    without knowing the number of rows. The rows are read once, and a task emits one sum per resample.
     """
-    group = f"pmod({seeded_hash('group', seed, 'rating_id')}, {RESAMPLING_GROUPS}L)"
-    pooled = scored.groupBy(*named(grp=group)).agg(*named(n="count(error)", squares="sum(pow(error, 2))"))
-    pooled_rmse = "sqrt(try_divide(sum(squares), sum(n)))"
-    groups = Dimension.stage(pooled, "grp", n="coalesce(sum(n), 0)", rmse=pooled_rmse)
-    draws = scored.sparkSession.range(resamples * RESAMPLING_GROUPS).selectExpr(
-        f"id DIV {RESAMPLING_GROUPS} AS resample",
-        f"pmod({seeded_hash('resample', seed, 'id')}, {RESAMPLING_GROUPS}L) AS grp",
-    )
-    resampled = lookup(draws, groups, how="inner", skew=EVEN).groupBy("resample").agg(*named(outcome=pooled_rmse))
-    rmse, margin = double(groups.totals["rmse"]), f"{double(INTERVAL_WIDTH)} * stddev(outcome)"
-    return resampled.selectExpr(
-        f"{groups.totals['n']}L AS n",
-        f"{rmse} AS rmse",
-        "stddev(outcome) AS std_error",
-        f"{rmse} - {margin} AS low",
-        f"{rmse} + {margin} AS high",
+    lot = seeded_hash("resample", seed, "rating_id")
+    rows = scored.where("error IS NOT NULL").selectExpr(f"{lot} AS lot", "pow(error, 2) AS value")
+    schema = "resample BIGINT, n DOUBLE, total DOUBLE"
+    sums = rows.mapInArrow(lambda batches: resampled_sums(batches, resamples), schema)
+    outcomes = sums.groupBy("resample").agg(*named(n="sum(n)", rmse="sqrt(try_divide(sum(total), sum(n)))"))
+    spread = outcomes.selectExpr(
+        "coalesce(bigint(max(n) FILTER (WHERE resample = 0)), 0) AS n",
+        "max(rmse) FILTER (WHERE resample = 0) AS rmse",
+        "stddev(rmse) FILTER (WHERE resample > 0) AS std_error",
     )
+    margin = f"{double(INTERVAL_WIDTH)} * std_error"
+    return spread.selectExpr("*", f"rmse - {margin} AS low", f"rmse + {margin} AS high")
 
 
 def screen_time_terms(
