@@ -15,7 +15,7 @@ from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.matrix import SparseMatrix
 from starcast.operators.members import KINDS, of_kind, per_member
 from starcast.operators.ranking import with_position
-from starcast.operators.skew import EVEN
+from starcast.operators.skew import EVEN, Skew
 from starcast.operators.solvers import leading_eigenvectors
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import checkpoint_with_totals, materialise
@@ -23,6 +23,8 @@ from starcast.sources.scratch import checkpoint_with_totals, materialise
 ACTIVE_SHARE = 0.1
 NOTICEABLE_SHARE = 0.001
 CORE_DEGREE = 20
+# While the core is peeled, its pairs are stored anew whenever fewer than this share of them is left.
+SURVIVING_SHARE = 0.9
 PATTERN_COUNT = 3
 PATTERN_TOLERANCE = 0.01
 
@@ -109,7 +111,7 @@ def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
 
     One row per member: ``kind``, ``id`` and ``degree``. Members with too few partners are peeled
     off, users and movies in turn, until none is left. A turn handles only the pairs of those who
-    have just dropped out, so the later turns shuffle next to nothing.
+    have just dropped out, and the stored pairs are cut down to the survivors' as these get fewer.
     """
     pairs = materialise(ratings.where(_IDENTIFIED).selectExpr("user_id", "movie_id").distinct())
     weak = f"degree < {degree}"
@@ -117,12 +119,21 @@ def dense_core(ratings: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
     def tallied(changes: DataFrame, key: str) -> Dimension:
         # Those who left in an earlier turn have only losses, and must not be peeled again.
         remaining = changes.groupBy(key).agg(*named(degree="sum(degree)")).where("degree > 0")
-        return Dimension.stage(remaining, key, weak=f"count_if({weak})")
+        return Dimension.stage(remaining, key, weak=f"count_if({weak})", pairs="coalesce(sum(degree), 0)")
 
     peeled, others = (tallied(pairs.selectExpr(key, "1L AS degree"), key) for key in pairs.columns)
+    stored = peeled.totals["pairs"]
+
+    def of_members(rows: DataFrame, side: Dimension, among: Dimension) -> DataFrame:
+        counts = among.frame.withColumnRenamed("degree", "n")
+        return lookup(rows, side.select(), how="left_semi", skew=Skew.from_counts(counts, side.keys, stored))
+
     while peeled.totals["weak"] or others.totals["weak"]:
         if peeled.totals["weak"]:
-            lost = lookup(pairs, peeled.where(weak, peeled.totals["weak"]).select(), how="left_semi")
+            if peeled.totals["pairs"] < SURVIVING_SHARE * stored:
+                pairs = materialise(of_members(of_members(pairs, others, others), peeled, peeled))
+                stored = peeled.totals["pairs"]
+            lost = of_members(pairs, peeled.where(weak, peeled.totals["weak"]), peeled)
             others = tallied(others.frame.union(lost.selectExpr(*others.keys, "-1L")), *others.keys)
             peeled = replace(peeled.where(f"NOT {weak}"), totals={"weak": 0})
         peeled, others = others, peeled

@@ -1,6 +1,6 @@
 """Testing the movie and user model as it is used: fit on the past, predict the following year.
 
-The fits for all years share three scans. Each movie carries its effect as of every year, and a
+The fits for all years share four scans. Each movie carries its effect as of every year, and a
 rating counts towards only those later years in which its user comes back.
 """
 
@@ -13,7 +13,9 @@ from starcast.functions.calendar import utc_year
 from starcast.functions.numeric import clamped, on_scale, root_mean_square
 from starcast.functions.sql import array, double, named
 from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.skew import Skew
 from starcast.session import concurrently
+from starcast.sources.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -25,9 +27,9 @@ class _History:
     means: list[float | None]
 
     @classmethod
-    def of(cls, dated: DataFrame) -> "_History":
+    def of(cls, sums: DataFrame) -> "_History":
         history, n, total = cls([], [], []), 0, 0.0
-        for row in sorted(dated.groupBy("year").agg(*named(n="count(*)", total="sum(rating)")).collect()):
+        for row in sorted(sums.groupBy("year").agg(*named(n="sum(n)", total="sum(total)")).collect()):
             history.years.append(row.year)
             history.counts.append(n)
             history.means.append(total / n if n else None)
@@ -42,29 +44,39 @@ def yearly_backtest(ratings: DataFrame, lam: float = LAMBDA, scale: tuple[float,
     """
     with_year = ratings.selectExpr("user_id", "movie_id", "rating", f"{utc_year()} AS year")
     dated = with_year.where(f"year IS NOT NULL AND {on_scale(scale=scale)}")
-    history = _History.of(dated)
+    movie_years, user_years = concurrently(
+        ratings.sparkSession,
+        lambda: materialise(dated.groupBy("movie_id", "year").agg(*named(n="count(*)", total="sum(rating)"))),
+        lambda: materialise(dated.groupBy("user_id", "year").agg(*named(n="count(*)"))),
+    )
+    history = _History.of(movie_years)
     years = array(map(str, history.years))
     means = array(map(double, history.means))
-    rows = dated.selectExpr("user_id", "movie_id", "rating", f"int(array_position({years}, year)) - 1 AS period")
+    in_period = f"int(array_position({years}, year)) - 1 AS period"
+    rows, visits = dated.selectExpr("user_id", "movie_id", "rating", in_period), user_years.selectExpr("*", in_period)
 
     effects = array(
-        f"sum(IF(period < {period}, rating - {double(mu)}, NULL)) / (count_if(period < {period}) + {double(lam)})"
-        for period, mu in enumerate(history.means)
+        f"sum(IF(year < {year}, total - n * {double(mu)}, NULL)) / (sum(IF(year < {year}, n, 0)) + {double(lam)})"
+        for year, mu in zip(history.years, history.means)
     )
-    visits = rows.groupBy("user_id").agg(*named(periods="collect_set(period)")).where("size(periods) > 1")
-    movies, returning = concurrently(
+    by_user = visits.groupBy("user_id").agg(*named(n="sum(n)", periods="collect_set(period)"))
+    movies, regulars = concurrently(
         ratings.sparkSession,
-        lambda: Dimension.stage(rows.groupBy("movie_id").agg(*named(b_i=effects)), "movie_id"),
-        lambda: Dimension.stage(visits, "user_id"),
+        lambda: Dimension.stage(movie_years.groupBy("movie_id").agg(*named(n="sum(n)", b_i=effects)), "movie_id"),
+        lambda: Dimension.stage(by_user, "user_id", total="coalesce(sum(n), 0)"),
     )
+    # The counts at hand tell how the ratings are spread, so no join has to look at them first.
+    counts = {movies.keys: movies.frame, regulars.keys: regulars.frame, ("user_id", "period"): visits}
+    skew = {keys: Skew.from_counts(frame, keys, regulars.totals["total"]) for keys, frame in counts.items()}
+    movies, returning = movies.select("b_i"), regulars.where("size(periods) > 1").select("periods")
 
-    evidence = lookup(rows, returning, movies, how="inner").selectExpr("*", "explode(periods) AS later")
+    evidence = lookup(rows, returning, movies, how="inner", skew=skew).selectExpr("*", "explode(periods) AS later")
     left = evidence.where("later > period").selectExpr(
         "user_id", "later AS period", f"rating - {means}[later] - b_i[later] AS resid"
     )
     users = left.groupBy("user_id", "period").agg(*named(b_u=f"sum(resid) / (count(*) + {double(lam)})"))
 
-    tested = lookup(rows.where("period > 0"), Dimension.stage(users, "user_id", "period"), movies)
+    tested = lookup(rows.where("period > 0"), Dimension.stage(users, "user_id", "period"), movies, skew=skew)
     predicted = tested.selectExpr(
         "period",
         "rating",

@@ -10,14 +10,13 @@ from starcast.analysis.accuracy import model_ladder, score_by_stage, stage_error
 from starcast.analysis.errors import error_histogram
 from starcast.defaults import FOLDS, HOLDOUT_SHARE, LAMBDA, LAMBDA_GRIDS, SEED
 from starcast.functions.numeric import on_scale
-from starcast.functions.sql import named
-from starcast.models.additive import AGE, HOUR, MONTH, AdditiveModel, fit_additive_model
-from starcast.models.tuning import CrossValidation, error_curves, with_winners
+from starcast.models.additive import AGE, HOUR, MONTH, fit_with_profiles
+from starcast.models.tuning import CrossValidation, error_curves
 from starcast.operators.lookup import Dimension
 from starcast.operators.splits import draw_folds, hold_out
 from starcast.plans.scoring import as_scored_table
 from starcast.session import concurrently
-from starcast.sources.scratch import checkpoint, checkpoint_with_totals, materialise
+from starcast.sources.scratch import materialise
 from starcast.sources.store import Store, Version
 
 
@@ -40,29 +39,30 @@ def train_and_validate(
     folds: int = FOLDS,
     seed: int = SEED,
     tag: str = "",
+    coarser_grids: Sequence[Sequence[float]] = LAMBDA_GRIDS[:-1],
 ) -> TrainingRun:
     """Publish the model with everything needed to evaluate it.
 
-    That is ``cv_errors``, the ``comparison`` of model stages, ``scored_test``,
-    ``scored_validation`` and the ``chart_*`` tables. The model is fitted once, on the working set
-    without its test rows; the validation set influences nothing. If the data is too sparse for any
-    fold to test a row, the default shrinkage is used.
+    That is ``cv_errors`` on ``grid``, ``cv_rounds`` with the curves of the coarser grids as well, the
+    ``comparison`` of model stages, ``scored_test``, ``scored_validation`` and the ``chart_*`` tables.
+    The model is fitted once, on the working set without its test rows; the validation set influences
+    nothing. If the data is too sparse for any fold to test a row, the default shrinkage is used, and
+    the version's note ``lam_tuned`` is false.
     """
     divided = hold_out(working.where(on_scale()), share, seed, "test")
     train, test = (divided.where(side).selectExpr(*working.columns) for side in ("NOT held_out", "held_out"))
     narrow = divided.where("NOT held_out").selectExpr("rating_id", "user_id", "movie_id", "rating", "drawn")
     folded = draw_folds(materialise(narrow), folds, seed)
-    cv_errors, tuned = checkpoint_with_totals(
-        with_winners(CrossValidation(folded, folds).errors(grid)), lam="max(chosen_lam)"
-    )
-    lam = LAMBDA if tuned["lam"] is None else tuned["lam"]
+    cv_rounds, tuned = CrossValidation(folded, folds).choose(*coarser_grids, grid)
+    cv_errors = cv_rounds.where(f"round_no = {len(coarser_grids) + 1}")
+    lam = LAMBDA if tuned is None else tuned
 
-    model = fit_additive_model(train, catalogue, lam=lam)
+    model, profiles = fit_with_profiles(train, catalogue, (HOUR, MONTH), lam)
     version = store.begin(tag)
-    scored_test, by_time, _ = concurrently(
+    version.notes["lam_tuned"] = tuned is not None
+    scored_test, _ = concurrently(
         store.spark,
         lambda: materialise(score_by_stage(model, test, catalogue)),
-        lambda: checkpoint(_residuals_by_time(model, train, catalogue)),
         lambda: version.write({"scored_validation": as_scored_table(model.score(validation, catalogue))}),
     )
     scored_validation = version.read("scored_validation")
@@ -71,22 +71,17 @@ def train_and_validate(
         {
             **model.tables(),
             "cv_errors": cv_errors,
+            "cv_rounds": cv_rounds,
             "comparison": model_ladder(model, scored_test).union(final_test),
             "scored_test": as_scored_table(scored_test),
             "chart_cv_curves": error_curves(cv_errors, grid, folds),
             "chart_movie_means": effects.movie_mean_histogram(model),
             "chart_user_effects": effects.user_effect_histogram(model),
             "chart_genres_effects": effects.genres_effect_histogram(model),
-            "chart_residual_by_hour": effects.residual_profile(by_time, HOUR, mean="resid"),
-            "chart_residual_by_month": effects.residual_profile(by_time, MONTH, mean="resid"),
+            "chart_residual_by_hour": effects.residual_profile(profiles[HOUR].frame, HOUR, mean=HOUR.effect),
+            "chart_residual_by_month": effects.residual_profile(profiles[MONTH].frame, MONTH, mean=MONTH.effect),
             "chart_residual_by_age": effects.effect_table(model, AGE),
             "chart_errors": error_histogram(scored_validation),
         }
     )
     return TrainingRun(store.commit(version), lam, folded)
-
-
-def _residuals_by_time(model: AdditiveModel, train: DataFrame, catalogue: Dimension | None) -> DataFrame:
-    """Per hour and month, the mean of what movie, user and genres effects leave unexplained."""
-    cells = model.score(train, catalogue).groupBy(HOUR.key, MONTH.key)
-    return cells.agg(*named(n="count(*)", resid=f"avg(resid + {AGE.effect})"))

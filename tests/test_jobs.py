@@ -11,9 +11,9 @@ from starcast.plans import full_run
 from starcast.plans.prepare import prepare_data_sets
 from starcast.plans.report import SECTIONS
 from starcast.plans.train import train_and_validate
-from starcast.queries import fitting_sql, jobs, jobs_sql, streams_sql, tables_sql, validation_sql
+from starcast.queries import fitting_sql, jobs, jobs_sql, streams, streams_sql, tables, tables_sql, validation_sql
 from starcast.queries.folder import DataFolder
-from starcast.queries.model_sql import LAM
+from starcast.queries.model_sql import LAM, SCORED
 from starcast.sources.dumps import TextDump
 from starcast.sources.store import Store
 from tests.draws import assert_even_folds, assert_valid_holdout, strata_of
@@ -80,6 +80,10 @@ def test_modelling_job_equals_separate_fits_on_its_own_split(spark, awkward_dir,
     assert_same_rows(run.version.read("cv_errors").select("fold", "lam", "rmse"), listed)
     assert run.lam == pytest.approx(sum(min(curve, key=curve.get) for curve in errors.values()) / 3)
 
+    curves = [(lam, *(errors[fold][lam] for fold in errors), sum(c[lam] for c in errors.values()) / 3) for lam in grid]
+    assert_same_rows(run.version.read("chart_cv_curves"), curves)
+    assert run.version.read("cv_rounds").count() == 3 * (5 + 5 + 2) and run.version.notes["lam_tuned"]
+
     def folder_with_holdout(name: str, holdout) -> str:
         train = data.ratings.join(run.training_rows, "rating_id", "left_semi")
         tables = {"ratings": train, "holdout_ratings": holdout, "movies": data.table("movies")}
@@ -96,6 +100,13 @@ def test_modelling_job_equals_separate_fits_on_its_own_split(spark, awkward_dir,
     assert_stored("chart_errors", on_validation, validation_sql.ERROR_HISTOGRAM)
     assert_stored("chart_residual_by_hour", on_validation, fitting_sql.RESIDUAL_BY_HOUR)
     assert_stored("chart_residual_by_month", on_validation, fitting_sql.RESIDUAL_BY_MONTH)
+    assert_stored("chart_residual_by_age", on_validation, fitting_sql.AGE_EFFECTS)
+    assert_stored("chart_movie_means", on_validation, fitting_sql.MOVIE_MEAN_HISTOGRAM)
+    assert_stored("chart_user_effects", on_validation, fitting_sql.USER_EFFECT_HISTOGRAM)
+    assert_stored("chart_genres_effects", on_validation, fitting_sql.GENRES_EFFECT_HISTOGRAM)
+    final = "SELECT 8, 'validation', count(error), count(*) - count(error), sqrt(avg(error ^ 2)) FROM scored"
+    final_on_validation = sql(on_validation, f"{SCORED} {final}".replace(LAM, f"{run.lam}::DOUBLE"))
+    assert_same_rows(run.version.read("comparison").where("step = 8"), final_on_validation)
     on_test = folder_with_holdout("test", data.ratings.join(run.training_rows, "rating_id", "left_anti"))
     assert_stored("scored_test", on_test, jobs_sql.SCORED_HOLDOUT)
     assert_stored("comparison", on_test, validation_sql.MODEL_LADDER)
@@ -111,6 +122,22 @@ def test_full_run_compares_eight_stages(spark, medium_dir):
     assert steps[7].rmse == pytest.approx(steps[6].rmse, rel=0.1)
 
 
+def test_default_shrinkage_is_marked_as_untuned(spark, empty_dir, store):
+    data = DataFolder(spark, empty_dir)
+    train_and_validate(data.ratings, data.holdout, data.catalogue, store)
+    assert Store(spark, store.path).current().notes == {"lam_tuned": False}
+
+
+def test_any_file_name_and_leading_byte_order_mark_survive_the_text_files(spark, either_join_plan, tmp_path):
+    marked, long_name = "\ufeff1::2::3::4", "оценки_за_январь/🎬 %" * 10
+    lines = [(long_name, "1::2::3::4"), ("alone", marked), ("blank", ""), *[("all marked", marked)] * 50]
+    data_dir = write_tables(tmp_path, rating_lines=lines, movie_lines=[("\ufeff2::Title (1990)::A",)])
+    assert_matches_sql(tables.read_ratings(spark, data_dir), data_dir, tables_sql.PARSED_RATING_LINES)
+    assert_matches_sql(tables.read_movies(spark, data_dir), data_dir, tables_sql.PARSED_MOVIE_LINES)
+    assert_matches_sql(streams.stream_ingest_ratings(spark, data_dir), data_dir, streams_sql.INGESTED_RATINGS)
+    assert [row[:6] for row in jobs.prepare_data_sets(spark, data_dir).collect()] == [(1, 2, 3.0, 4, None, None)]
+
+
 def test_full_run_on_no_lines_measures_nothing(spark, empty_dir):
     assert [(row.n, row.rmse) for row in jobs.full_run_from_text(spark, empty_dir).collect()] == [(0, None)] * 8
 
