@@ -3,15 +3,17 @@
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
 from starcast.defaults import LAMBDA, RATING_SCALE
 from starcast.models.additive import AdditiveModel, fit_additive_model
+from starcast.sources.store import Store
 
 _PREDICTION_IF_UNSEEN = {"null": "pred", "zero": "pred_fallback"}
 
 
-class _AdditiveParams(HasPredictionCol):
+class _AdditiveParams(HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     lam = Param(Params._dummy(), "lam", "shrinkage of the movie and user effects", TypeConverters.toFloat)
     scale = Param(Params._dummy(), "scale", "lowest and highest rating", TypeConverters.toListFloat)
     unseen = Param(Params._dummy(), "unseen", "the effect of an unseen key: 'null' or 'zero'", TypeConverters.toString)
@@ -34,13 +36,22 @@ class AdditiveRegressor(Estimator, _AdditiveParams):
 
 
 class AdditiveRegressionModel(Model, _AdditiveParams):
-    """Adds the clamped prediction. To keep the model, save ``fitted`` and wrap it again after loading."""
+    """Adds the clamped prediction. It is saved and loaded like any MLlib model, also within a ``Pipeline``."""
 
-    def __init__(self, fitted: AdditiveModel, **params):
+    def __init__(self, fitted: AdditiveModel | None = None, **params):
         super().__init__()
         self.fitted = fitted
         self._set(**params)
 
+    def write(self) -> DefaultParamsWriter:
+        """A writer for the parameters and the fitted effects."""
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader for what ``write`` saves."""
+        return _ModelReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         unseen = self.getOrDefault("unseen")
         if unseen not in _PREDICTION_IF_UNSEEN:
@@ -48,3 +59,16 @@ class AdditiveRegressionModel(Model, _AdditiveParams):
         predicted = self.fitted.predict(dataset)
         prediction = predicted[_PREDICTION_IF_UNSEEN[unseen]].alias(self.getPredictionCol())
         return predicted.select(*dataset.columns, prediction)
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.fitted.save(Store(self.sparkSession, f"{path}/effects"))
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> AdditiveRegressionModel:
+        model = super().load(path)
+        model.fitted = AdditiveModel.load(Store(self.sparkSession, f"{path}/effects").current())
+        return model

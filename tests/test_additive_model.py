@@ -1,7 +1,7 @@
 """The additive model on seven ratings whose effects were worked out by hand, as exact fractions."""
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from starcast.analysis.accuracy import accuracy
@@ -103,6 +103,13 @@ def test_model_works_as_an_mllib_stage(train, held_out, movies):
     assert [row.prediction for row in filled] == pytest.approx(PREDICTIONS[1])
 
 
+def test_pipeline_with_the_stage_is_saved_and_loaded(train, held_out, movies, tmp_path):
+    Pipeline(stages=[AdditiveRegressor(lam=1, unseen="zero")]).save(str(tmp_path / "pipeline"))
+    Pipeline.load(str(tmp_path / "pipeline")).fit(train.join(movies, "movie_id")).save(str(tmp_path / "model"))
+    predicted = PipelineModel.load(str(tmp_path / "model")).transform(held_out.join(movies, "movie_id"))
+    assert [row.prediction for row in predicted.orderBy("user_id").collect()] == pytest.approx(PREDICTIONS[1])
+
+
 def test_impossible_times_give_null_features_instead_of_an_error(spark):
     times = spark.sql("VALUES (999999999999999999L), (-999999999999999999L), (NULL) AS t(ts)")
     assert_same_rows(with_time_features(times).drop("ts"), [(None,) * 4] * 3)
