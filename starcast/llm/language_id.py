@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starcast.functions.sql import named
+from starcast.functions.sql import double, named
 from starcast.llm.adam import Adam
 from starcast.llm.arrays import owners, ranges
 from starcast.llm.corpus import TEXT, stored_groups, with_results
 from starcast.llm.recurrent import ByteTagger
 from starcast.llm.words import Texts
+from starcast.operators.lookup import lookup
 
 UNDETERMINED = "und"
 # The network's memory starts afresh after this many bytes, in training as in use.
@@ -57,8 +58,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_documents`` rows, about as many for each language.
 
-    Rows with a null language or without a letter teach nothing, and a repeated row counts as often
-    as it occurs. The same rows and seed give the same model, in any order. The defaults suit a
+    Rows with a null language or without a letter teach nothing, and a repeated text is drawn only
+    once. The same rows and seed give the same model, in any order. The defaults suit a
     handful of languages; for dozens, raise ``hidden`` and ``steps``.
     """
     usable = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
@@ -66,10 +67,11 @@ def fit_language_model(
     )
     place = f"int(lot % greatest(length(body) - {EXCERPT_BYTES - 1}, 1))"
     excerpts = usable.selectExpr("lang", "lot", f"substring(body, 1 + {place}, {EXCERPT_BYTES}) AS excerpt")
-    # Scaling the lots by the size of their language gives rare languages the same share as common ones.
     counts, skew = stored_groups(usable.groupBy("lang").agg(*named(n="count(*)")), "lang")
-    ranked = lookup(excerpts, counts, skew=skew).selectExpr("double(lot) * n AS rank", "lang", "excerpt")
-    sample = ranked.orderBy("rank", "lang", "excerpt").limit(sample_documents).collect()
+    # Scaling the lots by the size of their language gives rare languages the same share as common ones.
+    ranked = lookup(excerpts, counts, skew=skew).selectExpr(f"lot / {double(2**63)} * n AS rank", "lang", "excerpt")
+    drawn = ranked.where(f"rank * {counts.size.rows} <= {sample_documents}").distinct()
+    sample = drawn.orderBy(*drawn.columns).limit(sample_documents).collect()
     if not sample:
         return LanguageModel((), None)
     languages = sorted({row.lang for row in sample})
