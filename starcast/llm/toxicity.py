@@ -21,6 +21,7 @@ from starcast.llm.arrays import flattened, in_pieces, owners, ranges
 from starcast.llm.corpus import TEXT, stored, with_results
 from starcast.llm.words import Texts, Words
 from starcast.operators.lookup import Dimension
+from starcast.operators.ranking import lowest_lots
 
 # Stems of these lengths in bytes let a model recognise forms of a word that it has never seen.
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -125,7 +126,8 @@ def _count_terms(texts: pa.Array, only: np.ndarray | None = None) -> _Counts:
 
 def _sample(docs: DataFrame, eligible: DataFrame, limit: int, seed: int) -> Dimension:
     """The terms of at most ``limit`` eligible documents. Ids are drawn first, so that no other text is moved."""
-    ids = eligible.select("doc_id").dropna().orderBy(F.expr(f"xxhash64(doc_id, {seed}L)"), "doc_id").limit(limit)
+    known = eligible.select("doc_id").dropna()
+    ids = lowest_lots(known, f"xxhash64(doc_id, {seed}L)", limit, known.count())
     chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     return stored(chosen.groupBy("doc_id").agg(*named(body=f"min({_VALID_TEXT})")).mapInArrow(_list_terms, _TERM_LISTS))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starcast.functions.sql import named
 from starcast.llm.corpus import stored
 from starcast.llm.urls import HOST, PATH
+from starcast.operators.ranking import lowest_lots
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
@@ -58,11 +59,11 @@ def fit_url_model(
 ) -> UrlModel:
     """Learn from ``url`` and the boolean ``blocked``, on a repeatable sample of at most ``sample_urls`` rows.
 
-    Rows with a null in either column teach nothing, and repeated rows all count. If there is only
+    Rows with a null in either column teach nothing, and a repeated row counts once. If there is only
     one verdict to learn from, the model always gives it; with none, it allows everything.
     """
-    usable = labelled.selectExpr("url", "double(boolean(blocked)) AS label").dropna()
-    sample = usable.orderBy(F.xxhash64("url"), "url", "label").limit(sample_urls)
+    usable = labelled.selectExpr("url", "double(boolean(blocked)) AS label").dropna().distinct()
+    sample = lowest_lots(usable, "xxhash64(url)", sample_urls, usable.count())
     tokens = sample.select("label", *named(host=HOST, path=PATH)).select(
         "label", F.expr(_buckets(buckets)).cast("array<string>").alias("tokens")
     )
