@@ -1,18 +1,20 @@
 """Rating prediction on Apache Spark: prepare, split, fit, tune, score, diagnose and recommend."""
 
 from starcast.models.additive import AdditiveModel, fit_additive_model
-from starcast.models.factors import FactorModel, FactorSettings, fit_factor_model
+from starcast.models.factors import FactorModel, FactorSettings, fit_factor_model, tune_factors
 from starcast.models.features import as_catalogue
+from starcast.models.neighbours import similar_movies
 from starcast.models.personal import recommend_by_factors
-from starcast.models.recommend import recommend_by_effects
+from starcast.models.recommend import recommend_by_effects, recommend_on_request
 from starcast.models.tuning import CrossValidation
 from starcast.operators.splits import draw_folds, hold_out, split_three_ways
 from starcast.plans.full_run import run_from_text
+from starcast.plans.recommender import train_recommender
 from starcast.plans.train import train_and_validate
 from starcast.sources.dumps import TextDump
 from starcast.sources.store import Store
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "AdditiveModel",
@@ -28,7 +30,11 @@ __all__ = [
     "hold_out",
     "recommend_by_effects",
     "recommend_by_factors",
+    "recommend_on_request",
     "run_from_text",
+    "similar_movies",
     "split_three_ways",
     "train_and_validate",
+    "train_recommender",
+    "tune_factors",
 ]

@@ -76,7 +76,7 @@ def repair_cold_start(ratings: DataFrame, drawn: str = "drawn") -> DataFrame:
     if all(table.fits_broadcast for table in tables):
         return lookup(ratings, *tables).selectExpr(*ratings.columns, held_out)
     # Only drawn rows need the lookups, so the others stay out of the shuffles.
-    checked = materialise(lookup(ratings.where(drawn), *tables).selectExpr(*ratings.columns, held_out))
+    checked = materialise(lookup(materialise(ratings.where(drawn)), *tables).selectExpr(*ratings.columns, held_out))
     return checked.unionByName(ratings.where(f"NOT {drawn}").selectExpr("*", "false AS held_out"))
 
 
