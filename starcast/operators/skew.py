@@ -83,7 +83,7 @@ def _hot_keys(counts: DataFrame, key_hash: str, total: int, most: float) -> Data
     if most <= piece:
         return None
     # Neighbouring ids beyond 2**53 share a hash, which must still be listed only once.
-    hot = counts.where(f"n > {double(piece)}").groupBy(*named(_hash=key_hash))
+    hot = counts.where(f"n > {double(piece)}").repartition(1).groupBy(*named(_hash=key_hash))
     return hot.agg(*named(_pieces=f"ceil(max(n) / {double(piece)})"))
 
 
