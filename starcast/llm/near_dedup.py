@@ -102,8 +102,8 @@ def _sets_of(members: DataFrame, texts: DataFrame, shingle_words: int) -> Dimens
 
 def _blocks_around_leaders(members: DataFrame) -> DataFrame:
     """Put each document into one block, with the leader that it shares the most bands with."""
-    votes = members.where("doc_id > leader").groupBy("doc_id", "n_shingles", "leader").count()
-    followers = votes.groupBy("doc_id", "n_shingles").agg(*named(leader="min_by(leader, struct(-count, leader))"))
+    following = members.where("doc_id > leader").groupBy("doc_id", "n_shingles")
+    followers = following.agg(*named(leader="mode(leader, true)"))
     sized = with_group_totals(stored(followers).frame, ["leader"], blocks=_blocks_for(_load()))
     ids = "explode(array(doc_id, leader)) AS doc_id"
     return sized.selectExpr("leader AS family", "pmod(xxhash64(doc_id), blocks) AS block", ids).distinct()
@@ -118,7 +118,7 @@ def _blocks_left_to_compare(
     if not undecided.size.rows:
         return None
     rare = _rare_shingles(undecided.frame, components, similarity)
-    in_open_groups = _in_open_groups(rare, "shingle").select("doc_id", "n_shingles", "component_id", "first_id")
+    in_open_groups = _in_open_groups(rare, "rare").select("doc_id", "n_shingles", "component_id", "first_id")
     listed = stored(in_open_groups.distinct())
     return _blocks_of_open_groups(listed.frame) if listed.size.rows else None
 
@@ -130,14 +130,15 @@ def _in_open_groups(members: DataFrame, key: str) -> DataFrame:
 
 
 def _rare_shingles(sets: DataFrame, components: Dimension, similarity: Fraction) -> DataFrame:
-    """A few shingles per document, such that any two similar documents have one of them in common.
+    """A few ``rare`` shingles per document, such that any two similar documents have one of them in common.
 
     Order all shingles from rare to common. Similar sets of sizes x <= y overlap in at least
     t / (1 + t) * (x + y) shingles, so from their first common shingle on, each has that many left.
     """
     shingles = sets.selectExpr("doc_id", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle")
     remaining = "bigint(row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, shingle DESC)) AS remaining"
-    ranked = with_group_totals(shingles, ["shingle"], "n > 1").selectExpr("doc_id", "n_shingles", "shingle", remaining)
+    counted = with_group_totals(shingles, ["shingle"], "n > 1")
+    ranked = counted.selectExpr("doc_id", "n_shingles", "shingle AS rare", remaining)
     part, whole = similarity.numerator, similarity.denominator
     prefixes = stored(_with_component(ranked.where(f"{whole} * remaining >= {part} * n_shingles"), components)).frame
 
@@ -145,7 +146,7 @@ def _rare_shingles(sets: DataFrame, components: Dimension, similarity: Fraction)
         return f"{part + whole} * remaining >= {part} * (n_shingles + {other_size})"
 
     smallest = f"min(IF({reaches('n_shingles')}, n_shingles, NULL))"
-    shared = with_group_totals(prefixes, ["shingle"], "n > 1 AND smallest > 0", smallest=smallest)
+    shared = with_group_totals(prefixes, ["rare"], "n > 1 AND smallest > 0", smallest=smallest)
     return shared.where(reaches("smallest")).drop("n")
 
 
