@@ -31,6 +31,8 @@ MIN_VARIANTS = 2
 HEADLINE_BONUS = 3
 RECORD_DISCOUNT = 0.5
 
+# Classes like "has-comments" or "tag-cookies" describe an element without saying what it is.
+_DESCRIBING_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -62,8 +64,10 @@ class _Match:
     @cached_property
     def is_record(self) -> bool:
         """Whether this is one of a list of boxes with several fields, like a comment, and not a section of text."""
-        boxed = self.part.tag in ("article", "div", "li") and self.node.repeats and len(self.node.children) > 1
-        return boxed and not _has_tag(self.part, ("h1", "h2", "h3", "pre", "table", "figure"))
+        if self.part.tag not in ("article", "div", "li") or not self.node.repeats:
+            return False
+        fields = {child.token for child in self.part.children if child.tag not in ("ul", "ol")}
+        return len(fields) > 1 and not _has_tag(self.part, ("h1", "h2", "h3", "pre", "table", "figure"))
 
     @property
     def is_constant(self) -> bool:
@@ -111,7 +115,8 @@ def _match(part: Part, node: Wrapper, parent: _Match | None, page_chars: int) ->
 
 
 def _name_words(part: Part) -> set[str]:
-    return {word.lower() for name in part.names for word in _NAME_WORDS.findall(name)}
+    own = (name for name in part.names if not name.startswith(_DESCRIBING_PREFIXES))
+    return {word.lower() for name in own for word in _NAME_WORDS.findall(name)}
 
 
 def _is_furniture(part: Part, page_chars: int) -> bool:
@@ -119,8 +124,9 @@ def _is_furniture(part: Part, page_chars: int) -> bool:
         return True
     if part.tag != "form" and not (part.names and _name_words(part) & FURNITURE_WORDS):
         return False
-    # Some sites wrap everything in one form, or in a layout called "with-sidebar".
-    return not (_has_tag(part, ("main",)) or _has_tag(part, ("h1",)) and 2 * _plain_chars(part) > page_chars)
+    # Some sites wrap everything in one form, or in a layout called "content-sidebar".
+    holds_article = _has_tag(part, ("h1",)) and (_has_tag(part, ("article",)) or 2 * _plain_chars(part) > page_chars)
+    return not (holds_article or _has_tag(part, ("main",)))
 
 
 def _has_tag(part: Part, tags: tuple[str, ...]) -> bool:
@@ -214,4 +220,6 @@ def _is_content(block: _Match, body: _Body) -> bool:
 def _in_foreign_record(block: _Match, body: _Body) -> bool:
     around_body = {match.node for match in body.element.lineage()}
     outside = (match for match in block.lineage() if match.node not in around_body)
-    return any(match.part.tag == "article" or (match.is_record and len(match.blocks()) > 1) for match in outside)
+    # The box around a list of records goes with them, heading and all.
+    suspects = (suspect for match in outside for suspect in (match, *match.children))
+    return any(match.part.tag == "article" or match.is_record for match in suspects)

@@ -30,7 +30,7 @@ LAYOUTS = {
         '<div class="h"><div class="i">reader</div><p>{}</p></div>',
     ),
     "headline apart": (
-        """<div class="page with-sidebar"><div class="top">{menu}</div><div class="t"><h1>{title}</h1></div>
+        """<div class="page content-sidebar"><div class="top">{menu}</div><div class="t"><h1>{title}</h1></div>
         <div class="story">{paragraphs}{comments}</div><div class="sidebar">{advert}</div></div>""",
         '<div class="para">{}</div>',
         '<div class="box"><h5>reader</h5><div class="says">{}</div></div>',
@@ -45,6 +45,13 @@ LAYOUTS = {
         "{}<br><br>",
         "",
     ),
+    "comments in the article": (
+        """<article class="post has-comments social"><h1>{title}</h1>{paragraphs}
+        <div class="z"><h3>{advert}</h3>{comments}<div class="y"><b>first</b><p>{advert}</p></div></div></article>
+        <div class="n">{notice}</div>""",
+        "<p>{}</p>",
+        '<div class="y"><b>reader</b><p>{}</p></div>',
+    ),
     "sections": (
         '<div class="m">{menu}</div><div class="w"><h1>{title}</h1>{paragraphs}</div><ol class="k">{comments}</ol>',
         "<section><p>{}</p></section>",
@@ -136,3 +143,8 @@ def test_host_without_a_common_template_is_still_extracted(spark, monkeypatch):
 
 def test_no_pages(spark):
     assert extract_articles(table(spark, [], "page_id BIGINT, url STRING, html STRING")).count() == 0
+
+
+def test_article_may_end_in_a_nested_list_or_a_table():
+    listed = "<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g<td>h</table>"
+    assert alone(f"<article><h1>T</h1><p>{prose(1, 30)}</p>{listed}</article>").split("\n")[2:] == list("abcdefgh")
