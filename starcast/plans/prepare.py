@@ -8,6 +8,7 @@ from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.ranking import with_content_ids
 from starcast.operators.splits import hold_out
 from starcast.sources.dumps import TextDump, parse_movie_lines, parse_rating_lines, unusable_lines, usable_ratings
+from starcast.sources.scratch import materialise
 from starcast.sources.store import Store, Version
 
 _RATING = ["user_id", "movie_id", "rating", "ts"]
@@ -32,7 +33,9 @@ def prepare_data_sets(
     # Rows are split while they carry only a digest of their catalogue entry, not its text.
     distinct = movies.groupBy("movie_id", "title", "genres")
     entries = Dimension.stage(distinct.agg(*named(entry="xxhash64(title, genres)", lines="count(*)")), "movie_id")
-    matched = lookup(usable_ratings(parsed).selectExpr(*_RATING), entries.select("entry", "lines"))
+    ratings, digests = usable_ratings(parsed).selectExpr(*_RATING), entries.select("entry", "lines")
+    # A shuffled lookup first looks at its rows for hot keys, which must not parse the text again.
+    matched = lookup(ratings if digests.fits_broadcast else materialise(ratings), digests)
     rows = with_content_ids(matched, "rating_id", [*_RATING, "entry"], copies="coalesce(lines, 1)")
     divided = hold_out(rows, share, seed)
     texts = entries.keyed_by("movie_id", "entry").select("title", "genres")
