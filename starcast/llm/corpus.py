@@ -1,5 +1,6 @@
 """What the corpus operators share on the Spark side: row keys, stored steps and skew-safe grouping."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 from starcast.functions.sql import named
 from starcast.llm.arrays import in_pieces
 from starcast.operators.lookup import Dimension, join_salted, lookup
-from starcast.operators.skew import EVEN, Skew
+from starcast.operators.skew import EVEN, PIECE_SHARE, Skew
+from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialise
 from starcast.sources.sizes import Size
 
@@ -21,6 +23,8 @@ TEXT = "coalesce(string(text), '')"
 
 _KEY_COLUMNS = ("bigint(doc_id) AS doc_id", f"hash({TEXT}) AS checksum")
 _LARGE_GROUP = 100
+# The largest piece of a hot group is this many times the smallest that is worth cutting.
+_PIECE_RANGE = 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -96,6 +100,12 @@ def stored_groups(groups: DataFrame, *keys: str) -> tuple[Dimension, Skew]:
     return table, Skew.from_counts(table.frame, keys, **table.totals)
 
 
+def piece_size(table: Dimension, total: int, most: int) -> int:
+    """How much of ``total`` work one piece of a hot group gets: a part of a partition's share, and at ``most`` that."""
+    share = PIECE_SHARE * total / shuffle_partitions(table.frame.sparkSession)
+    return math.ceil(min(max(share, most / _PIECE_RANGE), most))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], having: str = "true", **aggregates: str) -> DataFrame:
     """Give each row its group's size ``n`` and SQL ``aggregates``, keeping the groups that meet ``having``.
 

@@ -25,15 +25,25 @@ from pyspark.sql import DataFrame
 from starcast.functions.sql import named
 from starcast.llm.arrays import flattened, in_pieces
 from starcast.llm.components import LINKS, connected_components, stars
-from starcast.llm.corpus import ROW_KEY, attach, keyed_texts, stored, stored_groups, with_group_totals, without_rows
+from starcast.llm.corpus import (
+    ROW_KEY,
+    attach,
+    keyed_texts,
+    piece_size,
+    stored,
+    stored_groups,
+    with_group_totals,
+    without_rows,
+)
 from starcast.llm.sketches import band_keys, intersection_sizes, shingle_sets, similarity_sketches
 from starcast.llm.words import Texts
 from starcast.operators.lookup import Dimension
+from starcast.sources.sizes import WORD_BYTES
 
 BAND_WIDTH = 6
 # There are so many bands that a pair right at the threshold shares none with at most this chance.
 MISS_CHANCE = 1e-7
-# A block for verification holds about this many shingles. Every document counts for
+# A block for verification holds up to about this many shingles. Every document counts for
 # DOCUMENT_LOAD more, which bounds the side of the block's similarity matrix.
 BLOCK_LOAD = 400_000
 DOCUMENT_LOAD = 800
@@ -65,7 +75,7 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     banded = classes.where("doc_id = root").selectExpr(*ROW_KEY, "n_shingles", "explode(bands) AS band")
     members = stored(with_group_totals(banded, ["band"], "n > 1", leader="min(doc_id)").drop("n")).frame
     sets = _sets_of(members, texts, shingle_words)
-    components = connected_components(_verify(_blocks_around_leaders(members), sets, similarity))
+    components = connected_components(_verify(_blocks_around_leaders(members, sets), sets, similarity))
 
     links = classes.select("doc_id", "root").union(components.frame)
     if blocks := _blocks_left_to_compare(members, sets, components, similarity):
@@ -100,11 +110,12 @@ def _sets_of(members: DataFrame, texts: DataFrame, shingle_words: int) -> Dimens
     return stored(chosen.mapInArrow(lambda batches: _list_shingles(batches, shingle_words), schema), "doc_id")
 
 
-def _blocks_around_leaders(members: DataFrame) -> DataFrame:
+def _blocks_around_leaders(members: DataFrame, sets: Dimension) -> DataFrame:
     """Put each document into one block, with the leader that it shares the most bands with."""
     following = members.where("doc_id > leader").groupBy("doc_id", "n_shingles")
     followers = following.agg(*named(leader="mode(leader, true)"))
-    sized = with_group_totals(stored(followers).frame, ["leader"], blocks=_blocks_for(_load()))
+    load = piece_size(sets, sets.bytes // WORD_BYTES + sets.size.rows * DOCUMENT_LOAD, BLOCK_LOAD)
+    sized = with_group_totals(stored(followers).frame, ["leader"], blocks=f"ceil({_load()} / {load})")
     ids = "explode(array(doc_id, leader)) AS doc_id"
     return sized.selectExpr("leader AS family", "pmod(xxhash64(doc_id), blocks) AS block", ids).distinct()
 
