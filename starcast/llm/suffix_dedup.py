@@ -34,7 +34,7 @@ from starcast.llm.arrays import (
     runs,
     windows,
 )
-from starcast.llm.corpus import ROW_KEY, keyed_texts, stored, with_group_totals
+from starcast.llm.corpus import ROW_KEY, keyed_texts, piece_size, stored, with_group_totals
 from starcast.llm.spans import SPANNED_LENGTH, SPANS, merge_spans, with_spans
 from starcast.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 from starcast.llm.words import Texts, eight_bytes_at
@@ -55,8 +55,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, anchor_limit: i
     """Remove every string of ``min_bytes`` UTF-8 bytes that also starts anywhere else, in any document.
 
     All occurrences go, overlapping ones too, and strings are judged on the input. None reaches
-    across documents. An anchor with more than ``anchor_limit`` fragments is spread over several
-    tasks, which changes nothing in the result.
+    across documents. An anchor with more than ``anchor_limit`` fragments, or with too many for
+    its partition, is spread over several tasks, which changes nothing in the result.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed byte
     ranges ``spans`` (from 0, stop excluded) and ``kept_bytes``. That is binary, as a span can begin
@@ -70,8 +70,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, anchor_limit: i
         raise ValueError("min_bytes must be at least 8")
     texts = keyed_texts(docs)
     known = texts.where("doc_id IS NOT NULL")
-    fragments = stored(known.mapInArrow(lambda batches: _fragments(batches, min_bytes), _FRAGMENTS)).frame
-    buckets = _in_buckets(with_group_totals(fragments, ["anchor"], "n > 1"), known, anchor_limit)
+    fragments = stored(known.mapInArrow(lambda batches: _fragments(batches, min_bytes), _FRAGMENTS))
+    shared = with_group_totals(fragments.frame, ["anchor"], "n > 1")
+    buckets = _in_buckets(shared, known, piece_size(fragments, fragments.size.rows, anchor_limit))
     findings = stored(buckets.groupBy("bucket").applyInArrow(lambda rows: _repeats(rows, min_bytes), _FINDINGS)).frame
 
     # A digest comes at most once from each bucket, so these windows are small.
