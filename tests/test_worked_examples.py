@@ -5,7 +5,7 @@ from math import sqrt
 import pytest
 
 from starcast.plans import ingest
-from starcast.queries import fitting, jobs, profiles, splitting, validation
+from starcast.queries import fitting, jobs, profiles, splitting, tuning, validation
 from starcast.queries.folder import DataFolder
 from tests.awkward import NEW_YEAR_2000, YEAR
 from tests.support import assert_same_rows, write_tables
@@ -79,6 +79,10 @@ def test_gains_are_relative_to_the_step_before_and_to_the_mean(spark, folder):
     assert_same_rows(gains, [*steps, (7, RMSE, 0.0, shrunk)])
 
 
+def test_backtest_predicts_the_second_year_from_one_rating_per_movie(spark, folder):
+    assert_same_rows(tuning.yearly_backtest(spark, folder), [(2002, 2, 2, 2, 1 - 1 / (1 + 4.83))])
+
+
 def test_gap_compares_training_and_holdout_errors(spark, folder):
     gaps = validation.generalization_gap(spark, folder).where("step IN (1, 2, 4)").drop("method")
     shrunk = (4, 1 - SHRUNK, RMSE, RMSE / (1 - SHRUNK) - 1)
