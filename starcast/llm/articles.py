@@ -6,24 +6,24 @@ something to be page furniture are believed as well, so a host with a single pag
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from starcast.llm.markup import HEADINGS, PROSE, Part
+from starcast.llm.markup import HEADINGS, INTRUDER_WORDS, PROSE, Part, name_words
 from starcast.llm.wrappers import MAX_VARIANTS, Wrapper, text_key
 
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role that mark an element as something other than the article.
-FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = INTRUDER_WORDS | frozenset(
     """
-    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright foot footer gdpr hidden login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
-    subscribe toolbar topbar widget
+    alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies foot footer
+    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup related replies reply
+    share sharing sidebar social subscribe toolbar topbar widget
     """.split()
 )
+# Headings of a box of reader comments, in English, German, French and Spanish. A count may stand beside them.
+COMMENT_HEADINGS = ("comment", "comments", "reader comments", "replies", "kommentare", "commentaires", "comentarios")
 # A text is template once it has stood beside this many different articles. Near copies of an article share
 # paragraphs, so for the article's own paragraphs it takes MAX_VARIANTS.
 MIN_VARIANTS = 2
@@ -31,10 +31,6 @@ MIN_VARIANTS = 2
 HEADLINE_BONUS = 3
 RECORD_DISCOUNT = 0.5
 
-# Classes like "has-comments" or "tag-cookies" describe an element without saying what it is.
-_DESCRIBING_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
 
 @dataclass(eq=False)
 class _Match:
@@ -93,11 +89,10 @@ def article_text(page: Part, wrapper: Wrapper) -> str:
     body = _find_body(blocks)
     if body is None:
         return ""
-    inside = _region(body.element).blocks()
+    region = _region(body.element)
+    inside = region.blocks()
     if not any(block.parent.part.tag == "h1" for block in inside):
-        first = blocks.index(inside[0])
-        headline = next((place for place in reversed(range(first)) if _is_headline(blocks[place], body)), first)
-        inside = blocks[headline:first] + inside
+        inside = _from_headline(blocks[: blocks.index(inside[0])], region, body) + inside
 
     last = next(place for place in reversed(range(len(inside))) if inside[place].container().node is body.element.node)
     tail = [block for block in inside[last + 1 :] if not _in_foreign_record(block, body)]
@@ -114,21 +109,22 @@ def _match(part: Part, node: Wrapper, parent: _Match | None, page_chars: int) ->
     return match
 
 
-def _name_words(part: Part) -> set[str]:
-    own = (name for name in part.names if not name.startswith(_DESCRIBING_PREFIXES))
-    return {word.lower() for name in own for word in _NAME_WORDS.findall(name)}
-
-
 def _is_furniture(part: Part, page_chars: int) -> bool:
     if part.tag in FURNITURE_TAGS and part.tag != "form":
         return True
-    if part.tag != "form" and not (part.names and _name_words(part) & FURNITURE_WORDS):
+    if not (part.tag == "form" or (part.names and name_words(part.names) & FURNITURE_WORDS) or _is_comment_box(part)):
         return False
     # Some sites wrap everything in one form, or in a layout called "content-sidebar".
     holds_article = _has_tag(part, ("h1",)) and (_has_tag(part, ("article",)) or 2 * _plain_chars(part) > page_chars)
     return not (holds_article or _has_tag(part, ("main",)))
 
 
+def _is_comment_box(part: Part) -> bool:
+    if part.tag not in ("div", "section") or not part.children or part.children[0].tag not in HEADINGS:
+        return False
+    return any(title.text.strip(" 0123456789():").lower() in COMMENT_HEADINGS for title in part.children[0].children)
+
+
 def _has_tag(part: Part, tags: tuple[str, ...]) -> bool:
     return part.tag in tags or any(_has_tag(child, tags) for child in part.children)
 
@@ -139,7 +135,7 @@ def _plain_chars(part: Part) -> int:
 
 def _in_header(block: _Match) -> bool:
     return any(
-        match.part.tag == "header" or (match.part.names and "header" in _name_words(match.part))
+        match.part.tag == "header" or (match.part.names and "header" in name_words(match.part.names))
         for match in block.lineage()
     )
 
@@ -198,6 +194,15 @@ def _region(body: _Match) -> _Match:
     return region
 
 
+def _from_headline(before: list[_Match], region: _Match, body: _Body) -> list[_Match]:
+    """Of the blocks before a region, its headline and all after it. Without an h1, the heading right above serves."""
+    for place in reversed(range(len(before))):
+        if _is_headline(before[place], body):
+            return before[place:]
+    above = [block for block in before[-1:] if block.parent.parent is region.parent and region.part.tag != "article"]
+    return [block for block in above if block.parent.part.tag in HEADINGS]
+
+
 def _is_headline(block: _Match, body: _Body) -> bool:
     if block.parent.part.tag != "h1" or body.is_template(block):
         return False
@@ -219,7 +224,17 @@ def _is_content(block: _Match, body: _Body) -> bool:
 
 def _in_foreign_record(block: _Match, body: _Body) -> bool:
     around_body = {match.node for match in body.element.lineage()}
-    outside = (match for match in block.lineage() if match.node not in around_body)
+    outside = [match for match in block.lineage() if match.node not in around_body]
+    if any(_is_standing_list(match, body) for match in outside):
+        return True
     # The box around a list of records goes with them, heading and all.
     suspects = (suspect for match in outside for suspect in (match, *match.children))
     return any(match.part.tag == "article" or match.is_record for match in suspects)
+
+
+def _is_standing_list(box: _Match, body: _Body) -> bool:
+    """Whether this is a run of like boxes under a heading that the host prints on every page."""
+    if not box.children or box.children[0].part.tag not in HEADINGS:
+        return False
+    standing = any(map(body.is_template, box.children[0].blocks()))
+    return standing and any(child.part.tag == "div" and child.node.repeats for child in box.children)

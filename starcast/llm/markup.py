@@ -1,6 +1,7 @@
 """Reading HTML, however broken, as a nested stream of block elements and text blocks.
 
-Inline markup dissolves into the text around it. Scripts, styles, comments and controls leave nothing.
+Inline markup dissolves into the text around it. Scripts, styles, comments, controls and players leave
+nothing, and neither do inline elements that are hidden or marked as adverts.
 """
 
 import html
@@ -18,9 +19,16 @@ CONTAINERS = frozenset(
     "article aside caption center details dialog div fieldset footer form header hgroup main menu nav section "
     "summary table tbody td tfoot th thead tr".split()
 )
+# Words in a class, id or role that set an element apart from the text, even in the middle of a sentence.
+INTRUDER_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts copyright hidden promo sponsor sponsored".split()
+)
 
+_INLINE = frozenset("a b em font i ins label small span strong".split())
 _LINE_BREAKS = frozenset(("br", "hr"))
-_WITHOUT_TEXT = "script|style|title|textarea|noscript|template|iframe|object|svg|select|button"
+_WITHOUT_TEXT = (
+    "script|style|title|textarea|noscript|template|iframe|object|svg|canvas|video|audio|select|datalist|button"
+)
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -29,6 +37,10 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Classes like "has-comments" or "tag-cookies" describe an element without saying what it is.
+_DESCRIBING_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAMING_ATTRIBUTE = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
 # Start tags that end an open element without an end tag, and the elements that shield it from them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -55,13 +67,20 @@ class Part:
 
     @property
     def token(self) -> str:
-        """What must agree for parts of two pages to align. A bare container is known by how it begins."""
+        """What must agree for parts of two pages to align. A bare or numbered container is known by how it begins."""
         if not self.tag:
             return "#link" if 2 * self.linked > len(self.text) else "#text"
-        if self.names or self.tag not in ("div", "td") or not self.children:
-            return ".".join((self.tag, *self.names[:1]))
+        label = ".".join((self.tag, *self.names[:1]))
+        if (self.names and "0" not in self.names[0]) or self.tag not in ("div", "td") or not self.children:
+            return label
         first = self.children[0]
-        return f"{self.tag}:{first.tag or first.token}"
+        return f"{label}:{first.tag or first.token}"
+
+
+def name_words(names: tuple[str, ...]) -> set[str]:
+    """The lower-cased words of the names that say what an element is."""
+    own = (name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
+    return {word.lower() for name in own for word in _NAME_WORDS.findall(name)}
 
 
 def parse_page(source: str) -> Part:
@@ -79,20 +98,32 @@ def parse_page(source: str) -> Part:
     return reader.open[0]
 
 
+@dataclass
+class _Intruder:
+    """An open inline element whose text is left out. It ends with the element ``around`` it at the latest."""
+
+    tag: str
+    around: Part
+    depth: int = 1
+
+
 class _Reader:
     def __init__(self):
         self.open = [Part("body")]
         self._pieces, self._linked, self._in_link = [], 0, False
+        self._intruder: _Intruder | None = None
 
     def add_text(self, source: str) -> None:
+        if self._intruder:
+            return
         text = html.unescape(re.sub(r"&#\d{100,};?", "�", source)) if "&" in source else source
         self._pieces.append(text)
         if self._in_link:
             self._linked += len(text.strip())
 
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = not closing and "href" in attributes.lower()
+        if tag in _INLINE:
+            self._add_inline(tag, closing, attributes)
         elif tag in _LINE_BREAKS:
             self.end_block()
         elif tag in PROSE or tag in CONTAINERS:
@@ -102,6 +133,8 @@ class _Reader:
                 self._in_link = False
             else:
                 self._start(tag, attributes)
+            if self._intruder and self._intruder.around not in self.open:
+                self._intruder = None
 
     def end_block(self) -> None:
         if self._pieces:
@@ -109,6 +142,19 @@ class _Reader:
                 self.open[-1].children.append(Part("", text=text, linked=min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
+    def _add_inline(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not closing and "href" in attributes.lower()
+        if attributes.endswith("/"):
+            return
+        if not self._intruder:
+            if not closing and _NAMING_ATTRIBUTE.search(attributes) and name_words(_names(attributes)) & INTRUDER_WORDS:
+                self._intruder = _Intruder(tag, self.open[-1])
+        elif tag == self._intruder.tag:
+            self._intruder.depth += -1 if closing else 1
+            if not self._intruder.depth:
+                self._intruder = None
+
     def _start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "p" or (self.open[-1].tag in HEADINGS and tag in PROSE):
             self.open.pop()
@@ -129,9 +175,9 @@ class _Reader:
 
 
 def _names(attributes: str) -> tuple[str, ...]:
-    """Classes, id and role without their digits, which number pages or records, and "hidden" if it is."""
+    """Classes, id and role, and "hidden" if it is. Numbers become 0, since they often count pages or records."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = re.sub(r"\d+", "", " ".join(values.get(key, "") for key in ("class", "id", "role"))).split()
+    names = re.sub(r"\d+", "0", " ".join(values.get(key, "") for key in ("class", "id", "role"))).split()
     style = values.get("style", "").replace(" ", "").lower()
     if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style:
         names.append("hidden")

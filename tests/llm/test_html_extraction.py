@@ -57,6 +57,33 @@ LAYOUTS = {
         "<section><p>{}</p></section>",
         "<li><b>reader</b><p>{}</p></li>",
     ),
+    "numbered classes": (
+        """<div class="c1">{menu}</div><div class="c2">{notice}</div><div class="c3"><h1>{title}</h1>{paragraphs}</div>
+        <div class="c4">{comments}</div><div class="c5"><p>{advert}</p></div>""",
+        "<p>{}</p>",
+        '<div class="c6"><b>reader</b><p>{}</p></div>',
+    ),
+    "small headline apart": (
+        '<div class="m">{menu}</div><div class="w"><h2>{title}</h2><div class="t">{paragraphs}</div></div>',
+        "<p>{}</p>",
+        "",
+    ),
+    "unsigned comments under a standing heading": (
+        '<nav>{menu}</nav><main><h1>{title}</h1>{paragraphs}<section class="k"><h2>Join in</h2>{comments}</section>',
+        "<p>{}</p>",
+        "<div><p>{}</p></div>",
+    ),
+    "comments known by their heading": (
+        "<article><h1>{title}</h1>{paragraphs}<section><h2>Kommentare (3)</h2>{comments}</section></article>",
+        "<p>{}</p>",
+        "<p>{}</p>",
+    ),
+    "inline adverts and players": (
+        """<article><h1>{title}</h1><a class="sponsored" href="/x"><div>{advert}</div></a><video>{notice}</video>
+        {paragraphs}<ins class="adsbygoogle">{advert}</ins><small class="copyright">{notice}</small></article>""",
+        '<p><span style="display: none">unseen</span>{}</p>',
+        "",
+    ),
 }
 SOUP = "<p> </p> <div> </div> <h1> <li> <ul> <td> <article> <header> <a ='\" > & x y".split()
 
@@ -107,6 +134,17 @@ def test_markup_leaves_nothing_but_its_text():
     assert alone(source) == "A & B\nunbroken link 1 < 2 Aé&\none\ntwo\nc1\nc2\n<p> last"
 
 
+def test_inline_intruders_end_with_their_tag_or_their_block():
+    source = """<body class="ads"><article><p>a <span class="ad">x<span>y</span>z</span> b<p>c <b hidden>never closed
+        <p>d <span class="ad"/>e <img class="ad"> f<pre><span class="comment"># code</span></pre>"""
+    assert alone(source) == "a b\nc\nd e f\n# code"
+
+
+def test_numbered_paragraph_boxes_stay_together():
+    blocks = [prose(number, 20) for number in range(3)]
+    assert alone("".join(f'<div class="p{i}">{text}</div>' for i, text in enumerate(blocks))) == "\n".join(blocks)
+
+
 @pytest.mark.parametrize("source", ["", "<nav>menu</nav><footer>legal</footer>", "<script>never closed", "<!-- open"])
 def test_pages_without_an_article_are_empty(source):
     assert alone(source) == ""
