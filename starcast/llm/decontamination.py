@@ -5,10 +5,14 @@ windows meet in a hash join, and neighbouring matches form an *alignment* of a d
 A template alignment counts only if its placeholders are filled consistently: a name of the item must
 become the same name wherever it recurs, different names must stay different, and a unit must always
 become the same unit. Numbers are free, since equal numbers in a question are often a coincidence.
+
+Many items share *stock phrases*, such as "which of the following is the best way to", and so do many
+documents. A phrase that is too short to be a leak by itself brings no document and item together; it
+is only looked up for the pairs that have met on another window. No leak is lost that way.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from starcast.functions.sql import double, named
 from starcast.llm.arrays import cells, in_pieces, offsets_of, row_at, sequence_hashes, windows
-from starcast.llm.corpus import ROW_KEY, TEXT, stored, with_row_key, without_rows
+from starcast.llm.corpus import ROW_KEY, TEXT, attach, stored, with_group_totals, with_row_key, without_rows
 from starcast.llm.templates import NAME, UNIT, Tokens, verbatim_and_template
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN
@@ -28,6 +32,7 @@ MAX_FILTER_BITS = 2**29
 
 _WINDOW = "fingerprint BIGINT, is_template BOOLEAN, token INT, first_word INT, stop_word INT, n_words INT"
 _SLOTS = "kinds ARRAY<TINYINT>, fillers ARRAY<BIGINT>"
+_ITEM_KEY = ("item_id", "version")
 _BODY = f"make_valid_utf8({TEXT})"
 
 
@@ -42,22 +47,36 @@ class LeakRule:
     min_words: int = 13
     min_share: float = 0.7
 
+    @property
+    def needed(self) -> str:
+        """SQL for the number of words that leak an item of ``n_words``."""
+        return f"least({self.min_words}, {double(self.min_share)} * n_words)"
+
+
+def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """All equal windows of every document and item that share more than a stock phrase."""
+    items = _item_windows(benchmark, rule)
+    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
+    sighted = _windows(with_row_key(docs, body=_BODY), rule.window, sieve)
+    keys = (*ROW_KEY, "fingerprint")
+    theirs = stored(sighted.selectExpr(*keys, "token AS their_token", "fillers AS their_fillers"), *keys)
+    matches = lookup(theirs.frame, items.where("NOT stock"), how="inner")
+    if not items.totals["stock"]:
+        return matches
+    matches = stored(matches).frame
+    pairs = stored(matches.select(*ROW_KEY, *_ITEM_KEY).distinct()).frame
+    wanted = lookup(pairs, items.where("stock").keyed_by(*_ITEM_KEY), how="inner")
+    return matches.unionByName(attach(wanted, replace(theirs, frame=theirs.frame.distinct()), "inner"))
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it leaks.
 
     Returns the document's row key, ``item_id``, the item's ``matched_words``, and ``reparameterised``,
-    which says that the verbatim matches alone would not have been enough.
+    which says that the verbatim matches alone would not have been enough. Items with the same text
+    share one row, which has their lowest id and their number ``n_items``.
     """
-    keyed = with_row_key(benchmark.selectExpr("item_id AS doc_id", "text"), body=_BODY).distinct()
-    items = stored(_windows(keyed, rule.window, None), "fingerprint")
-    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
-    sighted = _windows(with_row_key(docs, body=_BODY), rule.window, sieve)
-    theirs = sighted.selectExpr(*ROW_KEY, "fingerprint", "token AS their_token", "fillers AS their_fillers")
-    ours = Dimension(items.frame.toDF("item_id", "version", *items.frame.columns[2:]), items.keys, items.size)
-    matches = lookup(stored(theirs).frame, ours, how="inner")
-
-    pair = [*ROW_KEY, "item_id", "version", "n_words"]
+    matches, pair = matching_windows(docs, benchmark, rule), [*ROW_KEY, *_ITEM_KEY, "n_items", "n_words"]
     bound = f"filter(arrays_zip(kinds, fillers, their_fillers), slot -> slot.kinds IN ({NAME}, {UNIT}))"
     alignments = matches.groupBy(*pair, "is_template", *named(shift="their_token - token")).agg(
         *named(words=_union_of("sequence(first_word, stop_word - 1)"), bindings=_union_of(bound))
@@ -67,10 +86,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     verbatim = _union_of("IF(is_template, NULL, words)")
     covered = consistent.groupBy(*pair).agg(*named(matched=f"size({_union_of('words')})", verbatim=f"size({verbatim})"))
 
-    needed = f"least({rule.min_words}, {double(rule.min_share)} * n_words)"
-    return covered.where(f"matched >= {needed}").selectExpr(
-        *ROW_KEY, "item_id", "bigint(matched) AS matched_words", f"verbatim < {needed} AS reparameterised"
-    )
+    measures = named(matched_words="bigint(matched)", reparameterised=f"verbatim < {rule.needed}")
+    return covered.where(f"matched >= {rule.needed}").select(*ROW_KEY, "item_id", *measures, "n_items")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -81,11 +98,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
     id wins a tie. Clean documents have null, 0 and false there.
 
     Null texts are empty. A document or item that is shorter than one window matches nothing. Repeated
-    documents all get the same answer, repeated items count once, and a null id is an id like any
+    documents all get the same answer, repeated item rows count once, and a null id is an id like any
     other. Other columns are ignored. No documents give an empty result; with no items all are clean.
     """
     best = "min_by(struct(item_id, matched_words, reparameterised), struct(-matched_words, item_id, reparameterised))"
-    leaks = find_leaks(docs, benchmark, rule).groupBy(*ROW_KEY).agg(*named(n_items="count(*)", best=best))
+    leaks = find_leaks(docs, benchmark, rule).groupBy(*ROW_KEY).agg(*named(n_items="sum(n_items)", best=best))
     judged = lookup(with_row_key(docs), stored(leaks.select(*ROW_KEY, "n_items", "best.*"), *ROW_KEY), skew=EVEN)
     return judged.selectExpr(
         "doc_id",
@@ -102,6 +119,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return without_rows(docs, find_leaks(docs, benchmark, rule).select(*ROW_KEY).distinct(), rare=True)
 
 
+def _item_windows(benchmark: DataFrame, rule: LeakRule) -> Dimension:
+    """The windows of every distinct item text. Its most widely shared are ``stock``, while they span too few words."""
+    listed = benchmark.select(*named(item_id="bigint(item_id)", body=_BODY)).distinct()
+    first = named(item_id="min(struct(item_id)).item_id", version="xxhash64(body)", n_items="count(*)")
+    cut = stored(_windows(listed.groupBy("body").agg(*first), rule.window, None)).frame
+    so_far = "OVER (PARTITION BY item_id, version ORDER BY n DESC, first_word, is_template ROWS UNBOUNDED PRECEDING)"
+    stock = f"n > 1 AND max(stop_word) {so_far} - min(first_word) {so_far} < {rule.needed} AS stock"
+    marked = with_group_totals(cut, ["fingerprint"]).selectExpr(*cut.columns, stock)
+    return stored(marked, "fingerprint", stock="count_if(stock)")
+
+
 def _union_of(arrays: str) -> str:
     return f"array_distinct(flatten(collect_set({arrays})))"
 
@@ -144,7 +172,7 @@ def _windows(texts: DataFrame, width: int, sieve) -> DataFrame:
                 chosen = slice(None) if sieve is None else _passing(fingerprints, sieve.value)
                 yield _describe(piece, tokens, starts[chosen], width, fingerprints[chosen], is_template)
 
-    return texts.mapInArrow(cut, f"doc_id BIGINT, checksum INT, {_WINDOW}, {_SLOTS}")
+    return texts.mapInArrow(cut, ", ".join((texts.drop("body").schema.toDDL(), _WINDOW, _SLOTS)))
 
 
 def _describe(
@@ -161,7 +189,7 @@ def _describe(
     inside, offsets = (starts[:, None] + np.arange(listed)).ravel(), listed * np.arange(len(starts) + 1)
     return pa.record_batch(
         {
-            **{key: piece[key].take(row) for key in ROW_KEY},
+            **{name: piece[name].take(row) for name in piece.schema.names if name != "body"},
             "fingerprint": fingerprints.view(np.int64),
             "is_template": np.full(len(starts), is_template),
             **{name: values.astype(np.int32) for name, values in places.items()},
