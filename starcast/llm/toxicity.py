@@ -3,11 +3,14 @@
 Moderation yields confirmed toxic documents, but no confirmed harmless ones. The loss on harmless
 documents is therefore estimated as the loss on unlabelled ones, less the part that their toxic share,
 the class prior, accounts for. A model that memorises the confirmed examples drives that estimate below
-zero, and training then steps back. The classifier is linear in the counts of words and word stems.
+zero, and training then steps back.
+
+The classifier is linear in the logarithmic counts of words and word stems. A term that harmless text
+also uses now and then counts only beyond what a text of that length may hold by chance.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,39 +32,48 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 MIN_LIFT = 3
 # What a false alarm costs, compared with a toxic document that is missed.
 FALSE_ALARM_COST = 0.5
-L1_PENALTY = 5e-5
+# A text may hold this many times a term's expected harmless count before the term counts against it.
+CHANCE_MARGIN = 10
+# A term's L1 penalty is this divided by its evidence, so that terms picked by luck get no weight.
+L1_PENALTY = 1e-3
 TRAINING_STEPS = 300
 
 _VALID_TEXT = f"make_valid_utf8({TEXT})"
-_TERM_LISTS = "doc_id BIGINT, terms ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+_TERM_LISTS = "doc_id BIGINT, n_words BIGINT, terms ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 _LEARNING_RATE = 0.1
 _PIECE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
 class _Counts:
-    """How often each ``term`` occurs in each ``row``, as a sparse matrix with ``n_rows`` rows."""
+    """How often each ``term`` occurs in each ``row``, as a sparse matrix, and the ``n_words`` of every row."""
 
     row: np.ndarray
     term: np.ndarray
     count: np.ndarray
-    n_rows: int
+    n_words: np.ndarray
+
+    def rates(self, n_terms: int) -> np.ndarray:
+        """Each term's occurrences per word, over all rows."""
+        return np.bincount(self.term, self.count, n_terms) / max(self.n_words.sum(), 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Term hashes in ascending order, their weights, and the log-odds of a text without any of them.
 
-    No weight is negative, so no amount of harmless text can hide a toxic passage.
+    ``harmless_rates`` are the terms' occurrences per word of harmless text. No weight is negative, so
+    no amount of such text can hide a term whose rate is zero.
     """
 
     terms: np.ndarray
     weights: np.ndarray
     baseline: np.ndarray
+    harmless_rates: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(_logits(self, _count_terms(texts, self.terms)))
+        return _sigmoid(_logits(self, _beyond_chance(self, _count_terms(texts, self.terms))))
 
 
 def fit_toxicity_model(
@@ -87,10 +99,11 @@ def fit_toxicity_model(
     bounded = np.clip(prior, 1e-6, 1 - 1e-6)
     baseline = np.log([bounded / (1 - bounded)])
     if not all(sample.size.rows for sample in samples):
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), baseline)
-    terms = _telling_terms(*samples, min(MIN_LIFT, (1 + 1 / bounded) / 2), max_terms)
-    model = ToxicityModel(terms, np.zeros(len(terms)), baseline)
-    _train(model, *(_collect_counts(sample.frame, terms) for sample in samples), prior)
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), baseline, np.empty(0))
+    terms, evidence = _telling_terms(*samples, min(MIN_LIFT, (1 + 1 / bounded) / 2), max_terms)
+    counts = [_collect_counts(sample.frame, terms) for sample in samples]
+    model = ToxicityModel(terms, np.zeros(len(terms)), baseline, _harmless_rates(*counts, prior, len(terms)))
+    _train(model, *(_beyond_chance(model, counted) for counted in counts), prior, L1_PENALTY / evidence)
     return model
 
 
@@ -121,7 +134,7 @@ def _count_terms(texts: pa.Array, only: np.ndarray | None = None) -> _Counts:
     listed = ranges((np.cumsum(per_form) - per_form)[occurrences], per_form[occurrences])
     pairs = np.repeat(owners(words.counts), per_form[occurrences]) << 32 | term[np.argsort(form)][listed]
     pairs, count = np.unique(pairs, return_counts=True)
-    return _Counts(pairs >> 32, names[pairs & 2**32 - 1], count, len(texts))
+    return _Counts(pairs >> 32, names[pairs & 2**32 - 1], count, words.counts)
 
 
 def _sample(docs: DataFrame, eligible: DataFrame, limit: int, seed: int) -> Dimension:
@@ -139,25 +152,33 @@ def _list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _as_lists(ids: pa.Array, counted: _Counts) -> pa.RecordBatch:
     offsets = np.searchsorted(counted.row, np.arange(len(ids) + 1))
     terms, counts = (pa.ListArray.from_arrays(offsets, values) for values in (counted.term, counted.count))
-    return pa.record_batch({"doc_id": ids, "terms": terms, "counts": counts})
+    return pa.record_batch({"doc_id": ids, "n_words": counted.n_words, "terms": terms, "counts": counts})
 
 
 def _from_lists(rows: pa.RecordBatch | pa.Table, only: np.ndarray) -> _Counts:
     (terms, lengths), (counts, _) = flattened(rows["terms"]), flattened(rows["counts"])
     known = np.flatnonzero(pc.is_in(terms, pa.array(only)))
-    return _Counts(owners(lengths)[known], terms.to_numpy()[known], counts.to_numpy()[known], len(rows))
+    entries = (owners(lengths), terms.to_numpy(), counts.to_numpy())
+    return _Counts(*(column[known] for column in entries), rows["n_words"].to_numpy())
 
 
-def _telling_terms(confirmed: Dimension, unlabelled: Dimension, lift: float, limit: int) -> np.ndarray:
-    """The terms whose excess among the confirmed documents is least likely to be chance."""
+def _telling_terms(
+    confirmed: Dimension, unlabelled: Dimension, lift: float, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose excess among the confirmed documents is least likely to be chance, and the evidence for each.
+
+    Evidence is the logarithm of the likelihood ratio against chance.
+    """
     seen = confirmed.frame.selectExpr("explode(terms) AS term", "true AS toxic").union(
         unlabelled.frame.selectExpr("explode(terms)", "false")
     )
     toxic, usual = f"count_if(toxic) / {confirmed.size.rows}", f"(count_if(NOT toxic) + 1) / {unlabelled.size.rows + 1}"
     shares = seen.groupBy("term").agg(*named(support="count_if(toxic)", toxic=toxic, usual=usual))
     telling = shares.where(f"support > 1 AND toxic >= {double(lift)} * usual")
-    best = telling.orderBy(F.expr("toxic * ln(toxic / usual) - toxic + usual").desc(), "term").limit(limit)
-    return np.array(sorted(row.term for row in best.collect()), np.int64)
+    evidence = f"{confirmed.size.rows} * (toxic * ln(toxic / usual) - toxic + usual) AS evidence"
+    weighed = telling.selectExpr("term", evidence).where("evidence > 0")
+    best = weighed.orderBy(F.desc("evidence"), "term").limit(limit).toArrow().sort_by("term")
+    return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _collect_counts(sample: DataFrame, terms: np.ndarray) -> _Counts:
@@ -165,10 +186,23 @@ def _collect_counts(sample: DataFrame, terms: np.ndarray) -> _Counts:
         return (_as_lists(batch["doc_id"], _from_lists(batch, terms)) for batch in batches)
 
     counted = _from_lists(sample.mapInArrow(narrow, sample.schema).toArrow().sort_by("doc_id"), terms)
-    return _Counts(counted.row, np.searchsorted(terms, counted.term), counted.count, counted.n_rows)
+    return replace(counted, term=np.searchsorted(terms, counted.term))
+
+
+def _harmless_rates(confirmed: _Counts, unlabelled: _Counts, prior: float, n_terms: int) -> np.ndarray:
+    """Each term's rate in unlabelled text, less all that the toxic share explains within a standard error."""
+    relative_error = 1 / np.sqrt(np.bincount(confirmed.term, minlength=n_terms))
+    explained = prior * confirmed.rates(n_terms) * (1 + relative_error)
+    return np.maximum(unlabelled.rates(n_terms) - explained, 0)
+
+
+def _beyond_chance(model: ToxicityModel, counted: _Counts) -> _Counts:
+    """The features: by how much each count exceeds its allowance, on a logarithmic scale."""
+    allowance = CHANCE_MARGIN * model.harmless_rates[counted.term] * counted.n_words[counted.row]
+    return replace(counted, count=np.maximum(np.log1p(counted.count) - np.log1p(allowance), 0))
 
 
-def _train(model: ToxicityModel, confirmed: _Counts, unlabelled: _Counts, prior: float) -> None:
+def _train(model: ToxicityModel, confirmed: _Counts, unlabelled: _Counts, prior: float, penalties: np.ndarray) -> None:
     """Minimise ``prior * toxic risk + cost * max(0, harmless risk)``, in place.
 
     The toxic risk takes the logistic loss, so that no confirmed example is given up on. The harmless
@@ -185,17 +219,17 @@ def _train(model: ToxicityModel, confirmed: _Counts, unlabelled: _Counts, prior:
             d_toxic, d_unknown = -d_toxic, -d_unknown
         parts = zip(_gradients(model, confirmed, d_toxic), _gradients(model, unlabelled, d_unknown))
         d_weights, d_baseline = map(sum, parts)
-        optimiser.step([d_weights + L1_PENALTY, d_baseline])
+        optimiser.step([d_weights + penalties, d_baseline])
         np.maximum(model.weights, 0, out=model.weights)
 
 
-def _logits(model: ToxicityModel, counted: _Counts) -> np.ndarray:
-    evidence = np.bincount(counted.row, model.weights[counted.term] * np.log1p(counted.count), counted.n_rows)
-    return evidence + model.baseline
+def _logits(model: ToxicityModel, features: _Counts) -> np.ndarray:
+    weighted = model.weights[features.term] * features.count
+    return np.bincount(features.row, weighted, len(features.n_words)) + model.baseline
 
 
-def _gradients(model: ToxicityModel, counted: _Counts, d_logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    d_weights = np.bincount(counted.term, d_logits[counted.row] * np.log1p(counted.count), len(model.weights))
+def _gradients(model: ToxicityModel, features: _Counts, d_logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    d_weights = np.bincount(features.term, d_logits[features.row] * features.count, len(model.weights))
     return d_weights, d_logits.sum(keepdims=True)
 
 

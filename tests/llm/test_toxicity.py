@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starcast.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -48,6 +49,16 @@ def test_odd_rows(spark, model):
     assert [score >= 0.3 for score in scores] == [False, False, False, True, True, True]
 
 
+def test_a_word_that_harmless_text_also_uses_counts_only_beyond_chance(spark):
+    def using(seed: int, words: int, times: int) -> str:
+        return prose(seed, words, vocabulary=300) + " grobnik" * times
+
+    docs = table(spark, [(i, using(i, 40, 4 if is_toxic(i) else i % 8 == 1)) for i in range(800)])
+    model = fit_toxicity_model(docs, docs.where("doc_id % 8 = 0"), prior=1 / 8)
+    texts = pa.array([using(1, 40, 1), using(2, 40, 4), using(3, 20_000, 60)])
+    assert list(model.scores(texts) >= 0.3) == [False, True, False]
+
+
 def test_bounded_samples_do_not_depend_on_the_layout(training):
     docs, confirmed = training
     first, second = (fit_toxicity_model(rows, confirmed, 1 / 8, 30, 400) for rows in (docs, docs.repartition(5)))
