@@ -62,7 +62,7 @@ class _Match:
         """Whether this is one of a list of boxes with several fields, like a comment, and not a section of text."""
         if self.part.tag not in ("article", "div", "li") or not self.node.repeats:
             return False
-        fields = {child.token for child in self.part.children if child.tag not in ("ul", "ol")}
+        fields = {child.named_token for child in self.part.children if child.tag not in ("ul", "ol")}
         return len(fields) > 1 and not _has_tag(self.part, ("h1", "h2", "h3", "pre", "table", "figure"))
 
     @property

@@ -2,8 +2,12 @@
 
 Every task folds the pages it reads into one wrapper per host, and only these are shuffled and merged.
 So all pages shape their host's wrapper, and a host of any size needs no more than a few of them per task.
+
+Names that few of a host's pages have, such as the anchors of headings, are no part of its template. They
+are counted first and then align as bare tags, so that they don't make the wrapper grow with the host.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -12,29 +16,32 @@ from pyspark.sql import DataFrame
 from starcast.functions.sql import named
 from starcast.llm.arrays import in_pieces
 from starcast.llm.articles import article_text
-from starcast.llm.corpus import stored_groups
-from starcast.llm.markup import parse_page
+from starcast.llm.corpus import stored, stored_groups
+from starcast.llm.markup import Part, page_labels, parse_page
 from starcast.llm.urls import HOST
 from starcast.llm.wrappers import Wrapper
-from starcast.operators.lookup import lookup
+from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.skew import Skew
 
-# A host whose wrapper would need more tokens than this has no common template. Each of its pages is wrapped alone.
-MAX_WRAPPER_TOKENS = 2000
+# A class or id tells elements apart if at least one in this many of the host's pages has it.
+PAGES_PER_NAME = 100
 # A host's partial wrappers are first merged in up to this many groups, and then these groups' results.
 MERGE_GROUPS = 256
 
 _HTML = "make_valid_utf8(coalesce(string(html), ''))"
-_WRAPPERS = "host STRING, n BIGINT, wrapper STRING"
+_WRAPPERS = "host STRING, n BIGINT, wrapper STRING, labels STRING"
 _PIECE_BYTES = 2**23
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host``: its number of pages ``n`` and their ``wrapper`` as JSON, or null if it grows too large.
+    """One row per ``host``: its number of pages ``n``, their ``wrapper`` as JSON, and the ``labels`` that it keeps.
 
-    ``Wrapper.from_json(wrapper).pattern()`` shows the expression. Pages without a host are left out.
+    ``Wrapper.from_json(wrapper).pattern()`` shows the expression. Labels are separated by spaces, and null
+    stands for all. Pages without a host are left out.
     """
     hosted = pages.select(*named(host=HOST, body=_HTML)).where("host != ''")
-    partial = hosted.mapInArrow(_fold_pages, _WRAPPERS)
+    common, skew = _common_labels(hosted)
+    partial = lookup(hosted, common, skew=skew).mapInArrow(_fold_pages, _WRAPPERS)
     grouped = partial.selectExpr("*", f"spark_partition_id() DIV {MERGE_GROUPS} % {MERGE_GROUPS} AS part")
     merged = grouped.groupBy("host", "part").applyInArrow(_merge, _WRAPPERS)
     return merged.groupBy("host").applyInArrow(_merge, _WRAPPERS)
@@ -57,34 +64,64 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     shared, skew = stored_groups(known.where("n > 1"), "host")
     # Pages without a host find no wrapper. A key that is no host name keeps them from meeting in one task.
     host = f"coalesce(nullif({HOST}, ''), concat('/', xxhash64(page_id)))"
-    rows = lookup(pages.select("page_id", "url", *named(host=host, body=_HTML)), shared.select("wrapper"), skew=skew)
+    hosted = pages.select("page_id", "url", *named(host=host, body=_HTML))
+    rows = lookup(hosted, shared.select("wrapper", "labels"), skew=skew)
     texts = rows.mapInArrow(_extract, rows.select("page_id", "url").schema.add("text", "string"))
     return texts.selectExpr("*", "bigint(char_length(text)) AS n_chars")
 
 
+def _common_labels(hosted: DataFrame) -> tuple[Dimension, Skew]:
+    """The common ``labels`` of every host that also has rare ones, and which hosts are hot."""
+    hosts, skew = stored_groups(hosted.groupBy("host").agg(*named(n="count(*)")), "host")
+    partial = hosted.mapInArrow(_count_labels, "host STRING, label STRING, pages BIGINT")
+    counted = lookup(partial.groupBy("host", "label").agg(*named(pages="sum(pages)")), hosts, skew=skew)
+    rare = f"pages * {PAGES_PER_NAME} < n"
+    labels = f"array_join(sort_array(collect_list(IF({rare}, NULL, label))), ' ')"
+    listed = counted.groupBy("host").agg(*named(labels=labels, has_rare=f"bool_or({rare})"))
+    return stored(listed.where("has_rare").select("host", "labels"), "host"), skew
+
+
+def _count_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in in_pieces(batches, _PIECE_BYTES):
+        pages = zip(piece["host"].to_pylist(), piece["body"])
+        counts = Counter((host, label) for host, source in pages for label in page_labels(source.as_py()))
+        if counts:
+            hosts, labels = map(list, zip(*counts))
+            yield pa.record_batch({"host": hosts, "label": labels, "pages": list(counts.values())})
+
+
+def _parse_pages(piece: pa.RecordBatch) -> Iterator[Part]:
+    """Each page as a tree, in which the names that are rare on its host are folded."""
+    encoded = piece["labels"].dictionary_encode()
+    kept = [frozenset(labels.split()) for labels in encoded.dictionary.to_pylist()]
+    for number, source in zip(encoded.indices.to_pylist(), piece["body"]):
+        page = parse_page(source.as_py())
+        if number is not None:
+            page.fold_names(kept[number])
+        yield page
+
+
 def _fold_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in in_pieces(batches, _PIECE_BYTES):
         wrappers: dict[str, Wrapper] = {}
-        for host, source in zip(piece["host"].to_pylist(), piece["body"]):
-            wrappers.setdefault(host, Wrapper()).add_page(parse_page(source.as_py()))
-        yield _wrapper_rows(list(wrappers), [wrapper.instances for wrapper in wrappers.values()], wrappers.values())
+        rows: dict[str, int] = {}
+        for row, (host, page) in enumerate(zip(piece["host"].to_pylist(), _parse_pages(piece))):
+            wrappers.setdefault(host, Wrapper()).add_page(page)
+            rows[host] = row
+        yield _wrapper_rows(piece.select(["host", "labels"]).take(list(rows.values())), list(wrappers.values()))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged, pages = Wrapper(), 0
-    for batch in batches:
-        for row in batch.to_pylist():
-            host, pages = row["host"], pages + row["n"]
-            if merged and row["wrapper"] and merged.size() <= MAX_WRAPPER_TOKENS:
-                merged.merge(Wrapper.from_json(row["wrapper"]))
-            else:
-                merged = None
-    yield _wrapper_rows([host], [pages], [merged])
+    merged = Wrapper()
+    for batch in filter(len, batches):
+        for written in batch["wrapper"]:
+            merged.merge(Wrapper.from_json(written.as_py()))
+    yield _wrapper_rows(batch.slice(0, 1), [merged])
 
 
-def _wrapper_rows(hosts: list[str], pages: list[int], wrappers: Iterable[Wrapper | None]) -> pa.RecordBatch:
-    written = [wrapper.to_json() if wrapper and wrapper.size() <= MAX_WRAPPER_TOKENS else None for wrapper in wrappers]
-    return pa.record_batch({"host": hosts, "n": pages, "wrapper": pa.array(written, pa.string())})
+def _wrapper_rows(hosts: pa.RecordBatch, wrappers: list[Wrapper]) -> pa.RecordBatch:
+    pages, written = [wrapper.instances for wrapper in wrappers], [wrapper.to_json() for wrapper in wrappers]
+    return pa.record_batch({"host": hosts["host"], "n": pages, "wrapper": written, "labels": hosts["labels"]})
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +129,6 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = piece["wrapper"].dictionary_encode()
         wrappers = [Wrapper.from_json(written) for written in encoded.dictionary.to_pylist()]
         texts = []
-        for number, source in zip(encoded.indices.to_pylist(), piece["body"]):
-            page = parse_page(source.as_py())
+        for number, page in zip(encoded.indices.to_pylist(), _parse_pages(piece)):
             texts.append(article_text(page, Wrapper.of([page]) if number is None else wrappers[number]))
         yield pa.record_batch({"page_id": piece["page_id"], "url": piece["url"], "text": texts})

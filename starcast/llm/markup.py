@@ -6,6 +6,7 @@ nothing, and neither do inline elements that are hidden or marked as adverts.
 
 import html
 import re
+from collections.abc import Container
 from dataclasses import dataclass, field
 
 # Deeper elements are read as part of their ancestor at this depth. No text is lost.
@@ -57,6 +58,7 @@ class Part:
     """An element with its ``children``, or a block of ``text`` if the tag is empty.
 
     ``names`` are an element's classes, id and role, and ``linked`` counts a block's characters inside links.
+    A ``folded`` element aligns as if it had no names.
     """
 
     tag: str
@@ -64,14 +66,30 @@ class Part:
     children: list["Part"] = field(default_factory=list)
     text: str = ""
     linked: int = 0
+    folded: bool = False
 
     @property
     def token(self) -> str:
         """What must agree for parts of two pages to align. A bare or numbered container is known by how it begins."""
+        return self._token(() if self.folded else self.names)
+
+    @property
+    def named_token(self) -> str:
+        """The token that this part has unless it is folded."""
+        return self._token(self.names)
+
+    def fold_names(self, kept: Container[str]) -> None:
+        """Fold every element within this one whose label is not among the ``kept``."""
+        for child in self.children:
+            if child.tag:
+                child.folded = bool(child.names) and _label(child.tag, child.names) not in kept
+                child.fold_names(kept)
+
+    def _token(self, names: tuple[str, ...]) -> str:
         if not self.tag:
             return "#link" if 2 * self.linked > len(self.text) else "#text"
-        label = ".".join((self.tag, *self.names[:1]))
-        if (self.names and "0" not in self.names[0]) or self.tag not in ("div", "td") or not self.children:
+        label = _label(self.tag, names)
+        if (names and "0" not in names[0]) or self.tag not in ("div", "td") or not self.children:
             return label
         first = self.children[0]
         return f"{label}:{first.tag or first.token}"
@@ -83,6 +101,13 @@ def name_words(names: tuple[str, ...]) -> set[str]:
     return {word.lower() for name in own for word in _NAME_WORDS.findall(name)}
 
 
+def page_labels(source: str) -> set[str]:
+    """The *label* of every named block element, which is its tag and first name. No tree is built for this."""
+    opened = {(tag.lower(), attributes) for _, closing, tag, attributes in _TOKEN.findall(source) if not closing}
+    blocks = ((tag, attributes) for tag, attributes in opened if attributes and (tag in PROSE or tag in CONTAINERS))
+    return {_label(tag, names) for tag, attributes in blocks if (names := _names(attributes))}
+
+
 def parse_page(source: str) -> Part:
     """The page as a tree. Character references are decoded, and white space in a block becomes one space."""
     reader, position = _Reader(), 0
@@ -174,6 +199,10 @@ class _Reader:
                 return
 
 
+def _label(tag: str, names: tuple[str, ...]) -> str:
+    return f"{tag}.{names[0]}" if names else tag
+
+
 def _names(attributes: str) -> tuple[str, ...]:
     """Classes, id and role, and "hidden" if it is. Numbers become 0, since they often count pages or records."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}

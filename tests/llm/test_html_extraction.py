@@ -4,7 +4,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.llm import html_extraction
 from starcast.llm.articles import article_text
 from starcast.llm.html_extraction import extract_articles, infer_wrappers
 from starcast.llm.markup import parse_page
@@ -171,14 +170,44 @@ def test_hosts_are_wrapped_across_tasks_and_odd_rows_alone(spark, either_join_pl
     assert_same_rows(extract_articles(pages), [(page_id, url, text, len(text)) for page_id, url, _, text in rows])
 
 
-def test_host_without_a_common_template_is_still_extracted(spark, monkeypatch):
-    monkeypatch.setattr(html_extraction, "MAX_WRAPPER_TOKENS", 10)
+def test_host_without_a_common_template_is_still_extracted(spark):
     rows = [(n, "https://odd.example/", f"<div class={prose(n, 1)}><p>text {n}") for n in range(9)]
     pages = table(spark, rows, "page_id BIGINT, url STRING, html STRING")
-    assert_same_rows(infer_wrappers(pages), [("odd.example", 9, None)])
+    (host,) = infer_wrappers(pages).collect()
+    assert (host.host, host.n, Wrapper.from_json(host.wrapper).instances) == ("odd.example", 9, 9)
     assert_same_rows(extract_articles(pages).select("page_id", "text"), [(n, f"text {n}") for n in range(9)])
 
 
+def anchored_page(number: int, n_headings: int) -> tuple[str, str]:
+    """A page and its article. No two headings share an id, and nothing marks the notices or the comments."""
+    blocks, sections = [prose(number, 5)], ""
+    for seed in range(10_000 * (number + 1), 10_000 * (number + 1) + n_headings):
+        anchor = "".join(chr(ord("q") + int(digit)) for digit in str(seed))
+        blocks += [f"Part {anchor}", prose(seed, 25)]
+        sections += f'<h2 id="{anchor}">{blocks[-2]}</h2><p>{blocks[-1]}</p>'
+    frame, _, comment = LAYOUTS["meaningless classes"]
+    sections += "".join(comment.format(prose(7000 + 10 * number + i, 20)) for i in range(number % 3))
+    source = frame.format(title=blocks[0], paragraphs=sections, comments="", menu="", advert="", notice=prose(9999, 60))
+    return source, "\n".join(blocks)
+
+
+@pytest.mark.parametrize("n_pages", [8, 400])
+def test_thousands_of_anchors_and_a_huge_page_leave_the_template_known(spark, either_join_plan, n_pages):
+    rows = [(n, f"https://wiki.example/{n}", *anchored_page(n, 6 if n else 1500)) for n in range(n_pages)]
+    pages = table(spark, [row[:3] for row in rows], "page_id BIGINT, url STRING, html STRING").repartition(5)
+    wrappers = infer_wrappers(pages)
+    assert_same_rows(extract_articles(pages, wrappers).select("page_id", "text"), [(row[0], row[3]) for row in rows])
+    if n_pages == 400:
+        assert Wrapper.from_json(wrappers.first().wrapper).size() < 30
+
+
+def test_folded_names_still_mark_furniture_and_the_fields_of_comments():
+    comment = '<div class="x"><div class="who">reader</div><div class="says">well put</div></div>'
+    parsed = parse_page(f'<article><h1>T</h1><p class="promo">buy</p><p>{prose(1, 30)}</p>{comment * 2}</article>')
+    parsed.fold_names(kept=())
+    assert article_text(parsed, Wrapper.of([parsed])) == f"T\n{prose(1, 30)}"
+
+
 def test_no_pages(spark):
     assert extract_articles(table(spark, [], "page_id BIGINT, url STRING, html STRING")).count() == 0
 
