@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starcast.functions.sql import double, named
-from starcast.llm.arrays import cells, in_pieces, offsets_of, row_at, sequence_hashes, windows
+from starcast.llm.arrays import cells, in_pieces, offsets_of, ranges, row_at, sequence_hashes, windows
 from starcast.llm.corpus import ROW_KEY, TEXT, attach, stored, with_group_totals, with_row_key, without_rows
-from starcast.llm.templates import NAME, UNIT, Tokens, verbatim_and_template
+from starcast.llm.templates import NAME, UNIT, WORD, Tokens, verbatim_and_template
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN
 
@@ -30,7 +30,7 @@ from starcast.operators.skew import EVEN
 FILTER_BITS_PER_WINDOW = 128
 MAX_FILTER_BITS = 2**29
 
-_WINDOW = "fingerprint BIGINT, is_template BOOLEAN, token INT, first_word INT, stop_word INT, n_words INT"
+_WINDOW = "fingerprint BIGINT, is_template BOOLEAN, whole BOOLEAN, token INT, first_word INT, stop_word INT, n_words INT"
 _SLOTS = "kinds ARRAY<TINYINT>, fillers ARRAY<BIGINT>"
 _ITEM_KEY = ("item_id", "version")
 _BODY = f"make_valid_utf8({TEXT})"
@@ -40,24 +40,43 @@ _BODY = f"make_valid_utf8({TEXT})"
 class LeakRule:
     """A document leaks an item if its matches cover ``min_words`` of the item's words, or ``min_share`` of them.
 
-    Matches are made of windows of ``window`` tokens. At most half of a window may be placeholders.
+    Matches are made of windows of ``window`` tokens. Where over half of them are placeholders, the window
+    is lengthened until it holds ``literals`` literal words. An item with fewer is matched whole.
     """
 
     window: int = 8
     min_words: int = 13
     min_share: float = 0.7
 
+    @property
+    def literals(self) -> int:
+        """How many of a window's tokens must be literal words."""
+        return (self.window + 1) // 2
+
     @property
     def needed(self) -> str:
         """SQL for the number of words that leak an item of ``n_words``."""
         return f"least({self.min_words}, {double(self.min_share)} * n_words)"
 
 
+@dataclass(frozen=True)
+class _Sieve:
+    """Which windows of a document can equal one of an item.
+
+    ``bloom`` filters fingerprints, no template window has more than ``longest`` tokens, and
+    ``whole_lengths`` has the reading and the number of tokens of the items that are matched whole.
+    """
+
+    bloom: np.ndarray
+    longest: int
+    whole_lengths: list[tuple[bool, int]]
+
+
 def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """All equal windows of every document and item that share more than a stock phrase."""
     items = _item_windows(benchmark, rule)
-    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
-    sighted = _windows(with_row_key(docs, body=_BODY), rule.window, sieve)
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items))
+    sighted = _windows(with_row_key(docs, body=_BODY), rule, sieve)
     keys = (*ROW_KEY, "fingerprint")
     theirs = stored(sighted.selectExpr(*keys, "token AS their_token", "fillers AS their_fillers"), *keys)
     matches = lookup(theirs.frame, items.where("NOT stock"), how="inner")
@@ -123,11 +142,12 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> Dimension:
     """The windows of every distinct item text. Its most widely shared are ``stock``, while they span too few words."""
     listed = benchmark.select(*named(item_id="bigint(item_id)", body=_BODY)).distinct()
     first = named(item_id="min(struct(item_id)).item_id", version="xxhash64(body)", n_items="count(*)")
-    cut = stored(_windows(listed.groupBy("body").agg(*first), rule.window, None)).frame
-    so_far = "OVER (PARTITION BY item_id, version ORDER BY n DESC, first_word, is_template ROWS UNBOUNDED PRECEDING)"
+    cut = stored(_windows(listed.groupBy("body").agg(*first), rule, None)).frame
+    order = "n DESC, first_word, is_template, stop_word"
+    so_far = f"OVER (PARTITION BY item_id, version ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     stock = f"n > 1 AND max(stop_word) {so_far} - min(first_word) {so_far} < {rule.needed} AS stock"
     marked = with_group_totals(cut, ["fingerprint"]).selectExpr(*cut.columns, stock)
-    return stored(marked, "fingerprint", stock="count_if(stock)")
+    return stored(marked, "fingerprint", stock="count_if(stock)", whole="count_if(whole)", longest="max(size(kinds))")
 
 
 def _union_of(arrays: str) -> str:
@@ -138,6 +158,12 @@ def _all_different(values: str) -> str:
     return f"size(array_distinct({values})) = size({values})"
 
 
+def _sieve(items: Dimension) -> _Sieve:
+    lengths = items.frame.where("whole").selectExpr("is_template", "IF(is_template, size(kinds), n_words)").distinct()
+    whole_lengths = sorted(map(tuple, lengths.collect())) if items.totals["whole"] else []
+    return _Sieve(_bloom_filter(items), items.totals["longest"] or 0, whole_lengths)
+
+
 def _bloom_filter(items: Dimension) -> np.ndarray:
     """A Bloom filter of the fingerprints, in which each sets three bits of one 64-bit word."""
     size = max(min(items.size.rows * FILTER_BITS_PER_WINDOW, MAX_FILTER_BITS) // 64, 1)
@@ -157,41 +183,91 @@ def _passing(fingerprints: np.ndarray, words: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _windows(texts: DataFrame, width: int, sieve) -> DataFrame:
-    """The windows of both readings. With a broadcast Bloom filter as ``sieve``, only those that pass it."""
+def _windows(texts: DataFrame, rule: LeakRule, sieve) -> DataFrame:
+    """The windows of both readings: all those of items, or with a broadcast ``_Sieve`` those of documents that pass."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = None if sieve is None else sieve.value
         for piece in in_pieces(batches, 2**21):
             for is_template, tokens in zip((False, True), verbatim_and_template(piece["body"])):
-                starts, _ = windows(tokens.offsets, width)
-                if is_template:
-                    slots_before = offsets_of(tokens.kinds > 0)
-                    slots = slots_before[starts + width] - slots_before[starts]
-                    starts = starts[(slots > 0) & (2 * slots <= width)]
-                fingerprints = sequence_hashes(tokens.shapes, starts, starts + width)
-                chosen = slice(None) if sieve is None else _passing(fingerprints, sieve.value)
-                yield _describe(piece, tokens, starts[chosen], width, fingerprints[chosen], is_template)
+                for whole, starts, stops in _spans(tokens, is_template, rule, wanted):
+                    fingerprints = sequence_hashes(tokens.shapes, starts, stops)
+                    kept = slice(None) if wanted is None else _passing(fingerprints, wanted.bloom)
+                    yield _describe(piece, tokens, starts[kept], stops[kept], fingerprints[kept], is_template, whole)
 
     return texts.mapInArrow(cut, ", ".join((texts.drop("body").schema.toDDL(), _WINDOW, _SLOTS)))
 
 
+def _spans(
+    tokens: Tokens, is_template: bool, rule: LeakRule, sieve: _Sieve | None
+) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Sets of windows: whether they stand for whole items, their starts and their stops."""
+    literals_before = offsets_of(tokens.kinds == WORD)
+    if is_template:
+        starts, stops = _template_spans(tokens, literals_before, rule)
+        possible = slice(None) if sieve is None else stops - starts <= sieve.longest
+        yield False, starts[possible], stops[possible]
+    else:
+        yield False, *_rolling_spans(tokens, rule.window)
+
+    if sieve is None:
+        candidates = [(tokens.offsets[:-1], tokens.offsets[1:])]
+    else:
+        candidates = (_rolling_spans(tokens, n) for reading, n in sieve.whole_lengths if reading == is_template)
+    for starts, stops in candidates:
+        lengths, literals = stops - starts, literals_before[stops] - literals_before[starts]
+        whole = (lengths >= rule.window) & (literals < rule.literals)
+        if whole.any():
+            yield True, starts[whole], stops[whole]
+
+
+def _rolling_spans(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray]:
+    starts, _ = windows(tokens.offsets, width)
+    return starts, starts + width
+
+
+def _template_spans(tokens: Tokens, literals_before: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray]:
+    """The windows with placeholders. Those that lack literal words grow each way, to cover both ends of an item."""
+    starts, stops = _rolling_spans(tokens, rule.window)
+    literals = literals_before[stops] - literals_before[starts]
+    ready, lacking = (literals >= rule.literals) & (literals < rule.window), literals < rule.literals
+    heads, tails = starts[lacking], stops[lacking]
+    row, row_literals = row_at(tokens.offsets, heads), literals_before[tokens.offsets]
+    last, first = literals_before[heads] + rule.literals - 1, literals_before[tails] - rule.literals
+    forward = last < row_literals[row + 1]
+    # A window that ends on a literal word is among the forward ones already.
+    backward = (first >= row_literals[row]) & (tokens.kinds[tails - 1] != WORD)
+    places = np.flatnonzero(tokens.kinds == WORD)
+    return (
+        np.concatenate([starts[ready], heads[forward], places[first[backward]]]),
+        np.concatenate([stops[ready], places[last[forward]] + 1, tails[backward]]),
+    )
+
+
 def _describe(
-    piece: pa.RecordBatch, tokens: Tokens, starts: np.ndarray, width: int, fingerprints: np.ndarray, is_template: bool
+    piece: pa.RecordBatch,
+    tokens: Tokens,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    fingerprints: np.ndarray,
+    is_template: bool,
+    whole: bool,
 ) -> pa.RecordBatch:
     row, word_offsets = row_at(tokens.offsets, starts), tokens.bounds[tokens.offsets]
     places = {
         "token": starts - tokens.offsets[row],
         "first_word": tokens.bounds[starts] - word_offsets[row],
-        "stop_word": tokens.bounds[starts + width] - word_offsets[row],
+        "stop_word": tokens.bounds[stops] - word_offsets[row],
         "n_words": np.diff(word_offsets)[row],
     }
-    listed = width if is_template else 0
-    inside, offsets = (starts[:, None] + np.arange(listed)).ravel(), listed * np.arange(len(starts) + 1)
+    listed = stops - starts if is_template else np.zeros_like(starts)
+    inside, offsets = ranges(starts, listed), offsets_of(listed)
     return pa.record_batch(
         {
             **{name: piece[name].take(row) for name in piece.schema.names if name != "body"},
             "fingerprint": fingerprints.view(np.int64),
             "is_template": np.full(len(starts), is_template),
+            "whole": np.full(len(starts), whole),
             **{name: values.astype(np.int32) for name, values in places.items()},
             "kinds": pa.ListArray.from_arrays(offsets, tokens.kinds[inside]),
             "fillers": pa.ListArray.from_arrays(offsets, tokens.values[inside].view(np.int64)),
