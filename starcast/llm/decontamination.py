@@ -41,7 +41,9 @@ class LeakRule:
     """A document leaks an item if its matches cover ``min_words`` of the item's words, or ``min_share`` of them.
 
     Matches are made of windows of ``window`` tokens. Where over half of them are placeholders, the window
-    is lengthened until it holds ``literals`` literal words. An item with fewer is matched whole.
+    is lengthened until it holds ``literals`` literal words. An item with too few tokens or too few literal
+    words for a window is matched whole. A template with too few of both, like "who wrote <name>", doesn't
+    identify a question, so such an item must be there word for word.
     """
 
     window: int = 8
@@ -116,9 +118,10 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
     and ``item_id``, ``matched_words`` and ``reparameterised`` of the best match, where the lower item
     id wins a tie. Clean documents have null, 0 and false there.
 
-    Null texts are empty. A document or item that is shorter than one window matches nothing. Repeated
-    documents all get the same answer, repeated item rows count once, and a null id is an id like any
-    other. Other columns are ignored. No documents give an empty result; with no items all are clean.
+    Null texts are empty, and a text without words matches nothing. An item that is shorter than one window
+    matches wherever all its words stand in a row. Repeated documents all get the same answer, repeated item
+    rows count once, and a null id is an id like any other. Other columns are ignored. No documents give an
+    empty result; with no items all are clean.
     """
     best = "min_by(struct(item_id, matched_words, reparameterised), struct(-matched_words, item_id, reparameterised))"
     leaks = find_leaks(docs, benchmark, rule).groupBy(*ROW_KEY).agg(*named(n_items="sum(n_items)", best=best))
@@ -216,7 +219,10 @@ def _spans(
         candidates = (_rolling_spans(tokens, n) for reading, n in sieve.whole_lengths if reading == is_template)
     for starts, stops in candidates:
         lengths, literals = stops - starts, literals_before[stops] - literals_before[starts]
-        whole = (lengths >= rule.window) & (literals < rule.literals)
+        if is_template:
+            whole = (literals < lengths) & ((lengths < rule.window) != (literals < rule.literals))
+        else:
+            whole = (lengths > 0) & (lengths < rule.window)
         if whole.any():
             yield True, starts[whole], stops[whole]
 
