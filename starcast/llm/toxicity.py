@@ -82,15 +82,14 @@ def fit_toxicity_model(
     prior: float,
     sample_confirmed: int = 4000,
     sample_unlabelled: int = 16000,
-    max_terms: int = 512,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from documents of which the share ``prior`` is toxic, and the ``doc_id`` of some ``confirmed`` ones.
 
     Training uses repeatable samples of at most ``sample_confirmed`` confirmed documents and
     ``sample_unlabelled`` of all documents, each whole. An id counts once, and null ids don't count.
-    Spark picks the ``max_terms`` most telling terms, and only their counts are collected. With either
-    sample empty, every text scores the prior.
+    Spark picks every term that is telling in these samples, and only their counts are collected. How often
+    harmless text uses them is estimated from all documents. With either sample empty, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior must lie between 0 and 1")
@@ -100,9 +99,10 @@ def fit_toxicity_model(
     baseline = np.log([bounded / (1 - bounded)])
     if not all(sample.size.rows for sample in samples):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), baseline, np.empty(0))
-    terms, evidence = _telling_terms(*samples, min(MIN_LIFT, (1 + 1 / bounded) / 2), max_terms)
+    terms, evidence = _telling_terms(*samples, min(MIN_LIFT, (1 + 1 / bounded) / 2))
     counts = [_collect_counts(sample.frame, terms) for sample in samples]
-    model = ToxicityModel(terms, np.zeros(len(terms)), baseline, _harmless_rates(*counts, prior, len(terms)))
+    harmless_rates = _harmless_rates(counts[0], _corpus_rates(docs, terms), prior)
+    model = ToxicityModel(terms, np.zeros(len(terms)), baseline, harmless_rates)
     _train(model, *(_beyond_chance(model, counted) for counted in counts), prior, L1_PENALTY / evidence)
     return model
 
@@ -162,10 +162,8 @@ def _from_lists(rows: pa.RecordBatch | pa.Table, only: np.ndarray) -> _Counts:
     return _Counts(*(column[known] for column in entries), rows["n_words"].to_numpy())
 
 
-def _telling_terms(
-    confirmed: Dimension, unlabelled: Dimension, lift: float, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose excess among the confirmed documents is least likely to be chance, and the evidence for each.
+def _telling_terms(confirmed: Dimension, unlabelled: Dimension, lift: float) -> tuple[np.ndarray, np.ndarray]:
+    """All terms that recur among the confirmed documents and are ``lift`` times as common there, and their evidence.
 
     Evidence is the logarithm of the likelihood ratio against chance.
     """
@@ -176,9 +174,8 @@ def _telling_terms(
     shares = seen.groupBy("term").agg(*named(support="count_if(toxic)", toxic=toxic, usual=usual))
     telling = shares.where(f"support > 1 AND toxic >= {double(lift)} * usual")
     evidence = f"{confirmed.size.rows} * (toxic * ln(toxic / usual) - toxic + usual) AS evidence"
-    weighed = telling.selectExpr("term", evidence).where("evidence > 0")
-    best = weighed.orderBy(F.desc("evidence"), "term").limit(limit).toArrow().sort_by("term")
-    return best["term"].to_numpy(), best["evidence"].to_numpy()
+    weighed = telling.selectExpr("term", evidence).where("evidence > 0").toArrow().sort_by("term")
+    return weighed["term"].to_numpy(), weighed["evidence"].to_numpy()
 
 
 def _collect_counts(sample: DataFrame, terms: np.ndarray) -> _Counts:
@@ -189,11 +186,27 @@ def _collect_counts(sample: DataFrame, terms: np.ndarray) -> _Counts:
     return replace(counted, term=np.searchsorted(terms, counted.term))
 
 
-def _harmless_rates(confirmed: _Counts, unlabelled: _Counts, prior: float, n_terms: int) -> np.ndarray:
-    """Each term's rate in unlabelled text, less all that the toxic share explains within a standard error."""
-    relative_error = 1 / np.sqrt(np.bincount(confirmed.term, minlength=n_terms))
-    explained = prior * confirmed.rates(n_terms) * (1 + relative_error)
-    return np.maximum(unlabelled.rates(n_terms) - explained, 0)
+def _corpus_rates(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """Each term's occurrences per word of all documents. An id counts once, and no text is shuffled."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in in_pieces(batches, _PIECE_BYTES):
+            yield _as_lists(piece["doc_id"], _count_terms(piece["body"], terms))
+
+    texts = docs.select(*named(doc_id="bigint(doc_id)", body=_VALID_TEXT)).where("doc_id IS NOT NULL")
+    once = texts.mapInArrow(count, _TERM_LISTS).groupBy("doc_id").agg(*named(doc="min(struct(n_words, terms, counts))"))
+    # The words are summed as one more term, after the last.
+    entries = f"arrays_zip(array_append(doc.terms, {len(terms)}L), array_append(doc.counts, doc.n_words))"
+    summed = once.selectExpr(f"inline({entries}) AS (term, n)").groupBy("term").agg(*named(n="sum(n)")).toArrow()
+    totals = np.bincount(summed["term"].to_numpy(), summed["n"].to_numpy(), len(terms) + 1)
+    return totals[:-1] / max(totals[-1], 1)
+
+
+def _harmless_rates(confirmed: _Counts, corpus_rates: np.ndarray, prior: float) -> np.ndarray:
+    """Each term's rate in the corpus, less all that the toxic share explains within a standard error."""
+    relative_error = 1 / np.sqrt(np.bincount(confirmed.term, minlength=len(corpus_rates)))
+    explained = prior * confirmed.rates(len(corpus_rates)) * (1 + relative_error)
+    return np.maximum(corpus_rates - explained, 0)
 
 
 def _beyond_chance(model: ToxicityModel, counted: _Counts) -> _Counts:

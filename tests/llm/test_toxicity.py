@@ -59,6 +59,27 @@ def test_a_word_that_harmless_text_also_uses_counts_only_beyond_chance(spark):
     assert list(model.scores(texts) >= 0.3) == [False, True, False]
 
 
+def test_rarer_insults_count_beside_a_hundred_common_ones(spark):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices("cfghjlmnqtuwxyz", k=9)) for _ in range(150)]
+    used = insults[:100] * 10 + insults[100:] * 6
+    texts = [f"{prose(i, 10, vocabulary=50)} {used[i // 8] if is_toxic(i) else ''}" for i in range(8 * len(used))]
+    docs = table(spark, enumerate(texts))
+    model = fit_toxicity_model(docs, docs.where("doc_id % 8 = 0"), prior=1 / 8)
+    assert (model.scores(pa.array(insults)) >= 0.3).all()
+    assert (model.scores(pa.array(texts[1:8])) < 0.3).all()
+
+
+def test_harmless_rates_come_from_all_documents_and_each_id_once(spark):
+    rows = [(i, prose(i, 40, 300) + " grobnik" * (4 if is_toxic(i) else i % 16 == 1)) for i in range(800)]
+    docs, repeated = table(spark, rows), table(spark, rows + [rows[1], (None, "grobnik")] * 50)
+    confirmed = docs.where("doc_id % 8 = 0")
+    whole = fit_toxicity_model(docs, confirmed, prior=1 / 8)
+    sampled = fit_toxicity_model(repeated, confirmed, prior=1 / 8, sample_unlabelled=200)
+    insult = whole.terms[whole.weights.argmax()]
+    assert sampled.harmless_rates[sampled.terms == insult] == whole.harmless_rates[whole.terms == insult] > 0
+
+
 def test_bounded_samples_do_not_depend_on_the_layout(training):
     docs, confirmed = training
     first, second = (fit_toxicity_model(rows, confirmed, 1 / 8, 30, 400) for rows in (docs, docs.repartition(5)))
