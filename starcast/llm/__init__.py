@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need only NumPy and PyArrow, not starcast itself.
+# Task code travels with the job, so executors need only NumPy, PyArrow and tokenizers, not starcast itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
