@@ -1,7 +1,10 @@
-"""Ready-made reports over a corpus folder. Each applies one operator to a whole table, with one row per input row."""
+"""Ready-made reports over a corpus folder. Each applies one operator to a whole table."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.llm.collocations import mine_collocations
 from starcast.llm.decontamination import flag_contamination
 from starcast.llm.exact_dedup import find_exact_duplicates
 from starcast.llm.html_extraction import extract_articles
@@ -11,10 +14,15 @@ from starcast.llm.near_dedup import find_near_duplicates
 from starcast.llm.substring_dedup import remove_repeated_passages
 from starcast.llm.suffix_dedup import remove_repeated_bytes
 from starcast.llm.tables import HELD_OUT, read_corpus_table
+from starcast.llm.token_files import with_checksums, write_token_files
+from starcast.llm.token_ids import Vocabulary
 from starcast.llm.toxicity import fit_toxicity_model, score_toxicity
+from starcast.sources.scratch import new_folder
+from starcast.sources.store import Store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXICITY_THRESHOLD = 0.3
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +83,18 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return find_exact_duplicates(read_corpus_table(spark, folder, "documents")).drop("checksum")
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum, as read back from the ORC files of the tokenised corpus.
+
+    The vocabulary file lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = Vocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    docs, store = read_corpus_table(spark, folder, "documents"), Store(spark, new_folder(spark, "tokens"))
+    return with_checksums(write_token_files(docs, vocabulary, store, end_id=0).read())
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases among those of two to five words that occur 100 times or more."""
+    return mine_collocations(read_corpus_table(spark, folder, "documents"), top=2000, min_count=100, max_words=5)

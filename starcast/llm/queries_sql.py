@@ -1,4 +1,4 @@
-"""DuckDB SQL that states, by brute force, what the deduplication reports return."""
+"""DuckDB SQL that states, by brute force, what the exactly determined corpus reports return."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -53,3 +53,40 @@ SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM documents
 WINDOW equal AS (PARTITION BY coalesce(text, ''))
 """
+
+STRONGEST_PHRASES = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+           )), '[^\x20\x09]+') AS words
+    FROM documents
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+occurrences AS (
+    SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS size FROM pieces)
+),
+counts AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, count(*) AS f
+    FROM occurrences GROUP BY ALL HAVING f >= 100
+),
+standing AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM counts own
+    WHERE NOT EXISTS (
+        FROM counts longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND longer.f >= own.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+),
+scored AS (
+    SELECT own.lang, own.phrase, own.f AS a, head.f AS l, rest.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM standing own JOIN totals USING (lang)
+    JOIN counts head ON head.lang = own.lang AND head.words = own.words[:k]
+    JOIN counts rest ON rest.lang = own.lang AND rest.words = own.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY own.lang, own.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored QUALIFY rank <= 2000
+"""

@@ -1,11 +1,15 @@
 """The ready-made corpus reports on the sample data: against plain SQL, their targets or held-out labels."""
 
+import os
+import struct
 import subprocess
 import sys
+import zlib
 from pathlib import Path
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 import starcast
 from starcast.llm import queries, queries_sql
@@ -16,6 +20,7 @@ STATEMENTS = {
     queries.substring_dedup: queries_sql.WORDS_LEFT_AFTER_EARLIER_PASSAGES,
     queries.near_dedup: queries_sql.NEAR_COPY_COMPONENTS,
     queries.exact_dedup: queries_sql.IDENTICAL_TEXT_GROUPS,
+    queries.collocations: queries_sql.STRONGEST_PHRASES,
 }
 
 
@@ -70,6 +75,16 @@ def test_extracted_text_is_the_article_element(spark, small_dir):
     assert rows.where(f"{article} = {letters('text')}").count() == pages.count()
 
 
+def test_token_files_hold_the_ids_of_every_whole_text(spark, medium_dir):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
+    expected, start = [], 0
+    for row in read_corpus_table(spark, medium_dir, "documents").orderBy("doc_id").collect():
+        ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0]
+        expected.append((row.doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        start += len(ids)
+    assert_same_rows(queries.token_files(spark, medium_dir), expected)
+
+
 def test_task_code_needs_no_starcast_on_the_executors(tmp_path):
     script = f"""
 import pickle, sys
