@@ -8,6 +8,7 @@ from starcast.defaults import RATING_SCALE, RATING_STEP
 from starcast.functions.numeric import root_mean_square, rounded
 from starcast.functions.sql import array, double, named, record
 from starcast.operators.histogram import share_histogram
+from starcast.operators.placement import sums_per_key
 from starcast.operators.quantiles import exact_quantiles
 from starcast.operators.ranking import top_rows
 from starcast.operators.summary import summary_rows
@@ -104,6 +105,13 @@ def shrinkage_by_support(scored: DataFrame, mu: float | None) -> DataFrame:
     )
 
 
+def user_errors(scored: DataFrame, *groups: str) -> DataFrame:
+    """Per user and further ``groups``: ``n``, and the signed ``mean_miss`` and the ``rmse`` of ``pred_fallback``."""
+    miss = "(pred_fallback - rating)"
+    sums = sums_per_key(scored, "user_id", *groups, n="1L", total=miss, squares=f"{miss} * {miss}")
+    return sums.selectExpr("user_id", *groups, "n", "total / n AS mean_miss", "sqrt(squares / n) AS rmse")
+
+
 def _by_support(scored: DataFrame) -> GroupedData:
     sides = array(record(side=f"'{side}'", support=f"{side}_n") for side in ("movie", "user"))
     band = "shiftleft(1L, int(floor(log2(support + 0.5D))))"

@@ -1,5 +1,6 @@
 """The small pieces from which SQL expressions are put together."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,7 +14,9 @@ def named(**expressions: str) -> list[Column]:
 
 def double(value: float | None) -> str:
     """A DOUBLE literal. Without the suffix, SQL would read ``4.83`` as a decimal."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
 def array(elements: Iterable[str]) -> str:

@@ -2,7 +2,8 @@
 
 Each effect is fitted once, on what the earlier ones leave unexplained. Movie and user effects are
 shrunk towards zero; the genres and time effects are plain means. The whole fit takes three scans
-of the ratings, each aggregated within its task before the shuffle.
+of the ratings, each aggregated within its task before the shuffle. Ratings that are stored by user, as
+in an archive, are never shuffled to meet the users.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,7 @@ from starcast.functions.numeric import clamped, on_scale, rounded, shrunk
 from starcast.functions.sql import array, double, named, record
 from starcast.models.features import YEARS_OLD, with_features, with_movie_details, with_time_features
 from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.placement import placement_columns, sums_per_key
 from starcast.operators.skew import EVEN, Skew
 from starcast.session import concurrently
 from starcast.sources.scratch import checkpoint
@@ -51,12 +53,14 @@ class AdditiveModel:
     """A fitted model: the mean ``mu`` of its ``n`` ratings, and one table per term.
 
     Every table has the term's key, its row count ``n`` and its effect. The movie and user tables
-    also have ``avg_rating`` and ``plain``, the effect that a fit without shrinkage gives.
+    also have ``avg_rating`` and ``plain``, the effect that a fit without shrinkage gives. Movie
+    effects are shrunk by ``lam``, and user effects by ``user_lam``.
     """
 
     mu: float | None
     n: int
     lam: float
+    user_lam: float
     scale: tuple[float, float]
     effects: Mapping[Term, Dimension]
 
@@ -140,11 +144,13 @@ class AdditiveModel:
         saved = version.read("parameters").collect()[0]
         terms = [TERMS_BY_NAME[name] for name in saved.terms]
         effects = {term: Dimension.stored(version, f"{term.name}_effects", term.key) for term in terms}
-        return cls(saved.mu, saved.n, saved.lam, (saved.min_rating, saved.max_rating), effects)
+        user_lam = saved.asDict().get("user_lam", saved.lam)
+        return cls(saved.mu, saved.n, saved.lam, user_lam, (saved.min_rating, saved.max_rating), effects)
 
     def _parameters(self) -> DataFrame:
         return self.effects[MOVIE].frame.sparkSession.sql(
-            f"""SELECT {double(self.mu)} AS mu, {self.n}L AS n, {double(self.lam)} AS lam,
+            f"""SELECT {double(self.mu)} AS mu, {self.n}L AS n,
+                       {double(self.lam)} AS lam, {double(self.user_lam)} AS user_lam,
                        {double(self.scale[0])} AS min_rating, {double(self.scale[1])} AS max_rating,
                        {array(repr(term.name) for term in self.effects)} AS terms"""
         )
@@ -156,15 +162,18 @@ def fit_additive_model(
     terms: Sequence[Term] = FULL_MODEL,
     lam: float = LAMBDA,
     scale: tuple[float, float] = RATING_SCALE,
+    user_lam: float | None = None,
 ) -> AdditiveModel:
     """Fit the model on the ratings that lie on the scale.
 
     ``terms`` is movie, user, genres and one time term, or the first few of those. Titles and genres
-    come from ``catalogue`` or, without one, from the ratings' own columns.
+    come from ``catalogue`` or, without one, from the ratings' own columns. Users are shrunk by
+    ``lam`` like movies, unless they get a ``user_lam`` of their own.
     """
-    _check_settings(tuple(terms), lam)
+    user_lam = lam if user_lam is None else user_lam
+    _check_settings(tuple(terms), lam, user_lam)
     ratings = ratings.where(on_scale(scale=scale))
-    model = _fit_movies(ratings, lam, scale)
+    model = _fit_movies(ratings, lam, user_lam, scale)
     if USER in terms:
         model = replace(model, effects={**model.effects, USER: _fit_users(ratings, model)})
     if GENRES in terms:
@@ -193,12 +202,13 @@ def fit_with_profiles(
     return replace(model, effects={**model.effects, **with_age}), profiles
 
 
-def _check_settings(terms: tuple[Term, ...], lam: float) -> None:
+def _check_settings(terms: tuple[Term, ...], *lams: float) -> None:
     allowed = [BASE_TERMS[:1], BASE_TERMS[:2], BASE_TERMS, *((*BASE_TERMS, t) for t in TIME_TERMS)]
     if terms not in allowed:
         raise ValueError("Terms are fitted in the order movie, user, genres and one time term")
-    if not lam >= 0:
-        raise ValueError(f"The shrinkage must be at least 0, not {lam}")
+    for lam in lams:
+        if not lam >= 0:
+            raise ValueError(f"The shrinkage must be at least 0, not {lam}")
 
 
 def _lookup_as_trained(rows: DataFrame, table: Dimension, total: int, *columns: str) -> DataFrame:
@@ -213,26 +223,23 @@ def _skew_of(table: Dimension, total: int) -> Skew:
     return Skew.from_counts(table.frame, table.keys, total)
 
 
-def _fit_movies(ratings: DataFrame, lam: float, scale: tuple[float, float]) -> AdditiveModel:
+def _fit_movies(ratings: DataFrame, lam: float, user_lam: float, scale: tuple[float, float]) -> AdditiveModel:
     sums = ratings.groupBy("movie_id").agg(*named(n="count(*)", total="sum(rating)"))
     movies = Dimension.stage(sums, "movie_id", n="coalesce(sum(n), 0)", mu="sum(total) / sum(n)")
     mu = movies.totals["mu"]
     above_mean = f"total / n - {double(mu)}"
     table = movies.select("n", avg_rating="total / n", plain=above_mean, b_i=shrunk(above_mean, "n", lam))
-    return AdditiveModel(mu, movies.totals["n"], lam, scale, {MOVIE: table})
+    return AdditiveModel(mu, movies.totals["n"], lam, user_lam, scale, {MOVIE: table})
 
 
 def _fit_users(ratings: DataFrame, model: AdditiveModel) -> Dimension:
-    narrow = ratings.selectExpr("user_id", "movie_id", "rating")
-    rows = _lookup_as_trained(narrow, model.effects[MOVIE], model.n, "b_i", "avg_rating")
-    users = rows.groupBy("user_id").agg(
-        *named(
-            n="count(*)",
-            avg_rating="sum(rating) / count(*)",
-            plain="sum(rating - avg_rating) / count(*)",
-            b_u=shrunk(f"sum(rating - b_i) / count(*) - {double(model.mu)}", "count(*)", model.lam),
-        )
-    )
+    movies = model.effects[MOVIE]
+    placed = placement_columns(ratings) if movies.fits_broadcast else []
+    narrow = ratings.selectExpr("user_id", "movie_id", "rating", *placed)
+    rows = _lookup_as_trained(narrow, movies, model.n, "b_i", "avg_rating")
+    sums = sums_per_key(rows, "user_id", n="1L", total="rating", above_plain="rating - avg_rating", left="rating - b_i")
+    b_u = shrunk(f"left / n - {double(model.mu)}", "n", model.user_lam)
+    users = sums.selectExpr("user_id", "n", "total / n AS avg_rating", "above_plain / n AS plain", f"{b_u} AS b_u")
     return Dimension.stage(users, "user_id")
 
 
@@ -246,7 +253,8 @@ def _unexplained(
         movie_tables.append(catalogue.select("genres", "release_year"))
     else:
         ratings, cell = with_movie_details(ratings, None), [*cell, "genres", "release_year"]
-    narrow = (with_time_features(ratings) if times else ratings).selectExpr(*cell, "user_id", "rating")
+    dated = with_time_features(ratings) if times else ratings
+    narrow = dated.selectExpr(*cell, "user_id", "rating", *placement_columns(ratings))
     rows = _lookup_as_trained(narrow, model.effects[USER], model.n, "b_u")
 
     if all(table.fits_broadcast for table in movie_tables):

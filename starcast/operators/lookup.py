@@ -3,10 +3,11 @@
 The plan follows from measured sizes:
 
 * a table within the session's broadcast threshold is broadcast, and the rows don't move;
-* a larger table is first cut down to the wanted keys if the rows are few, as in a micro-batch;
+* a larger table is sent to the rows' buckets if they are stored by its key, and again the rows don't move;
+* or it is first cut down to the wanted keys if the rows are few, as in a micro-batch;
 * otherwise both sides are shuffled, and the rows of each hot key are spread over several tasks.
 
-Null is a key like any other in all three.
+Null is a key like any other in all of them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starcast.functions.sql import named
+from starcast.operators.placement import Placement
 from starcast.operators.skew import SALT, Skew
 from starcast.session import broadcast_limit, shuffle_partitions
 from starcast.sources.scratch import checkpoint_with_totals
@@ -95,7 +97,13 @@ def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: KnownSk
     joined = rows
     small = [table for table in tables if table.fits_broadcast]
     large = [table for table in tables if not table.fits_broadcast]
+    # Tables that can come to the rows are joined first, before a shuffle takes the rows out of their buckets.
+    large.sort(key=lambda table: Placement.of(rows, table.keys) is None)
     for keys, group in groupby(large, key=lambda table: table.keys):
+        if (placement := Placement.of(rows, keys)) and (pieces := placement.spread_of(rows)):
+            for table in group:
+                joined = _join_in_place(joined, table, how, placement, pieces)
+            continue
         spread = (skew.get(keys) if isinstance(skew, Mapping) else skew) or Skew.probe(rows, keys)
         needed = _cut_to_wanted_keys(list(group), rows, spread)
         small += [table for table in needed if table.fits_broadcast]
@@ -109,9 +117,8 @@ def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: KnownSk
 
 def join_salted(salted: DataFrame, tables: Sequence[Dimension], how: str, skew: Skew) -> DataFrame:
     """Join tables with the same keys to rows from ``skew.salt``, by shuffling both sides."""
-    hashed_bytes = MAX_HASHED_PARTITION_BYTES * shuffle_partitions(salted.sparkSession)
     for table in tables:
-        strategy = "shuffle_hash" if table.bytes <= hashed_bytes else "merge"
+        strategy = _shuffle_strategy(table, shuffle_partitions(salted.sparkSession))
         salted = _join(salted, skew.replicate(table.frame, table.keys), _salted_keys(table.keys, skew), how, strategy)
     return salted.drop(SALT)
 
@@ -136,6 +143,19 @@ def _cut_to_wanted_keys(tables: list[Dimension], rows: DataFrame, skew: Skew) ->
     return [Dimension.stage(lookup(table.frame, wanted, how="left_semi"), *keys) for table in tables]
 
 
+def _join_in_place(rows: DataFrame, table: Dimension, how: str, placement: Placement, pieces: Skew) -> DataFrame:
+    """Join on the slot alone, since Spark would shuffle the rows for any further key. Keys are compared afterwards."""
+    key, slot = placement.key, placement.slot
+    side = placement.deliver(table.frame, pieces).withColumnsRenamed({key: "_their_key", slot: "_their_slot"})
+    same = F.expr(f"{slot} = _their_slot AND IF({key} IS NULL, _their_key IS NULL, {key} = _their_key)")
+    joined = rows.join(side.hint(_shuffle_strategy(table, placement.buckets)), same, how)
+    return joined.drop("_their_key", "_their_slot")
+
+
+def _shuffle_strategy(table: Dimension, tasks: int) -> str:
+    return "shuffle_hash" if table.bytes <= MAX_HASHED_PARTITION_BYTES * tasks else "merge"
+
+
 def _salted_keys(keys: Sequence[str], skew: Skew) -> Sequence[str]:
     return keys if skew.hot is None else (*keys, SALT)
 

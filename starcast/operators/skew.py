@@ -40,13 +40,24 @@ class Skew:
         return cls(_hot_keys(counts, _key_hash(counts, keys), total, most))
 
     @classmethod
-    def probe(cls, rows: DataFrame, keys: Sequence[str]) -> "Skew":
-        """Look at the rows themselves, reading only their keys."""
+    def from_pieces(cls, rows: DataFrame, keys: Sequence[str], piece: str) -> "Skew | None":
+        """The skew of rows that were cut earlier, and have their salt in ``piece``; None if some have none."""
+        cut = rows.groupBy(*named(_hash=_key_hash(rows, keys)))
+        hot, seen = checkpoint_with_totals(
+            cut.agg(*named(_pieces=f"max({piece}) + 1L", uncut=f"count_if({piece} IS NULL)")),
+            keys="count(*)",
+            uncut="coalesce(sum(uncut), 0)",
+        )
+        return None if seen["uncut"] else cls(hot.drop("uncut") if seen["keys"] else None)
+
+    @classmethod
+    def probe(cls, rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> "Skew":
+        """Look at the rows themselves, reading only their keys. By default the ``tasks`` are those of a shuffle."""
         sighted = rows.selectExpr(f"{_key_hash(rows, keys)} AS _hash").sample(PROBE_SHARE, seed=0)
         counts, seen = checkpoint_with_totals(
             sighted.groupBy("_hash").agg(*named(n="count(*)")), total="coalesce(sum(n), 0)", most="coalesce(max(n), 0)"
         )
-        return cls(_hot_keys(counts, "_hash", **seen), seen["total"] / PROBE_SHARE)
+        return cls(_hot_keys(counts, "_hash", **seen, tasks=tasks), seen["total"] / PROBE_SHARE)
 
     def salt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """If any key is hot, add the salt: the piece of its key that each row belongs to.
@@ -78,8 +89,8 @@ class Skew:
 EVEN = Skew()
 
 
-def _hot_keys(counts: DataFrame, key_hash: str, total: int, most: float) -> DataFrame | None:
-    piece = max(total * PIECE_SHARE / shuffle_partitions(counts.sparkSession), MIN_PIECE)
+def _hot_keys(counts: DataFrame, key_hash: str, total: int, most: float, tasks: int | None = None) -> DataFrame | None:
+    piece = max(total * PIECE_SHARE / (tasks or shuffle_partitions(counts.sparkSession)), MIN_PIECE)
     if most <= piece:
         return None
     # Neighbouring ids beyond 2**53 share a hash, which must still be listed only once.

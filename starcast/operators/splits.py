@@ -17,10 +17,13 @@ from starcast.functions.numeric import seeded_hash
 from starcast.functions.sql import double
 from starcast.operators.lookup import lookup
 from starcast.operators.members import per_member, stage_by_kind
+from starcast.operators.placement import Placement
 from starcast.operators.quantiles import exact_quantiles, order_statistics
 from starcast.operators.ranking import with_position
 from starcast.sources.scratch import materialise
 
+SPLITS = ("train", "test", "validation")
+
 _LOT_RANGE = (-(2**63), 2**63 - 1)
 _HAS_RATING = "abs(rating) < double('infinity')"
 
@@ -73,7 +76,7 @@ def repair_cold_start(ratings: DataFrame, drawn: str = "drawn") -> DataFrame:
     users, movies = stage_by_kind(cold)
     tables = users.select(cold_user="cold"), movies.select(cold_movie="cold")
     held_out = f"{drawn} AND cold_user IS NULL AND cold_movie IS NULL AS held_out"
-    if all(table.fits_broadcast for table in tables):
+    if all(table.fits_broadcast or Placement.of(ratings, table.keys) for table in tables):
         return lookup(ratings, *tables).selectExpr(*ratings.columns, held_out)
     # Only drawn rows need the lookups, so the others stay out of the shuffles.
     checked = materialise(lookup(materialise(ratings.where(drawn)), *tables).selectExpr(*ratings.columns, held_out))
@@ -87,19 +90,23 @@ def hold_out(
     return repair_cold_start(draw_holdout(ratings, share, seed, purpose))
 
 
-def split_three_ways(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> dict[str, DataFrame]:
+def with_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Hold out a validation set, and a test set from the rest; what remains is the training set.
 
-    Rows keep their columns and gain ``outer_drawn`` and ``inner_drawn``.
+    Rows keep their columns and gain ``outer_drawn``, ``inner_drawn`` and ``split``, the name of their set.
     """
+    ratings = ratings.drop("split")
     columns = [*ratings.columns, "outer_drawn"]
     outer = materialise(hold_out(ratings, share, seed).withColumnRenamed("drawn", "outer_drawn"))
     inner = hold_out(outer.where("NOT held_out").selectExpr(*columns), share, seed, "test")
-    return {
-        "train": inner.where("NOT held_out").selectExpr(*columns, "drawn AS inner_drawn"),
-        "test": inner.where("held_out").selectExpr(*columns, "drawn AS inner_drawn"),
-        "validation": outer.where("held_out").selectExpr(*columns, "boolean(NULL) AS inner_drawn"),
-    }
+    working = inner.selectExpr(*columns, "drawn AS inner_drawn", "IF(held_out, 'test', 'train') AS split")
+    return working.union(outer.where("held_out").selectExpr(*columns, "boolean(NULL)", "'validation'"))
+
+
+def split_three_ways(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> dict[str, DataFrame]:
+    """The sets of ``with_split`` by name."""
+    divided = with_split(ratings, share, seed)
+    return {name: divided.where(f"split = '{name}'").drop("split") for name in SPLITS}
 
 
 def repair_folds(folded: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from starcast.functions.numeric import on_scale
 from starcast.models.additive import AGE, HOUR, MONTH, fit_with_profiles
 from starcast.models.tuning import CrossValidation, error_curves
 from starcast.operators.lookup import Dimension
+from starcast.operators.placement import placement_columns
 from starcast.operators.splits import draw_folds, hold_out
 from starcast.plans.scoring import as_scored_table
 from starcast.session import concurrently
@@ -51,8 +52,10 @@ def train_and_validate(
     """
     divided = hold_out(working.where(on_scale()), share, seed, "test")
     train, test = (divided.where(side).selectExpr(*working.columns) for side in ("NOT held_out", "held_out"))
-    narrow = divided.where("NOT held_out").selectExpr("rating_id", "user_id", "movie_id", "rating", "drawn")
-    folded = draw_folds(materialise(narrow), folds, seed)
+    placed = placement_columns(working)
+    narrow = divided.where("NOT held_out").selectExpr("rating_id", "user_id", "movie_id", "rating", "drawn", *placed)
+    # A copy of rows that are stored by user would have lost their buckets.
+    folded = draw_folds(narrow if placed else materialise(narrow), folds, seed)
     cv_rounds, tuned = CrossValidation(folded, folds).choose(*coarser_grids, grid)
     cv_errors = cv_rounds.where(f"round_no = {len(coarser_grids) + 1}")
     lam = LAMBDA if tuned is None else tuned

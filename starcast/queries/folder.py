@@ -9,6 +9,7 @@ from starcast.functions.numeric import on_scale
 from starcast.models.additive import FULL_MODEL, GENRES, AdditiveModel, Term, fit_additive_model
 from starcast.models.features import as_catalogue
 from starcast.operators.lookup import Dimension
+from starcast.plans.archive import VALIDATION, WORKING, RatingArchive, archive_ratings
 from starcast.plans.ingest import restore_dump
 from starcast.sources.dumps import TextDump
 from starcast.sources.scratch import new_folder
@@ -17,10 +18,10 @@ from starcast.sources.tables import BYTES_PER_BATCH, read_table, stream_table
 
 
 class DataFolder:
-    """One query's view of a folder of input tables."""
+    """One query's view of a folder of input tables. Its two sets of ratings may come from an ``archive`` instead."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, archive: RatingArchive | None = None):
+        self.spark, self.path, self.archive = spark, path, archive
 
     def table(self, name: str) -> DataFrame:
         """A table with all its rows."""
@@ -41,18 +42,23 @@ class DataFolder:
     @cached_property
     def ratings(self) -> DataFrame:
         """The working set's ratings that lie on the scale."""
-        return self.table("ratings").where(on_scale())
+        return (self.archive.read(WORKING) if self.archive else self.table("ratings")).where(on_scale())
 
     @cached_property
     def holdout(self) -> DataFrame:
         """The validation set's ratings that lie on the scale."""
-        return self.table("holdout_ratings").where(on_scale())
+        return (self.archive.read(VALIDATION) if self.archive else self.table("holdout_ratings")).where(on_scale())
 
     @cached_property
     def catalogue(self) -> Dimension:
         """The movies, ready for lookups."""
         return as_catalogue(self.table("movies"))
 
+    def archived(self, store: Store | None = None, buckets: int | None = None) -> "DataFolder":
+        """Write the two sets as an archive, and return the view that reads them from there."""
+        sets = {WORKING: self.ratings, VALIDATION: self.holdout}
+        return DataFolder(self.spark, self.path, archive_ratings(sets, store or self.new_store("archive"), buckets))
+
     def fit(self, terms: Sequence[Term] = FULL_MODEL) -> AdditiveModel:
         """The additive model of the working set."""
         return fit_additive_model(self.ratings, self.catalogue if GENRES in terms else None, terms)

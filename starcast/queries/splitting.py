@@ -1,12 +1,11 @@
 """Queries that divide ratings into training, test and validation rows, or into folds."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.sql import named
 from starcast.operators import splits
 from starcast.queries.folder import DataFolder
+from starcast.sources.layout import Layout
 
 _CORE = ("rating_id", "user_id", "movie_id", "rating")
 
@@ -35,10 +34,8 @@ def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three stored sets of about 81% train, 9% test and 10% validation rows."""
     data = DataFolder(spark, data_dir)
-    sets = splits.split_three_ways(data.ratings)
-    stored = data.new_store("sets").publish(sets)
-    columns = ("rating_id", "rating", "outer_drawn", "inner_drawn")
-    return reduce(DataFrame.union, (stored.read(name).selectExpr(*columns, f"'{name}' AS split") for name in sets))
+    stored = data.new_store("sets").publish({"ratings": splits.with_split(data.ratings)}, layout=Layout(["split"]))
+    return stored.read("ratings").select("rating_id", "rating", "outer_drawn", "inner_drawn", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._root.getFileSystem(configuration)
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its file system, which means the same to a catalog as to a reader."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it doesn't exist yet."""
         if not self._files.exists(self._root):

@@ -9,6 +9,8 @@ The manifest is written last, and readers ignore folders without one. So a rerun
 job's tables at once, a stopped job leaves the previous version in force, and nothing is ever
 overwritten or removed. A store takes one writer at a time.
 
+A table can have a ``Layout`` of partition folders and buckets, which the manifest records for its readers.
+
 A version can also *amend* a keyed table. It then holds only the changes, and its manifest lists the
 earlier versions whose layers lie beneath them.
 """
@@ -28,6 +30,7 @@ from starcast.functions.sql import named
 from starcast.session import concurrently
 from starcast.sources.files import Folder
 from starcast.sources.layers import MergeRule, layers_to_keep
+from starcast.sources.layout import Layout
 from starcast.sources.sizes import Size
 
 MANIFEST = "_manifest.json"
@@ -73,17 +76,24 @@ class Version:
 
     def read_layer(self, table: str, name: str) -> DataFrame:
         """Read the rows that the version of this name has put in a table."""
-        return self.spark.read.schema(self.schema(table)).parquet(f"{self.path.rpartition('/')[0]}/{name}/{table}")
-
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add tables, side by side, to a version that isn't committed yet."""
-        concurrently(self.spark, *(partial(self._write, *item) for item in tables.items()))
-
-    def _write(self, table: str, frame: DataFrame) -> None:
-        measured = Observation()
-        frame.observe(measured, *named(**Size.aggregates(frame))).write.parquet(f"{self.path}/{table}")
-        size = Size.from_totals(measured.get)
-        self.tables[table] = {"schema": frame.schema.jsonValue(), "size": asdict(size)}
+        schema, path = self.schema(table), f"{self.path.rpartition('/')[0]}/{name}/{table}"
+        if layout := self.tables[table].get("layout"):
+            return Layout(**layout).read(self.spark, schema, path)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def write(self, tables: Mapping[str, DataFrame], layout: Layout | None = None) -> None:
+        """Add tables, side by side, to a version that isn't committed yet. By default each is one plain folder."""
+        concurrently(self.spark, *(partial(self._write, *item, layout) for item in tables.items()))
+
+    def _write(self, table: str, frame: DataFrame, layout: Layout | None) -> None:
+        measured, path, entry = Observation(), f"{self.path}/{table}", {"schema": frame.schema.jsonValue()}
+        measures = named(**Size.aggregates(frame))
+        if layout:
+            layout.write(layout.arrange(frame).observe(measured, *measures), path)
+            entry["layout"] = asdict(layout)
+        else:
+            frame.observe(measured, *measures).write.parquet(path)
+        self.tables[table] = {**entry, "size": asdict(Size.from_totals(measured.get))}
 
 
 class Store:
@@ -107,6 +117,13 @@ class Store:
             raise FileNotFoundError(f"No complete version in {self.path}")
         return version
 
+    def named(self, name: str) -> Version:
+        """The complete version with this folder name."""
+        version = self._if_complete(int(name[1:]))
+        if version is None:
+            raise FileNotFoundError(f"No complete version {name} in {self.path}")
+        return version
+
     def made_from(self, tag: str) -> Version | None:
         """The newest complete version if it carries this tag, so that its work can be skipped."""
         version = self.latest()
@@ -140,10 +157,10 @@ class Store:
         self._folder.create_text(f"{version.name}/{MANIFEST}", manifest)
         return version
 
-    def publish(self, tables: Mapping[str, DataFrame], tag: str = "") -> Version:
+    def publish(self, tables: Mapping[str, DataFrame], tag: str = "", layout: Layout | None = None) -> Version:
         """Write and commit a new version in one go."""
         version = self.begin(tag)
-        version.write(tables)
+        version.write(tables, layout)
         return self.commit(version)
 
     def _read(self, versions: Iterable[Version | None], table: str, schema: str | StructType) -> DataFrame:

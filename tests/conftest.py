@@ -14,9 +14,13 @@ from tests.support import spark_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    # A zone far from UTC exposes any dependence on the session's time zone.
-    session = start_session({**single_machine_settings(4, "3g"), "spark.sql.session.timeZone": "Asia/Tokyo"})
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = {
+        # A zone far from UTC exposes any dependence on the session's time zone.
+        "spark.sql.session.timeZone": "Asia/Tokyo",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = start_session({**single_machine_settings(4, "3g"), **settings})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

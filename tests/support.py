@@ -88,6 +88,28 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def above_scan(frame: DataFrame, column: str) -> list:
+    """Run a frame, and return its physical operators from the scan of the files that have this column upwards."""
+    frame.collect()
+
+    def search(node) -> list | None:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return [node] if column in list(node.relation().schema().fieldNames()) else None
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return search(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        below = (search(node.children().apply(number)) for number in range(node.children().size()))
+        return next(([*found, node] for found in below if found), None)
+
+    return search(frame._jdf.queryExecution().executedPlan())
+
+
+def scan_metrics(frame: DataFrame, column: str) -> dict[str, int]:
+    """Run a frame, and say how many files and rows its scan of the table with this column has read."""
+    metrics = above_scan(frame, column)[0].metrics()
+    return {name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")}
+
+
 def largest_partition_share(frame: DataFrame) -> float:
     """The share of all rows that the fullest partition holds."""
     sizes = [row["count"] for row in frame.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
