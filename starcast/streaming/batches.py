@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.functions.sql import named
-from starcast.kernels.versions import first_of_each_id
+from starcast.kernels.repeats import first_of_each_id
 from starcast.sources.layers import MergeRule
 from starcast.sources.store import Store, Version
 

@@ -1,25 +1,22 @@
 """Keeping movie and user effects current while ratings and corrections stream in.
 
-Keyed state holds the current version of every rating. A message counts only if it is newer. It then
-adds its values to the running totals and takes back those of the version it replaces. Totals therefore
-don't depend on order, batching or repeats, and a batch costs what it holds, however long the history.
+A message counts only if it is newer than all others for its rating. It then adds its values to the running
+totals and takes back those of the version it replaces. So totals don't depend on order, batching or repeats.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starcast.defaults import LAMBDA
 from starcast.functions.numeric import on_scale, rounded, shrunk
 from starcast.functions.sql import double
-from starcast.kernels.versions import into_pages, signed_versions, update_page
 from starcast.models.additive import MOVIE, USER, AdditiveModel
+from starcast.operators.id_ranges import RangedTable
 from starcast.operators.lookup import lookup
+from starcast.session import concurrently
 from starcast.sources.store import Store, Version
-from starcast.sources.tables import file_stream
-from starcast.streaming.batches import add_to_totals, land, publish_batches
-
-_LOG = "rating_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE"
+from starcast.streaming.batches import add_to_totals
+from starcast.streaming.versions import VALUES, follow_changes
 
 
 def start_movie_effects(
@@ -27,24 +24,26 @@ def start_movie_effects(
 ) -> StreamingQuery:
     """Keep every movie's number and sum of ratings, starting from the fixed log ``ratings``.
 
-    The log is read only when the store is new. Its copy there seeds the state in the first batch.
+    The log is read only when the store is new, by a batch job that sums it up and stores it by ranges of
+    ids. It never enters the stream's state, and a batch opens only the ranges that its corrections fall in.
     """
 
     def add(changes: DataFrame, version: Version) -> None:
-        version.notes.update(lam=lam, log=log)
+        version.notes.update(lam=lam, log=first.name)
         add_to_totals(store, version, "movies", changes.selectExpr("movie_id", "sign AS n", "sign * rating AS total"))
 
     if current := store.latest():
-        log = current.notes["log"]
+        first = store.named(current.notes["log"])
+        log = RangedTable.load(first, "log", "rating_id")
     else:
-        first = store.begin()
-        first.write({"log": ratings.where(on_scale()).to(StructType.fromDDL(_LOG))})
-        log = f"{first.name}/log"
-        add(first.read("log").selectExpr("*", "1L AS sign"), first)
+        first, counted = store.begin(), ratings.where(on_scale()).selectExpr("bigint(rating_id) AS rating_id", *VALUES)
+        log, _ = concurrently(
+            store.spark,
+            lambda: RangedTable.write(first, "log", counted, "rating_id"),
+            lambda: add(counted.selectExpr("*", "1L AS sign"), first),
+        )
         store.commit(first)
-
-    seeds = file_stream(store.spark, _LOG, bytes_per_batch=None).parquet(f"{store.path}/{log}")
-    return publish_batches(_signed_changes(feed, seeds), store, add, every)
+    return follow_changes(feed, store, add, log, every)
 
 
 def movie_effects(store: Store) -> DataFrame:
@@ -65,15 +64,14 @@ def start_new_user_effects(
     """Keep an effect for each user whom the model doesn't know. The model itself stays fixed."""
     known_users, movies = model.effects[USER].select(), model.effects[MOVIE].select("b_i")
 
-    def write(batch: DataFrame, version: Version) -> None:
-        changes = lookup(land(batch, version), known_users, how="left_anti")
-        sums = lookup(changes, movies).selectExpr(
+    def add(changes: DataFrame, version: Version) -> None:
+        sums = lookup(lookup(changes, known_users, how="left_anti"), movies).selectExpr(
             "user_id", "sign AS n", f"sign * (rating - {double(model.mu)} - coalesce(b_i, 0)) AS total"
         )
-        version.notes["lam"] = model.lam
+        version.notes["lam"] = model.user_lam
         add_to_totals(store, version, "users", sums)
 
-    return publish_batches(_signed_changes(feed), store, write, every)
+    return follow_changes(feed, store, add, every=every)
 
 
 def new_user_effects(store: Store) -> DataFrame:
@@ -81,29 +79,3 @@ def new_user_effects(store: Store) -> DataFrame:
     users = store.read_latest("users", "user_id BIGINT, n BIGINT, total DOUBLE").where("n > 0")
     lam = version.notes["lam"] if (version := store.latest()) else LAMBDA
     return users.selectExpr("user_id", "n", f"{rounded(shrunk('total / n', 'n', lam))} AS b_u")
-
-
-def _signed_changes(feed: DataFrame, log: DataFrame | None = None) -> DataFrame:
-    """A stream of the ratings that come into force, with ``sign`` 1, and of those they replace, with -1."""
-    pages = _pages(feed, is_message=True)
-    if log is not None:
-        pages = pages.union(_pages(log, is_message=False))
-    updates = pages.groupBy("page").applyInPandasWithState(
-        update_page, "added BINARY, gone BINARY", "versions BINARY", "update", "NoTimeout"
-    )
-    return updates.mapInArrow(signed_versions, "sign BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE").where(
-        on_scale()
-    )
-
-
-def _pages(ratings: DataFrame, is_message: bool) -> DataFrame:
-    versions = ratings.selectExpr(
-        "bigint(rating_id) AS rating_id",
-        f"bigint({is_message}) AS is_message",
-        f"bigint({'message_id' if is_message else 0}) AS message_id",
-        "bigint(user_id IS NULL) + 2 * bigint(movie_id IS NULL) AS nulls",
-        "coalesce(user_id, 0L) AS user_id",
-        "coalesce(movie_id, 0L) AS movie_id",
-        "coalesce(rating, double('NaN')) AS rating",
-    )
-    return versions.mapInArrow(into_pages, "page BIGINT, versions BINARY")

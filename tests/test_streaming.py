@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from starcast.models.additive import MOVIE, USER
 from starcast.models.features import as_catalogue
+from starcast.operators.id_ranges import RangedTable
 from starcast.queries import streams_sql, tables_sql
 from starcast.queries.folder import DataFolder
 from starcast.sources.dumps import TextDump, parse_movie_lines
@@ -12,7 +13,7 @@ from starcast.sources.store import Store, Version
 from starcast.sources.tables import stream_table
 from starcast.streaming import effects, ingest, scoring
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_sql, assert_same_rows, sql
+from tests.support import add_file, assert_matches_sql, assert_same_rows, scan_metrics, spark_settings, sql
 
 
 @pytest.fixture
@@ -125,11 +126,12 @@ def test_running_stream_keeps_its_table_current_after_each_batch(spark, tmp_path
 
 def test_twentieth_batch_reads_and_writes_no_more_than_the_second(spark, tmp_path, store, monkeypatch):
     inbox, sent_at = str(tmp_path / "inbox"), awkward_tables()["rating_feed"][0][-1]
-    log = spark.range(2000).selectExpr("id AS rating_id", "id AS user_id", "id % 500 AS movie_id", "4D AS rating")
-    for batch in range(20):
-        corrections = [(batch + 100 * i, batch + 500 * i, 1, batch, 2.0, 0, sent_at) for i in range(4)]
+    log = spark.range(2000).selectExpr("id AS rating_id", "id AS user_id", "id DIV 4 AS movie_id", "4D AS rating")
+    for movie in range(0, 500, 25):
+        corrections = [(movie + 1000 * i, 4 * movie + i, 1, movie, 2.0, 0, sent_at) for i in range(4)]
         add_file(inbox, "rating_feed", corrections)
-    read_layer, commit, stored_rows_read, written = Version.read_layer, Store.commit, [0], []
+    read_layer, commit, fetch = Version.read_layer, Store.commit, RangedTable.fetch
+    stored_rows_read, written, log_files_opened = [0], [], []
 
     def counting_read(version, table, name):
         stored_rows_read[-1] += version.layers(table)[name].rows
@@ -140,13 +142,42 @@ def test_twentieth_batch_reads_and_writes_no_more_than_the_second(spark, tmp_pat
         written.append(version.layers("movies")[version.name].rows)
         return commit(self, version)
 
+    def counting_fetch(*arguments):
+        log_files_opened.append(scan_metrics(fetch(*arguments), "id_range")["numFiles"])
+        return fetch(*arguments)
+
     monkeypatch.setattr(Version, "read_layer", counting_read)
     monkeypatch.setattr(Store, "commit", counting_commit)
-    query = effects.start_movie_effects(stream_table(spark, inbox, "rating_feed", bytes_per_batch=1), log, store)
+    monkeypatch.setattr(RangedTable, "fetch", counting_fetch)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        query = effects.start_movie_effects(stream_table(spark, inbox, "rating_feed", bytes_per_batch=1), log, store)
     query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [2004] + [4] * 19
-    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert [progress.numInputRows for progress in query.recentProgress] == [4] * 20
+    (state,) = query.lastProgress.stateOperators
+    assert "rocksdbGetCount" in state.customMetrics and state.numRowsTotal == 80
     assert (stored_rows_read[20], written[20]) == (stored_rows_read[2], written[2]) == (0, 1)
-    assert max(stored_rows_read[1:]) < 20
-    expected = [(movie, 4, 2.0 if movie < 20 else 4.0) for movie in range(500)]
+    # Compaction reads what batches have written, one movie and four winners each, and never the log's 500 movies.
+    assert max(stored_rows_read[1:]) < 20 * (1 + 4)
+    # The log has four ranges, and only three batches can lie across the edge of one.
+    assert len(log_files_opened) == 20 and sum(log_files_opened) <= 23
+    expected = [(movie, 4, 4.0 if movie % 25 else 2.0) for movie in range(500)]
     assert_same_rows(effects.movie_effects(store).drop("b_i"), expected)
+
+
+def test_state_is_one_typed_row_per_rating_however_often_it_is_corrected(spark, tmp_path, store):
+    inbox, sent_at = str(tmp_path / "inbox"), awkward_tables()["rating_feed"][0][-1]
+    log = spark.sql("VALUES (7L, 1L, 10L, 1D), (8L, 1L, 10L, 5D) AS t(rating_id, user_id, movie_id, rating)")
+    # Each delivery has message ids with their movie and rating, and is followed by the table that it leads to.
+    deliveries = [
+        ([(number, 10, 3.0) for number in range(500)], [(10, 2, 4.0)]),
+        ([(600, 20, 2.0)], [(10, 1, 5.0), (20, 1, 2.0)]),
+        ([(600, 20, 2.0), (550, 30, 1.0)], [(10, 1, 5.0), (20, 1, 2.0)]),
+        ([(700, 20, None)], [(10, 1, 5.0)]),
+        ([(800, None, 4.5)], [(10, 1, 5.0), (None, 1, 4.5)]),
+    ]
+    for messages, expected in deliveries:
+        add_file(inbox, "rating_feed", [(number, 7, 1, *values, 0, sent_at) for number, *values in messages])
+        effects.start_movie_effects(stream_table(spark, inbox, "rating_feed"), log, store).awaitTermination()
+        assert_same_rows(effects.movie_effects(store).drop("b_i"), expected)
+    (row,) = spark.read.format("statestore").load(f"{store.path}/_progress").collect()
+    assert (row.key.rating_id, row.value[0].message_id, row.value[0].rating) == (7, 800, 4.5)
