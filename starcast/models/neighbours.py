@@ -1,13 +1,13 @@
 """The movies that the same users like or dislike most alike, beyond what the additive model explains.
 
 Two movies meet only through a user who rated both, so the work is the sum of the users' squared
-numbers of movies. Most of that belongs to the very few busiest accounts, and it can be avoided:
-neighbours need several common users, so at least one of them is not among the busiest few. Those few
-only add their share to the pairs that the others bring up.
+numbers of movies. Most of that belongs to the busiest accounts, and much of it can be avoided. Each movie
+keeps its few busiest users *in reserve*, one fewer than neighbours need in common. The least busy common user
+of two neighbours is then in neither reserve, and brings up their pair. So no user pairs two movies that both
+hold them in reserve; those products are added from the reserves, for the pairs that have come up.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starcast.functions.numeric import rounded
 from starcast.functions.sql import array, named, record
@@ -42,23 +42,32 @@ def similar_movies(
     means = scored.where("listed").groupBy("user_id", "movie_id").agg(*named(value=rounded("avg(resid)")))
     cells = materialise(means)
     users = Dimension.stage(cells.groupBy("user_id").agg(*named(n="count(*)")), "user_id", total="coalesce(sum(n), 0)")
-    busiest = [row.user_id for row in users.frame.orderBy(F.desc("n"), "user_id").limit(min_common - 1).collect()]
-
-    by_busiest = {f"busy_{i}": f"max(IF(user_id = {user}L, value, NULL))" for i, user in enumerate(busiest)}
-    vectors = cells.groupBy("movie_id").agg(*named(n="count(*)", norm="sqrt(sum(value * value))", **by_busiest))
-    movies = Dimension.stage(vectors.where(f"n >= {min_common} AND norm > 0"), "movie_id")
+    active = lookup(cells, users, skew=Skew.from_counts(users.frame, ["user_id"], users.totals["total"]))
+    # Every task keeps only its own busiest users of a movie, so a popular movie's cells never meet.
+    turn = "row_number() OVER (PARTITION BY movie_id ORDER BY n DESC, user_id) AS turn"
+    busiest = active.selectExpr("*", turn).where(f"turn < {min_common}")
+    turns = range(1, min_common)
+    reserve = {f"{part}_{i}": f"max(IF(turn = {i}, {part}, NULL))" for i in turns for part in ("user_id", "value")}
+    sums = cells.groupBy("movie_id").agg(*named(raters="count(*)", squares="sum(value * value)"))
+    vectors = sums.unionByName(busiest, allowMissingColumns=True).groupBy("movie_id")
+    described = vectors.agg(*named(n="max(raters)", norm="sqrt(max(squares))", **reserve))
+    movies = Dimension.stage(described.where(f"n >= {min_common} AND norm > 0"), "movie_id")
     popular = Skew.from_counts(movies.frame, ["movie_id"], users.totals["total"])
-    others = lookup(cells.where(~F.col("user_id").isin(busiest)), movies.select(), how="left_semi", skew=popular)
+    in_reserve = " OR ".join(f"user_id = user_id_{i}" for i in turns) or "false"
+    marked = lookup(cells, movies.select(*reserve), how="inner", skew=popular)
+    kept = marked.selectExpr(*cells.columns, f"{in_reserve} AS reserved")
 
     def side(name: str) -> Dimension:
-        table = movies.select(**{name: "movie_id"}, **{f"{name}_{column}": column for column in ("norm", *by_busiest)})
+        table = movies.select(**{name: "movie_id"}, **{f"{name}_{column}": column for column in ("norm", *reserve)})
         return Dimension(table.frame.drop("movie_id"), (name,), table.size)
 
+    def from_reserves(i: int) -> str:
+        return f"a_value_{i} * CASE a_user_id_{i} {' '.join(f'WHEN b_user_id_{j} THEN b_value_{j}' for j in turns)} END"
+
     # A movie is in at most one pair per other movie, so these joins have no overwhelming key.
-    pairs = lookup(_inner_products(others, users), side("a"), side("b"), how="inner", skew=EVEN)
-    products = [f"a_{column} * b_{column}" for column in by_busiest]
-    dot = " + ".join(["dot", *(f"coalesce({product}, 0)" for product in products)])
-    n_common = " + ".join(["n", *(f"int({product} IS NOT NULL)" for product in products)])
+    pairs = lookup(_inner_products(kept, users), side("a"), side("b"), how="inner", skew=EVEN)
+    dot = " + ".join(["dot", *(f"coalesce({from_reserves(i)}, 0)" for i in turns)])
+    n_common = " + ".join(["n", *(f"int({from_reserves(i)} IS NOT NULL)" for i in turns)])
     close = pairs.where(f"{n_common} >= {min_common} AND {dot} > 0").selectExpr(
         f"inline({array([record(movie_id='a', similar_id='b'), record(movie_id='b', similar_id='a')])})",
         f"{n_common} AS n_common",
@@ -70,18 +79,20 @@ def similar_movies(
 
 
 def _inner_products(cells: DataFrame, users: Dimension) -> DataFrame:
-    """For all movies ``a < b`` with a common user, the number ``n`` of those and the sum ``dot`` of their products."""
+    """For the movies ``a < b`` that come up, the number ``n`` and the sum ``dot`` of the products that users form."""
     busy = Dimension.stage(users.frame.where(f"n > {CHUNK_MOVIES}"), "user_id")
     counted = lookup(cells, busy, skew=Skew.from_counts(busy.frame, ["user_id"], users.totals["total"]))
     chunks = f"coalesce(ceil(n / {CHUNK_MOVIES}), 1)"
     listed = counted.groupBy("user_id", *named(chunks=chunks, chunk=f"pmod(xxhash64(movie_id), {chunks})"))
-    listed = materialise(listed.agg(*named(rated="collect_list(struct(movie_id, value))")))
+    listed = materialise(listed.agg(*named(rated="collect_list(struct(movie_id, value, reserved))")))
 
-    # Every two chunks of a user are a join key of their own.
-    keys, tasks = ["user_id", "low", "high"], shuffle_partitions(cells.sparkSession)
-    lower = listed.selectExpr("user_id", "chunk AS low", "explode(sequence(chunk, chunks - 1)) AS high", "rated AS xs")
-    upper = listed.selectExpr("user_id", "explode(sequence(0L, chunk)) AS low", "chunk AS high", "rated AS ys")
-    met = lower.repartition(tasks, *keys).join(upper.repartition(tasks, *keys).hint("merge"), keys)
-    pairs = met.selectExpr("low < high AS apart", "ys", "inline(xs) AS (x, p)").selectExpr("*", "inline(ys) AS (y, q)")
-    once = pairs.where("apart OR x < y").groupBy(*named(a="least(x, y)", b="greatest(x, y)"))
-    return once.agg(*named(n="count(*)", dot="sum(p * q)"))
+    # Each chunk's movies that don't hold the user in reserve meet every chunk under a join key of its own.
+    keys, tasks = ["user_id", "own", "other"], shuffle_partitions(cells.sparkSession)
+    every_chunk, free = "explode(sequence(0L, chunks - 1))", "filter(rated, cell -> NOT cell.reserved) AS xs"
+    leading = listed.selectExpr("*", free).where("size(xs) > 0")
+    first = leading.selectExpr("user_id", "chunk AS own", f"{every_chunk} AS other", "xs")
+    second = listed.selectExpr("user_id", f"{every_chunk} AS own", "chunk AS other", "rated AS ys")
+    met = first.repartition(tasks, *keys).join(second.repartition(tasks, *keys).hint("merge"), keys)
+    pairs = met.selectExpr("ys", "inline(xs) AS (x, p, unused)").selectExpr("x", "p", "inline(ys) AS (y, q, reserved)")
+    once = pairs.where("reserved OR x < y").groupBy(*named(a="least(x, y)", b="greatest(x, y)"))
+    return once.agg(*named(n="count(*)", dot="sum(p * q)", comes_up="bool_or(NOT reserved)")).where("comes_up")
