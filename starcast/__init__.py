@@ -1,40 +1,57 @@
 """Rating prediction on Apache Spark: prepare, split, fit, tune, score, diagnose and recommend."""
 
 from starcast.models.additive import AdditiveModel, fit_additive_model
+from starcast.models.age_curve import fit_age_curve
+from starcast.models.calibration import CalibratedModel, calibrate
 from starcast.models.factors import FactorModel, FactorSettings, fit_factor_model, tune_factors
 from starcast.models.features import as_catalogue
+from starcast.models.fold_in import fold_in, with_users
 from starcast.models.neighbours import similar_movies
 from starcast.models.personal import recommend_by_factors
 from starcast.models.recommend import recommend_by_effects, recommend_on_request
+from starcast.models.serving import recommend_personally
 from starcast.models.tuning import CrossValidation
+from starcast.models.variances import estimate_shrinkage
 from starcast.operators.splits import draw_folds, hold_out, split_three_ways
+from starcast.plans.archive import RatingArchive, archive_ratings
 from starcast.plans.full_run import run_from_text
 from starcast.plans.recommender import train_recommender
 from starcast.plans.train import train_and_validate
 from starcast.sources.dumps import TextDump
+from starcast.sources.layout import Layout
 from starcast.sources.store import Store
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = [
     "AdditiveModel",
+    "CalibratedModel",
     "CrossValidation",
     "FactorModel",
     "FactorSettings",
+    "Layout",
+    "RatingArchive",
     "Store",
     "TextDump",
+    "archive_ratings",
     "as_catalogue",
+    "calibrate",
     "draw_folds",
+    "estimate_shrinkage",
     "fit_additive_model",
+    "fit_age_curve",
     "fit_factor_model",
+    "fold_in",
     "hold_out",
     "recommend_by_effects",
     "recommend_by_factors",
     "recommend_on_request",
+    "recommend_personally",
     "run_from_text",
     "similar_movies",
     "split_three_ways",
     "train_and_validate",
     "train_recommender",
     "tune_factors",
+    "with_users",
 ]
