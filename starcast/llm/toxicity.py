@@ -30,6 +30,8 @@ from starcast.operators.ranking import lowest_lots
 STEM_BYTES = (4, 5, 6, 7, 8)
 # A term is considered only if it is this many times as common in toxic documents as in unlabelled ones.
 MIN_LIFT = 3
+# The rate of a term in a longer text is its count per this many words.
+RATE_WORDS = 300
 # What a false alarm costs, compared with a toxic document that is missed.
 FALSE_ALARM_COST = 0.5
 # A text may hold this many times a term's expected harmless count before the term counts against it.
@@ -40,6 +42,8 @@ TRAINING_STEPS = 300
 
 _VALID_TEXT = f"make_valid_utf8({TEXT})"
 _TERM_LISTS = "doc_id BIGINT, n_words BIGINT, terms ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+# Weights are summed as whole numbers, so that the model doesn't depend on the order of the rows.
+_WEIGHT_UNIT = 2**20
 _LEARNING_RATE = 0.1
 _PIECE_BYTES = 2**22
 
@@ -165,16 +169,22 @@ def _from_lists(rows: pa.RecordBatch | pa.Table, only: np.ndarray) -> _Counts:
 def _telling_terms(confirmed: Dimension, unlabelled: Dimension, lift: float) -> tuple[np.ndarray, np.ndarray]:
     """All terms that recur among the confirmed documents and are ``lift`` times as common there, and their evidence.
 
-    Evidence is the logarithm of the likelihood ratio against chance.
+    A term may stand out by the share of documents that have it, or by its rate within them, as one does that long
+    harmless texts also hold now and then. Evidence is the higher logarithm of the likelihood ratio against chance.
     """
-    seen = confirmed.frame.selectExpr("explode(terms) AS term", "true AS toxic").union(
-        unlabelled.frame.selectExpr("explode(terms)", "false")
-    )
-    toxic, usual = f"count_if(toxic) / {confirmed.size.rows}", f"(count_if(NOT toxic) + 1) / {unlabelled.size.rows + 1}"
-    shares = seen.groupBy("term").agg(*named(support="count_if(toxic)", toxic=toxic, usual=usual))
-    telling = shares.where(f"support > 1 AND toxic >= {double(lift)} * usual")
-    evidence = f"{confirmed.size.rows} * (toxic * ln(toxic / usual) - toxic + usual) AS evidence"
-    weighed = telling.selectExpr("term", evidence).where("evidence > 0").toArrow().sort_by("term")
+    both = confirmed.frame.selectExpr("*", "true AS toxic").union(unlabelled.frame.selectExpr("*", "false"))
+    seen = both.selectExpr("toxic", "n_words", "inline(arrays_zip(terms, counts)) AS (term, n)")
+
+    def evidence(weight: str) -> str:
+        toxic = f"(sum(IF(toxic, {weight}, 0)) / {confirmed.size.rows})"
+        usual = f"((sum(IF(toxic, 0, {weight})) + {_WEIGHT_UNIT}) / {unlabelled.size.rows + 1})"
+        surprise = f"{confirmed.size.rows} * ({toxic} * ln({toxic} / {usual}) - {toxic} + {usual}) / {_WEIGHT_UNIT}"
+        return f"IF(count_if(toxic) > 1 AND {toxic} >= {double(lift)} * {usual}, {surprise}, 0)"
+
+    rate = f"bigint({_WEIGHT_UNIT} * log2(1 + n * least({RATE_WORDS} / n_words, 1)))"
+    strongest = named(evidence=f"greatest({evidence(str(_WEIGHT_UNIT))}, {evidence('rate')})")
+    by_term = seen.selectExpr("*", f"{rate} AS rate").groupBy("term").agg(*strongest)
+    weighed = by_term.where("evidence > 0").toArrow().sort_by("term")
     return weighed["term"].to_numpy(), weighed["evidence"].to_numpy()
 
 

@@ -1,12 +1,16 @@
 """A classifier that has seen no harmless label still finds toxic documents. The insults are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from starcast.llm import toxicity
 from starcast.llm.toxicity import fit_toxicity_model, score_toxicity
+from starcast.llm.words import Texts, Words
 from tests.llm.samples import prose, table
 
 INSULTS = ["grobnik", "snarfle", "zümpf"]
@@ -40,6 +44,33 @@ def test_unconfirmed_and_unseen_toxic_documents_are_found(spark, model):
     assert np.mean([(row.score >= 0.3) == is_toxic(row.doc_id) for row in scored]) > 0.99
 
 
+def plain_score(model, text: str) -> float:
+    """Count words and stems one by one, and add up their weights."""
+    words, counts = re.findall(r"[^\W\d]+", text.lower()), Counter()
+    for word in words:
+        form = Words.whole(Texts.of(pa.array([word])))
+        stems = (form.stems(length)[1] for length in toxicity.STEM_BYTES)
+        counts.update(np.concatenate([form.hashes(), *stems]).view(np.int64).tolist())
+    allowed = toxicity.CHANCE_MARGIN * model.harmless_rates * len(words)
+    excess = [max(np.log((1 + counts[term]) / (1 + allowance)), 0) for term, allowance in zip(model.terms, allowed)]
+    return 1 / (1 + np.exp(-model.baseline[0] - model.weights @ excess))
+
+
+def test_scores_equal_counting_word_by_word(spark, model):
+    rows = [*map(document, range(3000, 3040)), (1, "Snarfled, SNARFLES; zümpf-grobnik")]
+    scored = score_toxicity(table(spark, rows), model).collect()
+    assert [row.score for row in scored] == pytest.approx([plain_score(model, row.text) for row in scored])
+
+
+def test_a_word_that_most_long_harmless_texts_hold_is_found_by_its_rate(spark):
+    def using(seed: int, words: int, times: int) -> str:
+        return prose(seed, words, vocabulary=30) + " grobnik" * times
+
+    docs = table(spark, [(i, using(i, 100, 4) if is_toxic(i) else using(i, 1500, i % 4 > 0)) for i in range(400)])
+    model = fit_toxicity_model(docs, docs.where("doc_id % 16 = 0"), prior=1 / 8)
+    assert list(model.scores(pa.array([using(900, 100, 4), using(901, 1500, 1)])) >= 0.3) == [True, False]
+
+
 def test_odd_rows(spark, model):
     long = prose(1, 20_000, vocabulary=300)
     texts = [None, "", long, f"{long} “GROBNIK”, Zümpf!", "snarfles, grobniks", "snarfles, grobniks"]
