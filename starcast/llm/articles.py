@@ -1,17 +1,16 @@
 """Picking a page's article out of the slots of its host's wrapper.
 
 The wrapper tells which texts belong to the host's template, which elements repeat like reader comments,
-and which element holds the most changing prose across the host. Tags and class names that declare
-something to be page furniture are believed as well, so a host with a single page still works.
+and which element holds the most changing prose across the host. Tags and names that plainly declare
+something to be page furniture are believed as well, so a host with a single page still works. A name that
+may just as well be a section's subject, like "market-share", leaves the decision to the wrapper.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property
+from dataclasses import dataclass
 
-from starcast.llm.markup import HEADINGS, INTRUDER_WORDS, PROSE, Part, name_words
-from starcast.llm.wrappers import MAX_VARIANTS, Wrapper, text_key
+from starcast.llm.markup import HEADINGS, INTRUDER_WORDS, PROSE, Part, name_words, tag_bits
+from starcast.llm.wrappers import ENOUGH_VARIANTS, Wrapper, text_key
 
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role that mark an element as something other than the article.
@@ -22,146 +21,193 @@ FURNITURE_WORDS = INTRUDER_WORDS | frozenset(
     share sharing sidebar social subscribe toolbar topbar widget
     """.split()
 )
+# Words that say where a box is or what it lists, and so give a name no subject of its own.
+LAYOUT_WORDS = frozenset(
+    """
+    area article articles bar block bottom box buttons container content entry inline inner left links list main outer
+    page panel post posts primary reader right secondary section signup site slot stories this top user wrap wrapper
+    """.split()
+)
 # Headings of a box of reader comments, in English, German, French and Spanish. A count may stand beside them.
 COMMENT_HEADINGS = ("comment", "comments", "reader comments", "replies", "kommentare", "commentaires", "comentarios")
 # A text is template once it has stood beside this many different articles. Near copies of an article share
-# paragraphs, so for the article's own paragraphs it takes MAX_VARIANTS.
+# paragraphs, so for the article's own paragraphs it takes ENOUGH_VARIANTS.
 MIN_VARIANTS = 2
-# Prose counts this many times as much next to the headline, and this much in a list of records.
+# Prose counts this many times as much next to the headline, and this much in records or under a doubtful name.
 HEADLINE_BONUS = 3
-RECORD_DISCOUNT = 0.5
-
-
-@dataclass(eq=False)
-class _Match:
-    """A part of the page with the wrapper token that it matches."""
-
-    part: Part
-    node: Wrapper
-    parent: "_Match | None"
-    children: list["_Match"] = field(default_factory=list)
+DISCOUNT = 0.5
 
-    def lineage(self) -> Iterator["_Match"]:
-        match = self
-        while match:
-            yield match
-            match = match.parent
+_LABEL_TAGS = HEADINGS | {"caption", "dt", "summary", "td", "th"}
+_HEADLINE, _ARTICLE, _MAIN, _FORM = map(tag_bits, ("h1", "article", "main", "form"))
+_SECTION_MARKS = tag_bits("h1", "h2", "h3", "pre", "table", "figure")
 
-    def blocks(self) -> list["_Match"]:
-        return [block for child in self.children for block in child.blocks()] if self.part.tag else [self]
 
-    def container(self) -> "_Match":
-        """The element that lays out this block's run of prose."""
-        return next(match for match in self.parent.lineage() if match.part.tag not in PROSE or match.is_record)
+class _Match:
+    """A part of the page with the wrapper token that it matches. It holds the blocks from ``first`` to ``stop``.
 
-    def within(self, *tags: str) -> "_Match | None":
-        return next((match for match in self.lineage() if match.part.tag in tags), None)
+    ``article``, ``main``, ``header`` and ``doubtful`` are the nearest elements of those kinds around it, itself
+    included, and ``container`` is the one that lays out its run of prose.
+    """
 
-    @cached_property
-    def is_record(self) -> bool:
-        """Whether this is one of a list of boxes with several fields, like a comment, and not a section of text."""
-        if self.part.tag not in ("article", "div", "li") or not self.node.repeats:
-            return False
-        fields = {child.named_token for child in self.part.children if child.tag not in ("ul", "ol")}
-        return len(fields) > 1 and not _has_tag(self.part, ("h1", "h2", "h3", "pre", "table", "figure"))
+    article = main = header = doubtful = container = None
+    in_record = is_record = False
+
+    def __init__(self, part: Part, node: Wrapper, parent: "_Match | None", first: int):
+        self.part, self.node, self.parent, self.children = part, node, parent, []
+        self.first, self.stop = first, first + (not part.tag)
+        if parent:
+            parent.children.append(self)
+            self.article, self.main, self.header = parent.article, parent.main, parent.header
+            self.doubtful, self.container, self.in_record = parent.doubtful, parent.container, parent.in_record
+        if not part.tag:
+            return
+        if node.repeats and _looks_like_record(part):
+            self.in_record = self.is_record = True
+        if part.tag not in PROSE or self.is_record:
+            self.container = self
+        if part.tag in ("article", "main", "header"):
+            setattr(self, part.tag, self)
 
     @property
-    def is_constant(self) -> bool:
-        """Whether this block's text stood in its slot on several pages, and on all that have the slot."""
-        return self.node.pages > 1 and bool(self.node.constants) and text_key(self.part.text) in self.node.constants
+    def constant_on(self) -> int:
+        """The pages that have this block's text in its slot, if it is a constant there; otherwise only this one."""
+        return self.node.constants.get(text_key(self.part.text), [1])[0] if self.node.constants else 1
 
 
 @dataclass(frozen=True)
 class _Body:
-    """The element with the article's paragraphs, and the slot that holds most of them."""
+    """The element with the article's paragraphs, and the slot that holds most of them.
+
+    Most pages of a host may be copies of this one. Its longest paragraph is on ``near_copies`` pages, and all
+    its paragraphs on ``copies``.
+    """
 
     element: _Match
     slot: Wrapper
-
-    def is_template(self, block: _Match, variants: int = MIN_VARIANTS) -> bool:
-        beside_most = 2 * block.node.pages >= self.slot.pages
-        return beside_most and min(len(self.slot.variants), block.node.pages) >= variants and block.is_constant
+    copies: int
+    near_copies: int
+
+    def is_template(self, block: _Match, own_prose: bool = False) -> bool:
+        """Whether the block's text also stands on most of the pages that have other articles."""
+        pages = block.node.pages
+        variants, copies = (ENOUGH_VARIANTS, self.near_copies) if own_prose else (MIN_VARIANTS, self.copies)
+        if 2 * pages < self.slot.pages or min(len(self.slot.variants), pages) < variants:
+            return False
+        # A slot that nearly always holds a constant is template also on the odd page where it doesn't.
+        stands_in = not own_prose and _is_fixed(block.node) and not _is_fixed(self.slot)
+        return stands_in or 2 * block.constant_on > pages + copies
 
 
 def article_text(page: Part, wrapper: Wrapper) -> str:
     """The article's blocks in page order, one per line. Parts that the wrapper doesn't know are judged alone."""
-    blocks = _match(page, wrapper, None, _plain_chars(page)).blocks()
-    body = _find_body(blocks)
+    blocks = _match(page, wrapper)
+    body = _find_body(blocks, wrapper)
     if body is None:
         return ""
     region = _region(body.element)
-    inside = region.blocks()
+    inside = blocks[region.first : region.stop]
     if not any(block.parent.part.tag == "h1" for block in inside):
-        inside = _from_headline(blocks[: blocks.index(inside[0])], region, body) + inside
-
-    last = next(place for place in reversed(range(len(inside))) if inside[place].container().node is body.element.node)
-    tail = [block for block in inside[last + 1 :] if not _in_foreign_record(block, body)]
-    return "\n".join(block.part.text for block in inside[: last + 1] + tail if _is_content(block, body))
-
-
-def _match(part: Part, node: Wrapper, parent: _Match | None, page_chars: int) -> _Match:
-    """Parse a page with the wrapper, leaving out declared furniture."""
-    match, known = _Match(part, node, parent), {child.token: child for child in node.children}
-    for child in part.children:
-        if not _is_furniture(child, page_chars):
-            unseen = Wrapper(child.token, 1, 1, pages=1, plain_chars=len(child.text) - child.linked)
-            match.children.append(_match(child, known.get(child.token, unseen), match, page_chars))
-    return match
-
-
-def _is_furniture(part: Part, page_chars: int) -> bool:
+        inside = _from_headline(blocks[: region.first], region, body) + inside
+
+    last = next(block.first for block in reversed(inside) if block.container.node is body.element.node)
+    foreign = _in_foreign_records(region, body, blocks, last)
+    wanted = [block for block in inside if block.first not in foreign and _is_content(block, body, region)]
+    return "\n".join(block.part.text for block in _without_template(wanted, body))
+
+
+def _match(page: Part, wrapper: Wrapper) -> list[_Match]:
+    """Parse a page with the wrapper, leaving out declared furniture, and return its text blocks."""
+    matches, blocks, waiting = [], [], [(page, wrapper, None)]
+    while waiting:
+        part, node, parent = waiting.pop()
+        words = name_words(part.names) if part.names else frozenset()
+        is_named = not words.isdisjoint(FURNITURE_WORDS)
+        is_doubtful = is_named and _may_be_section(part)
+        if part.tag and _is_furniture(part, is_named and not is_doubtful, page):
+            continue
+        matches.append(match := _Match(part, node, parent, len(blocks)))
+        if not part.tag:
+            blocks.append(match)
+            continue
+        if is_doubtful:
+            match.doubtful = match
+        if "header" in words:
+            match.header = match
+        known = {child.token: child for child in node.children}
+        for child in reversed(part.children):
+            token = child.token
+            waiting.append((child, known.get(token) or Wrapper(token, 1, 1, pages=1, plain_chars=child.plain), match))
+    for match in reversed(matches):
+        if match.children:
+            match.stop = match.children[-1].stop
+    return blocks
+
+
+def _is_furniture(part: Part, is_named_so: bool, page: Part) -> bool:
     if part.tag in FURNITURE_TAGS and part.tag != "form":
         return True
-    if not (part.tag == "form" or (part.names and name_words(part.names) & FURNITURE_WORDS) or _is_comment_box(part)):
+    if not (part.tag == "form" or is_named_so or _is_comment_box(part)):
         return False
     # Some sites wrap everything in one form, or in a layout called "content-sidebar".
-    holds_article = _has_tag(part, ("h1",)) and (_has_tag(part, ("article",)) or 2 * _plain_chars(part) > page_chars)
-    return not (holds_article or _has_tag(part, ("main",)))
+    holds_article = part.tags & _HEADLINE and (part.tags & _ARTICLE or 2 * part.plain > page.plain)
+    return not (holds_article or part.tags & _MAIN)
 
 
-def _is_comment_box(part: Part) -> bool:
-    if part.tag not in ("div", "section") or not part.children or part.children[0].tag not in HEADINGS:
+def _may_be_section(part: Part) -> bool:
+    """Whether an element is built like a piece of running text, and each telling name reads like its subject."""
+    heading = part if part.tag in HEADINGS else _heading_of(part)
+    if not (heading or part.tag == "section") or part.linked > part.plain or part.tags & _FORM:
         return False
-    return any(title.text.strip(" 0123456789():").lower() in COMMENT_HEADINGS for title in part.children[0].children)
+    title = name_words(tuple(block.text for block in heading.children)) if heading else set()
+    telling = (words for name in part.names if (words := name_words((name,))) & FURNITURE_WORDS)
+    return "hidden" not in part.names and all(
+        words <= title or (words - FURNITURE_WORDS - LAYOUT_WORDS and not words & INTRUDER_WORDS) for words in telling
+    )
 
 
-def _has_tag(part: Part, tags: tuple[str, ...]) -> bool:
-    return part.tag in tags or any(_has_tag(child, tags) for child in part.children)
+def _heading_of(part: Part) -> Part | None:
+    return part.children[0] if part.children and part.children[0].tag in HEADINGS else None
 
 
-def _plain_chars(part: Part) -> int:
-    return len(part.text) - part.linked + sum(map(_plain_chars, part.children))
+def _is_comment_box(part: Part) -> bool:
+    heading = part.tag in ("div", "section") and _heading_of(part)
+    titles = heading.children if heading else ()
+    return any(title.text.strip(" 0123456789():").lower() in COMMENT_HEADINGS for title in titles)
 
 
-def _in_header(block: _Match) -> bool:
-    return any(
-        match.part.tag == "header" or (match.part.names and "header" in name_words(match.part.names))
-        for match in block.lineage()
-    )
+def _looks_like_record(part: Part) -> bool:
+    """Whether this is a box with several fields, like a comment, and not a section of text."""
+    if part.tag not in ("article", "div", "li") or part.tags & _SECTION_MARKS or len(part.children) < 2:
+        return False
+    return len({child.named_token for child in part.children if child.tag not in ("ul", "ol")}) > 1
 
 
-def _find_body(blocks: list[_Match]) -> _Body | None:
+def _is_fixed(slot: Wrapper) -> bool:
+    return 10 * slot.changing_chars < slot.plain_chars
+
+
+def _find_body(blocks: list[_Match], wrapper: Wrapper) -> _Body | None:
     """The element whose slots hold the most changing prose, over all pages of the host."""
-    slots: dict[_Match, dict[Wrapper, None]] = {}
+    slots: dict[_Match, dict[Wrapper, list[_Match]]] = {}
     titled = set()
     for block in blocks:
-        in_header = _in_header(block)
         if block.parent.part.tag == "h1":
-            titled.add(block.within("article") or (None if in_header or block.is_constant else block.container()))
-        if not in_header:
-            slots.setdefault(block.container(), {})[block.node] = None
+            titled.add(block.article or (None if block.header or block.constant_on > 1 else block.container))
+        if not block.header or block.header.article:
+            slots.setdefault(block.container, {}).setdefault(block.node, []).append(block)
 
     # Where nothing changes, the host's pages are copies, and all their prose counts.
-    all_alike = not any(_changing_chars(slot) for held in slots.values() for slot in held)
+    all_alike = not any(slot.changing_chars for held in slots.values() for slot in held)
+    all_alike = all_alike and not any(node.changing_chars for node in wrapper.nodes())
 
     def standing(container: _Match) -> tuple[int, float]:
-        article, main = container.within("article"), container.within("main")
-        chars = sum(map(_changing_chars, slots[container]))
-        if not chars and (article or main or all_alike and _never_changes(blocks[0].within("body").node)):
+        article, main = container.article, container.main
+        chars = sum(slot.changing_chars for slot in slots[container])
+        if not chars and (article or main or all_alike):
             chars = sum(slot.plain_chars for slot in slots[container]) / 1000
-        pages, instances = max(slot.pages for slot in slots[container]), container.node.instances
-        if any(match.is_record for match in container.lineage()):
-            weight = RECORD_DISCOUNT * chars / instances
+        pages, instances = max(slot.pages for slot in slots[container]), max(container.node.instances, 1)
+        if container.in_record or container.doubtful:
+            weight = DISCOUNT * chars / instances
         else:
             weight = chars / math.sqrt(pages * instances)
         if container in titled or (container.parent and container.parent in titled):
@@ -171,24 +217,20 @@ def _find_body(blocks: list[_Match]) -> _Body | None:
 
     standings = {container: standing(container) for container in slots}
     best = max(standings, key=standings.get, default=None)
-    return _Body(best, max(slots[best], key=_changing_chars)) if best and standings[best][1] else None
-
-
-def _changing_chars(slot: Wrapper) -> int:
-    return slot.plain_chars - (slot.pages * sum(slot.constants.values()) if slot.pages > 1 else 0)
-
-
-def _never_changes(node: Wrapper) -> bool:
-    return not _changing_chars(node) and all(map(_never_changes, node.children))
+    if not best or not standings[best][1]:
+        return None
+    slot, paragraphs = max(slots[best].items(), key=lambda held: held[0].changing_chars)
+    longest = max(paragraphs, key=lambda block: block.part.plain)
+    return _Body(best, slot, min(block.constant_on for block in paragraphs), longest.constant_on)
 
 
 def _region(body: _Match) -> _Match:
     """The element that holds the whole article: sections and repeated paragraphs belong to their parent."""
-    region = body.within("article") or body
+    region = body.article or body
     while region.parent and region.part.tag not in ("article", "td"):
         node, around = region.node, region.parent.node
         boxed = around.repeats and node.holders > around.holders
-        if not (node.repeats or boxed or (region.part.tag == "section" and not _has_tag(region.part, ("h1",)))):
+        if not (node.repeats or boxed or (region.part.tag == "section" and not region.part.tags & _HEADLINE)):
             break
         region = region.parent
     return region
@@ -200,41 +242,79 @@ def _from_headline(before: list[_Match], region: _Match, body: _Body) -> list[_M
         if _is_headline(before[place], body):
             return before[place:]
     above = [block for block in before[-1:] if block.parent.parent is region.parent and region.part.tag != "article"]
-    return [block for block in above if block.parent.part.tag in HEADINGS]
+    return [block for block in above if block.parent.part.tag in HEADINGS and not body.is_template(block)]
 
 
 def _is_headline(block: _Match, body: _Body) -> bool:
     if block.parent.part.tag != "h1" or body.is_template(block):
         return False
-    return not _in_header(block) or len(block.node.variants) > 1 or block.within("main") is not None
+    return not block.header or len(block.node.variants) > 1 or block.main is not None
 
 
-def _is_content(block: _Match, body: _Body) -> bool:
-    parent, container = block.parent.part, block.container()
-    if parent.tag == "h1":
+def _is_content(block: _Match, body: _Body, region: _Match) -> bool:
+    """Whether a block is neither part of the page's header nor a mere link. The article's own header is content."""
+    tag, header = block.parent.part.tag, block.header
+    if tag in HEADINGS:
         return True
-    if _in_header(block) and parent.tag not in HEADINGS:
+    if header and not (header.article or header.main or (region.parent and header.first >= region.first)):
         return False
-    is_link = block.node.token == "#link"
-    if container.node is body.element.node and not (parent.names and parent.tag in PROSE):
-        in_link_list = is_link and parent.tag == "li" and len(block.parent.node.children) == 1
-        return not in_link_list and not body.is_template(block, MAX_VARIANTS)
-    return (not is_link or container.part.tag in ("td", "th") or parent.tag in HEADINGS) and not body.is_template(block)
+    if block.node.token != "#link":
+        return True
+    if _is_own_prose(block, body):
+        return not (tag == "li" and len(block.parent.node.children) == 1)
+    return block.container.part.tag in ("td", "th")
 
 
-def _in_foreign_record(block: _Match, body: _Body) -> bool:
-    around_body = {match.node for match in body.element.lineage()}
-    outside = [match for match in block.lineage() if match.node not in around_body]
-    if any(_is_standing_list(match, body) for match in outside):
-        return True
-    # The box around a list of records goes with them, heading and all.
-    suspects = (suspect for match in outside for suspect in (match, *match.children))
-    return any(match.part.tag == "article" or match.is_record for match in suspects)
+def _is_own_prose(block: _Match, body: _Body) -> bool:
+    parent = block.parent.part
+    return block.container.node is body.element.node and not (parent.names and parent.tag in PROSE)
+
+
+def _without_template(blocks: list[_Match], body: _Body) -> list[_Match]:
+    """Leave out the host's constant texts, but for those that structure the article, like a recipe's "Method"."""
+    kept, following = [], None
+    for block in reversed(blocks):
+        is_wanted = block.parent.part.tag == "h1" or not body.is_template(block, _is_own_prose(block, body))
+        if is_wanted or (kept and _labels(block, kept[-1], following)):
+            kept.append(block)
+        following = block
+    return kept[::-1]
 
 
-def _is_standing_list(box: _Match, body: _Body) -> bool:
-    """Whether this is a run of like boxes under a heading that the host prints on every page."""
-    if not box.children or box.children[0].part.tag not in HEADINGS:
+def _labels(block: _Match, content: _Match, following: _Match) -> bool:
+    """Whether a block introduces the next ``content``: as the head of a table or list, or standing right before it."""
+    element = block.parent
+    if element.part.tag not in _LABEL_TAGS and not block.part.text.endswith(":"):
         return False
-    standing = any(map(body.is_template, box.children[0].blocks()))
+    scope = element.parent or element
+    if element.part.tag in ("caption", "th"):
+        while scope.parent and scope.part.tag in ("tr", "thead", "tbody"):
+            scope = scope.parent
+        return content.first < scope.stop
+    if scope.part.tag == "header" and scope.parent:
+        scope = scope.parent
+    return content is following and content.first < scope.stop
+
+
+def _in_foreign_records(region: _Match, body: _Body, blocks: list[_Match], last: int) -> set[int]:
+    """The blocks in lists of records, after the ``last`` paragraph or under a doubtful name."""
+    around_body, match = set(), body.element
+    while match:
+        around_body.add(match.node)
+        match = match.parent
+    found, boxes = set(), [region]
+    for box in boxes:
+        if box.node not in around_body and (box.doubtful or box.first > last) and _holds_records(box, body, blocks):
+            found.update(range(box.first, box.stop))
+        else:
+            boxes += (child for child in box.children if child.children)
+    return found
+
+
+def _holds_records(box: _Match, body: _Body, blocks: list[_Match]) -> bool:
+    """The box around a list of records goes with them, and so do like boxes under a heading that every page has."""
+    if any(match.part.tag == "article" or match.is_record for match in (box, *box.children)):
+        return True
+    heading = box.children[0]
+    standing = heading.part.tag in HEADINGS and any(map(body.is_template, blocks[heading.first : heading.stop]))
     return standing and any(child.part.tag == "div" and child.node.repeats for child in box.children)

@@ -33,18 +33,18 @@ _WRAPPERS = "host STRING, n BIGINT, wrapper STRING, labels STRING"
 _PIECE_BYTES = 2**23
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
+def infer_wrappers(pages: DataFrame, pages_per_name: int = PAGES_PER_NAME) -> DataFrame:
     """One row per ``host``: its number of pages ``n``, their ``wrapper`` as JSON, and the ``labels`` that it keeps.
 
     ``Wrapper.from_json(wrapper).pattern()`` shows the expression. Labels are separated by spaces, and null
-    stands for all. Pages without a host are left out.
+    stands for all; one is kept if at least one in ``pages_per_name`` pages has it. Pages without a host are left out.
     """
     hosted = pages.select(*named(host=HOST, body=_HTML)).where("host != ''")
-    common, skew = _common_labels(hosted)
+    common, skew = _common_labels(hosted, pages_per_name)
     partial = lookup(hosted, common, skew=skew).mapInArrow(_fold_pages, _WRAPPERS)
     grouped = partial.selectExpr("*", f"spark_partition_id() DIV {MERGE_GROUPS} % {MERGE_GROUPS} AS part")
     merged = grouped.groupBy("host", "part").applyInArrow(_merge, _WRAPPERS)
-    return merged.groupBy("host").applyInArrow(_merge, _WRAPPERS)
+    return merged.groupBy("host").applyInArrow(_finish, _WRAPPERS)
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -57,8 +57,9 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     Null HTML, and a page without an article, give an empty text. A page with a null or unusable URL,
     or alone on its host, is judged by a wrapper of its own. Repeated rows get the same text and are
-    no proof of a template. Of equally good candidates the first is the article. Other columns are
-    ignored, and an empty table gives an empty result.
+    no proof of a template. Of equally good candidates the first is the article. A page of any length
+    or depth is read whole by one task, which needs up to a kilobyte for each of its elements. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     known = infer_wrappers(pages) if wrappers is None else wrappers
     shared, skew = stored_groups(known.where("n > 1"), "host")
@@ -70,12 +71,12 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     return texts.selectExpr("*", "bigint(char_length(text)) AS n_chars")
 
 
-def _common_labels(hosted: DataFrame) -> tuple[Dimension, Skew]:
+def _common_labels(hosted: DataFrame, pages_per_name: int) -> tuple[Dimension, Skew]:
     """The common ``labels`` of every host that also has rare ones, and which hosts are hot."""
     hosts, skew = stored_groups(hosted.groupBy("host").agg(*named(n="count(*)")), "host")
     partial = hosted.mapInArrow(_count_labels, "host STRING, label STRING, pages BIGINT")
     counted = lookup(partial.groupBy("host", "label").agg(*named(pages="sum(pages)")), hosts, skew=skew)
-    rare = f"pages * {PAGES_PER_NAME} < n"
+    rare = f"pages * {pages_per_name} < n"
     labels = f"array_join(sort_array(collect_list(IF({rare}, NULL, label))), ' ')"
     listed = counted.groupBy("host").agg(*named(labels=labels, has_rare=f"bool_or({rare})"))
     return stored(listed.where("has_rare").select("host", "labels"), "host"), skew
@@ -112,15 +113,23 @@ def _fold_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _merged(batches, finished=False)
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _merged(batches, finished=True)
+
+
+def _merged(batches: Iterator[pa.RecordBatch], finished: bool) -> pa.RecordBatch:
     merged = Wrapper()
     for batch in filter(len, batches):
         for written in batch["wrapper"]:
             merged.merge(Wrapper.from_json(written.as_py()))
-    yield _wrapper_rows(batch.slice(0, 1), [merged])
+    return _wrapper_rows(batch.slice(0, 1), [merged], finished)
 
 
-def _wrapper_rows(hosts: pa.RecordBatch, wrappers: list[Wrapper]) -> pa.RecordBatch:
-    pages, written = [wrapper.instances for wrapper in wrappers], [wrapper.to_json() for wrapper in wrappers]
+def _wrapper_rows(hosts: pa.RecordBatch, wrappers: list[Wrapper], finished: bool = False) -> pa.RecordBatch:
+    pages, written = [wrapper.instances for wrapper in wrappers], [wrapper.to_json(finished) for wrapper in wrappers]
     return pa.record_batch({"host": hosts["host"], "n": pages, "wrapper": written, "labels": hosts["labels"]})
 
 

@@ -1,17 +1,16 @@
 """Reading HTML, however broken, as a nested stream of block elements and text blocks.
 
 Inline markup dissolves into the text around it. Scripts, styles, comments, controls and players leave
-nothing, and neither do inline elements that are hidden or marked as adverts.
+nothing, and neither do inline elements that are hidden or marked as adverts. Elements may nest to any
+depth: neither this module nor those that use its trees recurse.
 """
 
 import html
 import re
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 
-# Deeper elements are read as part of their ancestor at this depth. No text is lost.
-MAX_DEPTH = 100
-
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that running text is made of.
 PROSE = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption address".split())
@@ -25,6 +24,7 @@ INTRUDER_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts copyright hidden promo sponsor sponsored".split()
 )
 
+_TAG_BITS = {tag: 1 << number for number, tag in enumerate(sorted(PROSE | CONTAINERS))}
 _INLINE = frozenset("a b em font i ins label small span strong".split())
 _LINE_BREAKS = frozenset(("br", "hr"))
 _WITHOUT_TEXT = (
@@ -57,8 +57,9 @@ _IMPLIED_ENDS = {
 class Part:
     """An element with its ``children``, or a block of ``text`` if the tag is empty.
 
-    ``names`` are an element's classes, id and role, and ``linked`` counts a block's characters inside links.
-    A ``folded`` element aligns as if it had no names.
+    ``names`` are an element's classes, id and role. Of all characters within a part, ``linked`` are inside
+    links and ``plain`` outside. ``tags`` has the ``tag_bits`` of an element and of all within it. A ``folded``
+    element aligns as if it had no names.
     """
 
     tag: str
@@ -66,6 +67,8 @@ class Part:
     children: list["Part"] = field(default_factory=list)
     text: str = ""
     linked: int = 0
+    plain: int = 0
+    tags: int = 0
     folded: bool = False
 
     @property
@@ -80,10 +83,10 @@ class Part:
 
     def fold_names(self, kept: Container[str]) -> None:
         """Fold every element within this one whose label is not among the ``kept``."""
-        for child in self.children:
-            if child.tag:
-                child.folded = bool(child.names) and _label(child.tag, child.names) not in kept
-                child.fold_names(kept)
+        parts = list(self.children)
+        for part in parts:
+            part.folded = bool(part.names) and _label(part.tag, part.names) not in kept
+            parts += part.children
 
     def _token(self, names: tuple[str, ...]) -> str:
         if not self.tag:
@@ -95,6 +98,11 @@ class Part:
         return f"{label}:{first.tag or first.token}"
 
 
+def tag_bits(*tags: str) -> int:
+    """A mask for asking which of these block elements a part holds."""
+    return sum(map(_TAG_BITS.get, tags))
+
+
 def name_words(names: tuple[str, ...]) -> set[str]:
     """The lower-cased words of the names that say what an element is."""
     own = (name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
@@ -120,21 +128,23 @@ def parse_page(source: str) -> Part:
             reader.add_tag(tag.lower(), bool(closing), attributes)
     reader.add_text(source[position:])
     reader.end_block()
+    reader.close_from(1)
     return reader.open[0]
 
 
 @dataclass
 class _Intruder:
-    """An open inline element whose text is left out. It ends with the element ``around`` it at the latest."""
+    """An open inline element whose text is left out. It ends with the element at depth ``around`` at the latest."""
 
     tag: str
-    around: Part
+    around: int
     depth: int = 1
 
 
 class _Reader:
     def __init__(self):
         self.open = [Part("body")]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces, self._linked, self._in_link = [], 0, False
         self._intruder: _Intruder | None = None
 
@@ -158,15 +168,28 @@ class _Reader:
                 self._in_link = False
             else:
                 self._start(tag, attributes)
-            if self._intruder and self._intruder.around not in self.open:
-                self._intruder = None
 
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.open[-1].children.append(Part("", text=text, linked=min(self._linked, len(text))))
+                linked = min(self._linked, len(text))
+                self._attach(Part("", text=text, linked=linked, plain=len(text) - linked))
             self._pieces, self._linked = [], 0
 
+    def close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self._depths[self.open[-1].tag].pop()
+            self._attach(self.open.pop())
+        if self._intruder and self._intruder.around >= depth:
+            self._intruder = None
+
+    def _attach(self, part: Part) -> None:
+        parent = self.open[-1]
+        parent.children.append(part)
+        parent.linked += part.linked
+        parent.plain += part.plain
+        parent.tags |= part.tags
+
     def _add_inline(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":
             self._in_link = not closing and "href" in attributes.lower()
@@ -174,7 +197,7 @@ class _Reader:
             return
         if not self._intruder:
             if not closing and _NAMING_ATTRIBUTE.search(attributes) and name_words(_names(attributes)) & INTRUDER_WORDS:
-                self._intruder = _Intruder(tag, self.open[-1])
+                self._intruder = _Intruder(tag, len(self.open) - 1)
         elif tag == self._intruder.tag:
             self._intruder.depth += -1 if closing else 1
             if not self._intruder.depth:
@@ -182,21 +205,20 @@ class _Reader:
 
     def _start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "p" or (self.open[-1].tag in HEADINGS and tag in PROSE):
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if len(self.open) < MAX_DEPTH:
-            element = Part(tag, _names(attributes) if attributes else ())
-            self.open[-1].children.append(element)
-            self.open.append(element)
-
-    def _close(self, tags, shields=()) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in shields:
-                return
+        self._depths[tag].append(len(self.open))
+        self.open.append(Part(tag, _names(attributes) if attributes else (), tags=_TAG_BITS[tag]))
+
+    def _close(self, tags: Iterable[str], shields: Iterable[str] = ()) -> None:
+        if self.open[-1].tag in tags:
+            self.close_from(len(self.open) - 1)
+        elif (depth := self._deepest(tags)) > self._deepest(shields):
+            self.close_from(depth)
+
+    def _deepest(self, tags: Iterable[str]) -> int:
+        return max((depths[-1] for tag in tags if (depths := self._depths[tag])), default=0)
 
 
 def _label(tag: str, names: tuple[str, ...]) -> str:

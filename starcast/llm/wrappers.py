@@ -8,18 +8,24 @@ more general:
 * a token that comes up again closes a *repeated group*, which reaches back to its first place.
 
 Two wrappers align in the same way, so a host's pages can be folded in many tasks and then merged.
+
+Every large host has odd pages, so a text is *constant* if it fills its slot on most pages, not on all.
 """
 
 import json
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import cached_property
+from itertools import accumulate, groupby
 
 from starcast.llm.markup import Part
 
-# A slot counts its different fillings up to this number, which tells different articles from copies of one.
-MAX_VARIANTS = 5
+# A slot that has had this many different fillings holds different articles, and not near copies of one.
+ENOUGH_VARIANTS = 5
+# A written wrapper forgets the texts that under one in this many of a slot's pages had. They can't add up to a
+# majority, and each time they lower the count of a text that has one by less than that share.
+PAGES_PER_TEXT = 32
 
 
 @dataclass(eq=False)
@@ -28,8 +34,8 @@ class Wrapper:
 
     ``instances`` counts its occurrences, and ``holders`` the occurrences of its parent that had it.
     ``grouped`` ties it into one repeated group with the token before. A text token also has the
-    number of ``pages`` it was on, its characters outside links, in ``constants`` the checksums and
-    lengths of the texts that stood in it on all those pages, and in ``variants`` some of its longest texts.
+    number of ``pages`` it was on, its characters outside links, for the checksums of its ``texts``
+    their pages and characters, and in ``variants`` some of its longest texts.
     """
 
     token: str = "body"
@@ -38,7 +44,7 @@ class Wrapper:
     grouped: bool = False
     pages: int = 0
     plain_chars: int = 0
-    constants: dict[str, int] = field(default_factory=dict)
+    texts: dict[str, list[int]] = field(default_factory=dict)
     variants: list[str] = field(default_factory=list)
     children: list["Wrapper"] = field(default_factory=list)
 
@@ -53,64 +59,90 @@ class Wrapper:
     @classmethod
     def from_json(cls, text: str) -> "Wrapper":
         """Read what ``to_json`` wrote."""
-
-        def build(values: list) -> Wrapper:
-            return cls(*values[:-1], children=[build(child) for child in values[-1]])
-
-        return build(json.loads(text))
-
-    def to_json(self) -> str:
-        """The wrapper as nested lists."""
-        return json.dumps(self, default=lambda node: list(vars(node).values()), separators=(",", ":"))
+        nodes, waiting = [], []
+        for *values, n_children in json.loads(text):
+            nodes.append(cls(*values))
+            waiting += [nodes[-1]] * n_children
+        for parent, child in zip(waiting, nodes[1:]):
+            parent.children.append(child)
+        return nodes[0]
+
+    def to_json(self, finished: bool = False) -> str:
+        """The tokens level by level. A ``finished`` wrapper takes no more pages, and keeps only its constant texts."""
+        rows = []
+        for node in self.nodes():
+            kept = node.constants if finished else node.texts
+            texts = {key: seen for key, seen in kept.items() if seen[0] * PAGES_PER_TEXT >= node.pages}
+            counts = node.instances, node.holders, node.grouped, node.pages, node.plain_chars
+            rows.append([node.token, *counts, texts, node.variants, len(node.children)])
+        return json.dumps(rows, separators=(",", ":"), sort_keys=True)
 
     @property
     def repeats(self) -> bool:
         """Whether the token has occurred twice in one parent."""
         return self.instances > self.holders
 
+    @cached_property
+    def constants(self) -> dict[str, list[int]]:
+        """The texts that several and most of the slot's pages have. Ask only once all pages are in."""
+        return {key: seen for key, seen in self.texts.items() if 2 * seen[0] > self.pages + 1}
+
+    @cached_property
+    def changing_chars(self) -> int:
+        """The slot's characters outside links and constants."""
+        return self.plain_chars - sum(chars for _, chars in self.constants.values())
+
+    def nodes(self) -> list["Wrapper"]:
+        """All tokens of the expression, level by level."""
+        nodes = [self]
+        for node in nodes:
+            nodes += node.children
+        return nodes
+
     def size(self) -> int:
         """The number of tokens in the expression."""
-        return 1 + sum(child.size() for child in self.children)
+        return len(self.nodes())
 
     def pattern(self) -> str:
         """The nested sequence in readable form, such as ``h1{#text} (p{#text} ul{li{#text}+}?)+``."""
-        groups, number = [], 0
-        for child in self.children:
-            number += not child.grouped
-            groups.append((number, child))
-        return " ".join(self._show([child for _, child in group]) for _, group in groupby(groups, lambda pair: pair[0]))
+        patterns = {}
+        for node in reversed(self.nodes()):
+            numbered = zip(accumulate(not child.grouped for child in node.children), node.children)
+            groups = ([child for _, child in group] for _, group in groupby(numbered, lambda pair: pair[0]))
+            patterns[node] = " ".join(node._show(group, patterns) for group in groups)
+        return patterns[self]
 
     def add_page(self, page: Part) -> None:
         """Generalise the wrapper until it also matches this page."""
-        slots: dict[Wrapper, list[Part]] = {}
+        slots: dict[Wrapper, dict[str, int]] = {}
         self.holders += 1
-        self._absorb(page, slots)
-        for slot, blocks in slots.items():
-            plain = {text_key(block.text): len(block.text) - block.linked for block in blocks}
-            slot._note(1, sum(len(block.text) - block.linked for block in blocks), plain, [max(plain, key=plain.get)])
+        pairs = [(self, page)]
+        for node, part in pairs:
+            node.instances += 1
+            if part.tag:
+                aligned = node._align([child.token for child in part.children])
+                for held in set(aligned):
+                    held.holders += 1
+                pairs += zip(aligned, part.children)
+            else:
+                chars, key = slots.setdefault(node, {}), text_key(part.text)
+                chars[key] = chars.get(key, 0) + part.plain
+        for slot, chars in slots.items():
+            texts = {key: (1, count) for key, count in chars.items()}
+            slot._note(1, sum(chars.values()), texts, [max(chars, key=chars.get)])
 
     def merge(self, other: "Wrapper") -> None:
         """Generalise the wrapper until it also matches the pages of another."""
-        self.instances += other.instances
-        self.holders += other.holders
-        if other.pages:
-            self._note(other.pages, other.plain_chars, other.constants, other.variants)
-        aligned = self._align([child.token for child in other.children])
-        for place, (ours, theirs) in enumerate(zip(aligned, other.children)):
-            ours.merge(theirs)
-            if theirs.grouped:
-                self._group(*sorted(self.children.index(node) for node in aligned[place - 1 : place + 1]))
-
-    def _absorb(self, part: Part, slots: dict["Wrapper", list[Part]]) -> None:
-        self.instances += 1
-        if not part.tag:
-            slots.setdefault(self, []).append(part)
-            return
-        aligned = self._align([child.token for child in part.children])
-        for node in set(aligned):
-            node.holders += 1
-        for node, child in zip(aligned, part.children):
-            node._absorb(child, slots)
+        pairs = [(self, other)]
+        for ours, theirs in pairs:
+            ours.instances += theirs.instances
+            ours.holders += theirs.holders
+            ours._note(theirs.pages, theirs.plain_chars, theirs.texts, theirs.variants)
+            aligned = ours._align([child.token for child in theirs.children])
+            for place, child in enumerate(theirs.children):
+                if child.grouped:
+                    ours._group(*sorted(ours.children.index(node) for node in aligned[place - 1 : place + 1]))
+            pairs += zip(aligned, theirs.children)
 
     def _align(self, tokens: list[str]) -> list["Wrapper"]:
         """Walk the nested sequence along a stream of tokens, resolving mismatches. Returns each token's node."""
@@ -133,20 +165,21 @@ class Wrapper:
         for node in self.children[first + 1 : last + 1]:
             node.grouped = True
 
-    def _note(self, pages: int, plain_chars: int, texts: dict[str, int], variants: list[str]) -> None:
-        if self.pages:
-            texts = {key: min(length, texts[key]) for key, length in self.constants.items() if key in texts}
-        self.constants = texts
-        self.variants = sorted({*self.variants, *variants})[:MAX_VARIANTS]
+    def _note(self, pages: int, plain_chars: int, texts: dict[str, Sequence[int]], variants: list[str]) -> None:
+        for key, (its_pages, its_chars) in texts.items():
+            seen = self.texts.setdefault(key, [0, 0])
+            seen[0] += its_pages
+            seen[1] += its_chars
+        self.variants = sorted({*self.variants, *variants})[:ENOUGH_VARIANTS]
         self.pages += pages
         self.plain_chars += plain_chars
 
-    def _show(self, group: list["Wrapper"]) -> str:
+    def _show(self, group: list["Wrapper"], patterns: dict["Wrapper", str]) -> str:
         shown = []
         for node in group:
             optional, repeated = node.holders < self.instances, node.repeats
             mark = "*" if optional and repeated else "?" if optional else "+" if repeated else ""
-            shown.append(f"{node.token}{{{node.pattern()}}}{mark}" if node.children else node.token + mark)
+            shown.append(f"{node.token}{{{patterns[node]}}}{mark}" if node.children else node.token + mark)
         return shown[0] if len(group) == 1 else f"({' '.join(item.rstrip('*?+') + '?' for item in shown)})+"
 
 

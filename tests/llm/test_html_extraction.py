@@ -215,3 +215,75 @@ def test_no_pages(spark):
 def test_article_may_end_in_a_nested_list_or_a_table():
     listed = "<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g<td>h</table>"
     assert alone(f"<article><h1>T</h1><p>{prose(1, 30)}</p>{listed}</article>").split("\n")[2:] == list("abcdefgh")
+
+
+def on_one_host(sources: list[str]) -> list[str]:
+    """The pages' articles, by a wrapper that was folded in three parts, written and merged."""
+    parsed, wrapper = list(map(parse_page, sources)), Wrapper()
+    for part in range(3):
+        wrapper.merge(Wrapper.from_json(Wrapper.of(parsed[part::3]).to_json()))
+    finished = Wrapper.from_json(wrapper.to_json(finished=True))
+    return [article_text(tree, finished) for tree in parsed]
+
+
+@pytest.mark.parametrize("depth", [5, 5000])
+def test_depth_makes_no_difference(depth):
+    sources, articles = zip(*(page("semantic", number) for number in range(3)))
+    assert on_one_host(["<div>" * depth + source for source in sources]) == list(articles)
+    unclosed = "".join(f"<div>line {number}" for number in range(depth))
+    furniture = '<nav>menu</nav><aside>more</aside><div class="ad">buy</div>'
+    assert alone(f"<article>{unclosed}{furniture}") == "\n".join(f"line {number}" for number in range(depth))
+
+
+@pytest.mark.parametrize("n_pages", [1, 5, 500])
+@pytest.mark.parametrize("frame", ["<article>{}</article>", '<div class="q">{}</div>'])
+def test_headings_and_labels_that_every_article_has_are_kept(n_pages, frame):
+    recipe = """<h1>{}</h1><p>{}</p><h2>Ingredients</h2><table><tr><th>What<th>Amount<tr><td>{}<td>{}</table>
+        <section><h2>Method</h2><p>{}</p></section><p>Serve with:</p><p>{}</p>"""
+    text = "{}\n{}\nIngredients\nWhat\nAmount\n{}\n{}\nMethod\n{}\nServe with:\n{}"
+    fillings = [[prose(10 * n + i, words) for i, words in enumerate((4, 30, 2, 1, 20, 9))] for n in range(n_pages)]
+    sources = [frame.format(recipe.format(*filling)) for filling in fillings]
+    assert on_one_host(sources) == [text.format(*filling) for filling in fillings]
+
+
+@pytest.mark.parametrize("n_pages", [1, 8])
+def test_sections_are_not_furniture_for_a_word_in_their_anchor(n_pages):
+    source = """<article><h1>{}</h1><section id="social-policy"><h2>{}</h2><p>{}</p></section>
+        <section id="market-share"><p>{}</p></section><h2 id="related-work">{}</h2><p>{}</p>
+        <div id="cookies"><h2>Cookies</h2><p>{}</p></div>
+        <section id="related-reading"><h2>More</h2><a href="/a">one more story</a></section>
+        <section class="share-buttons">Tell others</section></article>"""
+    fillings = [[prose(10 * n + i, 12) for i in range(7)] for n in range(n_pages)]
+    expected = ["\n".join([*filling[:6], "Cookies", filling[6]]) for filling in fillings]
+    assert on_one_host([source.format(*filling) for filling in fillings]) == expected
+
+
+def test_box_with_a_doubtful_name_goes_if_the_wrapper_knows_it_as_constant():
+    box = '<section id="newsletter"><h2>Newsletter</h2><p>Get our letter every week</p></section>'
+    sources = [f"<article><p>{prose(n, 30)}</p>{box}<p>{prose(n + 50, 30)}</p></article>" for n in range(4)]
+    assert on_one_host(sources) == [f"{prose(n, 30)}\n{prose(n + 50, 30)}" for n in range(4)]
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_lead_in_the_header_of_the_article_stays_and_that_of_the_page_goes(frame):
+    article = f"<header><h1>Title</h1><p>The lead.</p></header><p>{prose(1, 30)}</p>"
+    assert alone(f"<header><p>Our motto</p></header>{frame.format(article)}") == f"Title\nThe lead.\n{prose(1, 30)}"
+
+
+def unmarked_page(number: int, is_odd: bool = False) -> tuple[str, str]:
+    """A page on which only other pages can tell the long notice from the article."""
+    blocks, notice = [prose(3 * number + i, 15) for i in range(3)], prose(9999 + is_odd * number, 80)
+    paragraphs = f'<p>{blocks[0]}</p><div class="c">{notice}</div><p>{blocks[1]}</p><p>{blocks[2]}</p>'
+    return f'<div class="a">{prose(9998, 70)}</div><div class="b">{paragraphs}</div>', "\n".join(blocks)
+
+
+def test_only_the_wrapper_can_extract_a_host_without_meaning_and_with_odd_pages(spark):
+    rows = [(n, f"https://plain.example/{n}", *unmarked_page(n, is_odd=n % 100 == 7)) for n in range(400)]
+    pages = table(spark, [row[:3] for row in rows], "page_id BIGINT, url STRING, html STRING").repartition(5)
+    assert_same_rows(extract_articles(pages).select("page_id", "text"), [(row[0], row[3]) for row in rows])
+    assert not any(article_text(parse_page(source), Wrapper()) == text for *_, source, text in rows)
+
+
+def test_article_that_most_pages_of_a_host_copy_is_no_template():
+    sources, articles = zip(*(unmarked_page(max(number, 69)) for number in range(100)))
+    assert on_one_host(list(sources)) == list(articles)
