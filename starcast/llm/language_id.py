@@ -1,8 +1,8 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
-The network learns from a bounded sample of labelled documents. It then reads every text whole, in
-segments that are processed side by side, and gives each byte a probability per language. A
-document's probabilities are the means over its bytes, so they also tell how mixed it is.
+The network learns from a bounded sample of labelled documents. It then reads every text from end
+to end in both directions, and gives each byte a probability per language. A document's
+probabilities are the means over its bytes, so they also tell how mixed it is.
 """
 
 from collections.abc import Sequence
@@ -14,21 +14,15 @@ from pyspark.sql import DataFrame
 
 from starcast.functions.sql import double, named
 from starcast.llm.adam import Adam
-from starcast.llm.arrays import owners, ranges
 from starcast.llm.corpus import TEXT, stored_groups, with_results
-from starcast.llm.recurrent import ByteTagger
+from starcast.llm.recurrent import BREAK, ByteTagger
 from starcast.llm.words import Texts
 from starcast.operators.lookup import lookup
 
 UNDETERMINED = "und"
-# The network's memory starts afresh after this many bytes, in training as in use.
-SEGMENT_BYTES = 96
-# Of each sampled document, training sees one stretch of at most this length, from a random place.
-EXCERPT_BYTES = 1024
 
 _HAS_LETTER = rf"{TEXT} RLIKE r'\p{{L}}'"
-_TRAINING_SEGMENTS = 96
-_READING_SEGMENTS = 768
+_TEXTS_PER_STEP = 96
 _LEARNING_RATE = 0.04
 
 
@@ -42,21 +36,26 @@ class LanguageModel:
     def probabilities(self, texts: Texts) -> np.ndarray:
         """One row per text with the mean probability of each language; zeros for an empty text."""
         lengths = np.diff(texts.offsets)
-        counts = -(-lengths // SEGMENT_BYTES)
-        row = owners(counts)
-        starts = texts.offsets[row] + SEGMENT_BYTES * ranges(np.zeros_like(counts), counts)
-        totals = np.zeros((len(lengths), len(self.languages)))
-        for first in range(0, len(row), _READING_SEGMENTS):
-            batch = slice(first, first + _READING_SEGMENTS)
-            symbols, real = _segments(texts, row[batch], starts[batch])
-            np.add.at(totals, row[batch], (self.tagger.probabilities(symbols) * real[:, None]).sum(axis=0).T)
-        return totals / np.maximum(lengths, 1)[:, None]
+        stream = np.insert(texts.data.astype(np.uint16), texts.offsets[1:], BREAK)
+        starts = texts.offsets[:-1] + np.arange(len(lengths))
+        totals = [
+            np.add.reduceat(shares, starts, dtype=float) - shares[starts + lengths]
+            for shares in (self.tagger.stream_probabilities(stream) if self.tagger else ())
+        ]
+        return np.reshape(totals, (-1, len(lengths))).T / np.maximum(lengths, 1)[:, None]
 
 
 def fit_language_model(
-    labelled: DataFrame, sample_documents: int = 8192, hidden: int = 8, steps: int = 200, seed: int = 0
+    labelled: DataFrame,
+    sample_documents: int = 2048,
+    hidden: int = 8,
+    steps: int = 200,
+    seed: int = 0,
+    unrolled_bytes: int = 96,
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``sample_documents`` rows, about as many for each language.
+    """Learn from the whole ``text`` and the ``lang`` of at most ``sample_documents`` rows, as many for each language.
+
+    Every step backpropagates through ``unrolled_bytes`` from random places of any of those texts.
 
     Rows with a null language or without a letter teach nothing, and a repeated text is drawn only
     once. The same rows and seed give the same model, in any order. The defaults suit a
@@ -65,31 +64,33 @@ def fit_language_model(
     usable = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
         "string(lang) AS lang", f"binary({TEXT}) AS body", f"shiftrightunsigned(xxhash64({TEXT}, {seed}L), 1) AS lot"
     )
-    place = f"int(lot % greatest(length(body) - {EXCERPT_BYTES - 1}, 1))"
-    excerpts = usable.selectExpr("lang", "lot", f"substring(body, 1 + {place}, {EXCERPT_BYTES}) AS excerpt")
     counts, skew = stored_groups(usable.groupBy("lang").agg(*named(n="count(*)")), "lang")
     # Scaling the lots by the size of their language gives rare languages the same share as common ones.
-    ranked = lookup(excerpts, counts, skew=skew).selectExpr(f"lot / {double(2**63)} * n AS rank", "lang", "excerpt")
+    ranked = lookup(usable, counts, skew=skew).selectExpr(f"lot / {double(2**63)} * n AS rank", "lang", "body")
     drawn = ranked.where(f"rank * {counts.size.rows} <= {sample_documents}").distinct()
     sample = drawn.orderBy(*drawn.columns).limit(sample_documents).collect()
     if not sample:
         return LanguageModel((), None)
     languages = sorted({row.lang for row in sample})
     number = {language: label for label, language in enumerate(languages)}
-    texts, labels = Texts.of(pa.array([row.excerpt for row in sample])), np.array([number[row.lang] for row in sample])
-    return LanguageModel(tuple(languages), _train(texts, labels, hidden, steps, np.random.default_rng(seed)))
+    texts, labels = Texts.of(pa.array([row.body for row in sample])), np.array([number[row.lang] for row in sample])
+    random = np.random.default_rng(seed)
+    tagger = ByteTagger.untrained(hidden, len(languages), random)
+    _train(tagger, texts, labels, steps, unrolled_bytes, random)
+    return LanguageModel(tuple(languages), tagger)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language ``lang_pred`` and its probability ``score``, judging by ``text`` alone.
 
     A text that is null or has no letter gets 'und' with a score of 0, and so do all texts if the
-    model knows no language. Ties go to the first language by code point. Every row is judged by
+    model knows no language. Ties go to the first language by code point. A long text is read
+    whole, with eight bytes of memory for each of its bytes and each language. Every row is judged by
     itself, so null ids and repeated rows are nothing special, and an empty table gives an empty
     result. Other columns are kept; those with the new columns' names are replaced.
     """
     readable = f"IF({_HAS_LETTER} AND {bool(model.languages)}, binary({TEXT}), NULL)"
-    return with_results(docs, readable, lambda texts: _predict(texts, model), "lang_pred STRING, score DOUBLE", 2**22)
+    return with_results(docs, readable, lambda texts: _predict(texts, model), "lang_pred STRING, score DOUBLE", 2**21)
 
 
 def keep_identified(
@@ -104,23 +105,19 @@ def keep_identified(
     return judged.where(wanted & (judged.score >= min_score)).select("document.*")
 
 
-def _segments(texts: Texts, row: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A batch of segments, filled up with spaces, and a mask that is 1 for their real bytes."""
-    positions = starts + np.arange(SEGMENT_BYTES)[:, None]
-    real = positions < texts.offsets[row + 1]
-    return np.where(real, texts.data.take(positions, mode="clip"), np.uint8(ord(" "))), real.astype(np.float32)
-
-
-def _train(texts: Texts, labels: np.ndarray, hidden: int, steps: int, random: np.random.Generator) -> ByteTagger:
-    tagger = ByteTagger.untrained(hidden, labels.max() + 1, random)
+def _train(
+    tagger: ByteTagger, texts: Texts, labels: np.ndarray, steps: int, unrolled_bytes: int, random: np.random.Generator
+) -> None:
     optimiser = Adam(tagger.parameters, _LEARNING_RATE, steps)
     for _ in range(steps):
-        row = random.integers(len(labels), size=_TRAINING_SEGMENTS)
-        symbols, real = _segments(texts, row, random.integers(texts.offsets[row], texts.offsets[row + 1]))
-        gradients = tagger.gradients(symbols, labels[row], real / real.sum())
+        row = random.integers(len(labels), size=_TEXTS_PER_STEP)
+        positions = random.integers(texts.offsets[row], texts.offsets[row + 1]) + np.arange(unrolled_bytes)[:, None]
+        real = positions < texts.offsets[row + 1]
+        symbols = np.where(real, texts.data.take(positions, mode="clip"), np.uint8(ord(" ")))
+        gradients = tagger.gradients(symbols, labels[row], (real / real.sum()).astype(np.float32))
         norm = np.sqrt(sum((gradient**2).sum() for gradient in gradients))
         optimiser.step([gradient / max(norm, 1) for gradient in gradients])
-    return tagger
+        tagger.limit_gain()
 
 
 def _predict(bodies: pa.Array, model: LanguageModel) -> list[pa.Array]:

@@ -1,9 +1,23 @@
 """A bidirectional gated recurrent network (Cho and others, 2014) that gives every byte a label."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
+# A symbol beside the bytes that empties the state, and so parts two texts in one stream.
+BREAK = 256
+# A stream is read in up to this many lanes side by side. Each guesses its first state from the bytes before it.
+LANES = 768
+WARM_UP = 256
+# No gate ever shuts, and no recurrent matrix stretches a state by more than this. So memory fades instead of locking
+# on a text's first language, and nearly all guesses are right.
+MIN_GATE = 0.125
+MAX_GAIN = 0.5
+# A guess stands if no unit of the true state differs by more, which is a few roundings of single precision.
+_SAME_STATE = 1e-6
+_BYTES_PER_STEP = 64
 # One half of the network reads from left to right, the other from right to left.
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
@@ -12,7 +26,7 @@ _DIRECTIONS = (slice(None), slice(None, None, -1))
 class ByteTagger:
     """The weights. The first axis is the direction; the second is update gate, reset gate or candidate.
 
-    Gates are hard sigmoids, clipped to [0, 1], which cost a sixth of smooth ones. Batches of bytes
+    Gates are hard sigmoids, clipped at both ends, which cost a sixth of smooth ones. Batches of bytes
     have one row per position and one column per sequence.
     """
 
@@ -34,10 +48,25 @@ class ByteTagger:
         """All weights, in the order of ``gradients``."""
         return [self.inputs, self.recurrent, self.outputs, self.bias]
 
+    def limit_gain(self) -> None:
+        """Bring the recurrent weights back within ``MAX_GAIN``, in place."""
+        left, gains, right = np.linalg.svd(self.recurrent)
+        self.recurrent[:] = left * np.minimum(gains, MAX_GAIN)[..., None, :] @ right
+
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """Each label's probability at every byte, indexed by position, label and sequence."""
         return self._softmax([self._read(side, symbols[order])[1:][order] for side, order in enumerate(_DIRECTIONS)])
 
+    def stream_probabilities(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """For one label after the other, its probability at every symbol of one long sequence."""
+        length = max(-(-len(symbols) // LANES), min(len(symbols), WARM_UP))
+        lanes = np.pad(symbols, (0, -len(symbols) % length), constant_values=BREAK).reshape(-1, length).T
+        scores = self._scores_across_lanes(0, lanes.copy())
+        scores += self._scores_across_lanes(1, lanes[::-1, ::-1].copy())[::-1, :, ::-1]
+        for start in range(0, length, _BYTES_PER_STEP):
+            self._normalise(scores[start : start + _BYTES_PER_STEP])
+        return (label.T.ravel()[: len(symbols)] for label in scores.swapaxes(0, 1))
+
     def gradients(self, symbols: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
         """The gradient of the weighted cross-entropy of all bytes, where each sequence has one label."""
         traces = ([], [])
@@ -51,22 +80,46 @@ class ByteTagger:
         ]
         return [*map(np.stack, zip(*by_side)), error.sum(axis=(0, 2))[:, None]]
 
-    def _read(self, side: int, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """The state before the first byte and after each one. ``trace`` receives what backpropagation needs."""
-        inputs, recurrent = self.inputs[side], self.recurrent[side]
-        states = np.zeros((len(symbols) + 1, symbols.shape[1], recurrent.shape[1]), inputs.dtype)
-        for position, column in enumerate(symbols):
-            state, fed = states[position], inputs.take(column, axis=1)
+    def _scores_across_lanes(self, side: int, lanes: np.ndarray) -> np.ndarray:
+        """One direction's scores. A lane is read again until it starts in the state that the one before ends in."""
+        scores = np.empty((len(lanes), len(self.bias), lanes.shape[1]), self.bias.dtype)
+        ends = self._read(side, lanes[-WARM_UP:])[-1]
+        starts = np.full_like(ends, np.inf)
+        while True:
+            carried = np.pad(ends[:-1], ((1, 0), (0, 0)))
+            is_stale = np.abs(carried - starts).max(axis=1) > _SAME_STATE
+            if not is_stale.any():
+                return scores
+            stale = slice(None) if is_stale.all() else is_stale
+            state = starts[stale] = carried[stale]
+            for start in range(0, len(lanes), _BYTES_PER_STEP):
+                step = slice(start, start + _BYTES_PER_STEP)
+                states = self._read(side, lanes[step, stale], first=state)[1:]
+                scores[step, :, stale], state = self.outputs[side] @ states.swapaxes(1, 2), states[-1]
+            ends[stale] = state
+
+    def _read(self, side: int, symbols: np.ndarray, trace: list | None = None, first: ArrayLike = 0) -> np.ndarray:
+        """The ``first`` state and that after each byte. ``trace`` receives what backpropagation needs."""
+        inputs, recurrent, is_break = self.inputs[side], self.recurrent[side], symbols == BREAK
+        states = np.empty((len(symbols) + 1, symbols.shape[1], recurrent.shape[1]), inputs.dtype)
+        states[0] = first
+        for position, (column, has_break) in enumerate(zip(symbols, is_break.any(axis=1))):
+            state, fed = states[position], inputs.take(column, axis=1, mode="clip")
             echo = state @ recurrent
-            gates = np.clip(fed[:2] + echo[:2], 0, 1)
+            gates = np.clip(fed[:2] + echo[:2], MIN_GATE, 1)
             candidate = np.tanh(fed[2] + gates[1] * echo[2])
             np.add(state, gates[0] * (candidate - state), out=states[position + 1])
+            if has_break:
+                states[position + 1, is_break[position]] = 0
             if trace is not None:
                 trace.append((gates, candidate, echo[2]))
         return states
 
     def _softmax(self, states: list[np.ndarray]) -> np.ndarray:
-        scores = sum((weights @ state.swapaxes(1, 2) for weights, state in zip(self.outputs, states)), self.bias)
+        return self._normalise(sum(weights @ state.swapaxes(1, 2) for weights, state in zip(self.outputs, states)))
+
+    def _normalise(self, scores: np.ndarray) -> np.ndarray:
+        scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
         np.exp(scores, out=scores)
         scores /= scores.sum(axis=1, keepdims=True)
@@ -84,7 +137,7 @@ class ByteTagger:
             fed = d_fed[position]
             fed[2] = d_state * gates[0] * (1 - candidate**2)
             fed[0], fed[1] = d_state * (candidate - states[position]), fed[2] * echo
-            fed[:2] *= (gates > 0) & (gates < 1)
+            fed[:2] *= (gates > MIN_GATE) & (gates < 1)
             d_echo[position] = fed
             d_echo[position, 2] *= gates[1]
             d_state = d_state * (1 - gates[0]) + (d_echo[position] @ transposed).sum(axis=0)

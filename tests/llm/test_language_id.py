@@ -3,10 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starcast.llm.language_id import fit_language_model, identify_languages, keep_identified
+from starcast.llm import recurrent
+from starcast.llm.language_id import LanguageModel, fit_language_model, identify_languages, keep_identified
 from starcast.llm.recurrent import ByteTagger
+from starcast.llm.words import Texts
 from tests.llm.samples import table
 from tests.support import assert_same_rows
 
@@ -48,6 +51,31 @@ def test_gradient_equals_finite_differences():
         assert (gradient * change).sum() == pytest.approx(difference, rel=1e-4)
 
 
+def byte_by_byte(tagger: ByteTagger, text: str) -> np.ndarray:
+    """The mean probabilities of one text, with a single state carried from each end to the other."""
+    scores = np.tile(tagger.bias[:, 0].astype(float), (len(text.encode()), 1))
+    for side, order in enumerate((list, reversed)):
+        state = np.zeros(tagger.inputs.shape[-1])
+        for place, byte in order(list(enumerate(text.encode()))):
+            fed, echo = tagger.inputs[side, :, byte], state @ tagger.recurrent[side]
+            update, reset = np.clip(fed[:2] + echo[:2], recurrent.MIN_GATE, 1)
+            state = (1 - update) * state + update * np.tanh(fed[2] + reset * echo[2])
+            scores[place] += tagger.outputs[side] @ state
+    return (np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)).sum(axis=0) / max(len(scores), 1)
+
+
+@pytest.mark.parametrize("memory", ["as trained", "never fades"])
+def test_lanes_give_the_probabilities_of_a_plain_pass(model, monkeypatch, memory):
+    tagger = ByteTagger(*(values.copy() for values in model.tagger.parameters))
+    if memory == "never fades":
+        tagger.inputs[:, 1], tagger.recurrent[:, :2], tagger.recurrent[:, 2] = 1, 0, 20 * np.eye(8)
+    monkeypatch.setattr(recurrent, "LANES", 20)
+    monkeypatch.setattr(recurrent, "WARM_UP", 8)
+    texts = ["", "k", f"{speak('greek', 100)} {speak('open', 500)}", "", speak("shut", 40), "λ"]
+    found = LanguageModel(model.languages, tagger).probabilities(Texts.of(pa.array(texts)))
+    assert found == pytest.approx(np.array([byte_by_byte(tagger, text) for text in texts]), abs=1e-5)
+
+
 def test_unseen_texts_are_identified_and_rare_languages_learned(spark, model):
     rows = [(i, speak(language, 12, 1000 + i), language) for i, language in enumerate([*SYLLABLES] * 20)]
     assert model.languages == ("greek", "open", "shut")
