@@ -1,6 +1,6 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units were changed.
 
-Items and documents are read twice, verbatim and as templates, and cut into rolling windows. Equal
+Items and documents are read verbatim and as templates, and cut into rolling windows. Equal
 windows meet in a hash join, and neighbouring matches form an *alignment* of a document with an item.
 A template alignment counts only if its placeholders are filled consistently: a name of the item must
 become the same name wherever it recurs, different names must stay different, and a unit must always
@@ -9,6 +9,10 @@ become the same unit. Numbers are free, since equal numbers in a question are of
 Many items share *stock phrases*, such as "which of the following is the best way to", and so do many
 documents. A phrase that is too short to be a leak by itself brings no document and item together; it
 is only looked up for the pairs that have met on another window. No leak is lost that way.
+
+A passage that is long enough to leak, such as a benchmark's instruction, may stand in all its items. Items with
+the same widely shared windows are a *family*, which documents meet as one. A member is looked at by itself
+only where a document has met it on a window of its own.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from starcast.functions.sql import double, named
 from starcast.llm.arrays import cells, in_pieces, offsets_of, ranges, row_at, sequence_hashes, windows
 from starcast.llm.corpus import ROW_KEY, TEXT, attach, stored, with_group_totals, with_row_key, without_rows
-from starcast.llm.templates import NAME, UNIT, WORD, Tokens, verbatim_and_template
+from starcast.llm.templates import NAME, UNIT, WORD, Tokens, readings
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN
 
@@ -29,8 +33,11 @@ from starcast.operators.skew import EVEN
 # window, up to a fixed size. Beyond that it lets more windows through to the join, but never loses one.
 FILTER_BITS_PER_WINDOW = 128
 MAX_FILTER_BITS = 2**29
+# A window is widely shared if the items have it this often.
+MIN_FAMILY = 8
 
-_WINDOW = "fingerprint BIGINT, is_template BOOLEAN, whole BOOLEAN, token INT, first_word INT, stop_word INT, n_words INT"
+_WINDOW = "fingerprint BIGINT, is_template BOOLEAN, whole BOOLEAN"
+_PLACE = "token INT, first_word INT, stop_word INT, n_words INT"
 _SLOTS = "kinds ARRAY<TINYINT>, fillers ARRAY<BIGINT>"
 _ITEM_KEY = ("item_id", "version")
 _BODY = f"make_valid_utf8({TEXT})"
@@ -43,23 +50,20 @@ class LeakRule:
     Matches are made of windows of ``window`` tokens. Where over half of them are placeholders, the window
     is lengthened until it holds ``literals`` literal words. An item with too few tokens or too few literal
     words for a window is matched whole. A template with too few of both, like "who wrote <name>", doesn't
-    identify a question, so such an item must be there word for word.
+    identify a question, so such an item must be there word for word. One of under ``min_inline`` words,
+    like "True" or "None of the above", is everyday language unless it also fills a whole line.
     """
 
     window: int = 8
     min_words: int = 13
     min_share: float = 0.7
+    min_inline: int = 5
 
     @property
     def literals(self) -> int:
         """How many of a window's tokens must be literal words."""
         return (self.window + 1) // 2
 
-    @property
-    def needed(self) -> str:
-        """SQL for the number of words that leak an item of ``n_words``."""
-        return f"least({self.min_words}, {double(self.min_share)} * n_words)"
-
 
 @dataclass(frozen=True)
 class _Sieve:
@@ -75,7 +79,7 @@ class _Sieve:
 
 
 def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """All equal windows of every document and item that share more than a stock phrase."""
+    """All equal windows of every document and item, or family of items, that share more than a stock phrase."""
     items = _item_windows(benchmark, rule)
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items))
     sighted = _windows(with_row_key(docs, body=_BODY), rule, sieve)
@@ -95,9 +99,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     Returns the document's row key, ``item_id``, the item's ``matched_words``, and ``reparameterised``,
     which says that the verbatim matches alone would not have been enough. Items with the same text
-    share one row, which has their lowest id and their number ``n_items``.
+    share one row, which has their lowest id and their number ``n_items``. So do the members of a family
+    of which the document holds only the common passage.
     """
-    matches, pair = matching_windows(docs, benchmark, rule), [*ROW_KEY, *_ITEM_KEY, "n_items", "n_words"]
+    matches, pair = matching_windows(docs, benchmark, rule), [*ROW_KEY, *_ITEM_KEY, "family", "n_items", "n_words"]
     bound = f"filter(arrays_zip(kinds, fillers, their_fillers), slot -> slot.kinds IN ({NAME}, {UNIT}))"
     alignments = matches.groupBy(*pair, "is_template", *named(shift="their_token - token")).agg(
         *named(words=_union_of("sequence(first_word, stop_word - 1)"), bindings=_union_of(bound))
@@ -107,21 +112,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     verbatim = _union_of("IF(is_template, NULL, words)")
     covered = consistent.groupBy(*pair).agg(*named(matched=f"size({_union_of('words')})", verbatim=f"size({verbatim})"))
 
-    measures = named(matched_words="bigint(matched)", reparameterised=f"verbatim < {rule.needed}")
-    return covered.where(f"matched >= {rule.needed}").select(*ROW_KEY, "item_id", *measures, "n_items")
+    listed = f"sum(IF(version = family, 0, n_items)) OVER (PARTITION BY {', '.join(ROW_KEY)}, family)"
+    measures = named(
+        matched_words="bigint(matched)",
+        reparameterised=f"verbatim < {_needed(rule)}",
+        n_items=f"n_items - IF(version = family, {listed}, 0)",
+    )
+    return covered.where(f"matched >= {_needed(rule)}").select(*ROW_KEY, "item_id", *measures).where("n_items > 0")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Say of every document whether it leaks a benchmark item. Case and punctuation don't matter.
 
+    Only a changed name needs its capital in both texts, since nothing else tells it from another word.
+
     Returns one row per input row: ``doc_id``, ``contaminated``, the number of leaked items ``n_items``,
     and ``item_id``, ``matched_words`` and ``reparameterised`` of the best match, where the lower item
     id wins a tie. Clean documents have null, 0 and false there.
 
-    Null texts are empty, and a text without words matches nothing. An item that is shorter than one window
-    matches wherever all its words stand in a row. Repeated documents all get the same answer, repeated item
-    rows count once, and a null id is an id like any other. Other columns are ignored. No documents give an
-    empty result; with no items all are clean.
+    Null texts are empty, and a text without words matches nothing. A long text is read whole, in about
+    thirty times its size, and only windows that may match leave its task. Repeated documents all get the
+    same answer, repeated item rows count once, and a null id is an id like any other. Other columns are
+    ignored. No documents give an empty result; with no items all are clean.
     """
     best = "min_by(struct(item_id, matched_words, reparameterised), struct(-matched_words, item_id, reparameterised))"
     leaks = find_leaks(docs, benchmark, rule).groupBy(*ROW_KEY).agg(*named(n_items="sum(n_items)", best=best))
@@ -148,9 +160,36 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> Dimension:
     cut = stored(_windows(listed.groupBy("body").agg(*first), rule, None)).frame
     order = "n DESC, first_word, is_template, stop_word"
     so_far = f"OVER (PARTITION BY item_id, version ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    stock = f"n > 1 AND max(stop_word) {so_far} - min(first_word) {so_far} < {rule.needed} AS stock"
-    marked = with_group_totals(cut, ["fingerprint"]).selectExpr(*cut.columns, stock)
-    return stored(marked, "fingerprint", stock="count_if(stock)", whole="count_if(whole)", longest="max(size(kinds))")
+    stock = f"n > 1 AND max(stop_word) {so_far} - min(first_word) {so_far} < {_needed(rule)} AS stock"
+    marked = with_group_totals(cut, ["fingerprint"]).selectExpr(*cut.columns, stock, f"n >= {MIN_FAMILY} AS common")
+    totals = {"stock": "count_if(stock)", "whole": "count_if(whole)", "longest": "max(size(kinds))"}
+    single = marked.selectExpr("*", "bigint(NULL) AS family")
+    items = stored(single, "fingerprint", **totals, passages="count_if(common AND NOT stock)")
+    return stored(_in_families(items.frame, rule), "fingerprint", **totals) if items.totals["passages"] else items
+
+
+def _in_families(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """Let one stand-in, whose ``version`` is its ``family``, meet documents on the windows that its members share."""
+    item = f"PARTITION BY {', '.join(_ITEM_KEY)}"
+    place = f"token - min(token) OVER ({item}, is_template), first_word - min(first_word) OVER ({item})"
+    bound = f"zip_with(kinds, fillers, (kind, filler) -> IF(kind IN ({NAME}, {UNIT}), filler, 0))"
+    marks = windows.where("common").selectExpr("*", f"xxhash64(fingerprint, {place}, {bound}, {_needed(rule)}) AS mark")
+    described = named(family="xxhash64(sort_array(collect_list(mark)))", can_leak="bool_or(NOT stock)")
+    members = stored(marks.groupBy(*_ITEM_KEY, "n_items").agg(*described).where("can_leak"), *_ITEM_KEY)
+    sizes = named(first=f"min(struct({', '.join(_ITEM_KEY)}))", n_members="sum(n_items)")
+    firsts = stored(members.frame.groupBy("family").agg(*sizes).select("first.*", "family", "n_members"), *_ITEM_KEY)
+
+    own = windows.drop("family")
+    stand_ins = attach(own.where("common"), firsts, "inner").drop("version", "n_items")
+    as_members = attach(own, members.select("family"))
+    return as_members.selectExpr("* EXCEPT (stock)", "stock OR common AS stock").unionByName(
+        stand_ins.selectExpr("* EXCEPT (n_members)", "family AS version", "n_members AS n_items")
+    )
+
+
+def _needed(rule: LeakRule) -> str:
+    """SQL for the number of words that leak an item of ``n_words``."""
+    return f"least({rule.min_words}, {double(rule.min_share)} * n_words)"
 
 
 def _union_of(arrays: str) -> str:
@@ -187,18 +226,22 @@ def _passing(fingerprints: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _windows(texts: DataFrame, rule: LeakRule, sieve) -> DataFrame:
-    """The windows of both readings: all those of items, or with a broadcast ``_Sieve`` those of documents that pass."""
+    """The windows of all readings: all those of items, or with a broadcast ``_Sieve`` those of documents that pass."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = None if sieve is None else sieve.value
         for piece in in_pieces(batches, 2**21):
-            for is_template, tokens in zip((False, True), verbatim_and_template(piece["body"])):
-                for whole, starts, stops in _spans(tokens, is_template, rule, wanted):
-                    fingerprints = sequence_hashes(tokens.shapes, starts, stops)
-                    kept = slice(None) if wanted is None else _passing(fingerprints, wanted.bloom)
-                    yield _describe(piece, tokens, starts[kept], stops[kept], fingerprints[kept], is_template, whole)
+            verbatim, template, with_names = readings(piece["body"])
+            for tokens, counted_in in ((verbatim, None), (template, template), (with_names, template)):
+                for whole, starts, stops in _spans(tokens, tokens is not verbatim, rule, wanted):
+                    if tokens is with_names:
+                        starts, stops = _holding_a_name(tokens, template, starts, stops)
+                    if len(starts):
+                        fingerprints = sequence_hashes(tokens.shapes, starts, stops)
+                        kept = slice(None) if wanted is None else _passing(fingerprints, wanted.bloom)
+                        yield _describe(piece, tokens, starts[kept], stops[kept], fingerprints[kept], counted_in, whole)
 
-    return texts.mapInArrow(cut, ", ".join((texts.drop("body").schema.toDDL(), _WINDOW, _SLOTS)))
+    return texts.mapInArrow(cut, ", ".join((texts.drop("body").schema.toDDL(), _WINDOW, _PLACE, _SLOTS)))
 
 
 def _spans(
@@ -222,11 +265,20 @@ def _spans(
         if is_template:
             whole = (literals < lengths) & ((lengths < rule.window) != (literals < rule.literals))
         else:
-            whole = (lengths > 0) & (lengths < rule.window)
+            fills_line = tokens.opens_line[starts] & tokens.opens_line[stops]
+            whole = (lengths > 0) & (lengths < rule.window) & (fills_line | (lengths >= rule.min_inline))
         if whole.any():
             yield True, starts[whole], stops[whole]
 
 
+def _holding_a_name(tokens: Tokens, template: Tokens, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows in which the template has a name. All others are among its own windows already."""
+    names = np.flatnonzero(template.kinds == NAME)
+    begun = np.searchsorted(template.bounds[names], tokens.bounds[stops])
+    ended = np.searchsorted(template.bounds[names + 1], tokens.bounds[starts], "right")
+    return starts[begun > ended], stops[begun > ended]
+
+
 def _rolling_spans(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray]:
     starts, _ = windows(tokens.offsets, width)
     return starts, starts + width
@@ -256,12 +308,14 @@ def _describe(
     starts: np.ndarray,
     stops: np.ndarray,
     fingerprints: np.ndarray,
-    is_template: bool,
+    template: Tokens | None,
     whole: bool,
 ) -> pa.RecordBatch:
+    """Rows for some windows. Those of either template count their tokens in the full one, so that they align."""
     row, word_offsets = row_at(tokens.offsets, starts), tokens.bounds[tokens.offsets]
+    is_template, counted_in = template is not None, template or tokens
     places = {
-        "token": starts - tokens.offsets[row],
+        "token": row_at(counted_in.bounds, tokens.bounds[starts]) - counted_in.offsets[row],
         "first_word": tokens.bounds[starts] - word_offsets[row],
         "stop_word": tokens.bounds[stops] - word_offsets[row],
         "n_words": np.diff(word_offsets)[row],

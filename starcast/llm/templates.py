@@ -39,7 +39,8 @@ class Tokens:
 
     ``shapes`` is what must agree for a match: a word's hash, or a placeholder's kind. ``values`` hashes
     what a token stands for. Token ``i`` covers the words from ``bounds[i]`` to ``bounds[i + 1]``,
-    and ``offsets`` has each text's first token.
+    and ``offsets`` has each text's first token. ``opens_line`` marks the words that begin a line or a
+    text, and the end of the last.
     """
 
     shapes: np.ndarray
@@ -47,13 +48,15 @@ class Tokens:
     values: np.ndarray
     bounds: np.ndarray
     offsets: np.ndarray
+    opens_line: np.ndarray
 
 
-def verbatim_and_template(texts: pa.Array) -> tuple[Tokens, Tokens]:
-    """Two readings of valid UTF-8 texts, both without punctuation: their lower-cased words, and their templates.
+def readings(texts: pa.Array) -> tuple[Tokens, Tokens, Tokens]:
+    """Valid UTF-8 texts without punctuation: as lower-cased words, as templates, and as templates that keep names.
 
-    In a template, a name is any capitalised word that isn't listed above. Neighbouring placeholders
-    of one kind merge, so that "Mary Ann" matches "Bo", and "twenty five" matches "7".
+    A name is any capitalised word that isn't listed above, inner capitals allowed. Neighbouring placeholders
+    of one kind merge, so that "Mary Ann" matches "Bo", and "twenty five" matches "7". The third reading
+    serves where another text's case doesn't show its names.
     """
     words = Words.alphanumeric(Texts.of(texts))
     encoded = words.to_arrow().dictionary_encode()
@@ -61,16 +64,23 @@ def verbatim_and_template(texts: pa.Array) -> tuple[Tokens, Tokens]:
     # By way of upper case, so that all spellings of letters like the sharp s end up alike.
     folded = pc.utf8_lower(pc.replace_substring(pc.utf8_upper(spelled), "ẞ", "SS"))
     hashes, kinds = Words.whole(Texts.of(folded)).hashes()[form], _kinds(spelled, folded)[form]
-    verbatim = Tokens(hashes, np.zeros_like(kinds), hashes, np.arange(len(words) + 1), words.offsets)
+    opens_line = np.zeros(len(words) + 1, bool)
+    breaks = np.flatnonzero((words.data == ord("\n")) | (words.data == ord("\r")))
+    opens_line[words.offsets] = opens_line[np.searchsorted(words.starts, breaks)] = True
+    verbatim = Tokens(hashes, np.zeros_like(kinds), hashes, np.arange(len(words) + 1), words.offsets, opens_line)
+    return verbatim, _template(verbatim, kinds), _template(verbatim, np.where(kinds == NAME, WORD, kinds))
 
+
+def _template(verbatim: Tokens, kinds: np.ndarray) -> Tokens:
     opens_token = np.append(first_of_each(kinds) | (kinds == WORD), True)
-    opens_token[words.offsets] = True
-    bounds = np.flatnonzero(opens_token)
-    shapes, kinds = hashes[bounds[:-1]], kinds[bounds[:-1]]
+    opens_token[verbatim.offsets] = True
+    bounds, replaced = np.flatnonzero(opens_token), verbatim.values[kinds != WORD]
+    shapes, kinds = verbatim.shapes[bounds[:-1]], kinds[bounds[:-1]]
     values, slots = shapes.copy(), np.flatnonzero(kinds)
+    fillers = offsets_of(bounds[slots + 1] - bounds[slots])
     shapes[slots] = mix(kinds[slots].astype(np.uint64))
-    values[slots] = sequence_hashes(hashes, bounds[slots], bounds[slots + 1])
-    return verbatim, Tokens(shapes, kinds, values, bounds, offsets_of(opens_token)[words.offsets])
+    values[slots] = sequence_hashes(replaced, fillers[:-1], fillers[1:])
+    return Tokens(shapes, kinds, values, bounds, np.searchsorted(bounds, verbatim.offsets), verbatim.opens_line)
 
 
 def _kinds(spelled: pa.Array, folded: pa.Array) -> np.ndarray:
@@ -80,5 +90,6 @@ def _kinds(spelled: pa.Array, folded: pa.Array) -> np.ndarray:
     forms = Texts.of(folded)
     number = is_digit(forms.data[forms.offsets[:-1]]) | among(NUMBER_WORDS)
     unit = among(UNITS + [f"{unit}s" for unit in UNITS])
-    name = np.asarray(pc.utf8_is_title(spelled)) & ~among(OPENERS)
+    mixed = pc.and_not(pc.utf8_is_upper(pc.utf8_slice_codeunits(spelled, 0, 1)), pc.utf8_is_upper(spelled))
+    name = np.asarray(pc.or_(pc.utf8_is_title(spelled), mixed)) & ~among(OPENERS)
     return np.select([number, unit, name], [NUMBER, UNIT, NAME], WORD).astype(np.int8)

@@ -1,17 +1,17 @@
 """The ready-made corpus reports on the sample data: against plain SQL, their targets or held-out labels."""
 
 import os
+import pickle
 import struct
 import subprocess
 import sys
 import zlib
-from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
-import starcast
 from starcast.llm import queries, queries_sql
 from starcast.llm.tables import read_corpus_table
 from tests.support import assert_same_rows
@@ -85,14 +85,16 @@ def test_token_files_hold_the_ids_of_every_whole_text(spark, medium_dir):
     assert_same_rows(queries.token_files(spark, medium_dir), expected)
 
 
-def test_task_code_needs_no_starcast_on_the_executors(tmp_path):
-    script = f"""
-import pickle, sys
-sys.path.insert(0, {str(Path(starcast.__file__).parents[1])!r})
-from pyspark import cloudpickle
-from starcast.llm import html_extraction, near_dedup, substring_dedup, toxicity
-sent = cloudpickle.dumps([html_extraction._extract, near_dedup._link, substring_dedup._extend, toxicity._list_terms])
-sys.modules.update({{name: None for name in sys.modules if name.startswith("starcast")}})
-pickle.loads(sent)
+def test_task_code_needs_no_starcast_on_the_executors(spark, small_dir, tmp_path, monkeypatch):
+    dumps, sent = CloudPickleSerializer.dumps, []
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda *given: sent.append(dumps(*given)) or sent[-1])
+    reports = [report for report in vars(queries).values() if getattr(report, "__module__", "") == queries.__name__]
+    for report in reports:
+        report(spark, small_dir)
+    assert len(sent) > len(reports) > 10
+    script = """
+import collections, pickle, sys, pyspark.core.broadcast
+pyspark.core.broadcast._from_id, sys.modules["starcast"] = int, None
+collections.deque(map(pickle.loads, pickle.load(sys.stdin.buffer)))
 """
-    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=60)
+    subprocess.run([sys.executable, "-c", script], input=pickle.dumps(sent), cwd=tmp_path, check=True, timeout=60)
