@@ -7,7 +7,7 @@
 4. *Finish.* Bands whose members are still in different components may hide more links. Their
    members are regrouped by their rarest shingles, which loses no link and parts documents that only
    share boilerplate. What remains open is compared block by block, but never within the group's
-   largest component.
+   largest component. Overlapping groups are compared as one only if that ships fewer sets.
 
 A task returns only a spanning forest of the links it finds, so no group is expanded into its pairs.
 """
@@ -62,8 +62,9 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
     A null or wordless text has an empty set and is linked with nothing. Neither is a row without an
     id, which is kept with a null ``component_id``. Rows that share an id are one document and get
-    one component; if their texts differ, the one with the lowest checksum stands for it. Other
-    columns are ignored, and an empty table gives an empty result.
+    one component; if their texts differ, the one with the lowest checksum stands for it. A long
+    text is read whole, in about twenty times its size, and may fill a block by itself. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word")
@@ -129,15 +130,16 @@ def _blocks_left_to_compare(
     if not undecided.size.rows:
         return None
     rare = _rare_shingles(undecided.frame, components, similarity)
-    in_open_groups = _in_open_groups(rare, "rare").select("doc_id", "n_shingles", "component_id", "first_id")
-    listed = stored(in_open_groups.distinct())
+    # Neighbouring shingles mostly have the same documents, and then make one group.
+    grouped = _in_open_groups(rare, "rare", roster="bit_xor(xxhash64(doc_id))", load=_load())
+    listed = stored(grouped.select("doc_id", "n_shingles", "component_id", "first_id", "roster", "load").distinct())
     return _blocks_of_open_groups(listed.frame) if listed.size.rows else None
 
 
-def _in_open_groups(members: DataFrame, key: str) -> DataFrame:
-    """The members of groups that span several components, with their group's ``first_id``."""
+def _in_open_groups(members: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """The members of groups that span several components, with their group's ``first_id`` and ``aggregates``."""
     spans_several = "min(component_id) < max(component_id)"
-    return with_group_totals(members, [key], "is_open", is_open=spans_several, first_id="min(doc_id)")
+    return with_group_totals(members, [key], "is_open", is_open=spans_several, first_id="min(doc_id)", **aggregates)
 
 
 def _rare_shingles(sets: DataFrame, components: Dimension, similarity: Fraction) -> DataFrame:
@@ -162,11 +164,8 @@ def _rare_shingles(sets: DataFrame, components: Dimension, similarity: Fraction)
 
 
 def _blocks_of_open_groups(listed: DataFrame) -> DataFrame:
-    """Merge overlapping groups into families, and let each block of a family's outsiders meet every other block."""
-    families = connected_components(listed.select("doc_id", "first_id"))
-    documents = attach(listed.drop("first_id").distinct(), families)
-    documents = stored(documents.selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS family")).frame
-
+    """Let each block of a family's outsiders meet every other block of that family."""
+    documents = stored(_in_families(listed)).frame
     loads = documents.groupBy("family", "component_id").agg(*named(n="count(*)", load=_load()))
     plan = named(
         n="sum(n)",
@@ -183,6 +182,21 @@ def _blocks_of_open_groups(listed: DataFrame) -> DataFrame:
     return met.where("own != other").selectExpr("family", meeting, "doc_id")
 
 
+def _in_families(listed: DataFrame) -> DataFrame:
+    """Make each group a ``family`` of its own, or all groups that overlap one together, whichever is cheaper.
+
+    Apart, a set is shipped once for each of its groups. Together, it is shipped once for each block of them all.
+    """
+    clusters = connected_components(listed.select("doc_id", "first_id").distinct())
+    clustered = stored(attach(listed, clusters).selectExpr("*", "coalesce(root, doc_id) AS cluster")).frame
+    by_document = clustered.groupBy("cluster", "doc_id", "n_shingles").agg(*named(apart=f"sum({_blocks_for('load')})"))
+    costs = named(n="sum(apart)", together=f"count(*) * {_blocks_for(_load())} <= sum(apart)")
+    choices, skew = stored_groups(by_document.groupBy("cluster").agg(*costs), "cluster")
+    chosen = attach(clustered, choices.select("together"), skew=skew)
+    family = "IF(together, xxhash64(cluster), roster) AS family"
+    return chosen.selectExpr("doc_id", "n_shingles", "component_id", family).distinct()
+
+
 def _load() -> str:
     return f"sum(n_shingles + {DOCUMENT_LOAD})"
 

@@ -85,6 +85,20 @@ def test_large_group_of_near_copies_is_settled_around_its_leader(spark, monkeypa
     assert_same_rows(kept, table(spark, [(0, f"{prose(34, 200)} copy0")]))
 
 
+def test_chain_of_pages_just_below_the_threshold_costs_its_length_and_not_its_square(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_LOAD", 9000)
+    verify, shipped = near_dedup._verify, []
+    monkeypatch.setattr(near_dedup, "_verify", lambda *given: shipped.append(given[0].count()) or verify(*given))
+
+    def sets_shipped_last(pages: int) -> int:
+        words = prose(35, 13 * pages + 104).split()
+        rows = [(i, " ".join(words[13 * i - 4 * (i % 50 == 9) :][:104])) for i in range(pages)]
+        assert_exact(spark, rows, 0.8)
+        return shipped[-1]
+
+    assert sets_shipped_last(400) < 2.2 * sets_shipped_last(200) and len(shipped) == 4
+
+
 def test_rows_that_share_an_id_get_one_component(spark):
     rows = [(1, prose(1, 20)), (2, prose(2, 30)), (3, prose(1, 20)), (3, prose(2, 30))]
     found = find_near_duplicates(table(spark, rows)).where("doc_id = 3").collect()
