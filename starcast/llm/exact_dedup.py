@@ -82,8 +82,8 @@ def find_exact_duplicates(docs: DataFrame, history: DigestIndex | None = None) -
     that text), ``kept``, ``text_sha256`` and the ``checksum`` that completes the row key.
 
     A null text equals the empty text. A row without an id is a group of its own, kept, with a null
-    ``keep_id``. Repeated rows all count and get the same answer. Other columns are ignored, and an
-    empty table gives an empty result.
+    ``keep_id``. Repeated rows all count and get the same answer. A long text is hashed and
+    compared whole, within the JVM. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = keyed_texts(docs)
     rows = _digests(texts)

@@ -52,8 +52,8 @@ def plan_mix(
 
     A null text has size 0, and null is a source like any other. A source without words or without a
     positive weight gets nothing; one listed twice gets the sum of its weights. Repeated rows and rows
-    without an id are drawn like all others. Other columns are ignored, and an empty table gives an
-    empty result.
+    without an id are drawn like all others. A long text is counted where it is read, and is taken whole
+    or not at all. Other columns are ignored, and an empty table gives an empty result.
     """
     if share < 0 or max_repeats < 1 or block_documents < 8:
         raise ValueError("share must be at least 0, max_repeats at least 1 and block_documents at least 8")
@@ -76,7 +76,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the plan takes it, numbered from 1 in a last column ``copy``.
 
     An input column of that name is replaced. Rows with the same id, text and source are written as
-    copies of one of them.
+    copies of one of them. Null and empty texts are taken like others, as often as the plan says.
     """
     keys = [*ROW_KEY, "source"]
     taken = plan.where("copies > 0").groupBy(*keys).agg(*named(copies="int(sum(copies))"))

@@ -76,8 +76,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_bytes:
     ``spans`` (from 0, stop excluded) and ``kept_text``, the other words joined by one space.
 
     A null text has no words. A row without an id neither loses words nor makes others lose any.
-    Rows that share an id are judged one by one, and none of them is earlier than another. Other
-    columns are ignored, and an empty table gives an empty result.
+    Rows that share an id are judged one by one, and none of them is earlier than another. A long
+    text is read whole by one task, and its windows go to all shards. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

@@ -63,8 +63,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, anchor_limit: i
     or end within a character.
 
     A null text is empty. A row without an id takes no part and comes back whole. Rows that share an
-    id are separate documents, so a repeated row repeats all its text. Other columns are ignored,
-    and an empty table gives an empty result.
+    id are separate documents, so a repeated row repeats all its text. A long text is read whole
+    by one task, which needs about 33 times its size. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

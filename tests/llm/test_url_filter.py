@@ -1,7 +1,9 @@
 """Rules decide where they fit, and a model of character n-grams elsewhere. All URLs are made up for the tests."""
 
+import random
 from itertools import product
 
+import numpy as np
 import pytest
 
 from starcast.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
@@ -42,6 +44,40 @@ def test_model_judges_unseen_urls_by_their_parts_without_python(spark, model):
     assert not any(step in final_plan(judged) for step in ("Python", "Arrow", "Exchange"))
 
 
+def made_up_web(seed: int, count: int) -> list[tuple[str, str, bool]]:
+    """Hosts and paths of random words. Spam only tends to have hyphens, digits and script endings."""
+    chance, rows = random.Random(seed), []
+    for number in range(count):
+        spam, words = number % 3 == 0, ["".join(chance.choices("abcdeghiklmnorstu", k=7)) for _ in range(4)]
+        gap, year, zone, ending = (
+            chance.choices(usual_and_shady, (0.15, 0.85) if spam else (0.9, 0.1))[0]
+            for usual_and_shady in (("", "-4-"), ("", "247"), ("example", "test"), (".html", ".php"))
+        )
+        rows.append((f"{words[0]}{gap}{words[1]}{year}.{zone}", f"/{words[2]}/{words[3]}{ending}", spam))
+    return rows
+
+
+def test_unseen_hosts_and_words_are_judged_as_by_a_plain_regression(spark):
+    seen, unseen = made_up_web(1, 150), made_up_web(2, 300)
+    model = fit_url_model(table(spark, [(f"http://{h}{p}", spam) for h, p, spam in seen], LABELLED), buckets=2**17)
+    judged = judge_urls(urls(spark, *(f"http://{host}{path}" for host, path, _ in unseen)), model).collect()
+    assert np.mean([(row.verdict == BLOCK) == spam for row, (*_, spam) in zip(judged, unseen)]) > 0.9
+
+    def grams(host: str, path: str, _) -> set:
+        parts = product(enumerate((host, path)), (3, 4, 5))
+        return {(side, part[i : i + n]) for (side, part), n in parts for i in range(len(part) - n + 1)}
+
+    # Gradient descent on the unhashed n-grams, whose weights are a combination of the training rows.
+    sets = [grams(*row) for row in seen + unseen]
+    shared, labels = np.array([[len(a & b) for b in sets[:150]] for a in sets]), np.array([row[2] for row in seen])
+    combination, intercept = np.zeros(150), 0.0
+    for _ in range(5000):
+        chances = 1 / (1 + np.exp(-shared @ combination - intercept))
+        combination -= 0.2 * ((chances[:150] - labels) / 150 + 0.01 * combination)
+        intercept -= 0.2 * np.mean(chances[:150] - labels)
+    assert np.abs([row.block_probability for row in judged] - chances[150:]).mean() < 0.005
+
+
 def test_longest_fitting_rule_wins_and_odd_urls_are_parted(spark, model):
     long = "/en/" + "é" * 20_000
     expected = [
