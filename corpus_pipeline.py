@@ -3,6 +3,7 @@
 Every stage takes a session, the documents that the stage before has kept, and the corpus folder. It
 returns the documents that it keeps, with their columns unchanged; the last one adds ``copy``. Null
 texts are empty, other null or extra columns are carried along, and no documents give no documents.
+A text of any length is judged whole and stays one row; a task needs up to forty times its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the documents' own labels, and drop texts that are clearly in none of them.
 
     Texts without a letter go. A missing label is no reason to drop a document, but if no document
-    has one there is no language to recognise, and all go.
+    has one there is no language to recognise, and all go. Repeated rows all stay or all go.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -32,7 +33,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a five-word shingle similarity of 0.8. Rows without an id stay."""
+    """Keep the smallest id of each group linked by a five-word shingle similarity of 0.8.
+
+    Rows without an id stay. Repeated rows are one document, so they all stay or all go.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
@@ -42,7 +46,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources' words weigh 5, 2, 1 in turn and keep their total."""
+    """Take each document up to three times, so that the sources' words weigh 5, 2, 1 in turn and keep their total.
+
+    Repeated rows are drawn one by one, and their copies are numbered together.
+    """
     return apply_mix(docs, plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
