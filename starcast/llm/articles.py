@@ -8,6 +8,7 @@ may just as well be a section's subject, like "market-share", leaves the decisio
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from starcast.llm.markup import HEADINGS, INTRUDER_WORDS, PROSE, Part, name_words, tag_bits
 from starcast.llm.wrappers import ENOUGH_VARIANTS, Wrapper, text_key
@@ -21,6 +22,10 @@ FURNITURE_WORDS = INTRUDER_WORDS | frozenset(
     share sharing sidebar social subscribe toolbar topbar widget
     """.split()
 )
+# Those of them that articles are often about.
+EVERYDAY_WORDS = frozenset(
+    "alert banner complementary cookies foot login menu navigation notice related reply share sharing social".split()
+)
 # Words that say where a box is or what it lists, and so give a name no subject of its own.
 LAYOUT_WORDS = frozenset(
     """
@@ -37,7 +42,8 @@ MIN_VARIANTS = 2
 HEADLINE_BONUS = 3
 DISCOUNT = 0.5
 
-_LABEL_TAGS = HEADINGS | {"caption", "dt", "summary", "td", "th"}
+_LABEL_TAGS = HEADINGS | {"summary"}
+_LISTING_TAGS = frozenset(("dl", "ol", "table", "ul"))
 _HEADLINE, _ARTICLE, _MAIN, _FORM = map(tag_bits, ("h1", "article", "main", "form"))
 _SECTION_MARKS = tag_bits("h1", "h2", "h3", "pre", "table", "figure")
 
@@ -45,11 +51,11 @@ _SECTION_MARKS = tag_bits("h1", "h2", "h3", "pre", "table", "figure")
 class _Match:
     """A part of the page with the wrapper token that it matches. It holds the blocks from ``first`` to ``stop``.
 
-    ``article``, ``main``, ``header`` and ``doubtful`` are the nearest elements of those kinds around it, itself
-    included, and ``container`` is the one that lays out its run of prose.
+    ``article``, ``main``, ``header``, ``listing`` and ``doubtful`` are the nearest elements of those kinds around it,
+    itself included, and ``container`` is the one that lays out its run of prose.
     """
 
-    article = main = header = doubtful = container = None
+    article = main = header = listing = doubtful = container = None
     in_record = is_record = False
 
     def __init__(self, part: Part, node: Wrapper, parent: "_Match | None", first: int):
@@ -57,7 +63,8 @@ class _Match:
         self.first, self.stop = first, first + (not part.tag)
         if parent:
             parent.children.append(self)
-            self.article, self.main, self.header = parent.article, parent.main, parent.header
+            self.article, self.main = parent.article, parent.main
+            self.header, self.listing = parent.header, parent.listing
             self.doubtful, self.container, self.in_record = parent.doubtful, parent.container, parent.in_record
         if not part.tag:
             return
@@ -67,6 +74,8 @@ class _Match:
             self.container = self
         if part.tag in ("article", "main", "header"):
             setattr(self, part.tag, self)
+        elif part.tag in _LISTING_TAGS:
+            self.listing = self
 
     @property
     def constant_on(self) -> int:
@@ -112,7 +121,7 @@ def article_text(page: Part, wrapper: Wrapper) -> str:
     last = next(block.first for block in reversed(inside) if block.container.node is body.element.node)
     foreign = _in_foreign_records(region, body, blocks, last)
     wanted = [block for block in inside if block.first not in foreign and _is_content(block, body, region)]
-    return "\n".join(block.part.text for block in _without_template(wanted, body))
+    return "\n".join(block.part.text for block in _without_template(wanted, body, region))
 
 
 def _match(page: Part, wrapper: Wrapper) -> list[_Match]:
@@ -122,7 +131,7 @@ def _match(page: Part, wrapper: Wrapper) -> list[_Match]:
         part, node, parent = waiting.pop()
         words = name_words(part.names) if part.names else frozenset()
         is_named = not words.isdisjoint(FURNITURE_WORDS)
-        is_doubtful = is_named and _may_be_section(part)
+        is_doubtful = is_named and _may_be_section(part, part.folded or 4 * node.instances <= wrapper.instances, parent)
         if part.tag and _is_furniture(part, is_named and not is_doubtful, page):
             continue
         matches.append(match := _Match(part, node, parent, len(blocks)))
@@ -131,7 +140,8 @@ def _match(page: Part, wrapper: Wrapper) -> list[_Match]:
             continue
         if is_doubtful:
             match.doubtful = match
-        if "header" in words:
+        # A layout called "fixed-header" may hold the whole page.
+        if "header" in words and not (part.tags & _HEADLINE and 2 * part.plain > page.plain):
             match.header = match
         known = {child.token: child for child in node.children}
         for child in reversed(part.children):
@@ -153,15 +163,22 @@ def _is_furniture(part: Part, is_named_so: bool, page: Part) -> bool:
     return not (holds_article or part.tags & _MAIN)
 
 
-def _may_be_section(part: Part) -> bool:
-    """Whether an element is built like a piece of running text, and each telling name reads like its subject."""
-    heading = part if part.tag in HEADINGS else _heading_of(part)
-    if not (heading or part.tag == "section") or part.linked > part.plain or part.tags & _FORM:
+def _may_be_section(part: Part, is_rare: bool, parent: _Match) -> bool:
+    """Whether an element's telling names may be its subject.
+
+    Each must be an id that repeats its heading, or join everyday words to one of its own. The element must be built
+    like a section, or be no part of the host's template, or have those names only as an anchor within an article.
+    """
+    if part.linked > part.plain or part.tags & _FORM or "hidden" in part.names:
         return False
+    heading = part if part.tag in HEADINGS else _heading_of(part)
     title = name_words(tuple(block.text for block in heading.children)) if heading else set()
-    telling = (words for name in part.names if (words := name_words((name,))) & FURNITURE_WORDS)
-    return "hidden" not in part.names and all(
-        words <= title or (words - FURNITURE_WORDS - LAYOUT_WORDS and not words & INTRUDER_WORDS) for words in telling
+    telling = {name: words for name in part.names if (words := name_words((name,))) & FURNITURE_WORDS}
+    is_anchor = (parent.article or parent.main) and all(name.startswith("#") for name in telling)
+    return bool(heading or part.tag == "section" or is_rare or is_anchor) and all(
+        (name.startswith("#") and words <= title)
+        or (words - FURNITURE_WORDS - LAYOUT_WORDS and words & FURNITURE_WORDS <= EVERYDAY_WORDS)
+        for name, words in telling.items()
     )
 
 
@@ -270,30 +287,27 @@ def _is_own_prose(block: _Match, body: _Body) -> bool:
     return block.container.node is body.element.node and not (parent.names and parent.tag in PROSE)
 
 
-def _without_template(blocks: list[_Match], body: _Body) -> list[_Match]:
-    """Leave out the host's constant texts, but for those that structure the article, like a recipe's "Method"."""
-    kept, following = [], None
-    for block in reversed(blocks):
-        is_wanted = block.parent.part.tag == "h1" or not body.is_template(block, _is_own_prose(block, body))
-        if is_wanted or (kept and _labels(block, kept[-1], following)):
-            kept.append(block)
-        following = block
-    return kept[::-1]
-
+def _without_template(blocks: list[_Match], body: _Body, region: _Match) -> list[_Match]:
+    """Leave out the host's constant texts, but for those that are part of the article's own structure.
 
-def _labels(block: _Match, content: _Match, following: _Match) -> bool:
-    """Whether a block introduces the next ``content``: as the head of a table or list, or standing right before it."""
-    element = block.parent
-    if element.part.tag not in _LABEL_TAGS and not block.part.text.endswith(":"):
-        return False
-    scope = element.parent or element
-    if element.part.tag in ("caption", "th"):
-        while scope.parent and scope.part.tag in ("tr", "thead", "tbody"):
-            scope = scope.parent
-        return content.first < scope.stop
+    Such are the entries of a list or table that also has changing ones, and a label like "Method" above content.
+    """
+    wanted = {b for b in blocks if b.parent.part.tag == "h1" or not body.is_template(b, _is_own_prose(b, body))}
+    mixed = {block.listing for block in wanted} - {None, region.listing}
+    wanted.update(block for block in blocks if block.listing in mixed)
+    for content, block in pairwise(reversed(blocks)):
+        if content in wanted and block not in wanted and _labels(block, content):
+            wanted.add(block)
+    return [block for block in blocks if block in wanted]
+
+
+def _labels(block: _Match, content: _Match) -> bool:
+    """Whether a block is a heading or ends in a colon, and the content follows right after it in the same box."""
+    scope = block.parent.parent or block.parent
     if scope.part.tag == "header" and scope.parent:
         scope = scope.parent
-    return content is following and content.first < scope.stop
+    is_label = block.parent.part.tag in _LABEL_TAGS or block.part.text.endswith(":")
+    return is_label and block.stop == content.first < scope.stop
 
 
 def _in_foreign_records(region: _Match, body: _Body, blocks: list[_Match], last: int) -> set[int]:

@@ -226,9 +226,10 @@ def _label(tag: str, names: tuple[str, ...]) -> str:
 
 
 def _names(attributes: str) -> tuple[str, ...]:
-    """Classes, id and role, and "hidden" if it is. Numbers become 0, since they often count pages or records."""
+    """Classes, #id and role, and "hidden" if it is. Numbers become 0, since they often count pages or records."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = re.sub(r"\d+", "0", " ".join(values.get(key, "") for key in ("class", "id", "role"))).split()
+    listed = (mark + values[key] for mark, key in (("", "class"), ("#", "id"), ("", "role")) if values.get(key))
+    names = re.sub(r"\d+", "0", " ".join(listed)).split()
     style = values.get("style", "").replace(" ", "").lower()
     if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style:
         names.append("hidden")

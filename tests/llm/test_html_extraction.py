@@ -238,9 +238,9 @@ def test_depth_makes_no_difference(depth):
 @pytest.mark.parametrize("n_pages", [1, 5, 500])
 @pytest.mark.parametrize("frame", ["<article>{}</article>", '<div class="q">{}</div>'])
 def test_headings_and_labels_that_every_article_has_are_kept(n_pages, frame):
-    recipe = """<h1>{}</h1><p>{}</p><h2>Ingredients</h2><table><tr><th>What<th>Amount<tr><td>{}<td>{}</table>
-        <section><h2>Method</h2><p>{}</p></section><p>Serve with:</p><p>{}</p>"""
-    text = "{}\n{}\nIngredients\nWhat\nAmount\n{}\n{}\nMethod\n{}\nServe with:\n{}"
+    recipe = """<h1>{}</h1><p>{}</p><h2>Ingredients</h2><table><tr><th>What<th>Amount<tr><td>{}<td>{}
+        <tr><td>salt<td>a pinch</table><section><h2>Method</h2><p>{}</p></section><p>Serve with:</p><p>{}</p>"""
+    text = "{}\n{}\nIngredients\nWhat\nAmount\n{}\n{}\nsalt\na pinch\nMethod\n{}\nServe with:\n{}"
     fillings = [[prose(10 * n + i, words) for i, words in enumerate((4, 30, 2, 1, 20, 9))] for n in range(n_pages)]
     sources = [frame.format(recipe.format(*filling)) for filling in fillings]
     assert on_one_host(sources) == [text.format(*filling) for filling in fillings]
@@ -249,7 +249,7 @@ def test_headings_and_labels_that_every_article_has_are_kept(n_pages, frame):
 @pytest.mark.parametrize("n_pages", [1, 8])
 def test_sections_are_not_furniture_for_a_word_in_their_anchor(n_pages):
     source = """<article><h1>{}</h1><section id="social-policy"><h2>{}</h2><p>{}</p></section>
-        <section id="market-share"><p>{}</p></section><h2 id="related-work">{}</h2><p>{}</p>
+        <section id="market-share"><p>{}</p></section><h2 id="related-work">{}</h2><p id="legal-notice">{}</p>
         <div id="cookies"><h2>Cookies</h2><p>{}</p></div>
         <section id="related-reading"><h2>More</h2><a href="/a">one more story</a></section>
         <section class="share-buttons">Tell others</section></article>"""
@@ -287,3 +287,9 @@ def test_only_the_wrapper_can_extract_a_host_without_meaning_and_with_odd_pages(
 def test_article_that_most_pages_of_a_host_copy_is_no_template():
     sources, articles = zip(*(unmarked_page(max(number, 69)) for number in range(100)))
     assert on_one_host(list(sources)) == list(articles)
+
+
+def test_constant_label_goes_with_the_links_that_it_introduces():
+    source = '<div class="fixed-header"><h1>{}</h1><p>{}</p><h3>Pass it on:</h3><div><a href="/m">Mail</a></div><p>{}'
+    fillings = [[prose(3 * n + i, 12) for i in range(3)] for n in range(8)]
+    assert on_one_host([source.format(*filling) for filling in fillings]) == list(map("\n".join, fillings))
