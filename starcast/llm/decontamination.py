@@ -81,7 +81,8 @@ class _Sieve:
 def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """All equal windows of every document and item, or family of items, that share more than a stock phrase."""
     items = _item_windows(benchmark, rule)
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items))
+    # A broadcast names a class instead of shipping it, so only the fields are sent.
+    sieve = docs.sparkSession.sparkContext.broadcast(vars(_sieve(items)))
     sighted = _windows(with_row_key(docs, body=_BODY), rule, sieve)
     keys = (*ROW_KEY, "fingerprint")
     theirs = stored(sighted.selectExpr(*keys, "token AS their_token", "fillers AS their_fillers"), *keys)
@@ -229,7 +230,7 @@ def _windows(texts: DataFrame, rule: LeakRule, sieve) -> DataFrame:
     """The windows of all readings: all those of items, or with a broadcast ``_Sieve`` those of documents that pass."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = None if sieve is None else sieve.value
+        wanted = None if sieve is None else _Sieve(**sieve.value)
         for piece in in_pieces(batches, 2**21):
             verbatim, template, with_names = readings(piece["body"])
             for tokens, counted_in in ((verbatim, None), (template, template), (with_names, template)):

@@ -86,7 +86,8 @@ def test_token_files_hold_the_ids_of_every_whole_text(spark, medium_dir):
 
 
 def test_task_code_needs_no_starcast_on_the_executors(spark, small_dir, tmp_path, monkeypatch):
-    dumps, sent = CloudPickleSerializer.dumps, []
+    dumps, broadcast, sent = CloudPickleSerializer.dumps, spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda it: sent.append(pickle.dumps(it)) or broadcast(it))
     monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda *given: sent.append(dumps(*given)) or sent[-1])
     reports = [report for report in vars(queries).values() if getattr(report, "__module__", "") == queries.__name__]
     for report in reports:
