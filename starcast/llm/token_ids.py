@@ -1,6 +1,6 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library.
 
-A byte-level tokenizer never merges across the end of a word. Texts are therefore cut there, and a task
+A byte-level tokenizer never merges across the end of a word. Texts are therefore cut there, and a worker
 asks the library only about the words that it hasn't met yet, which gives the same ids several times
 faster. Any other kind of tokenizer is handed the whole texts.
 """
@@ -15,15 +15,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm.arrays import in_pieces, offsets_of
-from starcast.llm.words import Texts
+from starcast.llm.words import Texts, Words
 
-# A task starts afresh once the words that it remembers take more than this.
-MEMORY_BYTES = 2**25
+# A worker starts afresh once the words and ids that it remembers take more than this.
+MEMORY_BYTES = 2**26
 
 _PIECE_BYTES = 2**22
 _WORDS_PER_RUN = 32
@@ -79,7 +80,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes batches of texts within one task: word by word if it has ``token_bytes``, and otherwise whole."""
+    """Encodes batches of texts within one worker: word by word if it has ``token_bytes``, and otherwise whole."""
 
     def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None):
         self._tokenizer, self._token_bytes = tokenizer, token_bytes
@@ -97,15 +98,29 @@ class Encoder:
     def _recall(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        # Numbers are given in order of appearance, so the known words keep theirs.
-        known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._learn(Texts.of(self._words[known:]))])
-        return self._ids.take(numbered.indices[known:])
+        encoded = words.dictionary_encode()
+        numbers = self._numbers_of(encoded.dictionary)
+        return self._ids.take(numbers).take(encoded.indices)
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """The places of different words among the known ones, which new words join. A hash only says where to look."""
+        hashes = Words.whole(Texts.of(words)).hashes()
+        order, numbers = np.argsort(hashes), np.empty(len(words), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        numbers[order] = self._numbers[places]
+        is_new = np.asarray(pc.not_equal(self._words.take(numbers), words))[order]
+        if len(new := order[is_new]):
+            numbers[new], fresh = len(self._words) + np.arange(len(new)), words.take(new)
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._numbers = np.insert(self._numbers, places[is_new], numbers[new])
+            self._words = pa.concat_arrays([self._words, fresh])
+            self._ids = pa.concat_arrays([self._ids, self._learn(Texts.of(fresh))])
+        return numbers
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        """Know only the empty word, under the highest hash, so that every search finds an entry."""
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._numbers = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def _learn(self, words: Texts) -> pa.Array:
         """The ids of new words. The library is quicker on a run of them, and the ids' lengths tell them apart again."""
@@ -125,15 +140,18 @@ def encode_in_order(texts: DataFrame, vocabulary: Vocabulary, end_id: int) -> Da
 
     Rows keep their order. Beside ``n_tokens``, ``offset`` counts the ids before the row in its partition.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((astuple(vocabulary), vocabulary.token_bytes()))
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast({"vocabulary": astuple(vocabulary), "token_bytes": vocabulary.token_bytes()})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core, so threads of the library would only get in the way.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        fields, token_bytes = shared.value
-        encoder, written = Encoder(Vocabulary(*fields).tokenizer(), token_bytes), 0
+        # A worker keeps its copy of a broadcast from one task to the next, and with it the words that it has met.
+        kept, written = shared.value, 0
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(Vocabulary(*kept["vocabulary"]).tokenizer(), kept["token_bytes"])
         for piece in in_pieces(batches, _PIECE_BYTES):
-            ids, bare = encoder.encode(piece["body"])
+            ids, bare = kept["encoder"].encode(piece["body"])
             offsets = bare + np.arange(len(bare))
             yield pa.record_batch(
                 {
