@@ -6,7 +6,7 @@ Nearly all phrases of a corpus are rare, so they are counted as fingerprints and
    count and a pointer to one occurrence. So even the commonest phrase is one entry per block.
 2. Shards add up the counts, and send the pointers of frequent fingerprints back to their blocks. Words and
    pairs go first; only phrases made of frequent pairs can be frequent, and only those follow.
-3. The blocks spell out what the pointers lead to, and the counts are added up again by text.
+3. The blocks spell out what the pointers lead to, and the shards add up those counts again by text.
 
 Counts are exact whatever fingerprints collide, as occurrences are compared by their words within a block
 and by their text across blocks. No list of phrases is broadcast or collected.
@@ -27,9 +27,11 @@ from starcast.llm.fingerprints import (
     BLOCKS,
     PHRASES,
     POINTERS,
+    SPELLED,
     TALLIES,
     Block,
     point_to_frequent,
+    recount_by_text,
     spell_out,
     tally_long_phrases,
     tally_short_phrases,
@@ -95,9 +97,9 @@ def count_phrases(
         tallies = met.applyInArrow(lambda block, pairs: tally_long_phrases(block, pairs, lengths, long), TALLIES)
         pointers = pointers.union(frequent(tallies, long))
 
-    spelled = blocks.groupBy("block").cogroup(pointers.groupBy("block")).applyInArrow(spell_out, PHRASES)
-    recounted = spelled.groupBy("lang", "phrase", "n_words").agg(*named(count="sum(count)"))
-    counts = stored(recounted.where(f"count >= {min_count} OR n_words = 0"), "lang", "phrase")
+    spelled = blocks.groupBy("block").cogroup(pointers.groupBy("block")).applyInArrow(spell_out, SPELLED)
+    recounted = spelled.groupBy("shard", "n_words").applyInArrow(lambda rows: recount_by_text(rows, min_count), PHRASES)
+    counts = stored(recounted, "lang", "phrase")
     words = stored(counts.frame.where("n_words = 0").selectExpr("lang", "count AS n"), "lang")
     return PhraseCounts(counts.where("n_words > 0"), words)
 

@@ -16,8 +16,9 @@ from starcast.llm.arrays import cells, first_of_each, flattened, mix, offsets_of
 from starcast.llm.words import Texts, Words
 
 BLOCKS = "langs ARRAY<STRING>, lang_of ARRAY<INT>, spellings ARRAY<BINARY>, words ARRAY<INT>, pieces ARRAY<INT>"
-POINTERS = "block BIGINT, n_words INT, pointers ARRAY<INT>, counts ARRAY<INT>"
-TALLIES = f"{POINTERS}, fingerprints ARRAY<BIGINT>, shard INT"
+POINTERS = "block BIGINT, shard INT, n_words INT, pointers ARRAY<INT>, counts ARRAY<INT>"
+TALLIES = f"{POINTERS}, fingerprints ARRAY<BIGINT>"
+SPELLED = "shard INT, n_words INT, lang ARRAY<STRING>, phrase ARRAY<BINARY>, count ARRAY<INT>"
 PHRASES = "lang STRING, phrase STRING, n_words INT, count BIGINT"
 
 # The bytes between words, and those that also end a piece, which no phrase reaches across.
@@ -116,24 +117,33 @@ def point_to_frequent(tallies: pa.Table, min_count: int) -> pa.Table:
         name: pa.ListArray.from_arrays(offsets, flattened(tallies[name])[0].take(places))
         for name in ("pointers", "counts")
     }
-    return pa.table({"block": tallies["block"], "n_words": tallies["n_words"], **lists}).filter(np.diff(offsets) > 0)
+    addresses = {name: tallies[name] for name in ("block", "shard", "n_words")}
+    return pa.table({**addresses, **lists}).filter(np.diff(offsets) > 0)
 
 
 def spell_out(row: pa.Table, wanted: pa.Table) -> pa.Table:
-    """The ``PHRASES`` that pointers lead to. The empty phrase counts all words of a language."""
+    """What the pointers lead to, ``SPELLED`` for their shards. The empty phrase counts all words of a language."""
     block = Block.of_row(row)
     (pointers, sizes), (counts, _) = flattened(wanted["pointers"]), flattened(wanted["counts"])
-    pointers, n_words = pointers.to_numpy(), np.repeat(wanted["n_words"].to_numpy(), sizes)
+    pointers, n_words, n_langs = pointers.to_numpy(), np.repeat(wanted["n_words"].to_numpy(), sizes), len(block.langs)
     words = block.spellings.take(block.words[ranges(pointers, n_words)])
-    n_words = np.pad(n_words, (0, len(block.langs)))
-    return pa.table(
-        {
-            "lang": block.langs.take(np.append(block.lang_of[block.words[pointers]], np.arange(len(block.langs)))),
-            "phrase": pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_words), words), b" ").cast(pa.string()),
-            "n_words": n_words,
-            "count": np.append(counts.to_numpy(), np.bincount(block.lang_of[block.words], minlength=len(block.langs))),
-        }
-    )
+    entries = {
+        "lang": block.langs.take(np.append(block.lang_of[block.words[pointers]], np.arange(n_langs))),
+        "phrase": pc.binary_join(pa.ListArray.from_arrays(offsets_of(np.pad(n_words, (0, n_langs))), words), b" "),
+        "count": np.append(counts, np.bincount(block.lang_of[block.words], minlength=n_langs)).astype(np.int32),
+    }
+    offsets = offsets_of(np.append(sizes, n_langs))
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
+    return pa.table({**{name: np.pad(wanted[name].to_numpy(), (0, 1)) for name in ("shard", "n_words")}, **lists})
+
+
+def recount_by_text(spelled: pa.Table, min_count: int) -> pa.Table:
+    """The ``PHRASES`` of one shard and length that are still frequent once colliding ones are told apart."""
+    entries = pa.table({name: pc.list_flatten(spelled[name]) for name in ("lang", "phrase", "count")})
+    sums, n_words = entries.group_by(["lang", "phrase"], False).aggregate([("count", "sum")]), spelled["n_words"][0]
+    kept = sums.filter(sums["count_sum"].to_numpy() >= (min_count if n_words.as_py() else 1))
+    phrases, lengths = kept["phrase"].cast(pa.string()), pa.repeat(n_words, len(kept))
+    return pa.table({"lang": kept["lang"], "phrase": phrases, "n_words": lengths, "count": kept["count_sum"]})
 
 
 def _tally(block: Block, number: pa.Scalar, starts: np.ndarray, n_words: int, shards: int) -> pa.RecordBatch:
@@ -148,11 +158,11 @@ def _tally(block: Block, number: pa.Scalar, starts: np.ndarray, n_words: int, sh
     return pa.record_batch(
         {
             "block": pa.repeat(number, len(offsets) - 1),
+            "shard": shard[offsets[:-1]].astype(np.int32),
             "n_words": np.full(len(offsets) - 1, n_words, np.int32),
             "pointers": pa.ListArray.from_arrays(offsets, starts[firsts].astype(np.int32)),
             "counts": pa.ListArray.from_arrays(offsets, np.diff(firsts, append=len(starts)).astype(np.int32)),
             "fingerprints": pa.ListArray.from_arrays(offsets, fingerprints.view(np.int64)),
-            "shard": shard[offsets[:-1]].astype(np.int32),
         }
     )
 
