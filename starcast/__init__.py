@@ -5,7 +5,7 @@ from starcast.models.age_curve import fit_age_curve
 from starcast.models.calibration import CalibratedModel, calibrate
 from starcast.models.factors import FactorModel, FactorSettings, fit_factor_model, tune_factors
 from starcast.models.features import as_catalogue
-from starcast.models.fold_in import fold_in, with_users
+from starcast.models.fold_in import fold_in, with_folded
 from starcast.models.neighbours import similar_movies
 from starcast.models.personal import recommend_by_factors
 from starcast.models.recommend import recommend_by_effects, recommend_on_request
@@ -15,7 +15,7 @@ from starcast.models.variances import estimate_shrinkage
 from starcast.operators.splits import draw_folds, hold_out, split_three_ways
 from starcast.plans.archive import RatingArchive, archive_ratings
 from starcast.plans.full_run import run_from_text
-from starcast.plans.recommender import train_recommender
+from starcast.plans.recommender import extend_recommender, train_recommender
 from starcast.plans.train import train_and_validate
 from starcast.sources.dumps import TextDump
 from starcast.sources.layout import Layout
@@ -38,6 +38,7 @@ __all__ = [
     "calibrate",
     "draw_folds",
     "estimate_shrinkage",
+    "extend_recommender",
     "fit_additive_model",
     "fit_age_curve",
     "fit_factor_model",
@@ -53,5 +54,5 @@ __all__ = [
     "train_and_validate",
     "train_recommender",
     "tune_factors",
-    "with_users",
+    "with_folded",
 ]

@@ -8,6 +8,7 @@ from starcast.cli import main
 from starcast.models import additive
 from starcast.models.additive import USER, fit_additive_model
 from starcast.models.features import as_catalogue
+from starcast.models.serving import histories_of
 from starcast.models.tuning import CrossValidation
 from starcast.operators.id_ranges import RangedTable
 from starcast.operators.lookup import Dimension, lookup
@@ -111,6 +112,12 @@ def test_model_meets_its_users_without_an_exchange(spark, archive, ratings, thre
     assert_same_rows(model.listing(), fit_additive_model(ratings.where("rating_id % 11 > 0"), catalogue).listing())
 
 
+def test_histories_of_requesting_users_are_picked_in_place(archive, ratings, users):
+    picked = histories_of(users, archive.read())
+    assert "Exchange" not in steps_before(picked.groupBy().count(), "ShuffledHashJoin")
+    assert_same_rows(picked, histories_of(users, ratings))
+
+
 def test_cross_validation_shuffles_only_sums(archive, ratings):
     errors = CrossValidation(draw_folds(archive.read())).errors([1.0, 5.0])
     assert "Exchange" not in steps_before(errors, "HashAggregate", skipped=1)
