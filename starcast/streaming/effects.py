@@ -11,39 +11,22 @@ from starcast.defaults import LAMBDA
 from starcast.functions.numeric import on_scale, rounded, shrunk
 from starcast.functions.sql import double
 from starcast.models.additive import MOVIE, USER, AdditiveModel
-from starcast.operators.id_ranges import RangedTable
 from starcast.operators.lookup import lookup
-from starcast.session import concurrently
 from starcast.sources.store import Store, Version
 from starcast.streaming.batches import add_to_totals
-from starcast.streaming.versions import VALUES, follow_changes
+from starcast.streaming.versions import follow_changes, follow_log
 
 
 def start_movie_effects(
     feed: DataFrame, ratings: DataFrame, store: Store, lam: float = LAMBDA, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every movie's number and sum of ratings, starting from the fixed log ``ratings``.
-
-    The log is read only when the store is new, by a batch job that sums it up and stores it by ranges of
-    ids. It never enters the stream's state, and a batch opens only the ranges that its corrections fall in.
-    """
+    """Keep every movie's number and sum of ratings, starting from the log ``ratings``, which only a new store reads."""
 
     def add(changes: DataFrame, version: Version) -> None:
-        version.notes.update(lam=lam, log=first.name)
+        version.notes["lam"] = lam
         add_to_totals(store, version, "movies", changes.selectExpr("movie_id", "sign AS n", "sign * rating AS total"))
 
-    if current := store.latest():
-        first = store.named(current.notes["log"])
-        log = RangedTable.load(first, "log", "rating_id")
-    else:
-        first, counted = store.begin(), ratings.where(on_scale()).selectExpr("bigint(rating_id) AS rating_id", *VALUES)
-        log, _ = concurrently(
-            store.spark,
-            lambda: RangedTable.write(first, "log", counted, "rating_id"),
-            lambda: add(counted.selectExpr("*", "1L AS sign"), first),
-        )
-        store.commit(first)
-    return follow_changes(feed, store, add, log, every)
+    return follow_log(feed, ratings, store, add, every)
 
 
 def movie_effects(store: Store) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starcast.models.additive import MOVIE, USER
+from starcast.models.factors import FactorSettings, fit_factor_model
 from starcast.models.features import as_catalogue
 from starcast.operators.id_ranges import RangedTable
 from starcast.queries import streams_sql, tables_sql
@@ -11,9 +12,11 @@ from starcast.queries.folder import DataFolder
 from starcast.sources.dumps import TextDump, parse_movie_lines
 from starcast.sources.store import Store, Version
 from starcast.sources.tables import stream_table
-from starcast.streaming import effects, ingest, scoring
+from starcast.streaming import effects, ingest, scoring, tastes
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_matches_sql, assert_same_rows, scan_metrics, spark_settings, sql
+from tests.test_factors import ROUGH
+from tests.test_fold_in import DenseRecommender
 
 
 @pytest.fixture
@@ -108,6 +111,20 @@ def test_new_user_effects_take_back_replaced_versions(data, store, run_table):
     assert_matches_sql(effects.new_user_effects(store), data.path, streams_sql.NEW_USER_EFFECTS)
 
 
+def test_tastes_take_back_replaced_versions_with_the_catalogue_of_the_first_run(spark, data, store, run_table):
+    model = fit_factor_model(data.ratings, data.catalogue, FactorSettings(8, 0.5), tolerance=ROUGH)
+    saved = model.save(data.new_store("model"))
+    catalogues = [as_catalogue(spark.createDataFrame(sql(data.path, tables_sql.REVISED_CATALOGUE)))]
+
+    def start(feed):
+        catalogue = catalogues.pop() if catalogues else data.catalogue
+        return tastes.start_user_tastes(feed, saved, data.table("ratings"), catalogue, store)
+
+    run_table("rating_feed", start)
+    dense = DenseRecommender(data.path, dict(model.movies.frame.collect()), 0.5)
+    dense.assert_learned(tastes.user_tastes(store).frame.collect())
+
+
 def test_running_stream_keeps_its_table_current_after_each_batch(spark, tmp_path, store):
     inbox, sent_at = str(tmp_path / "inbox"), awkward_tables()["rating_feed"][0][-1]
     log = spark.sql("VALUES (1L, 5L, 10L, 4D) AS t(rating_id, user_id, movie_id, rating)")
