@@ -1,13 +1,13 @@
 """Reports on a handful of rows, against answers that were worked out by hand."""
 
-from math import sqrt
+from math import log2, sqrt
 
 import pytest
 
 from starcast.plans import ingest
-from starcast.queries import fitting, jobs, profiles, splitting, tuning, validation
+from starcast.queries import fitting, jobs, profiles, splitting, tastes, tuning, validation
 from starcast.queries.folder import DataFolder
-from tests.awkward import NEW_YEAR_2000, YEAR
+from tests.awkward import NEW_YEAR_2000, NOON, YEAR
 from tests.support import assert_same_rows, write_tables
 
 IN_2000, IN_2002 = NEW_YEAR_2000, NEW_YEAR_2000 + 5 * YEAR // 2
@@ -21,12 +21,12 @@ SHRUNK = 2 / (2 + 4.83)
 HOLDOUT = [(1, 1, 1, 5.0, IN_2000), (2, 2, 2, 3.0, IN_2002), (3, 9, 1, 3.0, IN_2000), (4, 1, 3, 1.0, IN_2000)]
 LARGE_MISS, SMALL_MISS = 2 - SHRUNK, SHRUNK
 RMSE = sqrt((LARGE_MISS**2 + SMALL_MISS**2) / 2)
+MOVIES = [(1, "Up (1990)", "A"), (2, "Down (1990)", "A"), (3, "New (1999)", "B")]
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    movies = [(1, "Up (1990)", "A"), (2, "Down (1990)", "A"), (3, "New (1999)", "B")]
-    return write_tables(tmp_path_factory.mktemp("worked"), ratings=TRAINING, holdout_ratings=HOLDOUT, movies=movies)
+    return write_tables(tmp_path_factory.mktemp("worked"), ratings=TRAINING, holdout_ratings=HOLDOUT, movies=MOVIES)
 
 
 def test_audit_names_each_offender_with_its_rules(spark, tmp_path, store):
@@ -111,3 +111,48 @@ def test_residuals_show_a_drift_over_the_years(spark, tmp_path):
     ratings = [(1, 1, 1, 2.0, IN_2000), (2, 1, 1, 2.0, IN_2000), (3, 1, 1, 5.0, IN_2002)]
     drifting = write_tables(tmp_path, ratings=ratings)
     assert_same_rows(fitting.residual_by_year(spark, drifting), [(2000, 2, -1.0), (2002, 1, 2.0)])
+
+
+def test_saved_model_offers_withdrawn_and_new_movies_and_serves_a_newcomer(spark, tmp_path):
+    # User 1 withdraws their rating of movie 1, user 7 arrives with one of movie 3, and movie 4 joins the catalogue.
+    later = write_tables(
+        tmp_path,
+        ratings=TRAINING,
+        movies=MOVIES,
+        rating_feed=[(1, 1, 1, 1, None, IN_2000, NOON), (2, 9, 7, 3, 5.0, IN_2002, NOON)],
+        movie_revisions=[(1, 4, "Newer (2001)", "A", NOON)],
+        score_requests=[(1, 1, 2, IN_2002), (2, 7, 2, None), (3, None, 2, IN_2002)],
+    )
+    regular = [(1, 1, 1, 3 + SHRUNK, True), (1, 2, 3, 3.0, True), (1, 3, 4, 3.0, True)]
+    newcomer = [(7, 1, 1, 3 + SHRUNK, False), (7, 2, 4, 3.0, False), (7, 3, 2, 3 - SHRUNK, False)]
+    assert_same_rows(tastes.recommend_from_saved_model(spark, later), regular + newcomer)
+
+
+def test_lists_are_judged_by_the_places_of_the_liked_movies(spark, tmp_path):
+    # The model lists movies 1 to 10 for users 3 and 4, and popularity lists 11, 12 and then 1 to 8.
+    pairs = [*((1, movie) for movie in range(1, 13)), (2, 11), (2, 12), (3, 13), (4, 13)]
+    # User 2 likes only what they have rated already, and user 9 is unknown.
+    later = [(3, 1, 5.0), (3, 3, 4.0), (3, 3, 4.0), (3, 12, 4.5), (4, 10, 4.0), (2, 1, 3.5), (2, 11, 5.0), (9, 1, 5.0)]
+    ranked = write_tables(
+        tmp_path,
+        ratings=[(i, user, movie, 5 - movie / 4, IN_2000) for i, (user, movie) in enumerate(pairs)],
+        holdout_ratings=[(i, *rating, IN_2000) for i, rating in enumerate(later)],
+        movies=[(movie, "Same (1990)", "A") for movie in range(1, 13)],
+    )
+    ideal = 1 + 1 / log2(3) + 1 / 2
+    model = ("model", 2, 1.0, 0.15, (2 / 3 + 1) / 2, ((1 + 1 / 2) / ideal + 1 / log2(11)) / 2, 10)
+    popular = ("popular", 2, 0.5, 0.15, 0.5, (1 / log2(3) + 1 / 2 + 1 / log2(6)) / ideal / 2, 12)
+    assert_same_rows(tastes.evaluate_recommendations(spark, ranked), [model, popular])
+
+
+def test_neighbours_need_five_common_users_and_a_positive_cosine(spark, tmp_path):
+    # Stars above three, by movie and user. Each movie has a mirror image under its negative id, so all effects
+    # are zero. Movie 3 has too few users, and the image of movie 4 isn't listed.
+    above = {1: (1, 1, 1, -1, -1, -1), 2: (1, 1, -1, 1, -1, -1), 3: (2, 2, None, None, -2, -2), 4: (2, 0, 0, 0, -2)}
+    cells = [(user, movie, n) for movie, stars in above.items() for user, n in enumerate(stars) if n is not None]
+    mirrored = [(user, side * movie, 3.0 + side * n) for user, movie, n in cells for side in (1, -1)]
+    movies = [(movie, "Same (1990)", "A") for movie in range(-3, 5)]
+    balanced = write_tables(tmp_path, ratings=[(i, *row, IN_2000) for i, row in enumerate(mirrored)], movies=movies)
+    far, near = (6, 2 / 6), (5, 4 / sqrt(6 * 8))
+    lists = [(1, 1, 4, *near), (1, 2, 2, *far), (2, 1, 4, *near), (2, 2, 1, *far), (4, 1, 1, *near), (4, 2, 2, *near)]
+    assert_same_rows(tastes.similar_movies(spark, balanced), [*lists, (-1, 1, -2, *far), (-2, 1, -1, *far)])
