@@ -67,7 +67,7 @@ class TokenFiles:
 
     @property
     def shards(self) -> Dimension:
-        """Every ``shard`` with its ``first_id``, ``last_id``, ``n_docs``, ``n_tokens`` and ``start``."""
+        """Every ``shard`` with its ``files``, ``first_id``, ``last_id``, ``n_docs``, ``n_tokens`` and ``start``."""
         return Dimension.stored(self.version, _SHARDS, "shard")
 
     def read(self) -> DataFrame:
@@ -89,12 +89,13 @@ class TokenFiles:
         return rows.select("doc_id", *named(start=first, n_tokens=f"{end} - {first}", ids=part))
 
     def _scan_shards(self, wanted: Column) -> DataFrame:
-        return self._scan([f"{self.path}/shard={row.shard}" for row in self.shards.frame.where(wanted).collect()])
+        shards = self.shards.frame.where(wanted).collect()
+        return self._scan([f"{self.path}/{name}" for shard in shards for name in shard.files])
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return self.version.spark.createDataFrame([], _STORED)
-        return self.version.spark.read.schema(_STORED).option("basePath", self.path).orc(list(folders))
+        return self.version.spark.read.schema(_STORED).orc(list(paths))
 
     def _with_starts(self, stored: DataFrame) -> DataFrame:
         placed = lookup(stored, self.shards.select(shard_start="start"), skew=EVEN)
@@ -118,9 +119,10 @@ def write_token_files(
     encoded = encode_in_order(ordered, vocabulary, end_id).selectExpr("*", "spark_partition_id() AS shard")
 
     files = TokenFiles(store.begin())
-    encoded.write.options(**layout.options()).partitionBy("shard").orc(files.path)
+    # With a folder per shard, Spark would sort the rows once more, and lose their order whenever that spills.
+    encoded.write.options(**layout.options()).orc(files.path)
     extents = named(first_id="min(doc_id)", last_id="max(doc_id)", n_docs="count(*)", n_tokens="sum(n_tokens)")
-    shards = files._scan([files.path]).groupBy("shard").agg(*extents)
+    shards = files._scan([files.path]).groupBy("shard").agg(*named(files="collect_set(_metadata.file_name)"), *extents)
     files.version.write({_SHARDS: shards.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS start")})
     files.version.notes.update(vocabulary=vocabulary.digest, end_id=end_id)
     store.commit(files.version)

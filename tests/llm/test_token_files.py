@@ -109,8 +109,15 @@ def test_copies_of_one_row_are_spread_over_shards(spark, vocabulary, store):
     assert max(row.n_docs for row in files.shards.frame.collect()) < 2500
 
 
+def test_shard_that_spark_cuts_into_several_files_is_found_whole(spark, vocabulary, store):
+    with spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": "4"}):
+        files = write_token_files(table(spark, [(i, "") for i in range(30)]), vocabulary, store, END)
+    assert max(len(shard.files) for shard in files.shards.frame.collect()) > 1
+    assert_same_rows(files.documents(range(30)), [(i, i, 1, [END]) for i in range(30)])
+
+
 def test_another_reader_finds_sorted_stripes(even_documents, plain_ids):
-    files = [orc.ORCFile(path) for path in sorted(Path(even_documents.path).glob("*/*.orc"))]
+    files = [orc.ORCFile(path) for path in sorted(Path(even_documents.path).glob("*.orc"))]
     assert len(files) == 4 and all(file.nstripes > 2 and file.row_index_stride == 1000 for file in files)
     stored = pa.concat_tables(file.read() for file in files)
     assert stored["doc_id"].to_pylist() == list(range(0, 40_000, 2))
@@ -118,7 +125,7 @@ def test_another_reader_finds_sorted_stripes(even_documents, plain_ids):
 
 
 def test_ids_are_run_length_encoded_and_doc_ids_have_bloom_filters(spark, even_documents):
-    java, path = spark._jvm.org.apache, str(next(Path(even_documents.path).glob("*/*.orc")))
+    java, path = spark._jvm.org.apache, str(next(Path(even_documents.path).glob("*.orc")))
     options = java.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())
     reader = java.orc.OrcFile.createReader(java.hadoop.fs.Path(path), options)
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
