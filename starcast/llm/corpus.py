@@ -1,10 +1,12 @@
 """What the corpus operators share on the Spark side: row keys, stored steps and skew-safe grouping."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,10 @@ _LARGE_GROUP = 100
 _PIECE_RANGE = 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, how many steps are being stored, and what that setting was before the first of them.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_storing_lock = threading.Lock()
+
 
 def with_row_key(docs: DataFrame, **columns: str) -> DataFrame:
     """The row key of every document, and further columns computed by SQL expressions."""
@@ -83,13 +89,9 @@ def stored(frame: DataFrame, *keys: str, **totals: str) -> Dimension:
     Later steps read only that table, so a lost executor never sends the job further back, and Spark
     is told to free the step's shuffle space at once.
     """
-    settings, observation = frame.sparkSession.conf, Observation()
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    observation = Observation()
+    with _releasing_shuffles(frame.sparkSession):
         table = materialise(frame.observe(observation, *named(**Size.aggregates(frame), **totals)))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
     seen = observation.get
     return Dimension(table, keys, Size.from_totals(seen), {name: seen[name] for name in totals})
 
@@ -115,3 +117,25 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], having: str = "true"
     # The rows of an unwanted group are shuffled all the same, so a large one must be known as hot.
     groups, skew = stored_groups(totals.where(f"({having}) OR n > {_LARGE_GROUP}"), *keys)
     return attach(rows, groups.where(having), "inner", skew)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends. The last of several overlapping steps ends that.
+
+    Spark offers this only for a whole session. A query of another thread keeps its result, but may
+    have to repeat a shuffle if it is run again.
+    """
+    with _storing_lock:
+        steps, before = _storing.get(spark, (0, spark.conf.get(_RELEASE_SHUFFLES)))
+        _storing[spark] = steps + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _storing_lock:
+            steps, before = _storing.pop(spark)
+            if steps > 1:
+                _storing[spark] = steps - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
