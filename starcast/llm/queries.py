@@ -3,12 +3,14 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.llm.collocations import mine_collocations
 from starcast.llm.decontamination import flag_contamination
 from starcast.llm.exact_dedup import find_exact_duplicates
 from starcast.llm.html_extraction import extract_articles
 from starcast.llm.language_id import fit_language_model, identify_languages
+from starcast.llm.merkle import FIELDS, build_manifest, leaf_digest, proof_digest, verify
 from starcast.llm.mixing import cyclic_weights, plan_mix
 from starcast.llm.near_dedup import find_near_duplicates
 from starcast.llm.substring_dedup import remove_repeated_passages
@@ -17,12 +19,19 @@ from starcast.llm.tables import HELD_OUT, read_corpus_table
 from starcast.llm.token_files import with_checksums, write_token_files
 from starcast.llm.token_ids import Vocabulary
 from starcast.llm.toxicity import fit_toxicity_model, score_toxicity
+from starcast.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 from starcast.sources.scratch import new_folder
 from starcast.sources.store import Store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXICITY_THRESHOLD = 0.3
 VOCABULARY_FILE = "byte_bpe_50k.json"
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +48,12 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """Each page's host, path, fitting rule and verdict. Without a rule, a model of the ``labelled`` URLs decides."""
+    judged = judge_urls(read_corpus_table(spark, folder, "pages"), fit_url_model(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_articles(read_corpus_table(spark, folder, "pages"))
@@ -95,6 +110,18 @@ def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
     return with_checksums(write_token_files(docs, vocabulary, store, end_id=0).read())
 
 
+def manifest_proofs(spark: SparkSession, folder: str, **claimed: str) -> DataFrame:
+    """Each document's leaf, subroot, root and a digest of its proof, and whether its row folds to that root.
+
+    To check other values than the recorded ones, give a SQL expression for each field that is ``claimed``.
+    """
+    presented = leaf_digest([F.expr(claimed.get(name, name)) for name in FIELDS])
+    docs, store = read_corpus_table(spark, folder, "documents"), Store(spark, new_folder(spark, "manifest"))
+    checked = verify(build_manifest(docs, store, carry={"presented": presented}).proofs(), leaf="presented")
+    proof = proof_digest().alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 strongest phrases among those of two to five words that occur 100 times or more."""
     return mine_collocations(read_corpus_table(spark, folder, "documents"), top=2000, min_count=100, max_words=5)

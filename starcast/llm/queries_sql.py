@@ -90,3 +90,22 @@ scored AS (
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
 FROM scored QUALIFY rank <= 2000
 """
+
+# Where no rule fits, the verdict is the model's, and null here.
+RULE_VERDICTS = """
+WITH parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+),
+rules(verdict, domain, prefix) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+)
+SELECT page_id, host, path, arg_max(domain || prefix, len(domain || prefix)) AS rule,
+       arg_max(verdict, len(domain || prefix)) AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY ALL
+"""

@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 
 from starcast.llm import queries, queries_sql
 from starcast.llm.tables import read_corpus_table
+from tests.llm.samples import table
+from tests.llm.test_url_filter import LABELLED, made_up_web
 from tests.support import assert_same_rows
 
 STATEMENTS = {
@@ -34,6 +36,19 @@ def test_report_matches_sql(spark, small_dir, query):
     assert_same_rows(actual, expected)
 
 
+@pytest.fixture(scope="module")
+def labelled_urls(spark):
+    return table(spark, [(f"http://{host}{path}", spam) for host, path, spam in made_up_web(3, 30)], LABELLED)
+
+
+def test_url_rules_decide_as_in_sql(spark, medium_dir, labelled_urls):
+    judged = queries.url_verdicts(spark, medium_dir, labelled_urls)
+    with duckdb.connect() as database:
+        database.sql(f"CREATE VIEW pages AS FROM '{medium_dir}/pages.parquet'")
+        expected = database.sql(queries_sql.RULE_VERDICTS).to_arrow_table()
+    assert_same_rows(judged.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)"), expected)
+
+
 def test_copies_lose_all_their_bytes_and_untouched_texts_none(spark, small_dir):
     copies = "count(*) OVER (PARTITION BY text) AS copies"
     docs = read_corpus_table(spark, small_dir, "documents").selectExpr("*", copies)
@@ -85,13 +100,13 @@ def test_token_files_hold_the_ids_of_every_whole_text(spark, medium_dir):
     assert_same_rows(queries.token_files(spark, medium_dir), expected)
 
 
-def test_task_code_needs_no_starcast_on_the_executors(spark, small_dir, tmp_path, monkeypatch):
+def test_task_code_needs_no_starcast_on_the_executors(spark, small_dir, labelled_urls, tmp_path, monkeypatch):
     dumps, broadcast, sent = CloudPickleSerializer.dumps, spark.sparkContext.broadcast, []
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda it: sent.append(pickle.dumps(it)) or broadcast(it))
     monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda *given: sent.append(dumps(*given)) or sent[-1])
     reports = [report for report in vars(queries).values() if getattr(report, "__module__", "") == queries.__name__]
     for report in reports:
-        report(spark, small_dir)
+        report(spark, small_dir, *([labelled_urls] if report is queries.url_verdicts else []))
     assert len(sent) > len(reports) > 10
     script = """
 import collections, pickle, sys, pyspark.core.broadcast
