@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starcast.functions.sql import named
 from starcast.llm.arrays import in_pieces
@@ -63,24 +63,32 @@ def without_rows(docs: DataFrame, unwanted: DataFrame, rare: bool = False) -> Da
     return join(keyed_rows(docs), keys, how="left_anti", skew=EVEN).select("original.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with every column but ``text`` named after its place, so that no name can clash."""
+    return docs.toDF(*("text" if name.lower() == "text" else f"column_{i}" for i, name in enumerate(docs.columns)))
+
+
 def with_results(
     docs: DataFrame, body: str, compute: Callable[[pa.Array], list[pa.Array]], schema: str, piece_bytes: int
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from batches of the SQL expression ``body``, without a shuffle.
 
-    Columns that have the name of a result are replaced.
+    Columns that have the name of a result are replaced. If the body is just ``TEXT``, a string column is handed
+    over as it is, nulls included, so that it travels to Python only once.
     """
-    added = StructType.fromDDL(schema)
-    numbered = docs.toDF(*(f"column_{i}" if name.lower() != "text" else name for i, name in enumerate(docs.columns)))
-    carried = {field: name for field, name in zip(numbered.schema, docs.columns) if name.lower() not in added.names}
-    output = StructType([*carried, *added])
+    added, rows = StructType.fromDDL(schema), numbered(docs)
+    carried = {field: name for field, name in zip(rows.schema, docs.columns) if name.lower() not in added.names}
+    output, kept = StructType([*carried, *added]), [field.name for field in carried]
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, piece_bytes):
-            yield pa.record_batch([*piece.columns[:-1], *compute(piece["body"])], output.names)
+            yield pa.record_batch([*piece.columns[: len(kept)], *compute(piece["body"])], output.names)
 
-    extended = numbered.select(*(field.name for field in carried), *named(body=body)).mapInArrow(extend, output)
-    return extended.toDF(*carried.values(), *added.names)
+    if body == TEXT and rows.schema["text"].dataType == StringType():
+        sent = rows.select(*kept).withColumnRenamed("text", "body")
+    else:
+        sent = rows.select(*kept, *named(body=body))
+    return sent.mapInArrow(extend, output).toDF(*carried.values(), *added.names)
 
 
 def stored(frame: DataFrame, *keys: str, **totals: str) -> Dimension:

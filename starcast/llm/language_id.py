@@ -11,11 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.functions.sql import double, named
 from starcast.llm.adam import Adam
-from starcast.llm.corpus import TEXT, stored_groups, with_results
-from starcast.llm.recurrent import BREAK, ByteTagger
+from starcast.llm.arrays import offsets_of
+from starcast.llm.corpus import TEXT, numbered, stored_groups, with_results
+from starcast.llm.recurrent import BREAK, CELL, ByteTagger
 from starcast.llm.words import Texts
 from starcast.operators.lookup import lookup
 
@@ -36,13 +38,13 @@ class LanguageModel:
     def probabilities(self, texts: Texts) -> np.ndarray:
         """One row per text with the mean probability of each language; zeros for an empty text."""
         lengths = np.diff(texts.offsets)
-        stream = np.insert(texts.data.astype(np.uint16), texts.offsets[1:], BREAK)
-        starts = texts.offsets[:-1] + np.arange(len(lengths))
-        totals = [
-            np.add.reduceat(shares, starts, dtype=float) - shares[starts + lengths]
-            for shares in (self.tagger.stream_probabilities(stream) if self.tagger else ())
-        ]
-        return np.reshape(totals, (-1, len(lengths))).T / np.maximum(lengths, 1)[:, None]
+        if not self.tagger:
+            return np.zeros((len(lengths), 0))
+        # At least one break follows each text, and fills up its last cell.
+        cells = lengths // CELL + 1
+        stream = np.insert(texts.data.astype(np.uint16), np.repeat(texts.offsets[1:], cells * CELL - lengths), BREAK)
+        totals = np.add.reduceat(self.tagger.pooled_probabilities(stream), offsets_of(cells)[:-1], dtype=float)
+        return totals / np.maximum(lengths, 1)[:, None]
 
 
 def fit_language_model(
@@ -85,12 +87,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets 'und' with a score of 0, and so do all texts if the
     model knows no language. Ties go to the first language by code point. A long text is read
-    whole, with eight bytes of memory for each of its bytes and each language. Every row is judged by
+    whole, with four bytes of memory for each of its bytes and each language. Every row is judged by
     itself, so null ids and repeated rows are nothing special, and an empty table gives an empty
     result. Other columns are kept; those with the new columns' names are replaced.
     """
-    readable = f"IF({_HAS_LETTER} AND {bool(model.languages)}, binary({TEXT}), NULL)"
-    return with_results(docs, readable, lambda texts: _predict(texts, model), "lang_pred STRING, score DOUBLE", 2**21)
+    read = with_results(docs, TEXT, lambda texts: _predict(texts, model), "lang_pred STRING, score DOUBLE", 2**21)
+    blanks = {"lang_pred": repr(UNDETERMINED), "score": 0}
+    return read.withColumns({name: F.expr(f"IF({_HAS_LETTER}, {name}, {blank})") for name, blank in blanks.items()})
 
 
 def keep_identified(
@@ -100,9 +103,9 @@ def keep_identified(
 
     By default all learned languages are wanted, and a text that is half one and half another stays.
     """
-    judged = identify_languages(docs.selectExpr("text", "struct(*) AS document"), model)
+    judged = identify_languages(numbered(docs), model)
     wanted = judged.lang_pred.isin(list(model.languages if languages is None else languages))
-    return judged.where(wanted & (judged.score >= min_score)).select("document.*")
+    return judged.where(wanted & (judged.score >= min_score)).drop("lang_pred", "score").toDF(*docs.columns)
 
 
 def _train(

@@ -1,5 +1,6 @@
 """A bidirectional gated recurrent network (Cho and others, 2014) that gives every byte a label."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,13 +12,14 @@ BREAK = 256
 # A stream is read in up to this many lanes side by side. Each guesses its first state from the bytes before it.
 LANES = 768
 WARM_UP = 256
+# Probabilities are summed over cells of this many symbols as soon as they are known.
+CELL = 32
 # No gate ever shuts, and no recurrent matrix stretches a state by more than this. So memory fades instead of locking
 # on a text's first language, and nearly all guesses are right.
 MIN_GATE = 0.125
 MAX_GAIN = 0.5
 # A guess stands if no unit of the true state differs by more, which is a few roundings of single precision.
 _SAME_STATE = 1e-6
-_BYTES_PER_STEP = 64
 # One half of the network reads from left to right, the other from right to left.
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
@@ -57,15 +59,20 @@ class ByteTagger:
         """Each label's probability at every byte, indexed by position, label and sequence."""
         return self._softmax([self._read(side, symbols[order])[1:][order] for side, order in enumerate(_DIRECTIONS)])
 
-    def stream_probabilities(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """For one label after the other, its probability at every symbol of one long sequence."""
-        length = max(-(-len(symbols) // LANES), min(len(symbols), WARM_UP))
-        lanes = np.pad(symbols, (0, -len(symbols) % length), constant_values=BREAK).reshape(-1, length).T
-        scores = self._scores_across_lanes(0, lanes.copy())
-        scores += self._scores_across_lanes(1, lanes[::-1, ::-1].copy())[::-1, :, ::-1]
-        for start in range(0, length, _BYTES_PER_STEP):
-            self._normalise(scores[start : start + _BYTES_PER_STEP])
-        return (label.T.ravel()[: len(symbols)] for label in scores.swapaxes(0, 1))
+    def pooled_probabilities(self, symbols: np.ndarray) -> np.ndarray:
+        """For each cell of one long sequence, every label's probability summed over its bytes. Breaks add nothing."""
+        cells = math.ceil(max(len(symbols) / LANES, min(len(symbols), WARM_UP)) / CELL)
+        lanes = np.pad(symbols, (0, -len(symbols) % (cells * CELL)), constant_values=BREAK).reshape(-1, cells * CELL).T
+        forward = np.empty((cells, CELL, len(self.bias), lanes.shape[1]), self.bias.dtype)
+        for cell, read, scores in self._scores_across_lanes(0, lanes.copy()):
+            forward[cell][..., read] = scores
+
+        lanes, forward, sums = lanes[::-1, ::-1].copy(), forward[::-1, ::-1, :, ::-1], np.empty_like(forward[:, 0])
+        is_byte = (lanes != BREAK).reshape(cells, CELL, 1, -1)
+        for cell, read, scores in self._scores_across_lanes(1, lanes):
+            shares = self._normalise(scores + forward[cell][..., read]) * is_byte[cell][..., read]
+            sums[cell][..., read] = shares.sum(axis=0)
+        return sums.transpose(2, 0, 1).reshape(-1, len(self.bias))[::-1]
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
         """The gradient of the weighted cross-entropy of all bytes, where each sequence has one label."""
@@ -80,22 +87,24 @@ class ByteTagger:
         ]
         return [*map(np.stack, zip(*by_side)), error.sum(axis=(0, 2))[:, None]]
 
-    def _scores_across_lanes(self, side: int, lanes: np.ndarray) -> np.ndarray:
-        """One direction's scores. A lane is read again until it starts in the state that the one before ends in."""
-        scores = np.empty((len(lanes), len(self.bias), lanes.shape[1]), self.bias.dtype)
+    def _scores_across_lanes(self, side: int, lanes: np.ndarray) -> Iterator[tuple[int, ArrayLike, np.ndarray]]:
+        """One direction's scores, cell by cell and with the lanes that were read.
+
+        A lane is read again, and its scores are replaced, until it starts in the state that the one before ends in.
+        """
         ends = self._read(side, lanes[-WARM_UP:])[-1]
         starts = np.full_like(ends, np.inf)
         while True:
             carried = np.pad(ends[:-1], ((1, 0), (0, 0)))
             is_stale = np.abs(carried - starts).max(axis=1) > _SAME_STATE
             if not is_stale.any():
-                return scores
+                return
             stale = slice(None) if is_stale.all() else is_stale
             state = starts[stale] = carried[stale]
-            for start in range(0, len(lanes), _BYTES_PER_STEP):
-                step = slice(start, start + _BYTES_PER_STEP)
-                states = self._read(side, lanes[step, stale], first=state)[1:]
-                scores[step, :, stale], state = self.outputs[side] @ states.swapaxes(1, 2), states[-1]
+            for cell, symbols in enumerate(lanes.reshape(-1, CELL, lanes.shape[1])):
+                states = self._read(side, symbols[:, stale], first=state)[1:]
+                yield cell, stale, self.outputs[side] @ states.swapaxes(1, 2)
+                state = states[-1]
             ends[stale] = state
 
     def _read(self, side: int, symbols: np.ndarray, trace: list | None = None, first: ArrayLike = 0) -> np.ndarray:
