@@ -101,9 +101,14 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
 
 
 def in_pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces with about ``limit`` bytes in the column ``body``. Rows stay whole."""
+    """Cut batches into pieces with about ``limit`` bytes in the column ``body``. Rows stay whole.
+
+    A worker outlives its task, so after the last piece it returns the memory that its allocators have kept.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["body"]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(first_of_each(offsets_of(lengths)[:-1] // limit))
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -28,6 +28,7 @@ _LARGE_GROUP = 100
 # The largest piece of a hot group is this many times the smallest that is worth cutting.
 _PIECE_RANGE = 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 
 # For each session, how many steps are being stored, and what that setting was before the first of them.
 _storing: dict[SparkSession, tuple[int, str]] = {}
@@ -68,6 +69,16 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs.toDF(*("text" if name.lower() == "text" else f"column_{i}" for i, name in enumerate(docs.columns)))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python two megabytes at a time, unless the session names a limit of its own.
+
+    Spark's default suits short rows. A batch of texts reaches 64 MB under it, and is held several times outside
+    the heap, in the JVM and in Python. The setting stays, as results are computed later. It changes none of them.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def with_results(
     docs: DataFrame, body: str, compute: Callable[[pa.Array], list[pa.Array]], schema: str, piece_bytes: int
 ) -> DataFrame:
@@ -76,6 +87,7 @@ def with_results(
     Columns that have the name of a result are replaced. If the body is just ``TEXT``, a string column is handed
     over as it is, nulls included, so that it travels to Python only once.
     """
+    limit_batches(docs.sparkSession)
     added, rows = StructType.fromDDL(schema), numbered(docs)
     carried = {field: name for field, name in zip(rows.schema, docs.columns) if name.lower() not in added.names}
     output, kept = StructType([*carried, *added]), [field.name for field in carried]
@@ -97,6 +109,7 @@ def stored(frame: DataFrame, *keys: str, **totals: str) -> Dimension:
     Later steps read only that table, so a lost executor never sends the job further back, and Spark
     is told to free the step's shuffle space at once.
     """
+    limit_batches(frame.sparkSession)
     observation = Observation()
     with _releasing_shuffles(frame.sparkSession):
         table = materialise(frame.observe(observation, *named(**Size.aggregates(frame), **totals)))

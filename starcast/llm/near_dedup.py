@@ -216,7 +216,7 @@ def _verify(blocks: DataFrame, sets: Dimension, similarity: Fraction) -> DataFra
 
 def _sketch(batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: float) -> Iterator[pa.RecordBatch]:
     bands, width = banding(threshold)
-    for piece in in_pieces(batches, 2**21):
+    for piece in in_pieces(batches, 2**20):
         shingles, offsets = shingle_sets(Texts.of(piece["body"]), shingle_words)
         keys = band_keys(similarity_sketches(shingles, offsets, bands * width), width)
         yield pa.record_batch(

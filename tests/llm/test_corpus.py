@@ -1,4 +1,7 @@
-"""Stored steps leave the session's settings as they found them."""
+"""Stored steps respect the session's own settings, and texts reach Python in small batches."""
+
+import pyarrow as pa
+import pytest
 
 from starcast.llm import corpus
 
@@ -11,3 +14,13 @@ def test_last_of_two_overlapping_steps_restores_the_shuffle_setting(spark):
     assert spark.conf.get(corpus._RELEASE_SHUFFLES) == "true" != before
     second.__exit__(None, None, None)
     assert spark.conf.get(corpus._RELEASE_SHUFFLES) == before
+
+
+@pytest.mark.parametrize(("own_limit", "longest_batch"), [(None, 21), ("8m", 84)])
+def test_batches_of_texts_are_small_unless_the_session_says_otherwise(spark, own_limit, longest_batch):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    texts = session.range(100, numPartitions=1).selectExpr("repeat('x', 100000) AS body")
+    counted = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n BIGINT")
+    assert corpus.stored(counted, texts="sum(n)", most="max(n)").totals == {"texts": 100, "most": longest_batch}
