@@ -92,7 +92,9 @@ class CalibratedModel:
 
     @classmethod
     def load(cls, version: Version) -> "CalibratedModel":
-        """Read a saved model."""
+        """Read a saved model, which must have been calibrated."""
+        if "correction" not in version.tables:
+            raise ValueError(f"The model in {version.path} is not calibrated")
         saved, correction = version.read("parameters").collect()[0], IsotonicMap.of(version.read("correction"))
         return cls(AdditiveModel.load(version), correction, saved.coverage, tuple(saved.bands), tuple(saved.margins))
 

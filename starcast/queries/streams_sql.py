@@ -2,6 +2,7 @@
 
 from starcast.queries.jobs_sql import SCORED_REQUESTS
 from starcast.queries.model_sql import FITTED, LAM, ON_SCALE, RATED_AT, predicted, with_features
+from starcast.queries.refinements_sql import CALIBRATED_HOLDOUT
 from starcast.queries.tables_sql import MERGED_RATINGS, NEWEST_MESSAGES, PARSED_MOVIE_LINES, PARSED_RATING_LINES
 
 INGESTED_RATINGS = f"""
@@ -18,6 +19,18 @@ SELECT {RATED_AT}::DATE AS rating_date, count(*) AS n, count(*) - count(pred) AS
        sqrt(avg((pred - rating) ^ 2)) AS rmse
 FROM ({predicted("messages")}) GROUP BY 1"""
 
+DAILY_COVERAGE = f"""
+WITH holdout_ratings AS (
+    SELECT DISTINCT message_id AS rating_id, user_id, movie_id, rating, ts FROM rating_feed WHERE ts IS NOT NULL),
+days AS (
+    SELECT {RATED_AT}::DATE AS rating_date, count(*) AS n, count(*) - count(margin) AS n_missing,
+           count(*) FILTER (round(low - rating, 9) > 0) AS n_below,
+           count(*) FILTER (round(rating - high, 9) > 0) AS n_above
+    FROM ({CALIBRATED_HOLDOUT}) JOIN holdout_ratings USING (rating_id, rating) GROUP BY 1)
+SELECT *, 1 - (n_below + n_above) / nullif(n - n_missing, 0) AS coverage,
+       10 * (n_below + n_above) > n - n_missing + 9 * sqrt(n - n_missing) AS too_narrow
+FROM days"""
+
 CURRENT_MOVIE_EFFECTS = f"""
 SELECT movie_id, count(*) AS n, avg(rating) AS avg_rating,
        round(sum(rating - mu) / (count(*) + {LAM}), 9) AS b_i

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.functions.calendar import utc_date
-from starcast.functions.numeric import on_scale
+from starcast.functions.numeric import on_scale, rounded
+from starcast.functions.sql import double, named
 from starcast.models.additive import AdditiveModel
+from starcast.models.calibration import CalibratedModel
 from starcast.operators.lookup import Dimension
 from starcast.sources.store import Store, Version
 from starcast.streaming.batches import add_to_totals, first_arrivals, land, publish_batches
 
+# Intervals count as too narrow once a day has this many standard deviations more misses than they promise.
+ALARM_DEVIATIONS = 3.0
+
 
 def start_answering(
     requests: DataFrame, model: AdditiveModel, catalogue: Dimension, store: Store, every: str | None = None
@@ -46,12 +51,52 @@ def start_monitoring(
         )
         add_to_totals(store, version, "days", changes)
 
-    dated = feed.where(f"ts IS NOT NULL AND {on_scale(scale=model.scale)}")
-    messages = dated.selectExpr("message_id", "user_id", "movie_id", "rating", "ts")
-    return publish_batches(first_arrivals(messages, "message_id"), store, write, every)
+    return publish_batches(_dated_messages(feed, model), store, write, every)
 
 
 def daily_errors(store: Store) -> DataFrame:
     """Per ``rating_date``, its ``n`` messages, the ``n_missing`` without a prediction, and the others' ``rmse``."""
     days = store.read_latest("days", "rating_date DATE, n BIGINT, n_missing BIGINT, squares DOUBLE")
     return days.selectExpr("rating_date", "n", "n_missing", "sqrt(try_divide(squares, n - n_missing)) AS rmse")
+
+
+def start_interval_monitoring(
+    feed: DataFrame, model: CalibratedModel, catalogue: Dimension, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Count, per day of rating, the messages that fall outside their interval.
+
+    Intervals keep their promise only while new ratings resemble those they were set on, so this tells when to
+    calibrate again. The promise is summed message by message, so the stream may restart with another model.
+    """
+    chance = 1 - model.coverage
+    changes = named(
+        rating_date=utc_date(),
+        n="1L",
+        n_missing="bigint(margin IS NULL)",
+        n_below=f"IF({rounded('pred - margin - rating')} > 0, 1L, 0L)",
+        n_above=f"IF({rounded('rating - pred - margin')} > 0, 1L, 0L)",
+        expected=f"IF(margin IS NULL, 0D, {double(chance)})",
+        variance=f"IF(margin IS NULL, 0D, {double(chance * model.coverage)})",
+    )
+
+    def write(batch: DataFrame, version: Version) -> None:
+        add_to_totals(store, version, "misses", model.predict(land(batch, version), catalogue).select(*changes))
+
+    return publish_batches(_dated_messages(feed, model.base), store, write, every)
+
+
+def daily_coverage(store: Store, deviations: float = ALARM_DEVIATIONS) -> DataFrame:
+    """Per ``rating_date``: ``n`` messages, ``n_missing`` without an interval, ``n_below`` and ``n_above`` theirs.
+
+    ``coverage`` is the share of intervals that held, and ``too_narrow`` says that chance hardly explains the rest.
+    """
+    counts = ("n", "n_missing", "n_below", "n_above")
+    schema = f"rating_date DATE, {', '.join(f'{name} BIGINT' for name in counts)}, expected DOUBLE, variance DOUBLE"
+    excess = rounded(f"n_below + n_above - expected - {double(deviations)} * sqrt(variance)")
+    verdicts = named(coverage="1 - try_divide(n_below + n_above, n - n_missing)", too_narrow=f"{excess} > 0")
+    return store.read_latest("misses", schema).select("rating_date", *counts, *verdicts)
+
+
+def _dated_messages(feed: DataFrame, model: AdditiveModel) -> DataFrame:
+    dated = feed.where(f"ts IS NOT NULL AND {on_scale(scale=model.scale)}")
+    return first_arrivals(dated.select("message_id", "user_id", "movie_id", "rating", "ts"), "message_id")

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast.cli import main
 from starcast.models.additive import MOVIE, USER
+from starcast.models.calibration import calibrate
 from starcast.models.factors import FactorSettings, fit_factor_model
 from starcast.models.features import as_catalogue
 from starcast.operators.id_ranges import RangedTable
@@ -198,3 +200,27 @@ def test_state_is_one_typed_row_per_rating_however_often_it_is_corrected(spark,
         assert_same_rows(effects.movie_effects(store).drop("b_i"), expected)
     (row,) = spark.read.format("statestore").load(f"{store.path}/_progress").collect()
     assert (row.key.rating_id, row.value[0].message_id, row.value[0].rating) == (7, 800, 4.5)
+
+
+def test_each_message_counts_once_towards_its_days_coverage(data, store, run_table):
+    calibrated, _ = calibrate(data.ratings, data.catalogue)
+    run_table("rating_feed", lambda feed: scoring.start_interval_monitoring(feed, calibrated, data.catalogue, store))
+    assert_matches_sql(scoring.daily_coverage(store), data.path, streams_sql.DAILY_COVERAGE)
+
+
+def test_only_the_day_on_which_ratings_fall_raises_the_alarm(store, tmp_path):
+    folder, saved = str(tmp_path / "data"), str(tmp_path / "model")
+    ratings = [(i, i % 7, i % 5, 3 + i % 3 / 2, 0) for i in range(210)]
+    feed = [(i, i, i % 7, i % 5, 3.5 if i < 30 else 1.0, 86_400 * (i // 20), 0) for i in range(40)]
+    for table, rows in {"ratings": ratings, "holdout_ratings": [], "movies": [], "rating_feed": feed}.items():
+        add_file(folder, table, rows)
+    assert main(["calibrate", "--data", folder, "--output", saved]) == 0
+    assert main(["stream", "coverage", "--model", saved, "--data", folder, "--output", store.path]) == 0
+    days = scoring.daily_coverage(store).selectExpr("day(rating_date)", "* EXCEPT (rating_date)")
+    assert_same_rows(days, [(1, 20, 0, 0, 0, 1.0, False), (2, 20, 0, 10, 0, 0.5, True)])
+
+
+def test_coverage_needs_a_calibrated_model(data, model, store, tmp_path, capsys):
+    model.save(store)
+    assert main(["stream", "coverage", "--model", store.path, "--data", data.path, "--output", f"{tmp_path}/out"]) == 1
+    assert "is not calibrated" in capsys.readouterr().err
