@@ -2,23 +2,33 @@
 
 Writing the archive shuffles the ratings once. After that, a job opens only the sets and years that it asks
 for, and fitting, cross-validating and scoring bring the user tables to the ratings instead of shuffling those.
+
+New and corrected ratings are merged in by writing only the years that they touch, so an update costs what those
+years hold, and the archive is as quick to read afterwards as it was before.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_year
 from starcast.functions.sql import named
-from starcast.operators.placement import Placement, sums_per_key
-from starcast.session import shuffle_partitions
+from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.placement import Placement, placement_columns, sums_per_key
+from starcast.operators.skew import EVEN
+from starcast.operators.upsert import winning_changes
+from starcast.session import concurrently, shuffle_partitions
+from starcast.sources.layers import MergeRule
 from starcast.sources.store import Store, Version
 
 WORKING, VALIDATION = "working", "validation"
 
+# The newest message that has been merged, for each rating that the feed has touched.
+_MERGED, _MERGED_SCHEMA = "merged_messages", "rating_id BIGINT, message_id BIGINT"
+
 
 @dataclass(frozen=True)
 class RatingArchive:
@@ -52,6 +62,10 @@ class RatingArchive:
         """The number ``n`` of ratings per ``split`` and ``year``. It was counted when they were written."""
         return self.version.read("contents")
 
+    def is_rewritten(self) -> Column:
+        """Whether the update that made this version has replaced the folder of a row's ``split`` and ``year``."""
+        return _in_working_years(self.version.notes.get("rewritten_years", []))
+
     def profile(self) -> DataFrame:
         """Per ``split`` and ``year``: ``n``, ``n_users``, the ratings of the ``busiest_user``, and ``avg_rating``."""
         users = sums_per_key(self.read(), "user_id", "split", "year", n="1L", total="rating")
@@ -74,7 +88,59 @@ def archive_ratings(sets: Mapping[str, DataFrame], store: Store, buckets: int |
 
     version = store.begin()
     version.write({"ratings": dated}, placement.layout("split", "year"))
-    stored = version.read("ratings")
-    pieces = stored.where(f"{placement.piece} > 0").select("user_id", placement.piece).distinct()
-    version.write({"contents": stored.groupBy("split", "year").agg(*named(n="count(*)")), "split_users": pieces})
+    version.write(_summaries(version.read("ratings")))
+    return RatingArchive(store.commit(version))
+
+
+def update_archive(messages: DataFrame, store: Store, keep: str = "true") -> RatingArchive:
+    """Upsert feed messages, by ``rating_id``, into the working set of the store's archive.
+
+    The highest ``message_id`` of a rating wins, in whatever order and however often messages come. A winner that
+    fails the SQL condition ``keep`` removes its rating. Only the years that gain or lose a row are written again,
+    and users who have become too busy for a bucket are split there. Without a winner, the current version stays.
+    """
+    current = RatingArchive(store.current())
+    working = current.read(WORKING)
+    placement, plain = Placement.of(working, ["user_id"]), working.drop(*placement_columns(working))
+    changes = messages.select(*plain.drop("split", "year").columns, "message_id")
+    winners = winning_changes(store.read_latest(_MERGED, _MERGED_SCHEMA), changes, "rating_id", ["message_id"])
+    if not winners.size.rows:
+        return current
+
+    dated = winners.frame.where(keep).withColumns({"split": F.lit(WORKING), "year": F.expr(utc_year())})
+    added, ids = dated.select(*plain.columns), winners.select()
+    years = [row.year for row in _replaced(plain, ids).union(added).select("year").distinct().collect()]
+    rewritten = _in_working_years(years)
+    rows = lookup(plain.where(rewritten), ids, how="left_anti", skew=EVEN).union(added)
+    (other_rows,) = current.contents().where(~rewritten).selectExpr("coalesce(sum(n), 0)").first()
+
+    version, folders = store.begin(), [(WORKING, year) for year in years]
+    version.notes["rewritten_years"] = years
+    concurrently(
+        store.spark,
+        lambda: version.replace_folders("ratings", current.version, folders, placement.place(rows), other_rows),
+        lambda: store.amend(version, _MERGED, winners.select("message_id").frame, MergeRule("rating_id")),
+    )
+    fresh = _summaries(version.read("ratings").where(rewritten))
+    version.write({name: current.version.read(name).where(~rewritten).unionByName(fresh[name]) for name in fresh})
     return RatingArchive(store.commit(version))
+
+
+def _summaries(stored: DataFrame) -> dict[str, DataFrame]:
+    """The small tables that describe each folder: its number of ratings, and the pieces of its split users."""
+    piece = Placement.of(stored, ["user_id"]).piece
+    return {
+        "contents": stored.groupBy("split", "year").agg(*named(n="count(*)")),
+        "split_users": stored.where(f"{piece} > 0").select("split", "year", "user_id", piece).distinct(),
+    }
+
+
+def _replaced(ratings: DataFrame, ids: Dimension) -> DataFrame:
+    """The ratings with these ids. As ids mostly grow with time, file statistics rule out the years before them."""
+    low, high = ids.frame.selectExpr("min(rating_id)", "max(rating_id)").first()
+    return lookup(ratings.where(F.col("rating_id").between(low, high)), ids, how="left_semi", skew=EVEN)
+
+
+def _in_working_years(years: Sequence[int | None]) -> Column:
+    dated = F.col("year").isin([year for year in years if year is not None])
+    return (F.col("split") == WORKING) & F.when(F.col("year").isNull(), None in years).otherwise(dated)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.analysis.errors import user_errors
+from starcast.functions.numeric import on_scale
+from starcast.plans.archive import update_archive
 from starcast.plans.history import compare_history_lengths
 from starcast.queries.folder import DataFolder
 
@@ -12,6 +14,14 @@ def archive_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).archived().archive.profile()
 
 
+def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each folder of the archive once the feed is merged into it, and whether it had to be written again."""
+    data = DataFolder(spark, data_dir)
+    data.archived(store := data.new_store("archive"))
+    updated = update_archive(data.table("rating_feed"), store, keep=on_scale())
+    return updated.profile().withColumn("rewritten", updated.is_rewritten())
+
+
 def user_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's error on each set, fitted and scored from the archive without shuffling ratings by user."""
     data = DataFolder(spark, data_dir).archived()

@@ -1,6 +1,7 @@
 """The results of the queries in ``archived``, in plain SQL over the input tables."""
 
-from starcast.queries.model_sql import COUNTED, FITTED, LAM, predicted
+from starcast.queries.model_sql import COUNTED, FITTED, LAM, ON_SCALE, predicted, with_features
+from starcast.queries.tables_sql import MERGED_RATINGS
 
 _BOTH_SETS = "both_sets AS (SELECT 'working' AS split, * FROM train UNION ALL SELECT 'validation', * FROM holdout)"
 
@@ -10,6 +11,16 @@ SELECT split, rating_year AS year, count(*) AS n, count(DISTINCT [user_id]) AS n
 FROM (SELECT *, count(*) OVER (PARTITION BY split, rating_year, user_id) AS of_user FROM both_sets)
 GROUP BY split, rating_year"""
 
+UPDATED_CONTENTS = f"""
+WITH merged AS ({MERGED_RATINGS}),
+touched AS (
+    SELECT DISTINCT 'working' AS split, rating_year
+    FROM ({with_features("(FROM ratings UNION ALL BY NAME FROM merged)")})
+    WHERE {ON_SCALE} AND rating_id IN (SELECT rating_id FROM rating_feed)),
+folders AS (WITH ratings AS (SELECT * EXCLUDE (message_id, action) FROM merged) FROM ({YEARLY_CONTENTS}))
+SELECT f.*, t.split IS NOT NULL AS rewritten
+FROM folders f LEFT JOIN touched t ON t.split = f.split AND t.rating_year IS NOT DISTINCT FROM f.year"""
+
 USER_ERRORS = f"""{FITTED}, {_BOTH_SETS}
 SELECT user_id, split, count(*) AS n, avg(pred_fallback - rating) AS mean_miss,
        sqrt(avg((pred_fallback - rating) ^ 2)) AS rmse

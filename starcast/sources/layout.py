@@ -2,8 +2,9 @@
 
 import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from starcast.sources.files import Folder
 
+# What Spark writes in a folder's name for a null partition value.
+_NULL_IN_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -19,12 +23,28 @@ class Layout:
     A filter on the partition columns opens only the matching folders. A join or an aggregation on the
     bucket column reads each bucket in one task and needs no shuffle. Spark knows buckets only through its
     catalog, so such a table is entered there as an external one, by any session that reads it.
+
+    The catalog also lets a partition lie elsewhere. So a bucketed table can have folders that are ``borrowed``
+    from other tables, each of which is named by its path relative to this one.
     """
 
     partition_by: Sequence[str] = ()
     bucket_by: str | None = None
     buckets: int = 1
     token: str = field(default_factory=lambda: uuid.uuid4().hex)
+    borrowed: Mapping[str, str] = field(default_factory=dict)
+
+    def for_next_table(self, borrowed: Mapping[str, str] | None = None) -> "Layout":
+        """The same division of the rows, under a catalog entry of its own."""
+        return Layout(self.partition_by, self.bucket_by, self.buckets, borrowed=borrowed or {})
+
+    def own_folders(self, spark: SparkSession, path: str) -> list[str]:
+        """The partition folders that lie under a table's path, relative to it."""
+        folders = [""]
+        for column in self.partition_by:
+            inside = ((folder, name) for folder in folders for name in Folder(spark, path + folder).names())
+            folders = [f"{folder}/{name}" for folder, name in inside if name.startswith(f"{column}=")]
+        return [folder.lstrip("/") for folder in folders]
 
     def arrange(self, frame: DataFrame) -> DataFrame:
         """Bring each bucket into one task, so that it becomes one file per folder."""
@@ -59,9 +79,30 @@ class Layout:
             )
             if self.partition_by:
                 spark.catalog.recoverPartitions(unfinished)
+            if self.borrowed:
+                self._add_borrowed(spark, unfinished, path)
             if not spark.catalog.tableExists(name):
                 spark.sql(f"ALTER TABLE {unfinished} RENAME TO {name}")
         return spark.table(name)
 
+    def _add_borrowed(self, spark: SparkSession, name: str, path: str) -> None:
+        clauses, arguments = [], []
+        for folder, lender in self.borrowed.items():
+            values = dict(zip(self.partition_by, partition_values(folder)))
+            spec = ", ".join(f"{column} = {'NULL' if value is None else '?'}" for column, value in values.items())
+            home = Folder(spark, f"{path}/{lender}")
+            # Spark would read a missing partition as an empty one.
+            if not home.contains(folder):
+                raise FileNotFoundError(f"The table in {path} needs {folder} of {home.location}")
+            clauses.append(f"PARTITION ({spec}) LOCATION ?")
+            arguments += [*(value for value in values.values() if value is not None), f"{home.location}/{folder}"]
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}", arguments)
+
     def _catalog_name(self, location: str) -> str:
         return f"starcast_{self.token}_{zlib.crc32(location.encode()):08x}"
+
+
+def partition_values(folder: str) -> tuple[str | None, ...]:
+    """The values, as text, that a folder such as ``split=working/year=2001`` stands for."""
+    values = (part.partition("=")[2] for part in folder.split("/"))
+    return tuple(None if value == _NULL_IN_FOLDER else unquote(value) for value in values)

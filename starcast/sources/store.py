@@ -30,7 +30,7 @@ from starcast.functions.sql import named
 from starcast.session import concurrently
 from starcast.sources.files import Folder
 from starcast.sources.layers import MergeRule, layers_to_keep
-from starcast.sources.layout import Layout
+from starcast.sources.layout import Layout, partition_values
 from starcast.sources.sizes import Size
 
 MANIFEST = "_manifest.json"
@@ -61,6 +61,12 @@ class Version:
         entry = self.tables[table]
         return {name: Size(**size) for name, size in {**entry.get("beneath", {}), self.name: entry["size"]}.items()}
 
+    def needed_versions(self) -> set[str]:
+        """The names of all versions whose files this one reads, itself included. The others may be expired."""
+        borrowed = (entry.get("layout", {}).get("borrowed", {}) for entry in self.tables.values())
+        lenders = {lender.split("/")[-2] for folders in borrowed for lender in folders.values()}
+        return lenders.union([self.name], *map(self.layers, self.tables))
+
     def size(self, table: str) -> Size:
         """A table's size. If it has several layers, that is an upper bound."""
         return sum(self.layers(table).values(), Size(0))
@@ -85,6 +91,22 @@ class Version:
         """Add tables, side by side, to a version that isn't committed yet. By default each is one plain folder."""
         concurrently(self.spark, *(partial(self._write, *item, layout) for item in tables.items()))
 
+    def replace_folders(
+        self, table: str, earlier: "Version", replaced: Iterable[tuple], frame: DataFrame, other_rows: int
+    ) -> None:
+        """Add a bucketed table of an ``earlier`` version, with ``frame`` in the folders of the ``replaced`` values.
+
+        All other folders, which hold ``other_rows``, are read where they already lie.
+        """
+        layout = Layout(**earlier.tables[table]["layout"])
+        own = layout.own_folders(self.spark, f"{earlier.path}/{table}")
+        lenders = {**layout.borrowed, **dict.fromkeys(own, f"../../{earlier.name}/{table}")}
+        gone = {tuple(None if value is None else str(value) for value in values) for values in replaced}
+        kept = {folder: lender for folder, lender in lenders.items() if partition_values(folder) not in gone}
+        self._write(table, frame, layout.for_next_table())
+        size = self.size(table) + Size(other_rows, earlier.size(table).payload)
+        self.tables[table] |= {"layout": asdict(layout.for_next_table(kept)), "size": asdict(size)}
+
     def _write(self, table: str, frame: DataFrame, layout: Layout | None) -> None:
         measured, path, entry = Observation(), f"{self.path}/{table}", {"schema": frame.schema.jsonValue()}
         measures = named(**Size.aggregates(frame))
