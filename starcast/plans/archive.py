@@ -3,8 +3,8 @@
 Writing the archive shuffles the ratings once. After that, a job opens only the sets and years that it asks
 for, and fitting, cross-validating and scoring bring the user tables to the ratings instead of shuffling those.
 
-New and corrected ratings are merged in by writing only the years that they touch, so an update costs what those
-years hold, and the archive is as quick to read afterwards as it was before.
+New and corrected ratings are merged in by writing only the years that they touch. So an update costs a scan of the
+ids and what those years hold, and the archive is as quick to read afterwards as it was before.
 """
 
 from collections.abc import Mapping, Sequence
@@ -136,7 +136,7 @@ def _summaries(stored: DataFrame) -> dict[str, DataFrame]:
 
 
 def _replaced(ratings: DataFrame, ids: Dimension) -> DataFrame:
-    """The ratings with these ids. As ids mostly grow with time, file statistics rule out the years before them."""
+    """The ratings with these ids. Where ids grow with time, file statistics rule out the years before them."""
     low, high = ids.frame.selectExpr("min(rating_id)", "max(rating_id)").first()
     return lookup(ratings.where(F.col("rating_id").between(low, high)), ids, how="left_semi", skew=EVEN)
 

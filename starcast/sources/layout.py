@@ -86,16 +86,21 @@ class Layout:
         return spark.table(name)
 
     def _add_borrowed(self, spark: SparkSession, name: str, path: str) -> None:
-        clauses, arguments = [], []
+        clauses, arguments = [], {}
+
+        def bound(value: str | None) -> str:
+            if value is None:
+                return "NULL"
+            arguments[marker := f"value_{len(arguments)}"] = value
+            return f":{marker}"
+
         for folder, lender in self.borrowed.items():
-            values = dict(zip(self.partition_by, partition_values(folder)))
-            spec = ", ".join(f"{column} = {'NULL' if value is None else '?'}" for column, value in values.items())
             home = Folder(spark, f"{path}/{lender}")
             # Spark would read a missing partition as an empty one.
             if not home.contains(folder):
                 raise FileNotFoundError(f"The table in {path} needs {folder} of {home.location}")
-            clauses.append(f"PARTITION ({spec}) LOCATION ?")
-            arguments += [*(value for value in values.values() if value is not None), f"{home.location}/{folder}"]
+            spec = (f"{column} = {bound(value)}" for column, value in zip(self.partition_by, partition_values(folder)))
+            clauses.append(f"PARTITION ({', '.join(spec)}) LOCATION {bound(f'{home.location}/{folder}')}")
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}", arguments)
 
     def _catalog_name(self, location: str) -> str:
