@@ -3,6 +3,7 @@
 from starcast.models.additive import AdditiveModel, fit_additive_model
 from starcast.models.age_curve import fit_age_curve
 from starcast.models.calibration import CalibratedModel, calibrate
+from starcast.models.crossed import CrossedModel, fit_crossed_model
 from starcast.models.factors import FactorModel, FactorSettings, fit_factor_model, tune_factors
 from starcast.models.features import as_catalogue
 from starcast.models.fold_in import fold_in, with_folded
@@ -13,7 +14,7 @@ from starcast.models.serving import recommend_personally
 from starcast.models.tuning import CrossValidation
 from starcast.models.variances import estimate_shrinkage
 from starcast.operators.splits import draw_folds, hold_out, split_three_ways
-from starcast.plans.archive import RatingArchive, archive_ratings
+from starcast.plans.archive import RatingArchive, archive_ratings, update_archive
 from starcast.plans.full_run import run_from_text
 from starcast.plans.recommender import extend_recommender, train_recommender
 from starcast.plans.train import train_and_validate
@@ -27,6 +28,7 @@ __all__ = [
     "AdditiveModel",
     "CalibratedModel",
     "CrossValidation",
+    "CrossedModel",
     "FactorModel",
     "FactorSettings",
     "Layout",
@@ -41,6 +43,7 @@ __all__ = [
     "extend_recommender",
     "fit_additive_model",
     "fit_age_curve",
+    "fit_crossed_model",
     "fit_factor_model",
     "fold_in",
     "hold_out",
@@ -54,5 +57,6 @@ __all__ = [
     "train_and_validate",
     "train_recommender",
     "tune_factors",
+    "update_archive",
     "with_folded",
 ]

@@ -50,6 +50,13 @@ def publish_batches(stream: DataFrame, store: Store, write: BatchWriter, every:
 
     for setting, value in STATE_SETTINGS.items():
         stream.sparkSession.conf.set(setting, stream.sparkSession.conf.get(setting, value))
+    return start_batches(stream, store, publish, every)
+
+
+def start_batches(
+    stream: DataFrame, store: Store, publish: Callable[[DataFrame, int], None], every: str | None = None
+) -> StreamingQuery:
+    """Hand each batch and its number to ``publish``, at least once. The stream's progress is kept in the store."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.path}/_progress")
