@@ -3,10 +3,10 @@
 Nearly all phrases of a corpus are rare, so they are counted as fingerprints and never spelled out:
 
 1. The corpus is cut into blocks. A block counts its own phrases, and sends each fingerprint once, with its
-   count and a pointer to one occurrence. So even the commonest phrase is one entry per block.
-2. Shards add up the counts, and send the pointers of frequent fingerprints back to their blocks. Words and
-   pairs go first; only phrases made of frequent pairs can be frequent, and only those follow.
-3. The blocks spell out what the pointers lead to, and the shards add up those counts again by text.
+   count; a pointer to one occurrence stays behind. So even the commonest phrase is four bytes per block.
+2. Shards add up the counts, and tell the blocks which of their fingerprints are frequent. Words and
+   pairs go first; only phrases made of frequent pairs can be frequent, so only such text is read again.
+3. The blocks spell out what those pointers lead to, and the shards add up those counts again by text.
 
 Counts are exact whatever fingerprints collide, as occurrences are compared by their words within a block
 and by their text across blocks. No list of phrases is broadcast or collected.
@@ -25,16 +25,16 @@ from starcast.llm.arrays import in_pieces
 from starcast.llm.corpus import TEXT, attach, stored
 from starcast.llm.fingerprints import (
     BLOCKS,
+    MARKS,
     PHRASES,
-    POINTERS,
+    SHORT,
     SPELLED,
     TALLIES,
     Block,
-    point_to_frequent,
+    mark_frequent,
     recount_by_text,
     spell_out,
-    tally_long_phrases,
-    tally_short_phrases,
+    tally_phrases,
 )
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import Skew
@@ -44,6 +44,8 @@ from starcast.sources.scratch import checkpoint_with_totals
 # A task needs about twenty times a block's text, and about 60 bytes for each fingerprint of a shard.
 BLOCK_BYTES = 2**23
 SHARD_ENTRIES = 4_000_000
+# A phrase that is spelled out takes the memory of about this many fingerprints.
+SPELLED_WEIGHT = 2
 # The best phrases are found in heats, each of which sees this many times the phrases that it passes on.
 HEAT_SIZE = 16
 
@@ -77,28 +79,30 @@ def count_phrases(
     if min_count < 1 or max_words < 2:
         raise ValueError("A phrase must occur at least once, and be allowed at least two words")
     texts = docs.select(*named(lang="make_valid_utf8(coalesce(string(lang), 'und'))", body=f"make_valid_utf8({TEXT})"))
-    numbered = texts.mapInArrow(lambda batches: _into_blocks(batches, block_bytes), BLOCKS)
-    blocks, seen = checkpoint_with_totals(
-        numbered.selectExpr("*", "monotonically_increasing_id() AS block"), words="coalesce(sum(size(words)), 0)"
-    )
 
-    def shards_for(lengths: int) -> int:
-        return max(math.ceil(seen["words"] * lengths / shard_entries), shuffle_partitions(docs.sparkSession))
+    def shards_for(entries: int) -> int:
+        return max(math.ceil(entries / shard_entries), shuffle_partitions(docs.sparkSession))
 
-    def frequent(tallies: DataFrame, shards: int) -> DataFrame:
+    def spell_frequent(blocks: DataFrame, words: int, lengths: range) -> tuple[DataFrame, int]:
+        shards = shards_for(words * len(lengths))
+        tallies = blocks.mapInArrow(lambda batches: tally_phrases(batches, lengths, shards), TALLIES)
         by_shard = tallies.repartitionById(shards, "shard").groupBy("shard")
-        return stored(by_shard.applyInArrow(lambda shard: point_to_frequent(shard, min_count), POINTERS)).frame
-
-    lengths = range(3, max_words + 1)
-    short, long = shards_for(2), shards_for(len(lengths))
-    pointers = frequent(blocks.mapInArrow(lambda batches: tally_short_phrases(batches, short), TALLIES), short)
-    if lengths:
-        met = blocks.groupBy("block").cogroup(pointers.where("n_words = 2").drop("counts").groupBy("block"))
-        tallies = met.applyInArrow(lambda block, pairs: tally_long_phrases(block, pairs, lengths, long), TALLIES)
-        pointers = pointers.union(frequent(tallies, long))
-
-    spelled = blocks.groupBy("block").cogroup(pointers.groupBy("block")).applyInArrow(spell_out, SPELLED)
-    recounted = spelled.groupBy("shard", "n_words").applyInArrow(lambda rows: recount_by_text(rows, min_count), PHRASES)
+        answers = by_shard.applyInArrow(lambda shard: mark_frequent(shard, min_count), MARKS)
+        marks = stored(answers, marked="coalesce(sum(marked), 0)")
+        by_text = shards_for(SPELLED_WEIGHT * marks.totals["marked"])
+        met = blocks.groupBy("block").cogroup(marks.frame.groupBy("block"))
+        return met.applyInArrow(lambda row, wanted: spell_out(row, wanted, lengths, shards, by_text), SPELLED), by_text
+
+    def recount(spelled: DataFrame, shards: int) -> DataFrame:
+        by_shard = spelled.where("shard IS NOT NULL").repartitionById(shards, "shard").groupBy("shard")
+        return by_shard.applyInArrow(lambda rows: recount_by_text(rows, min_count), PHRASES)
+
+    whole, n_words = _numbered(texts.mapInArrow(lambda batches: _into_blocks(batches, block_bytes), BLOCKS))
+    short, short_shards = spell_frequent(whole, n_words, SHORT)
+    short, n_chained = _numbered(short)
+    recounted = recount(short, short_shards)
+    if longer := range(3, max_words + 1):
+        recounted = recounted.union(recount(*spell_frequent(short.where("shard IS NULL"), n_chained, longer)))
     counts = stored(recounted, "lang", "phrase")
     words = stored(counts.frame.where("n_words = 0").selectExpr("lang", "count AS n"), "lang")
     return PhraseCounts(counts.where("n_words > 0"), words)
@@ -162,6 +166,13 @@ def mine_collocations(
     return contenders.selectExpr("lang", rank, "* EXCEPT (lang)").where(f"rank <= {top}")
 
 
+def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store rows, each with a ``block`` number, and say how many words they hold."""
+    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS block")
+    blocks, seen = checkpoint_with_totals(numbered, words="coalesce(sum(words), 0)")
+    return blocks, seen["words"]
+
+
 def _into_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for pieces in _gathered(in_pieces(batches, max(block_bytes // 8, 1)), block_bytes):
         texts = pa.concat_batches(pieces)

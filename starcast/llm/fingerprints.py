@@ -1,30 +1,37 @@
 """Rabin-Karp fingerprints of the phrases in a block of text, and their way back to its words.
 
-A *pointer* is the place of a phrase's first word in its block. Fingerprints, counts and pointers travel
-as parallel lists, with one row for all that a block has for a *shard*, which is a range of fingerprints.
+A *pointer* is the place of a phrase's first word in its block, and a *shard* is a range of fingerprints. A block
+sends a shard one row, with four bytes for each phrase, and the shard answers with one bit for each. Pointers
+never travel: a block always lists its phrases in the same order, so a bit's place leads back to its pointer.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starcast.llm.arrays import cells, first_of_each, flattened, mix, offsets_of, ranges, runs, sequence_hashes, windows
+from starcast.llm.arrays import cells, first_of_each, mix, offsets_of, ranges, row_at, runs, sequence_hashes, windows
 from starcast.llm.words import Texts, Words
 
-BLOCKS = "langs ARRAY<STRING>, lang_of ARRAY<INT>, spellings ARRAY<BINARY>, words ARRAY<INT>, pieces ARRAY<INT>"
-POINTERS = "block BIGINT, shard INT, n_words INT, pointers ARRAY<INT>, counts ARRAY<INT>"
-TALLIES = f"{POINTERS}, fingerprints ARRAY<BIGINT>"
-SPELLED = "shard INT, n_words INT, lang ARRAY<STRING>, phrase ARRAY<BINARY>, count ARRAY<INT>"
+BLOCKS = "words BIGINT, packed BINARY"
+TALLIES = "block BIGINT, shard INT, entries BINARY"
+MARKS = "block BIGINT, shard INT, marks BINARY, marked BIGINT"
+# A row without a shard is what remains of the block for longer phrases, as in ``BLOCKS``.
+SPELLED = f"shard INT, {BLOCKS}"
 PHRASES = "lang STRING, phrase STRING, n_words INT, count BIGINT"
 
 # The bytes between words, and those that also end a piece, which no phrase reaches across.
 BLANKS, STOPS = b" \t", b".,;:!?\n\v\f\r"
+# The lengths that are counted first: words and pairs.
+SHORT = range(1, 3)
 
 _BYTE_KINDS = np.array([1 if byte in BLANKS else 2 if byte in STOPS else 0 for byte in range(256)], np.uint8)
+# An entry has a fingerprint's lowest bits above a count, whose highest value stands for that many or more.
+_KEY_BITS, _COUNT_BITS = 24, 8
+_MANY = 2**_COUNT_BITS - 1
 
 
 @dataclass(frozen=True)
@@ -60,116 +67,188 @@ class Block:
     @classmethod
     def of_row(cls, row: pa.Table | pa.RecordBatch) -> "Block":
         """Read what ``to_row`` wrote."""
-        langs, lang_of, spellings, words, pieces = (row[name][0].values for name in cls.__dataclass_fields__)
-        return cls(langs, lang_of.to_numpy(), spellings, words.to_numpy(), pieces.to_numpy())
+        langs, lang_of, spellings, words, lengths = _unpacked(row["packed"][0])
+        return cls(langs, lang_of.to_numpy(), spellings, words.to_numpy(), offsets_of(lengths.to_numpy()))
 
     def to_row(self) -> pa.RecordBatch:
         """The block as one row of ``BLOCKS``."""
-        lang_of, words, pieces = (numbers.astype(np.int32) for numbers in (self.lang_of, self.words, self.pieces))
-        columns = zip(self.__dataclass_fields__, (self.langs, lang_of, self.spellings, words, pieces))
-        return pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns})
+        lang_of, words, lengths = (part.astype(np.int32) for part in (self.lang_of, self.words, np.diff(self.pieces)))
+        packed = _packed(self.langs, lang_of, self.spellings, words, lengths)
+        return pa.record_batch({"words": [len(words)], "packed": [packed]})
 
-    def fingerprints(self, starts: np.ndarray, n_words: int) -> np.ndarray:
+    def fingerprints(self, starts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """The fingerprints of the phrases at these places. They include the language, and agree between blocks."""
-        return sequence_hashes(self._word_hashes, starts, starts + n_words)
-
-    @cached_property
-    def _word_hashes(self) -> np.ndarray:
         langs, spellings = (Words.whole(Texts.of(names)).hashes() for names in (self.langs, self.spellings))
-        return mix(mix(langs)[self.lang_of] + spellings)[self.words]
+        return sequence_hashes(mix(mix(langs)[self.lang_of] + spellings).take(self.words), starts, starts + n_words)
 
+    def chains_of(self, pairs: np.ndarray) -> "Block":
+        """Only the runs of three or more words in which every pair starts at one of these places, each as a piece."""
+        is_chosen = np.zeros(len(self.words), bool)
+        is_chosen[pairs] = True
+        firsts, ends = runs(is_chosen, self.pieces)
+        sizes = ends - firsts + 1
+        firsts, sizes = firsts[sizes > 2], sizes[sizes > 2]
+        words = pa.array(self.words[ranges(firsts, sizes)]).dictionary_encode()
+        used, numbers = words.dictionary.to_numpy(), words.indices.to_numpy()
+        return Block(self.langs, self.lang_of[used], self.spellings.take(used), numbers, offsets_of(sizes))
 
-def tally_short_phrases(blocks: Iterable[pa.RecordBatch], shards: int) -> Iterable[pa.RecordBatch]:
-    """``TALLIES`` of all words and all pairs of words."""
-    for batch in blocks:
-        for place, number in enumerate(batch["block"]):
-            block = Block.of_row(batch.slice(place, 1))
-            for n_words in (1, 2):
-                yield _tally(block, number, windows(block.pieces, n_words)[0], n_words, shards)
 
+@dataclass(frozen=True)
+class Tally:
+    """A block's phrases in the order of their ``fingerprints``, each with its length and its count.
 
-def tally_long_phrases(row: pa.Table, frequent_pairs: pa.Table, lengths: Sequence[int], shards: int) -> pa.Table:
-    """``TALLIES`` of the longer phrases that consist of frequent pairs throughout, as every frequent one does."""
-    block = Block.of_row(row)
-    pairs, _ = windows(block.pieces, 2)
-    known = block.fingerprints(flattened(frequent_pairs["pointers"])[0].to_numpy(), 2)
-    is_frequent = np.zeros(len(block.words), bool)
-    is_frequent[pairs] = pc.is_in(block.fingerprints(pairs, 2), pa.array(known))
-    firsts, ends = runs(is_frequent, block.pieces)
-    starts = (ranges(firsts, np.maximum(ends - firsts + 2 - n_words, 0)) for n_words in lengths)
-    return pa.Table.from_batches([_tally(block, row["block"][0], *phrases, shards) for phrases in zip(starts, lengths)])
+    A phrase's pointers begin at its entry of ``firsts``. A single word has only one, however often it occurs.
+    """
+
+    fingerprints: np.ndarray
+    n_words: np.ndarray
+    counts: np.ndarray
+    firsts: np.ndarray
+    pointers: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, lengths: range) -> "Tally":
+        """Count the phrases of these lengths. Those that a fingerprint brings together must also agree word by word."""
+        each_word = np.empty(len(block.spellings), np.int32)
+        each_word[block.words] = np.arange(len(block.words), dtype=np.int32)
+        places = [windows(block.pieces, n)[0] if n > 1 else each_word for n in lengths]
+        starts = np.concatenate(places, dtype=np.int32)
+        n_words = np.repeat(np.array(lengths, np.min_scalar_type(lengths[-1])), list(map(len, places)))
+        fingerprints = block.fingerprints(starts, n_words)
+        order = _order_by_hash(fingerprints)
+        starts, n_words = starts[order], n_words[order]
+        words = (block.words.take(starts + np.minimum(n_words - 1, step)) for step in range(lengths[-1]))
+        firsts = np.flatnonzero(first_of_each(n_words, *words))
+        counts, n_words = np.diff(firsts, append=len(starts)), n_words[firsts]
+        single = np.flatnonzero(n_words == 1)
+        counts[single] = np.bincount(block.words)[block.words[starts[firsts[single]]]]
+        return cls(fingerprints[order[firsts]], n_words, counts, firsts, starts)
+
+    def to_rows(self, block: pa.Scalar, shards: int) -> pa.RecordBatch:
+        """One row of ``TALLIES`` for each shard that has any of the phrases."""
+        numbers, offsets = _by_shard(self.fingerprints, shards)
+        entries = self.fingerprints.astype(np.uint32) << _COUNT_BITS | np.minimum(self.counts, _MANY).astype(np.uint32)
+        rows = _as_binary(entries, offsets * entries.itemsize)
+        return pa.record_batch({"block": pa.repeat(block, len(numbers)), "shard": numbers, "entries": rows})
+
+    def marked(self, answers: pa.Table, shards: int) -> np.ndarray:
+        """The numbers of the phrases that the shards' ``MARKS`` choose, in ascending order."""
+        answers = answers.sort_by("shard")
+        marks, offsets = _as_bytes(answers["marks"])
+        bits = np.flatnonzero(np.unpackbits(marks))
+        firsts = np.searchsorted(cells(self.fingerprints, shards), answers["shard"].to_numpy())
+        return bits + (firsts - 8 * offsets[:-1])[row_at(8 * offsets, bits)]
+
+
+def tally_phrases(blocks: Iterable[pa.RecordBatch], lengths: range, shards: int) -> Iterable[pa.RecordBatch]:
+    """``TALLIES`` of all phrases of these lengths."""
+    for batch in blocks:
+        for place, number in enumerate(batch["block"]):
+            yield Tally.of(Block.of_row(batch.slice(place, 1)), lengths).to_rows(number, shards)
 
 
-def point_to_frequent(tallies: pa.Table, min_count: int) -> pa.Table:
-    """Add up a shard's counts by fingerprint, and return the ``POINTERS`` of those that reach ``min_count``.
+def mark_frequent(tallies: pa.Table, min_count: int) -> pa.Table:
+    """Add up a shard's counts by fingerprint, and return the ``MARKS`` of those that may reach ``min_count``.
 
-    A collision can only raise a sum, so it lets a rare phrase through but never loses a frequent one.
+    A collision can only raise a sum, and a count too large for its entry is taken to suffice. Either may let
+    a rare phrase through, but neither loses a frequent one.
+    """
+    data, offsets = _as_bytes(tallies["entries"])
+    entries = data.view(np.uint32)
+    ordered, offsets = np.sort(entries), offsets // entries.itemsize
+    keys, counts = ordered >> _COUNT_BITS, (ordered & _MANY).astype(np.int64)
+    counts[counts == _MANY] = min_count
+    firsts, is_frequent = np.flatnonzero(first_of_each(keys)), np.zeros(2**_KEY_BITS, bool)
+    is_frequent[keys[firsts[np.add.reduceat(counts, firsts) >= min_count]]] = True
+
+    places = np.flatnonzero(is_frequent[entries >> _COUNT_BITS])
+    marked, byte_offsets = np.diff(np.searchsorted(places, offsets)), offsets_of((np.diff(offsets) + 7) // 8)
+    bits = np.zeros(8 * byte_offsets[-1], bool)
+    bits[places + np.repeat((8 * byte_offsets - offsets)[:-1], marked)] = True
+    marks = {"marks": _as_binary(np.packbits(bits), byte_offsets), "marked": marked}
+    return pa.table({"block": tallies["block"], "shard": tallies["shard"], **marks}).filter(marked > 0)
+
+
+def spell_out(row: pa.Table, answers: pa.Table, lengths: range, shards: int, text_shards: int) -> pa.Table:
+    """The phrases that the ``MARKS`` of so many ``shards`` choose, ``SPELLED`` as lines for so many ``text_shards``.
+
+    With words and pairs come the empty phrase, which counts all words of a language, and the chains of the chosen
+    pairs, outside which no longer phrase can be frequent.
     """
-    (fingerprints, sizes), (counts, _) = flattened(tallies["fingerprints"]), flattened(tallies["counts"])
-    order, keys = _sorted_by_hash(mix(fingerprints.to_numpy().view(np.uint64)))
-    firsts, kept = np.flatnonzero(first_of_each(keys)), np.empty(len(order), bool)
-    totals = np.add.reduceat(counts.to_numpy()[order], firsts, dtype=np.int64)
-    kept[order] = np.repeat(totals >= min_count, np.diff(firsts, append=len(order)))
-
-    places = np.flatnonzero(kept)
-    offsets = np.searchsorted(places, offsets_of(sizes))
-    lists = {
-        name: pa.ListArray.from_arrays(offsets, flattened(tallies[name])[0].take(places))
-        for name in ("pointers", "counts")
-    }
-    addresses = {name: tallies[name] for name in ("block", "shard", "n_words")}
-    return pa.table({**addresses, **lists}).filter(np.diff(offsets) > 0)
-
-
-def spell_out(row: pa.Table, wanted: pa.Table) -> pa.Table:
-    """What the pointers lead to, ``SPELLED`` for their shards. The empty phrase counts all words of a language."""
     block = Block.of_row(row)
-    (pointers, sizes), (counts, _) = flattened(wanted["pointers"]), flattened(wanted["counts"])
-    pointers, n_words, n_langs = pointers.to_numpy(), np.repeat(wanted["n_words"].to_numpy(), sizes), len(block.langs)
-    words = block.spellings.take(block.words[ranges(pointers, n_words)])
-    entries = {
-        "lang": block.langs.take(np.append(block.lang_of[block.words[pointers]], np.arange(n_langs))),
-        "phrase": pc.binary_join(pa.ListArray.from_arrays(offsets_of(np.pad(n_words, (0, n_langs))), words), b" "),
-        "count": np.append(counts, np.bincount(block.lang_of[block.words], minlength=n_langs)).astype(np.int32),
-    }
-    offsets = offsets_of(np.append(sizes, n_langs))
-    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
-    return pa.table({**{name: np.pad(wanted[name].to_numpy(), (0, 1)) for name in ("shard", "n_words")}, **lists})
 
+    def spelled(shard: int, lang_of: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> dict:
+        langs = pa.array(lang_of).dictionary_encode()
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(phrases)], phrases), b"\n")
+        packed = _packed(block.langs.take(langs.dictionary), langs.indices, lines, counts.astype(np.int32))
+        return {"shard": shard, "packed": packed}
 
-def recount_by_text(spelled: pa.Table, min_count: int) -> pa.Table:
-    """The ``PHRASES`` of one shard and length that are still frequent once colliding ones are told apart."""
-    entries = pa.table({name: pc.list_flatten(spelled[name]) for name in ("lang", "phrase", "count")})
-    sums, n_words = entries.group_by(["lang", "phrase"], False).aggregate([("count", "sum")]), spelled["n_words"][0]
-    kept = sums.filter(sums["count_sum"].to_numpy() >= (min_count if n_words.as_py() else 1))
-    phrases, lengths = kept["phrase"].cast(pa.string()), pa.repeat(n_words, len(kept))
-    return pa.table({"lang": kept["lang"], "phrase": phrases, "n_words": lengths, "count": kept["count_sum"]})
+    tally = Tally.of(block, lengths)
+    chosen = tally.marked(answers, shards)
+    firsts, n_words, counts = tally.firsts[chosen], tally.n_words[chosen], tally.counts[chosen]
+    pointers = tally.pointers[firsts]
+    words = block.spellings.take(block.words[ranges(pointers, n_words)])
+    phrases = pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_words), words), b" ")
+    numbers, offsets = _by_shard(tally.fingerprints[chosen], text_shards)
+    lang_of, spans = block.lang_of[block.words[pointers]], zip(numbers.tolist(), pairwise(offsets.tolist()))
+    rows = [spelled(shard, lang_of[a:b], phrases[a:b], counts[a:b]) for shard, (a, b) in spans]
+    if lengths == SHORT:
+        totals = np.bincount(block.lang_of.take(block.words), minlength=len(block.langs))
+        rows.append(spelled(0, np.arange(len(totals)), pa.repeat(b"", len(totals)), totals))
+        chains = block.chains_of(tally.pointers[ranges(firsts[n_words == 2], counts[n_words == 2])])
+        rows += chains.to_row().to_pylist() if len(chains.words) else []
+    return pa.Table.from_pylist(rows, pa.schema({"shard": pa.int32(), "words": pa.int64(), "packed": pa.binary()}))
 
 
-def _tally(block: Block, number: pa.Scalar, starts: np.ndarray, n_words: int, shards: int) -> pa.RecordBatch:
-    """Count the phrases at these places. Those that a fingerprint brings together must also agree word by word."""
-    fingerprints = block.fingerprints(starts, n_words)
-    order, _ = _sorted_by_hash(fingerprints)
-    starts = starts[order]
-    firsts = np.flatnonzero(first_of_each(*(block.words[starts + step] for step in range(n_words))))
-    fingerprints = fingerprints[order[firsts]]
-    shard = cells(fingerprints, shards)
-    offsets = np.append(np.flatnonzero(first_of_each(shard)), len(shard))
-    return pa.record_batch(
-        {
-            "block": pa.repeat(number, len(offsets) - 1),
-            "shard": shard[offsets[:-1]].astype(np.int32),
-            "n_words": np.full(len(offsets) - 1, n_words, np.int32),
-            "pointers": pa.ListArray.from_arrays(offsets, starts[firsts].astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, np.diff(firsts, append=len(starts)).astype(np.int32)),
-            "fingerprints": pa.ListArray.from_arrays(offsets, fingerprints.view(np.int64)),
-        }
+def recount_by_text(spelled: pa.Table, min_count: int) -> pa.Table:
+    """The ``PHRASES`` of one shard that are still frequent once colliding ones are told apart."""
+    entries = pa.concat_tables(
+        pa.table({"lang": langs.take(lang_of), "phrase": pc.split_pattern(lines, b"\n").flatten(), "count": counts})
+        for langs, lang_of, lines, counts in map(_unpacked, spelled["packed"])
     )
+    sums = entries.group_by(["lang", "phrase"], False).aggregate([("count", "sum")])
+    has_words = pc.binary_length(sums["phrase"]).to_numpy() > 0
+    is_kept = sums["count_sum"].to_numpy() >= np.where(has_words, min_count, 1)
+    kept = sums.filter(is_kept)
+    phrases = kept["phrase"].cast(pa.string())
+    lengths = (pc.count_substring(phrases, " ").to_numpy() + has_words[is_kept]).astype(np.int32)
+    return pa.table({"lang": kept["lang"], "phrase": phrases, "n_words": lengths, "count": kept["count_sum"]})
 
 
-def _sorted_by_hash(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of hashes by their upper bits, and those bits. With places in the lower bits, a plain sort finds it."""
+def _order_by_hash(hashes: np.ndarray) -> np.ndarray:
+    """The order of hashes by their upper bits. With places in the lower bits, a plain sort finds it."""
     bits = len(hashes).bit_length()
     keys = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
     keys.sort()
-    return (keys & 2**bits - 1).view(np.int64), keys >> bits
+    keys &= 2**bits - 1
+    return keys.view(np.int64)
+
+
+def _by_shard(fingerprints: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that have any of these ordered fingerprints, and the offsets of their fingerprints."""
+    offsets = np.searchsorted(cells(fingerprints, shards), np.arange(shards + 1))
+    numbers = np.flatnonzero(np.diff(offsets))
+    return numbers.astype(np.int32), np.append(offsets[numbers], len(fingerprints))
+
+
+def _packed(*columns: pa.Array | np.ndarray) -> bytes:
+    """Arrays of any lengths as one compressed value, which Spark moves without converting its elements."""
+    row = pa.record_batch({str(i): pa.ListArray.from_arrays([0, len(part)], part) for i, part in enumerate(columns)})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as stream:
+        stream.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.Scalar) -> list[pa.Array]:
+    stream = pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return [column.flatten() for column in stream.read_next_batch().columns]
+
+
+def _as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _as_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8), offsets_of(pc.binary_length(column).to_numpy())

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starcast.llm import collocations, fingerprints
@@ -91,3 +92,19 @@ def test_scores_are_exact_beyond_64_bits(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " .. ", "en"), (3, "said only once", "en")]])
 def test_nothing_frequent(spark, rows):
     assert mine_collocations(table(spark, rows, SCHEMA)).count() == 0
+
+
+def test_counts_beyond_one_byte_are_exact(spark):
+    rows = [(1, "a b. " * 300 + "c d. " * 700, "en"), (2, "e f. " * 399, "en"), (3, "e f", "en")]
+    assert_counted(spark, rows, 400, 5)
+
+
+def test_a_phrase_travels_as_four_bytes_and_returns_as_one_bit():
+    block = fingerprints.Block.of_texts(pa.array([" ".join(map(str, range(4000))) + ". 7 8"]), pa.array(["en"]))
+    tally = fingerprints.Tally.of(block, fingerprints.SHORT)
+    sent = pa.Table.from_batches([tally.to_rows(pa.scalar(0), 1)])
+    answers = fingerprints.mark_frequent(sent, 2)
+    assert (len(sent["entries"][0].as_py()), len(answers["marks"][0].as_py())) == (4 * 7999, 1000)
+    chosen = tally.marked(answers, 1)
+    frequent = zip(tally.pointers[tally.firsts[chosen]], tally.n_words[chosen], tally.counts[chosen])
+    assert sorted((block.words[pointer], *rest) for pointer, *rest in frequent) == [(7, 1, 2), (7, 2, 2), (8, 1, 2)]
