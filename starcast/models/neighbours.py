@@ -1,26 +1,31 @@
 """The movies that the same users like or dislike most alike, beyond what the additive model explains.
 
-Two movies meet only through a user who rated both, so the work is the sum of the users' squared
-numbers of movies. Most of that belongs to the busiest accounts, and much of it can be avoided. Each movie
-keeps its few busiest users *in reserve*, one fewer than neighbours need in common. The least busy common user
-of two neighbours is then in neither reserve, and brings up their pair. So no user pairs two movies that both
-hold them in reserve; those products are added from the reserves, for the pairs that have come up.
+The cosines are a sparse matrix times its transpose, computed tile by tile. The movies are dealt into chunks,
+which are stored once, and a task reads two of them. It sums their products in memory and returns only the pairs
+that could make a list. So the products, which are far more than the ratings, are never shuffled or written.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from starcast.functions.numeric import rounded
 from starcast.functions.sql import array, named, record
+from starcast.kernels.cosines import CHUNKS, PAIRS, closest_pairs, pack_chunk
 from starcast.models.additive import AdditiveModel
 from starcast.models.recommend import LIST_LENGTH
 from starcast.operators.lookup import Dimension, lookup
-from starcast.operators.skew import EVEN, Skew
-from starcast.session import shuffle_partitions
-from starcast.sources.scratch import materialise
+from starcast.operators.skew import Skew
+from starcast.sources.scratch import checkpoint, materialise, releasing_shuffles
 
 MIN_COMMON_USERS = 5
-# A user's movies are paired in chunks of about this many, so that no task gets all pairs of a busy user.
-CHUNK_MOVIES = 128
+# A chunk has at most about this many movies and cells. A movie with over half as many cells is split by user.
+CHUNK_MOVIES = 2**17
+CHUNK_CELLS = 3_000_000
+# Smaller chunks keep all cores busy, but none is made smaller than this.
+MIN_CHUNK_CELLS = 50_000
+# A user with more movies than this in a chunk is worth keeping in reserve, which spares most of their products.
+BUSY_MOVIES = 512
 
 
 def similar_movies(
@@ -40,59 +45,38 @@ def similar_movies(
         raise ValueError("A list needs at least one place, and neighbours at least one common user")
     scored = model.score(ratings.where("user_id IS NOT NULL"), catalogue, beside=[catalogue.select(listed="true")])
     means = scored.where("listed").groupBy("user_id", "movie_id").agg(*named(value=rounded("avg(resid)")))
-    cells = materialise(means)
-    users = Dimension.stage(cells.groupBy("user_id").agg(*named(n="count(*)")), "user_id", total="coalesce(sum(n), 0)")
-    active = lookup(cells, users, skew=Skew.from_counts(users.frame, ["user_id"], users.totals["total"]))
-    # Every task keeps only its own busiest users of a movie, so a popular movie's cells never meet.
-    turn = "row_number() OVER (PARTITION BY movie_id ORDER BY n DESC, user_id) AS turn"
-    busiest = active.selectExpr("*", turn).where(f"turn < {min_common}")
-    turns = range(1, min_common)
-    reserve = {f"{part}_{i}": f"max(IF(turn = {i}, {part}, NULL))" for i in turns for part in ("user_id", "value")}
-    sums = cells.groupBy("movie_id").agg(*named(raters="count(*)", squares="sum(value * value)"))
-    vectors = sums.unionByName(busiest, allowMissingColumns=True).groupBy("movie_id")
-    described = vectors.agg(*named(n="max(raters)", norm="sqrt(max(squares))", **reserve))
-    movies = Dimension.stage(described.where(f"n >= {min_common} AND norm > 0"), "movie_id")
-    popular = Skew.from_counts(movies.frame, ["movie_id"], users.totals["total"])
-    in_reserve = " OR ".join(f"user_id = user_id_{i}" for i in turns) or "false"
-    marked = lookup(cells, movies.select(*reserve), how="inner", skew=popular)
-    kept = marked.selectExpr(*cells.columns, f"{in_reserve} AS reserved")
-
-    def side(name: str) -> Dimension:
-        table = movies.select(**{name: "movie_id"}, **{f"{name}_{column}": column for column in ("norm", *reserve)})
-        return Dimension(table.frame.drop("movie_id"), (name,), table.size)
-
-    def from_reserves(i: int) -> str:
-        return f"a_value_{i} * CASE a_user_id_{i} {' '.join(f'WHEN b_user_id_{j} THEN b_value_{j}' for j in turns)} END"
+    with releasing_shuffles(ratings.sparkSession):
+        chunks = _in_chunks(materialise(means), min_common)
+    left, right = chunks.toDF("first", "left"), chunks.toDF("second", "right")
+    meetings = left.crossJoin(right.hint("shuffle_replicate_nl")).where("first <= second")
+    found = materialise(meetings.mapInArrow(lambda rows: closest_pairs(rows, length, min_common), PAIRS))
 
-    # A movie is in at most one pair per other movie, so these joins have no overwhelming key.
-    pairs = lookup(_inner_products(kept, users), side("a"), side("b"), how="inner", skew=EVEN)
-    dot = " + ".join(["dot", *(f"coalesce({from_reserves(i)}, 0)" for i in turns)])
-    n_common = " + ".join(["n", *(f"int({from_reserves(i)} IS NOT NULL)" for i in turns)])
-    close = pairs.where(f"{n_common} >= {min_common} AND {dot} > 0").selectExpr(
+    parts = found.where("is_part").groupBy(*named(low="least(a, b)", high="greatest(a, b)"))
+    summed = parts.agg(*named(n="sum(n)", dot="sum(dot)", norms="max(norms)"))
+    pairs = found.where("NOT is_part").drop("is_part").union(summed)
+    close = pairs.where(f"n >= {min_common} AND dot > 0").selectExpr(
         f"inline({array([record(movie_id='a', similar_id='b'), record(movie_id='b', similar_id='a')])})",
-        f"{n_common} AS n_common",
-        f"{rounded(f'({dot}) / (a_norm * b_norm)')} AS similarity",
+        "n AS n_common",
+        f"{rounded('dot / norms')} AS similarity",
     )
     place = "row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS place"
     ranked = close.where("similarity > 0").selectExpr("movie_id", place, "similar_id", "n_common", "similarity")
     return ranked.where(f"place <= {length}")
 
 
-def _inner_products(cells: DataFrame, users: Dimension) -> DataFrame:
-    """For the movies ``a < b`` that come up, the number ``n`` and the sum ``dot`` of the products that users form."""
-    busy = Dimension.stage(users.frame.where(f"n > {CHUNK_MOVIES}"), "user_id")
-    counted = lookup(cells, busy, skew=Skew.from_counts(busy.frame, ["user_id"], users.totals["total"]))
-    chunks = f"coalesce(ceil(n / {CHUNK_MOVIES}), 1)"
-    listed = counted.groupBy("user_id", *named(chunks=chunks, chunk=f"pmod(xxhash64(movie_id), {chunks})"))
-    listed = materialise(listed.agg(*named(rated="collect_list(struct(movie_id, value, reserved))")))
+def _in_chunks(cells: DataFrame, min_common: int) -> DataFrame:
+    """The cells as stored ``CHUNKS``, one to a partition."""
+    piece = CHUNK_CELLS // 2
+    vectors = cells.groupBy("movie_id").agg(*named(n="count(*)", norm="sqrt(sum(value * value))"))
+    movies = Dimension.stage(vectors, "movie_id", total="coalesce(sum(n), 0)", large=f"count_if(n > {piece})")
+    total, cores = movies.totals["total"], cells.sparkSession.sparkContext.defaultParallelism
+    parallel = min(total // MIN_CHUNK_CELLS, math.ceil(math.sqrt(2 * cores)))
+    count = max(math.ceil(total / CHUNK_CELLS), math.ceil(movies.size.rows / CHUNK_MOVIES), parallel, 1)
 
-    # Each chunk's movies that don't hold the user in reserve meet every chunk under a join key of its own.
-    keys, tasks = ["user_id", "own", "other"], shuffle_partitions(cells.sparkSession)
-    every_chunk, free = "explode(sequence(0L, chunks - 1))", "filter(rated, cell -> NOT cell.reserved) AS xs"
-    leading = listed.selectExpr("*", free).where("size(xs) > 0")
-    first = leading.selectExpr("user_id", "chunk AS own", f"{every_chunk} AS other", "xs")
-    second = listed.selectExpr("user_id", f"{every_chunk} AS own", "chunk AS other", "rated AS ys")
-    met = first.repartition(tasks, *keys).join(second.repartition(tasks, *keys).hint("merge"), keys)
-    pairs = met.selectExpr("ys", "inline(xs) AS (x, p, unused)").selectExpr("x", "p", "inline(ys) AS (y, q, reserved)")
-    once = pairs.where("reserved OR x < y").groupBy(*named(a="least(x, y)", b="greatest(x, y)"))
-    return once.agg(*named(n="count(*)", dot="sum(p * q)", comes_up="bool_or(NOT reserved)")).where("comes_up")
+    large = movies.where(f"n > {piece}", movies.totals["large"])
+    split = large.select("norm", pieces=f"ceil(n / {piece})")
+    marked = lookup(cells, split, skew=Skew.from_counts(large.frame, large.keys, total))
+    chunk = f"int((pmod(xxhash64(movie_id), {count}) + pmod(xxhash64(user_id), coalesce(pieces, 1))) % {count})"
+    placed = marked.select(*named(chunk=chunk, user_id="bigint(user_id)", movie_id="bigint(movie_id)"), "value", "norm")
+    by_chunk, busy = placed.repartitionById(count, "chunk").groupBy("chunk"), BUSY_MOVIES
+    return checkpoint(by_chunk.applyInArrow(lambda rows: pack_chunk(rows, min_common, busy), CHUNKS))

@@ -4,16 +4,17 @@ import pyarrow as pa
 import pytest
 
 from starcast.llm import corpus
+from starcast.sources import scratch
 
 
 def test_last_of_two_overlapping_steps_restores_the_shuffle_setting(spark):
-    before = spark.conf.get(corpus._RELEASE_SHUFFLES)
-    first, second = corpus._releasing_shuffles(spark), corpus._releasing_shuffles(spark)
+    before = spark.conf.get(scratch._RELEASE_SHUFFLES)
+    first, second = corpus.releasing_shuffles(spark), corpus.releasing_shuffles(spark)
     with first:
         second.__enter__()
-    assert spark.conf.get(corpus._RELEASE_SHUFFLES) == "true" != before
+    assert spark.conf.get(scratch._RELEASE_SHUFFLES) == "true" != before
     second.__exit__(None, None, None)
-    assert spark.conf.get(corpus._RELEASE_SHUFFLES) == before
+    assert spark.conf.get(scratch._RELEASE_SHUFFLES) == before
 
 
 @pytest.mark.parametrize(("own_limit", "longest_batch"), [(None, 21), ("8m", 84)])
