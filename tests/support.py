@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.sources.files import Folder
+from starcast.sources.scratch import shared_folder
 from starcast.sources.tables import SCHEMAS
 
 # Two values that are each rounded to nine decimals can differ by one step.
@@ -116,6 +118,12 @@ def largest_partition_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def checkpoint_folders(spark: SparkSession) -> set[str]:
+    """The names of the session's checkpoints that are on disk now."""
+    shared_folder(spark)
+    return set(Folder(spark, spark.sparkContext.getCheckpointDir()).names())
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
