@@ -220,7 +220,9 @@ def _lookup_as_trained(rows: DataFrame, table: Dimension, total: int, *columns:
 
 
 def _skew_of(table: Dimension, total: int) -> Skew:
-    return Skew.from_counts(table.frame, table.keys, total)
+    """Users and movies are looked up for rows as they are stored, and all else for rows that have been joined."""
+    known = Skew.of_stored_rows if table.keys in ((USER.key,), (MOVIE.key,)) else Skew.from_counts
+    return known(table.frame, table.keys, total)
 
 
 def _fit_movies(ratings: DataFrame, lam: float, user_lam: float, scale: tuple[float, float]) -> AdditiveModel:

@@ -5,6 +5,8 @@ The plan follows from measured sizes:
 * a table within the session's broadcast threshold is broadcast, and the rows don't move;
 * a larger table is sent to the rows' buckets if they are stored by its key, and again the rows don't move;
 * or it is first cut down to the wanted keys if the rows are few, as in a micro-batch;
+* or, if the rows' counts per key are known, the entries of the commonest keys are broadcast, as many as fit
+  the threshold, and only the rows of the other keys move;
 * otherwise both sides are shuffled, and the rows of each hot key are spread over several tasks.
 
 Null is a key like any other in all of them.
@@ -12,7 +14,7 @@ Null is a key like any other in all of them.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import groupby
 from typing import Any
 
@@ -22,7 +24,7 @@ from pyspark.sql.types import StringType
 
 from starcast.functions.sql import named
 from starcast.operators.placement import Placement
-from starcast.operators.skew import SALT, Skew
+from starcast.operators.skew import SALT, Skew, among
 from starcast.session import broadcast_limit, shuffle_partitions
 from starcast.sources.scratch import checkpoint_with_totals
 from starcast.sources.sizes import Size
@@ -32,6 +34,8 @@ from starcast.sources.store import Version
 FEW_ROWS_RATIO = 10
 # A shuffled table is hashed instead of sorted while a partition's share of it stays below this.
 MAX_HASHED_PARTITION_BYTES = 32 * 2**20
+# Entries of average size fill this part of the threshold, which leaves room for common keys that have longer ones.
+COMMON_FILL = 0.9
 
 # The skew of a join's rows: alike for all keys, by the keys that it is known for, or unknown.
 KnownSkew = Skew | Mapping[tuple[str, ...], Skew] | None
@@ -88,12 +92,56 @@ class Dimension:
         return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
 
+# Some of a join's rows, and the tables that have their entries.
+_Part = tuple[DataFrame, Sequence[Dimension]]
+
+
 def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: KnownSkew = None) -> DataFrame:
     """Join each table to ``rows`` on that table's keys, numbers or strings that ``rows`` must already have.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Neighbouring tables with the same keys
     share one shuffle of the rows. Pass ``skew`` if it is known, to save a look at the rows.
     """
+    parts, large = [(rows, tables)], dict.fromkeys(table.keys for table in tables if not table.fits_broadcast)
+    if not rows.isStreaming and not any(Placement.of(rows, keys) for keys in large):
+        for keys in large:
+            if spread := _skew_by(skew, keys):
+                parts = _split_at_common_keys(parts, keys, spread)
+    return reduce(DataFrame.unionByName, (_join_all(part, its_tables, how, skew) for part, its_tables in parts))
+
+
+def join_salted(salted: DataFrame, tables: Sequence[Dimension], how: str, skew: Skew) -> DataFrame:
+    """Join tables with the same keys to rows from ``skew.salt``, by shuffling both sides."""
+    for table in tables:
+        strategy = _shuffle_strategy(table, shuffle_partitions(salted.sparkSession))
+        salted = _join(salted, skew.replicate(table.frame, table.keys), _salted_keys(table.keys, skew), how, strategy)
+    return salted.drop(SALT)
+
+
+def partition_for_joins(rows: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
+    """Salt and partition rows so that, once they are cached, ``join_salted`` moves only the tables."""
+    salted = skew.salt(rows, keys)
+    parts = (F.expr(f"coalesce({key}, {_blank(salted, key)})") for key in _salted_keys(keys, skew))
+    return salted.repartition(shuffle_partitions(rows.sparkSession), *parts)
+
+
+def _skew_by(skew: KnownSkew, keys: tuple[str, ...]) -> Skew | None:
+    return skew.get(keys) if isinstance(skew, Mapping) else skew
+
+
+def _split_at_common_keys(parts: list[_Part], keys: tuple[str, ...], skew: Skew) -> list[_Part]:
+    """Set the rows of the commonest keys apart, with the large tables on these keys cut down to their entries."""
+    large = {i: table for i, table in enumerate(parts[0][1]) if table.keys == keys and not table.fits_broadcast}
+    room = COMMON_FILL * broadcast_limit(parts[0][0].sparkSession)
+    common = skew.commonest(min(room * table.size.rows / max(table.bytes, 1) for table in large.values()))
+    if common is None:
+        return parts
+    cut = {i: Dimension.stage(among(table.frame, keys, common), *keys) for i, table in large.items()}
+    staying = [(among(rows, keys, common), [cut.get(*entry) for entry in enumerate(tables)]) for rows, tables in parts]
+    return [(among(rows, keys, common, wanted=False), tables) for rows, tables in parts] + staying
+
+
+def _join_all(rows: DataFrame, tables: Sequence[Dimension], how: str, skew: KnownSkew) -> DataFrame:
     joined = rows
     small = [table for table in tables if table.fits_broadcast]
     large = [table for table in tables if not table.fits_broadcast]
@@ -104,7 +152,7 @@ def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: KnownSk
             for table in group:
                 joined = _join_in_place(joined, table, how, placement, pieces)
             continue
-        spread = (skew.get(keys) if isinstance(skew, Mapping) else skew) or Skew.probe(rows, keys)
+        spread = _skew_by(skew, keys) or Skew.probe(rows, keys)
         needed = _cut_to_wanted_keys(list(group), rows, spread)
         small += [table for table in needed if table.fits_broadcast]
         if shuffled := [table for table in needed if not table.fits_broadcast]:
@@ -115,21 +163,6 @@ def lookup(rows: DataFrame, *tables: Dimension, how: str = "left", skew: KnownSk
     return joined
 
 
-def join_salted(salted: DataFrame, tables: Sequence[Dimension], how: str, skew: Skew) -> DataFrame:
-    """Join tables with the same keys to rows from ``skew.salt``, by shuffling both sides."""
-    for table in tables:
-        strategy = _shuffle_strategy(table, shuffle_partitions(salted.sparkSession))
-        salted = _join(salted, skew.replicate(table.frame, table.keys), _salted_keys(table.keys, skew), how, strategy)
-    return salted.drop(SALT)
-
-
-def partition_for_joins(rows: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
-    """Salt and partition rows so that, once they are cached, ``join_salted`` moves only the tables."""
-    salted = skew.salt(rows, keys)
-    parts = (F.expr(f"coalesce({key}, {_blank(salted, key)})") for key in _salted_keys(keys, skew))
-    return salted.repartition(shuffle_partitions(rows.sparkSession), *parts)
-
-
 def _cut_to_wanted_keys(tables: list[Dimension], rows: DataFrame, skew: Skew) -> list[Dimension]:
     """For few rows, filter the tables in place by the rows' keys instead of shuffling them."""
     keys = tables[0].keys

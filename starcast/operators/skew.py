@@ -1,8 +1,10 @@
 """Finding the keys that would overload a task, and cutting their rows into pieces."""
 
 import math
+from bisect import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ PIECE_SHARE = 0.25
 PROBE_SHARE = 0.01
 # A key seen no more often than this is never cut.
 MIN_PIECE = 10
+# The commonest keys are worth a scan of their own if they have more than this share of the rows.
+COMMON_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -29,16 +33,25 @@ class Skew:
     ``hot`` has the hash of each key that is too large for one task, and the number of pieces to cut
     it into. Whatever the data, it has at most ``1 / PIECE_SHARE`` rows per shuffle partition, so it
     can always be broadcast. It is None if no key is hot.
+
+    ``counts`` has every key's ``_hash`` and number ``n`` of rows, if known, for rows that are cheap to read again.
     """
 
     hot: DataFrame | None = None
     estimated_rows: float = math.inf
+    counts: DataFrame | None = None
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], total: int, most: float = math.inf) -> "Skew":
         """The skew of ``total`` rows whose number ``n`` per key is already known, and is at ``most`` that."""
         return cls(_hot_keys(counts, _key_hash(counts, keys), total, most))
 
+    @classmethod
+    def of_stored_rows(cls, counts: DataFrame, keys: Sequence[str], total: int, most: float = math.inf) -> "Skew":
+        """Like ``from_counts``, for rows that a join may read once for their common keys and once for the rest."""
+        hashed = counts.selectExpr(f"{_key_hash(counts, keys)} AS _hash", "n")
+        return cls(_hot_keys(hashed, "_hash", total, most), counts=hashed)
+
     @classmethod
     def from_pieces(cls, rows: DataFrame, keys: Sequence[str], piece: str) -> "Skew | None":
         """The skew of rows that were cut earlier, and have their salt in ``piece``; None if some have none."""
@@ -59,6 +72,17 @@ class Skew:
         )
         return cls(_hot_keys(counts, "_hash", **seen, tasks=tasks), seen["total"] / PROBE_SHARE)
 
+    def commonest(self, limit: float) -> DataFrame | None:
+        """The hashes of at most ``limit`` keys with the most rows; None if they are unknown or have too few."""
+        if self.counts is None or limit < 1:
+            return None
+        # Keys have at most sqrt(2 * rows) different sizes.
+        sizes = sorted(self.counts.groupBy("n").count().collect(), reverse=True)
+        chosen = sizes[: bisect(list(accumulate(keys for _, keys in sizes)), limit)]
+        if sum(n * keys for n, keys in chosen) <= COMMON_SHARE * sum(n * keys for n, keys in sizes):
+            return None
+        return self.counts.where(f"n >= {chosen[-1].n}").select("_hash")
+
     def salt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """If any key is hot, add the salt: the piece of its key that each row belongs to.
 
@@ -89,6 +113,12 @@ class Skew:
 EVEN = Skew()
 
 
+def among(frame: DataFrame, keys: Sequence[str], hashes: DataFrame, wanted: bool = True) -> DataFrame:
+    """The rows whose keys have one of the hashes from ``Skew.commonest`` or, if those aren't ``wanted``, all others."""
+    listed = F.expr(f"{_key_hash(frame, keys)} = _hash")
+    return frame.join(hashes.hint("broadcast"), listed, "left_semi" if wanted else "left_anti")
+
+
 def _hot_keys(counts: DataFrame, key_hash: str, total: int, most: float, tasks: int | None = None) -> DataFrame | None:
     piece = max(total * PIECE_SHARE / (tasks or shuffle_partitions(counts.sparkSession)), MIN_PIECE)
     if most <= piece:

@@ -37,7 +37,7 @@ def age_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What movie, user and genres effects leave of each training rating, beside its time features."""
     data = DataFolder(spark, data_dir)
-    scored = data.fit(BASE_TERMS).score(data.ratings, data.catalogue)
+    scored = data.fit(BASE_TERMS).score(data.ratings, data.catalogue, as_trained=True)
     times = ("rating_year", "rating_month", "rating_hour", "years_old")
     return scored.selectExpr("rating_id", "user_id", "movie_id", "rating", *times, f"{rounded('resid')} AS resid")
 
