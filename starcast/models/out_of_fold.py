@@ -39,7 +39,8 @@ def predict_out_of_fold(
         return f"CASE fold {' '.join(f'WHEN {f} THEN {value}' for f, value in values.items())} END"
 
     def effects(name: str, sums: Dimension, shrinkage: float, **further: str) -> Dimension:
-        skew[sums.keys] = Skew.from_counts(sums.frame, sums.keys, sums.totals["total"], sums.totals["most"])
+        known = Skew.of_stored_rows if sums.keys in (("user_id",), ("movie_id",)) else Skew.from_counts
+        skew[sums.keys] = known(sums.frame, sums.keys, sums.totals["total"], sums.totals["most"])
         above_mean = {f: f"try_divide(sum_{f} - n_{f} * {mu[f]}, n_{f} + {double(shrinkage)})" for f in numbers}
         return sums.select(**{f"{name}_{f}": f"coalesce({above_mean[f]}, 0)" for f in numbers}, **further)
 

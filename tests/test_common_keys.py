@@ -5,7 +5,7 @@ import pytest
 
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN, Skew
-from starcast.queries import fitting, fitting_sql
+from starcast.queries import fitting, fitting_sql, refinements, refinements_sql
 from tests.support import above_scan, assert_matches_sql, assert_same_rows, spark_settings, write_tables
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -49,3 +49,8 @@ def test_only_the_rows_of_rare_keys_are_shuffled(spark, skewed_dir, splits, how)
 def test_residuals_leave_common_keys_in_place_both_in_fitting_and_in_scoring(spark, skewed_dir, splits):
     assert_matches_sql(fitting.training_residuals(spark, skewed_dir), skewed_dir, fitting_sql.TRAINING_RESIDUALS)
     assert len(splits) == 4
+
+
+def test_out_of_fold_predictions_leave_common_keys_in_place(spark, skewed_dir, splits):
+    assert_matches_sql(refinements.calibration_by_step(spark, skewed_dir), skewed_dir, refinements_sql.RELIABILITY)
+    assert len(splits) == 5
