@@ -56,7 +56,8 @@ def screen_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error with hour, month, movie age or nothing as the fourth effect."""
     data = DataFolder(spark, data_dir)
     model = data.fit(BASE_TERMS)
-    return accuracy.screen_time_terms(*(model.score(rows, data.catalogue) for rows in (data.ratings, data.holdout)))
+    training = model.score(data.ratings, data.catalogue, as_trained=True)
+    return accuracy.screen_time_terms(training, model.score(data.holdout, data.catalogue))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

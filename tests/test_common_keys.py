@@ -5,7 +5,7 @@ import pytest
 
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN, Skew
-from starcast.queries import fitting, fitting_sql, refinements, refinements_sql
+from starcast.queries import fitting, fitting_sql, refinements, refinements_sql, validation, validation_sql
 from tests.support import above_scan, assert_matches_sql, assert_same_rows, spark_settings, write_tables
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -54,3 +54,8 @@ def test_residuals_leave_common_keys_in_place_both_in_fitting_and_in_scoring(spa
 def test_out_of_fold_predictions_leave_common_keys_in_place(spark, skewed_dir, splits):
     assert_matches_sql(refinements.calibration_by_step(spark, skewed_dir), skewed_dir, refinements_sql.RELIABILITY)
     assert len(splits) == 5
+
+
+def test_screening_time_effects_leaves_common_keys_in_place(spark, skewed_dir, splits):
+    assert_matches_sql(validation.screen_time_effects(spark, skewed_dir), skewed_dir, validation_sql.TIME_EFFECT_SCREEN)
+    assert len(splits) == 4
