@@ -90,7 +90,7 @@ def genre_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's liking for each single genre, beyond what the additive model explains."""
     data = DataFolder(spark, data_dir)
-    return effects.genre_affinity(data.fit().score(data.ratings, data.catalogue))
+    return effects.genre_affinity(data.fit().score(data.ratings, data.catalogue, as_trained=True))
 
 
 def _residual_by(data: DataFolder, time: Term) -> DataFrame:

@@ -59,3 +59,8 @@ def test_out_of_fold_predictions_leave_common_keys_in_place(spark, skewed_dir, s
 def test_screening_time_effects_leaves_common_keys_in_place(spark, skewed_dir, splits):
     assert_matches_sql(validation.screen_time_effects(spark, skewed_dir), skewed_dir, validation_sql.TIME_EFFECT_SCREEN)
     assert len(splits) == 4
+
+
+def test_genre_affinity_leaves_common_keys_in_place(spark, skewed_dir, splits):
+    assert_matches_sql(fitting.user_genre_affinity(spark, skewed_dir), skewed_dir, fitting_sql.GENRE_AFFINITY)
+    assert len(splits) == 4
