@@ -91,7 +91,8 @@ def taste_patterns(
     identified = ratings.where(_IDENTIFIED).selectExpr("user_id", "movie_id", "rating")
     model = fit_additive_model(identified, terms=(MOVIE, USER), lam=lam)
     users, movies = most_active(identified, share)
-    kept = model.score(identified, beside=(users, movies)).where("user_rank IS NOT NULL AND movie_rank IS NOT NULL")
+    scored = model.score(identified, beside=(users, movies), as_trained=True)
+    kept = scored.where("user_rank IS NOT NULL AND movie_rank IS NOT NULL")
     cells = materialise(kept.groupBy("user_id", "movie_id").agg(*named(value="avg(resid)")))
     filled = cells.selectExpr("movie_id").distinct()
     with SparseMatrix(cells, "user_id", "movie_id") as matrix:

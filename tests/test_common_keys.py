@@ -5,8 +5,8 @@ import pytest
 
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN, Skew
-from starcast.queries import fitting, fitting_sql, refinements, refinements_sql, validation, validation_sql
-from tests.support import above_scan, assert_matches_sql, assert_same_rows, spark_settings, write_tables
+from starcast.queries import fitting, fitting_sql, refinements, refinements_sql, tastes, validation, validation_sql
+from tests.support import above_scan, assert_matches_sql, assert_same_rows, rows_of, spark_settings, write_tables
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -64,3 +64,13 @@ def test_screening_time_effects_leaves_common_keys_in_place(spark, skewed_dir, s
 def test_genre_affinity_leaves_common_keys_in_place(spark, skewed_dir, splits):
     assert_matches_sql(fitting.user_genre_affinity(spark, skewed_dir), skewed_dir, fitting_sql.GENRE_AFFINITY)
     assert len(splits) == 4
+
+
+def test_patterns_leave_common_keys_in_place(spark, skewed_dir, splits):
+    def strengths() -> list[tuple]:
+        return rows_of(tastes.matrix_patterns(spark, skewed_dir).drop("loading"))
+
+    split = strengths()
+    assert len(splits) == 3
+    with spark_settings(spark, {THRESHOLD: "64m"}):
+        assert_same_rows(split, strengths(), tolerance=1e-6)
