@@ -112,6 +112,21 @@ def scan_metrics(frame: DataFrame, column: str) -> dict[str, int]:
     return {name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")}
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows the shuffles of a collected frame wrote, without those that filled a cache."""
+
+    def written(step) -> int:
+        name = step.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return written(step.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(written(step.children().apply(i)) for i in range(step.children().size()))
+
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def largest_partition_share(frame: DataFrame) -> float:
     """The share of all rows that the fullest partition holds."""
     sizes = [row["count"] for row in frame.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
