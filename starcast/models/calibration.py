@@ -24,7 +24,6 @@ from starcast.operators.lookup import Dimension
 from starcast.operators.quantiles import order_statistics
 from starcast.operators.splits import deal_folds
 from starcast.session import concurrently
-from starcast.sources.scratch import materialise
 from starcast.sources.store import Store, Version
 
 COVERAGE = 0.9
@@ -115,7 +114,7 @@ def calibrate(
 
     def predict_unseen() -> DataFrame:
         folded = ratings if "fold" in ratings.columns else deal_folds(ratings, folds)
-        return materialise(predict_out_of_fold(folded, catalogue, folds, lam).select("rating", "raw_pred", "user_n"))
+        return predict_out_of_fold(folded, catalogue, folds, lam, keep=["rating"])
 
     fit_whole = partial(fit_additive_model, ratings, catalogue, lam=lam)
     unseen, base = concurrently(ratings.sparkSession, predict_unseen, fit_whole)

@@ -1,19 +1,24 @@
 """Predicting every rating by the full additive model of the other folds.
 
 The folds' models are not fitted one by one. Every table has a column per fold, in which the fold's own rows
-count for nothing, so all of them take the three scans of a single fit, and a fourth applies them.
+count for nothing, so all of them take the three scans of a single fit, and a fourth applies them. Where the
+movies' columns are too many to broadcast, the ratings are dealt to blocks of users once, and stay there for all scans.
 """
 
+from collections.abc import Sequence
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 
 from starcast.defaults import FOLDS, LAMBDA, RATING_SCALE
 from starcast.functions.numeric import on_scale, rounded
 from starcast.functions.sql import double, named
-from starcast.models.features import with_features
+from starcast.models.features import YEARS_OLD, with_features, with_time_features
+from starcast.operators.blocks import Blocks, worth_blocks
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.placement import placement_columns, sums_per_key
 from starcast.operators.skew import EVEN, Skew
-from starcast.sources.scratch import checkpoint
+from starcast.sources.scratch import checkpoint, materialise
 
 
 def predict_out_of_fold(
@@ -23,10 +28,12 @@ def predict_out_of_fold(
     lam: float = LAMBDA,
     user_lam: float | None = None,
     scale: tuple[float, float] = RATING_SCALE,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """The ratings on the scale, which have a ``fold`` from 1 to ``folds``, with their unclamped ``raw_pred``.
 
     An effect that the other folds haven't seen counts as zero. ``user_n`` is the user's number of ratings there.
+    The result is stored, with all columns of the ratings or only those to ``keep``.
     """
     rows, numbers = folded.where(on_scale(scale=scale)), range(1, folds + 1)
 
@@ -49,23 +56,50 @@ def predict_out_of_fold(
     mu = {f: double(movies.totals[f"mu_{f}"]) for f in numbers}
     b_i = effects("b_i", movies, lam)
 
-    placed = placement_columns(rows) if b_i.fits_broadcast else []
-    narrow = lookup(rows.select("user_id", "movie_id", "rating", "fold", *placed), b_i, skew=skew)
-    users = _summed(narrow, "user_id", outside("rating - b_i_{f}"))
-    b_u = effects("b_u", users, lam if user_lam is None else user_lam, **{f"user_n_{f}": f"n_{f}" for f in numbers})
+    kept, total = list(folded.columns if keep is None else keep), movies.totals["total"]
+    in_blocks = not b_i.fits_broadcast and worth_blocks(total) and not placement_columns(rows)
+    used = {"user_id", "movie_id", "rating", "ts", "fold", *kept, *placement_columns(rows)}
+    rows = rows.drop("title", "genres") if catalogue else rows
+    rows = rows.select(*(name for name in rows.columns if name in used | {"title", "genres"}))
+    with Blocks(rows, "user_id", total).cached() if in_blocks else nullcontext() as blocks:
+        after_movies = outside("rating - b_i_{f}")
+        if blocks:
+            details = ["genres", "release_year", *({"title"} & used)]
+            with_movies = blocks.attach(blocks.rows, b_i, *([catalogue.select(*details)] if catalogue else []))
+            users = _staged(blocks.sums(with_movies, **after_movies), "user_id")
+        else:
+            placed = placement_columns(rows) if b_i.fits_broadcast else []
+            narrow = lookup(rows.select("user_id", "movie_id", "rating", "fold", *placed), b_i, skew=skew)
+            users = _summed(narrow, "user_id", after_movies)
+        b_u = effects("b_u", users, lam if user_lam is None else user_lam, **{f"user_n_{f}": f"n_{f}" for f in numbers})
 
-    described = with_features(rows, catalogue, b_u, b_i, skew=skew)
-    cells = checkpoint(sums_per_key(described, "genres", "years_old", **outside("rating - b_i_{f} - b_u_{f}")))
-    as_they_are = {name: name for name in cells.columns[2:]}
-    b_g = effects("b_g", _summed(cells, "genres", as_they_are), 0)
-    after_genres = {**as_they_are, **{f"sum_{f}": f"sum_{f} - n_{f} * b_g_{f}" for f in numbers}}
-    b_t = effects("b_t", _summed(lookup(cells, b_g, skew=EVEN), "years_old", after_genres), 0)
+        if not blocks:
+            described = with_features(rows, catalogue, b_u, b_i, skew=skew)
+        elif catalogue:
+            dated = with_time_features(blocks.attach(with_movies, b_u))
+            described = dated.withColumn("years_old", *named(years_old=YEARS_OLD))
+        else:
+            described = with_features(blocks.attach(with_movies, b_u), None)
+        cells = checkpoint(sums_per_key(described, "genres", "years_old", **outside("rating - b_i_{f} - b_u_{f}")))
+        as_they_are = {name: name for name in cells.columns[2:]}
+        b_g = effects("b_g", _summed(cells, "genres", as_they_are), 0)
+        after_genres = {**as_they_are, **{f"sum_{f}": f"sum_{f} - n_{f} * b_g_{f}" for f in numbers}}
+        b_t = effects("b_t", _summed(lookup(cells, b_g, skew=EVEN), "years_old", after_genres), 0)
 
-    raw_pred = own({f: f"{mu[f]} + b_i_{f} + b_u_{f} + b_g_{f} + b_t_{f}" for f in numbers})
-    results = named(raw_pred=rounded(raw_pred), user_n=own({f: f"user_n_{f}" for f in numbers}))
-    return lookup(described, b_g, b_t, skew=skew).select(*folded.columns, *results)
+        # Should the genres need a shuffle too, a rating takes only its own fold's values along.
+        own_values = named(
+            _so_far=own({f: f"{mu[f]} + b_i_{f} + b_u_{f}" for f in numbers}),
+            _user_n=own({f: f"user_n_{f}" for f in numbers}),
+        )
+        raw_pred = own({f: f"_so_far + b_g_{f} + b_t_{f}" for f in numbers})
+        complete = lookup(described.select("*", *own_values), b_g, b_t, skew=skew)
+        return materialise(complete.select(*kept, *named(raw_pred=rounded(raw_pred), user_n="_user_n")))
 
 
 def _summed(rows: DataFrame, key: str, terms: dict[str, str], **totals: str) -> Dimension:
+    return _staged(sums_per_key(rows, key, **terms), key, **totals)
+
+
+def _staged(sums: DataFrame, key: str, **totals: str) -> Dimension:
     spread = {"total": "coalesce(sum(n), 0)", "most": "coalesce(max(n), 0)"}
-    return Dimension.stage(sums_per_key(rows, key, **terms), key, **spread, **totals)
+    return Dimension.stage(sums, key, **spread, **totals)
