@@ -18,6 +18,7 @@ from starcast.defaults import FOLDS, LAMBDA
 from starcast.functions.numeric import clamped, on_scale, rounded
 from starcast.functions.sql import array, double
 from starcast.models.additive import AdditiveModel, fit_additive_model
+from starcast.models.features import dated_by_year
 from starcast.models.out_of_fold import predict_out_of_fold
 from starcast.operators.isotonic import IsotonicMap, fit_isotonic
 from starcast.operators.lookup import Dimension
@@ -113,7 +114,8 @@ def calibrate(
     ratings = ratings.where(on_scale())
 
     def predict_unseen() -> DataFrame:
-        folded = ratings if "fold" in ratings.columns else deal_folds(ratings, folds)
+        narrow = dated_by_year(ratings)
+        folded = narrow if "fold" in narrow.columns else deal_folds(narrow, folds)
         return predict_out_of_fold(folded, catalogue, folds, lam, keep=["rating"])
 
     fit_whole = partial(fit_additive_model, ratings, catalogue, lam=lam)

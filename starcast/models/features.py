@@ -19,8 +19,18 @@ def as_catalogue(movies: DataFrame) -> Dimension:
     return entries.select("title", "genres", release_year=release_year())
 
 
+def dated_by_year(rows: DataFrame) -> DataFrame:
+    """Replace ``ts`` by ``rating_year``, which is all that a movie's age needs and far smaller in a shuffle."""
+    return rows.withColumn("rating_year", F.expr(utc_year())).drop("ts")
+
+
 def with_time_features(rows: DataFrame) -> DataFrame:
-    """Add ``rated_at``, ``rating_year``, ``rating_month`` and ``rating_hour`` from ``ts``, in UTC."""
+    """Add ``rated_at``, ``rating_year``, ``rating_month`` and ``rating_hour`` from ``ts``, in UTC.
+
+    Rows that are ``dated_by_year`` stay as they are.
+    """
+    if "rating_year" in rows.columns and "ts" not in rows.columns:
+        return rows
     return rows.selectExpr(
         "*",
         f"{utc_datetime()} AS rated_at",

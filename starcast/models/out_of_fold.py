@@ -59,6 +59,7 @@ def predict_out_of_fold(
     kept, total = list(folded.columns if keep is None else keep), movies.totals["total"]
     in_blocks = not b_i.fits_broadcast and worth_blocks(total) and not placement_columns(rows)
     used = {"user_id", "movie_id", "rating", "ts", "fold", *kept, *placement_columns(rows)}
+    used |= set() if "ts" in rows.columns else {"rating_year"}
     rows = rows.drop("title", "genres") if catalogue else rows
     rows = rows.select(*(name for name in rows.columns if name in used | {"title", "genres"}))
     with Blocks(rows, "user_id", total).cached() if in_blocks else nullcontext() as blocks:

@@ -47,7 +47,7 @@ def with_position(frame: DataFrame, *order: str | Column) -> DataFrame:
     Rows are sorted into ranges and counted within them. Only one count per range is collected,
     to find where each range starts.
     """
-    ranges = materialise(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _row"))
+    ranges = materialise(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _row"), compact=True)
     range_of = f"int(shiftright(_row, {_ROW_BITS}))"
     counts = dict(ranges.groupBy(F.expr(range_of)).count().collect())
     starts = accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=1)
