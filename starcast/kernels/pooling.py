@@ -11,6 +11,14 @@ import pyarrow as pa
 FIELDS = ("low", "high", "n", "total")
 
 
+def sum_ties(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of points ``x``, ``y`` into one row per ``x``, with its number ``n`` and ``total`` of values."""
+    for batch in batches:
+        x, place = np.unique(batch["x"].to_numpy() + 0.0, return_inverse=True)
+        total = np.bincount(place, batch["y"].to_numpy()).astype(float)
+        yield pa.record_batch({"x": x, "n": np.bincount(place).astype(float), "total": total})
+
+
 def pool(blocks: np.ndarray) -> np.ndarray:
     """Merge neighbours until the means rise strictly. Blocks are the rows, in ascending order."""
     while len(blocks) > 1:

@@ -93,7 +93,8 @@ def predict_out_of_fold(
             _user_n=own({f: f"user_n_{f}" for f in numbers}),
         )
         raw_pred = own({f: f"_so_far + b_g_{f} + b_t_{f}" for f in numbers})
-        complete = lookup(described.select("*", *own_values), b_g, b_t, skew=skew)
+        own_rows = described.select("*", *own_values)
+        complete = blocks.attach(blocks.attach(own_rows, b_g), b_t) if blocks else lookup(own_rows, b_g, b_t, skew=skew)
         return materialise(complete.select(*kept, *named(raw_pred=rounded(raw_pred), user_n="_user_n")))
 
 

@@ -67,7 +67,8 @@ class Blocks:
         small = [table for table in tables if table.fits_broadcast]
         if large := [table for table in tables if not table.fits_broadcast]:
             (key,) = large[0].keys
-            wanted = (self.rows if self._cached else self.marked).select(BLOCK, key).distinct()
+            keyed = self.rows if self._cached else self.marked
+            wanted = (keyed if key in keyed.columns else rows).select(BLOCK, key).distinct()
             entries = lookup(wanted, *large, skew=EVEN).withColumnsRenamed({BLOCK: "_their_block", key: "_their_key"})
             entries = entries.repartitionById(self.count, "_their_block")
             if self._cached:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starcast.functions.sql import double, named
-from starcast.kernels.pooling import FIELDS, pool_partition
+from starcast.kernels.pooling import FIELDS, pool_partition, sum_ties
 from starcast.operators.lookup import Dimension, lookup
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import checkpoint
@@ -23,6 +23,7 @@ from starcast.sources.sizes import Size
 FAN_IN = 256
 CELLS_PER_BLOCK = 8
 
+_TIES = "x DOUBLE, n DOUBLE, total DOUBLE"
 _BLOCKS = ", ".join(f"{name} DOUBLE" for name in FIELDS)
 _EXTENT = {"blocks": "count(*)", "low": "min(low)", "high": "max(high)"}
 
@@ -67,11 +68,12 @@ def fit_isotonic(rows: DataFrame, x: str, y: str) -> IsotonicMap:
     """Fit ``y`` on ``x``, two SQL expressions. Rows where either is null or not finite are left out."""
     points = rows.select(*named(x=f"double({x})", y=f"double({y})"))
     finite = points.where(f"abs(x) < {double(math.inf)} AND abs(y) < {double(math.inf)}")
-    tied = finite.groupBy("x").agg(*named(n="double(count(*))", total="sum(y)"))
-    blocks, tasks = tied.selectExpr("x AS low", "x AS high", "n", "total"), shuffle_partitions(rows.sparkSession)
-    while tasks > 1:
+    # Ties are summed within batches first and finished in their range, so the points are shuffled only once.
+    tasks, partly_tied = shuffle_partitions(rows.sparkSession), finite.mapInArrow(sum_ties, _TIES)
+    tied = partly_tied.repartitionByRange(tasks, "x").groupBy("x").agg(*named(n="sum(n)", total="sum(total)"))
+    blocks = checkpoint(_pooled(tied.selectExpr("x AS low", "x AS high", "n", "total")))
+    while (tasks := math.ceil(tasks / FAN_IN)) > 1:
         blocks = checkpoint(_pooled(blocks.repartitionByRange(tasks, "low")))
-        tasks = math.ceil(tasks / FAN_IN)
 
     final = _pooled(blocks.repartition(1)).selectExpr("low", "high", "bigint(n) AS n", "total / n AS value")
     next_low, next_value = (f"lead({column}) OVER (ORDER BY low)" for column in ("low", "value"))
