@@ -257,17 +257,20 @@ def _unexplained(
         ratings, cell = with_movie_details(ratings, None), [*cell, "genres", "release_year"]
     dated = with_time_features(ratings) if times else ratings
     narrow = dated.selectExpr(*cell, "user_id", "rating", *placement_columns(ratings))
-    rows = _lookup_as_trained(narrow, model.effects[USER], model.n, "b_u")
+    singly, movies_fit = ("*", "1L AS n", "rating - b_u AS total"), all(table.fits_broadcast for table in movie_tables)
 
-    if all(table.fits_broadcast for table in movie_tables):
-        sums = rows.selectExpr(*cell, "1L AS n", "rating - b_u AS total")
-    else:
+    if movies_fit or len(calendar) <= 1:
+        rows = _lookup_as_trained(narrow, model.effects[USER], model.n, "b_u")
         # Summing per movie first spares the ratings a second shuffle, to meet the movie tables.
-        sums = rows.groupBy(*cell).agg(*named(n="count(*)", total="sum(rating - b_u)"))
+        per_movie = named(n="count(*)", total="sum(rating - b_u)")
+        sums = rows.selectExpr(*singly) if movies_fit else rows.groupBy(*cell).agg(*per_movie)
+        met = lookup(sums, *movie_tables, skew=EVEN)
+    else:
+        # By several calendar columns there are nearly as many sums as ratings, and all of them would move twice.
+        skew = {(term.key,): _skew_of(model.effects[term], model.n) for term in (USER, MOVIE)}
+        met = lookup(narrow, model.effects[USER].select("b_u"), *movie_tables, skew=skew).selectExpr(*singly)
     time_keys = [f"{YEARS_OLD} AS {AGE.key}" if time == AGE else time.key for time in times]
-    return lookup(sums, *movie_tables, skew=EVEN).selectExpr(
-        "genres", *time_keys, "n", f"total - n * ({double(model.mu)} + b_i) AS total"
-    )
+    return met.selectExpr("genres", *time_keys, "n", f"total - n * ({double(model.mu)} + b_i) AS total")
 
 
 def _fit_genres(left: DataFrame) -> Dimension:

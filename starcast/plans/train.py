@@ -55,7 +55,7 @@ def train_and_validate(
     placed = placement_columns(working)
     narrow = divided.where("NOT held_out").selectExpr("rating_id", "user_id", "movie_id", "rating", "drawn", *placed)
     # A copy of rows that are stored by user would have lost their buckets.
-    folded = draw_folds(narrow if placed else materialise(narrow), folds, seed)
+    folded = draw_folds(narrow if placed else materialise(narrow, compact=True), folds, seed)
     cv_rounds, tuned = CrossValidation(folded, folds).choose(*coarser_grids, grid)
     cv_errors = cv_rounds.where(f"round_no = {len(coarser_grids) + 1}")
     lam = LAMBDA if tuned is None else tuned
