@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from starcast.functions.numeric import on_scale
 from starcast.functions.sql import array, double, named
 from starcast.models.additive import MOVIE, USER, AdditiveModel
-from starcast.operators.lookup import Dimension, lookup
+from starcast.operators.lookup import Dimension, listed_in, lookup
 from starcast.operators.skew import EVEN
 from starcast.sources.scratch import materialise
 
@@ -26,7 +26,7 @@ def liked_candidates(
     liked = materialise(praised.select(*pair).dropna().distinct())
     known = (model.effects[USER].select(), model.effects[MOVIE].select(), catalogue.select())
     possible = Dimension.stage(lookup(liked, *known, how="left_semi"), *pair)
-    old = Dimension.stage(lookup(ratings.where(counted).select(*pair), possible, how="left_semi").distinct(), *pair)
+    old = Dimension.stage(listed_in(ratings.where(counted).select(*pair), possible).distinct(), *pair)
     return Dimension.stage(lookup(possible.frame, old, how="left_anti", skew=EVEN), *pair)
 
 
@@ -40,7 +40,7 @@ def list_quality(methods: Mapping[str, DataFrame], liked: Dimension, length: int
     wishes = liked.frame.selectExpr("user_id", "int(NULL) AS place")
 
     def measures(method: str, lists: DataFrame) -> DataFrame:
-        hits = lookup(lists, liked, how="left_semi", skew=EVEN).select("user_id", "place")
+        hits = listed_in(lists, liked, EVEN).select("user_id", "place")
         gain = "coalesce(sum(1 / log2(place + 1)), 0)"
         counts = named(liked="count_if(place IS NULL)", hits="count(place)", gain=gain)
         users = wishes.union(hits).groupBy("user_id").agg(*counts)
