@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from starcast.defaults import FOLDS
 from starcast.functions.numeric import DECIMALS, on_scale
 from starcast.models.additive import AGE, BASE_TERMS, AdditiveModel
+from starcast.models.features import dated_by_year
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.skew import EVEN
 from starcast.operators.smoothing import MAX_POSITIONS, Spline, fit_spline
@@ -56,7 +57,7 @@ def fit_age_curve(
 ) -> AgeCurve:
     """Tune and fit the curve on the ratings of a full model. They keep a ``fold`` that they have, or are dealt one."""
     ratings = ratings.where(on_scale(scale=model.scale))
-    folded = ratings if "fold" in ratings.columns else deal_folds(ratings, folds)
+    folded = ratings if "fold" in ratings.columns else deal_folds(dated_by_year(ratings), folds)
     timeless = replace(model, effects={term: model.effects[term] for term in BASE_TERMS})
     residuals = timeless.score(folded, catalogue, as_trained=True)
     return AgeCurve(model, fit_spline(residuals, AGE.key, "resid", stiffnesses))

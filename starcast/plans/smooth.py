@@ -9,7 +9,7 @@ from starcast.functions.numeric import clamped, on_scale, root_mean_square
 from starcast.functions.sql import array, double, named, record
 from starcast.models.additive import AGE, AdditiveModel, fit_additive_model
 from starcast.models.age_curve import STIFFNESSES, fit_age_curve
-from starcast.models.features import with_features
+from starcast.models.features import dated_by_year, with_features
 from starcast.operators.lookup import Dimension, lookup
 from starcast.operators.splits import deal_folds
 from starcast.session import concurrently
@@ -35,7 +35,7 @@ def smooth_and_validate(
     model, folded, ages = concurrently(
         store.spark,
         lambda: fit_additive_model(ratings, catalogue, lam=lam, user_lam=user_lam),
-        lambda: deal_folds(ratings),
+        lambda: deal_folds(dated_by_year(ratings)),
         lambda: with_features(validation, catalogue).selectExpr("min(years_old)", "max(years_old)").first(),
     )
     curve, version = fit_age_curve(model, folded, catalogue, stiffnesses), store.begin()
